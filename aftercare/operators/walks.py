@@ -6,7 +6,7 @@ length. A chain of ``n`` links thus takes about ``log2(n)`` passes, and no task
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftercare.sources.workspace import materialize
@@ -16,13 +16,13 @@ def follow_links(links: DataFrame) -> DataFrame:
     """Walk from each node until there is no successor, or the successor was already visited.
 
     Args:
-        links: ``node`` and ``successor``, neither null, with at most one row per node.
+        links: ``node`` and ``successor``, neither null, with at most one row per node. It is read
+            several times, so it should be a stored table.
 
     Returns:
         One row per link: ``node``, the ``last`` node of its walk, the number of ``hops`` to it,
         and whether the walk ended because it is ``circular``.
     """
-    links = materialize(links)
     finished, endless = _walk(links)
     ended = finished.selectExpr("node", "at AS last", "hops", "false AS circular")
     return ended if endless is None else ended.unionByName(_close_circles(links, endless))
@@ -35,32 +35,30 @@ def _walk(links: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     has left behind. Between them, the endless walks stand on exactly the nodes of all circles,
     and those that start on a circle have gone all the way around it.
     """
-    active = links.selectExpr("node", "successor AS at", "1L AS hops", "node AS lowest", "false AS done")
+    active = links.selectExpr(
+        "node", "successor AS at", "1L AS hops", "node AS lowest", "false AS done", "true AS changed"
+    )
     finished: list[DataFrame] = []
     while True:
-        onward = reduce(DataFrame.unionByName, finished, active).selectExpr("node AS at", "struct(*) AS onward")
-        progress = Observation()
+        onward = reduce(DataFrame.union, finished, active).selectExpr("node AS at", "struct(*) AS onward")
         walks = materialize(
-            active.join(onward, "at", "left")
-            .observe(
-                progress,
-                F.expr("count_if(onward.done IS FALSE) AS active"),
-                F.expr("count_if(onward.done IS NOT FALSE OR onward.lowest < lowest) AS changed"),
-            )
-            .selectExpr(
+            active.join(onward, "at", "left").selectExpr(
                 "node",
                 "coalesce(onward.at, at) AS at",
                 "hops + coalesce(onward.hops, 0) AS hops",
                 "least(lowest, onward.lowest) AS lowest",
                 "onward.done IS NOT FALSE AS done",
+                "onward.done IS NOT FALSE OR onward.lowest < lowest AS changed",
             )
         )
+        remaining, changed = walks.selectExpr("count_if(NOT done)", "count_if(changed)").first()
         finished.append(walks.where("done"))
         before, active = active, walks.where("NOT done")
-        if progress.get["active"] == 0:
-            return reduce(DataFrame.unionByName, finished), None
-        if progress.get["changed"] == 0 and before.select("at").subtract(active.select("at")).isEmpty():
-            return reduce(DataFrame.unionByName, finished), active
+        if remaining == 0:
+            return reduce(DataFrame.union, finished), None
+        # Had any remaining walk an end, some walk nearer to that end would have finished in this pass.
+        if changed == 0 and before.select("at").subtract(active.select("at")).isEmpty():
+            return reduce(DataFrame.union, finished), active
 
 
 def _close_circles(links: DataFrame, endless: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from aftercare.settings import STANDARD, MeasureSettings
 LINK_DETAILS = ("case_id", "snf_transfer_yn", "readmit_case_id", "planned_eligible_yn", "planned_yn")
 
 INDEX_COLUMNS = ("member_id", "case_id", "admit_date", "discharge_date")
+PLANNED_FLAGS = ("planned_eligible_yn", "planned_yn")
 TARGET_FLAGS = ("readmit_planned_eligible_yn", "readmit_planned_yn")
 
 
@@ -33,14 +34,14 @@ def select_index_stays(stays: DataFrame, settings: MeasureSettings = STANDARD) -
     )
 
 
-def _as_targets(stays: DataFrame, settings: MeasureSettings) -> DataFrame:
-    renamed = [f"{name} AS readmit_{name}" for name in ("case_id", "line_id", "planned_eligible_yn", "planned_yn")]
-    return stays.selectExpr(*settings.member_key, *renamed)
+def _as_targets(stays: DataFrame, settings: MeasureSettings, *columns: str) -> DataFrame:
+    return stays.selectExpr(*settings.member_key, *[f"{name} AS readmit_{name}" for name in ("case_id", *columns)])
 
 
 def link_targets(index: DataFrame, stays: DataFrame, settings: MeasureSettings = STANDARD) -> DataFrame:
     """One row per index stay and target, or one row with null target columns if it has none."""
-    return index.join(_as_targets(stays, settings), [*settings.member_key, "readmit_case_id"], "left")
+    targets = _as_targets(stays, settings, "line_id", *PLANNED_FLAGS)
+    return index.join(targets, [*settings.member_key, "readmit_case_id"], "left")
 
 
 def count_links(index: DataFrame, stays: DataFrame, settings: MeasureSettings = STANDARD) -> DataFrame:
@@ -59,7 +60,7 @@ def link_target_groups(index: DataFrame, stays: DataFrame, settings: MeasureSett
     """
     case = [*settings.member_key, "readmit_case_id"]
     groups = (
-        _as_targets(stays, settings)
+        _as_targets(stays, settings, *PLANNED_FLAGS)
         .repartition(*case)
         .groupBy(*case, *TARGET_FLAGS)
         .agg(F.count("*").alias("group_links"))

@@ -1,0 +1,85 @@
+"""Logistic regression with one effect for each of any number of groups.
+
+Every example belongs to one group, so the effects interact only through the few shared
+coefficients. Each Newton step therefore eliminates the effects group by group (a Schur
+complement), solves the small system that is left, and updates the effects where they lie.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from aftercare.sources.workspace import materialize
+
+_MAX_STEPS = 50
+# Newton's method squares its error near the minimum, so a step this small leaves about 1e-10.
+_FINAL_STEP = 1e-5
+
+
+def logistic(score: Column) -> Column:
+    """The probability that belongs to a score in log odds."""
+    return 1 / (1 + F.exp(-score))
+
+
+def fit_group_effects(examples: DataFrame, width: int, group: str, group_penalty: float) -> DataFrame:
+    """Add the fitted ``score`` of the shared terms and the fitted ``effect`` of the group.
+
+    Args:
+        examples: ``label`` (0 or 1), ``features`` (an array of doubles) and the group. Read many times.
+        width: The length of ``features``. Each has a penalty of half its squared coefficient.
+        group: The column that names an example's group.
+        group_penalty: Each effect has a penalty of half its square times this.
+    """
+    examples = examples.withColumn("terms", F.array_prepend("features", 1.0))
+    penalty = np.diag([0.0] + [1.0] * width)
+    coefficients = np.zeros(width + 1)
+    effects = materialize(examples.select(group).distinct().withColumn("effect", F.lit(0.0)))
+    for _ in range(_MAX_STEPS):
+        fitted = logistic(_dot("terms", coefficients) + F.col("effect"))
+        scored = (
+            examples.join(effects, group)
+            .withColumn("fitted", fitted)
+            .selectExpr(group, "effect", "terms", "fitted * (1 - fitted) AS weight", "fitted - label AS residual")
+        )
+        groups = materialize(
+            scored.groupBy(group, "effect").agg(
+                (F.sum("residual") + group_penalty * F.col("effect")).alias("slope"),
+                (F.sum("weight") + group_penalty).alias("curvature"),
+                vector_to_array(Summarizer.sum(array_to_vector("terms"), F.col("weight"))).alias("coupling"),
+            )
+        )
+        eliminated = groups.selectExpr("coupling AS terms", "-1 / curvature AS weight", "-slope / curvature AS residual")
+        hessian, gradient = _moments(scored.select(*eliminated.columns).union(eliminated), width + 1)
+        step = np.linalg.solve(hessian + penalty, gradient + penalty @ coefficients)
+        coefficients = coefficients - step
+        moves = groups.withColumn("move", (F.col("slope") - _dot("coupling", step)) / F.col("curvature"))
+        effects = moves.selectExpr(group, "effect - move AS effect")
+        if np.abs(step).max() < _FINAL_STEP and moves.where(F.abs("move") >= _FINAL_STEP).isEmpty():
+            return examples.join(effects, group).withColumn("score", _dot("terms", coefficients)).drop("terms")
+    raise RuntimeError(f"The group effects did not settle in {_MAX_STEPS} steps")
+
+
+def _dot(vector: str, weights: np.ndarray) -> Column:
+    products = F.zip_with(vector, F.lit(weights), lambda value, weight: value * weight)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+
+def _moments(rows: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sums of ``weight * outer(terms, terms)`` and of ``residual * terms``."""
+
+    # Defined here so that it travels with the task, and executors need not have this package.
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((width, width + 1))
+        for batch in batches:
+            terms = batch["terms"].flatten().to_numpy().reshape(-1, width)
+            sums += terms.T @ np.column_stack([terms * batch["weight"].to_numpy()[:, None], batch["residual"]])
+        yield pa.record_batch({"cell": np.arange(sums.size), "part": sums.ravel()})
+
+    cells = rows.mapInArrow(add_up, "cell long, part double").groupBy("cell").sum("part").collect()
+    totals = np.array([total for _, total in sorted(cells)]).reshape(width, width + 1)
+    return totals[:, :-1], totals[:, -1]

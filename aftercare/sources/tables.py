@@ -35,6 +35,11 @@ def with_tables(tables: Tables, **replacements: DataFrame) -> Tables:
     return ChainMap(replacements, tables)
 
 
+def empty_table(spark: SparkSession, name: str) -> DataFrame:
+    """An input table without rows."""
+    return spark.range(0).selectExpr(*[f"CAST(NULL AS {kind}) AS {column}" for column, kind in TABLES[name].items()])
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as read back. An existing path is an error."""
     rows.write.parquet(path, mode="errorifexists")
