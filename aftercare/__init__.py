@@ -1,0 +1,26 @@
+"""Hospital readmissions after a transfer to a skilled nursing facility (SNF), measured on Spark."""
+
+from aftercare.operators.reconcile import count_differences, list_differences
+from aftercare.plans.intake.loading import flag_csv_folder
+from aftercare.plans.measure.decorator import ClaimDecorator, readmission_decorator
+from aftercare.plans.measure.run import Measure, readmission_flags
+from aftercare.plans.upkeep.batches import BatchedRun
+from aftercare.settings import MeasureSettings
+from aftercare.sources.csv_folder import load_csv_folder
+from aftercare.sources.naming import Naming
+from aftercare.sources.tables import TableFolder
+
+__all__ = [
+    "BatchedRun",
+    "ClaimDecorator",
+    "Measure",
+    "MeasureSettings",
+    "Naming",
+    "TableFolder",
+    "count_differences",
+    "flag_csv_folder",
+    "list_differences",
+    "load_csv_folder",
+    "readmission_decorator",
+    "readmission_flags",
+]
