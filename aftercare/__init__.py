@@ -2,9 +2,10 @@
 
 from aftercare.operators.reconcile import count_differences, list_differences
 from aftercare.plans.intake.loading import flag_csv_folder
-from aftercare.plans.measure.decorator import ClaimDecorator, readmission_decorator
+from aftercare.plans.measure.decorator import ClaimDecorator, ReadmissionDecorator
 from aftercare.plans.measure.run import Measure, readmission_flags
 from aftercare.plans.upkeep.batches import BatchedRun
+from aftercare.session import build_session
 from aftercare.settings import MeasureSettings
 from aftercare.sources.csv_folder import load_csv_folder
 from aftercare.sources.naming import Naming
@@ -16,11 +17,12 @@ __all__ = [
     "Measure",
     "MeasureSettings",
     "Naming",
+    "ReadmissionDecorator",
     "TableFolder",
+    "build_session",
     "count_differences",
     "flag_csv_folder",
     "list_differences",
     "load_csv_folder",
-    "readmission_decorator",
     "readmission_flags",
 ]

@@ -6,14 +6,13 @@ import json
 from collections.abc import Sequence
 from dataclasses import asdict
 
-from pyspark.sql import SparkSession
-
 from aftercare.catalog import JOBS
 from aftercare.functions.rates import FLAG_PREFIX
 from aftercare.operators.reconcile import count_differences, list_differences
 from aftercare.plans.intake.loading import flag_csv_folder
 from aftercare.plans.measure.run import readmission_flags
 from aftercare.plans.upkeep.batches import BatchedRun
+from aftercare.session import build_session
 from aftercare.settings import STANDARD, MeasureSettings
 from aftercare.sources import files
 from aftercare.sources.naming import OWN_NAMES, Naming
@@ -22,10 +21,6 @@ from aftercare.sources.tables import TableFolder, write_table
 _THRESHOLDS = {name: value for name, value in asdict(STANDARD).items() if type(value) is int}
 
 
-def _session() -> SparkSession:
-    return SparkSession.builder.appName("aftercare").getOrCreate()
-
-
 def _settings(args: argparse.Namespace) -> MeasureSettings:
     return MeasureSettings(window_scoped=args.window_scoped, **{name: getattr(args, name) for name in _THRESHOLDS})
 
@@ -41,13 +36,13 @@ def _run(args: argparse.Namespace) -> int:
     """Run a job over a folder of Parquet tables and write what it returns to OUTPUT/result."""
     job = JOBS[args.job]
     options = {"output": args.output} if "output" in inspect.signature(job).parameters else {}
-    write_table(job(_session(), args.data, **options), f"{args.output}/result")
+    write_table(job(build_session(), args.data, **options), f"{args.output}/result")
     return 0
 
 
 def _measure(args: argparse.Namespace) -> int:
     """Flag every claim line of a folder of Parquet tables and write OUTPUT/flags."""
-    tables = TableFolder(_session(), args.data)
+    tables = TableFolder(build_session(), args.data)
     if args.batches:
         run = BatchedRun(tables, f"{args.output}/batches", args.batches, _settings(args))
         run.run()
@@ -60,15 +55,15 @@ def _measure(args: argparse.Namespace) -> int:
 
 def _measure_csv(args: argparse.Namespace) -> int:
     """Load a folder of CSV tables strictly, flag every claim line and write OUTPUT/flags."""
-    spark = _session()
+    spark = build_session()
     naming = Naming(**json.loads(files.read_text(spark, args.names))) if args.names else OWN_NAMES
-    flag_csv_folder(spark, args.data, args.schemas, args.output, _settings(args), naming)
+    flag_csv_folder(spark, args.data, args.schemas, args.output, _settings(args), naming, not args.single_line)
     return 0
 
 
 def _reconcile(args: argparse.Namespace) -> int:
     """Compare two Parquet results. If they differ, write OUTPUT/differences and exit with 1."""
-    spark = _session()
+    spark = build_session()
     comparison = spark.read.parquet(args.expected), spark.read.parquet(args.actual), args.key, args.prefix
     verdicts = write_table(count_differences(*comparison), f"{args.output}/verdicts")
     verdicts.show(truncate=False)
@@ -99,6 +94,7 @@ def _parser() -> argparse.ArgumentParser:
         "measure-csv", _measure_csv, data="folder of NAME.csv tables", schemas="folder of schema files", output=output
     )
     from_csv.add_argument("--names", help='JSON file with your names for "tables" and "columns" that differ')
+    from_csv.add_argument("--single-line", action="store_true", help="no value holds a line break; splits large files")
     for measuring in (measure, from_csv):
         measuring.add_argument("--window-scoped", action="store_true", help="count only care in the risk window")
         for name, default in _THRESHOLDS.items():

@@ -20,7 +20,7 @@ def build_bitmaps(
     sets: Mapping[str, Column],
     lane: Column | None = None,
 ) -> DataFrame:
-    """One row per key, with a bitmap column for each entry of ``sets``.
+    """One row per key, with a bitmap ``<name>`` and its size ``<name>_count`` for each entry of ``sets``.
 
     Args:
         rows: The rows to summarize.
@@ -39,15 +39,11 @@ def build_bitmaps(
         *[F.expr(f"bit_or(IF({name}, shiftleft(1L, coalesce(position & 63, 0)), 0L)) AS {name}") for name in sets]
     )
     return words.groupBy(*keys).agg(
-        *[F.expr(f"collect_list(IF({name} != 0, struct(start, {name} AS bits), NULL)) AS {name}") for name in sets]
+        *[F.expr(f"collect_list(IF({name} != 0, struct(start, {name} AS bits), NULL)) AS {name}") for name in sets],
+        *[F.expr(f"sum(bit_count({name})) AS {name}_count") for name in sets],
     )
 
 
-def count_all(bitmap: str) -> Column:
-    """The number of positions in a bitmap column; 0 for a null bitmap."""
-    return F.expr(f"coalesce(aggregate({bitmap}, 0L, (total, word) -> total + bit_count(word.bits)), 0L)")
-
-
 def count_between(bitmap: str, first: str, last: str) -> Column:
     """The number of positions from column ``first`` to column ``last``, both included."""
     from_first = f"shiftleft(-1L, greatest({first} - word.start, 0))"

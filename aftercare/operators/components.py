@@ -44,7 +44,8 @@ def connected_components(edges: DataFrame, community: str, block_edges: int = BL
     components = renamings.pop()
     for names in reversed(renamings):
         later = components.selectExpr("node AS component", "component AS final")
-        components = names.join(later, "component", "left").selectExpr("node", "coalesce(final, component) AS component")
+        traced = names.join(later, "component", "left")
+        components = traced.selectExpr("node", "coalesce(final, component) AS component")
     return components
 
 
@@ -52,11 +53,11 @@ def _deal(edges: DataFrame, edge_count: int, block_edges: int, attempt: int) ->
     """Assign each edge a ``bucket`` by its community, and a ``piece`` of that bucket if it is too full."""
     buckets = max(math.ceil(2 * edge_count / block_edges), shuffle_partitions(edges))
     placed = edges.withColumn("bucket", F.pmod("community", F.lit(buckets)))
-    pieces = placed.groupBy("bucket").agg(F.ceil(F.count("*") / block_edges).alias("pieces"))
-    if edge_count > block_edges:
-        # As a stored table, the small side lets adaptive execution split the join on a full bucket.
-        pieces = materialize(pieces)
-    return placed.join(pieces, "bucket").withColumn("piece", F.pmod(F.xxhash64("a", "b", F.lit(attempt)), "pieces"))
+    # One number per overfull bucket, of which there is at most one per full block of edges.
+    overfull = placed.groupBy("bucket").agg(F.ceil(F.count("*") / block_edges).alias("pieces")).where("pieces > 1")
+    pieces = overfull.selectExpr("map_from_entries(collect_list(struct(bucket, pieces)))").scalar()
+    piece = F.pmod(F.xxhash64("a", "b", F.lit(attempt)), F.try_element_at(pieces, "bucket"))
+    return placed.withColumn("piece", F.coalesce(piece, F.lit(0)))
 
 
 def _merge_in_blocks(edges: DataFrame, attempt: int) -> DataFrame:

@@ -7,7 +7,6 @@ length. A chain of ``n`` links thus takes about ``log2(n)`` passes, and no task
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from aftercare.sources.workspace import materialize
 
@@ -66,8 +65,8 @@ def _close_circles(links: DataFrame, endless: DataFrame) -> DataFrame:
     endless = endless.join(links, "node")
     circle_nodes = endless.selectExpr("at AS node").distinct()
     on_circle = endless.join(circle_nodes, "node", "left_semi")
-    sizes = on_circle.groupBy("lowest").count()
-    laps = materialize(on_circle.join(sizes, "lowest").selectExpr("successor AS at", "node AS last", "count - 1 AS lap"))
+    sized = on_circle.join(on_circle.groupBy("lowest").count(), "lowest")
+    laps = materialize(sized.selectExpr("successor AS at", "node AS last", "count - 1 AS lap"))
 
     approaches, _ = _walk(materialize(endless.join(circle_nodes, "node", "left_anti").select("node", "successor")))
     entries = approaches.select("node", "at", "hops").unionByName(laps.selectExpr("at AS node", "at", "0L AS hops"))

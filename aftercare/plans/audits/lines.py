@@ -32,10 +32,10 @@ def lines_without_cover(claims: DataFrame, coverage: DataFrame) -> DataFrame:
     calendars = build_bitmaps(
         coverage, ["member_id"], month_number("elig_month"), {"listed": F.lit(True), "covered": is_yes("cover_medical")}
     )
-    lines = claims.where("member_id IS NOT NULL AND admit_date IS NOT NULL")
+    lines = claims.dropna(subset=["member_id", "admit_date"]).withColumn("month", month_number("admit_date"))
     reasons = {"never_listed": F.isnull("listed"), "month_missing": count_between("listed", "month", "month") == 0}
     return (
-        salted_join(lines.withColumn("month", month_number("admit_date")), calendars, ["member_id"], "left", ["line_id"])
+        salted_join(lines, calendars, ["member_id"], "left", ["line_id"])
         .where(count_between("covered", "month", "month") == 0)
         .select(
             "line_id",
@@ -66,9 +66,10 @@ def member_issues(claims: DataFrame, members: DataFrame, coverage: DataFrame) ->
         "member_rows": members.select("member_id", "dob"),
         "coverage_rows": coverage.selectExpr("member_id", "date(NULL) AS dob"),
     }
-    mentions = reduce(DataFrame.union, [rows.withColumn("source", F.lit(no)) for no, rows in enumerate(sources.values())])
+    mentions = [rows.withColumn("source", F.lit(no)) for no, rows in enumerate(sources.values())]
     ids = (
-        mentions.where("member_id IS NOT NULL")
+        reduce(DataFrame.union, mentions)
+        .where("member_id IS NOT NULL")
         .groupBy("member_id")
         .agg(
             *[F.expr(f"count_if(source = {no}) AS {name}") for no, name in enumerate(sources)],

@@ -51,13 +51,13 @@ def member_integrity(spark: SparkSession, data: str) -> DataFrame:
 
 def readmit_pointer_audit(spark: SparkSession, data: str) -> DataFrame:
     """A finding for each readmission flag and pointer, which the measure trusts unchecked."""
-    return audit_pointers(build_stays(TableFolder(spark, data), ["case_id", "readmit_yn", "readmit_case_id"]))
+    return audit_pointers(build_stays(TableFolder(spark, data), ["case_id", "readmitted", "readmit_case_id"]))
 
 
 def transfer_flag_audit(spark: SparkSession, data: str) -> DataFrame:
     """Acute stays flagged as transferred without an SNF claim to match, and the reverse."""
     tables = TableFolder(spark, data)
-    return audit_transfer_flags(build_stays(tables, ["snf_transfer_yn"]), tables["claims"])
+    return audit_transfer_flags(build_stays(tables, ["transferred"]), tables["claims"])
 
 
 def stay_line_conflicts(spark: SparkSession, data: str) -> DataFrame:
@@ -68,7 +68,7 @@ def stay_line_conflicts(spark: SparkSession, data: str) -> DataFrame:
 
 def reused_case_ids(spark: SparkSession, data: str) -> DataFrame:
     """Case ids that name several stays of one member, which multiplies the measure's counts."""
-    return shared_case_ids(build_stays(TableFolder(spark, data), ["case_id", "snf_transfer_yn", "readmit_case_id"]))
+    return shared_case_ids(build_stays(TableFolder(spark, data), ["case_id", "transferred", "readmit_case_id"]))
 
 
 def overlapping_stays(spark: SparkSession, data: str) -> DataFrame:

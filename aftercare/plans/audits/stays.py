@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aftercare.functions.claims import ACUTE, STAY_TYPES, is_snf_line, is_stay_type, stay_counts
-from aftercare.functions.flags import any_of, first_label, is_yes, labels_where
+from aftercare.functions.flags import any_of, first_label, labels_where
 from aftercare.operators.joins import join_upcoming
 from aftercare.plans.measure.index import is_index_stay
-from aftercare.plans.measure.stays import STAY_DETAILS, STAY_KEY, of_age, stay_lines
+from aftercare.plans.measure.stays import STAY_CONTENT, STAY_KEY, of_age, stay_lines
 from aftercare.settings import STANDARD, MeasureSettings
 
 # What the upstream system writes in place of a pointer when there is no readmission.
 NO_POINTER = "none"
 
-_COMPARED = (*STAY_DETAILS, "service_line")
+_COMPARED = (*STAY_CONTENT, "service_line")
 
 
 def audit_pointers(stays: DataFrame, settings: MeasureSettings = STANDARD) -> DataFrame:
@@ -28,7 +28,7 @@ def audit_pointers(stays: DataFrame, settings: MeasureSettings = STANDARD) -> Da
     gap = F.datediff("target_admit_date", "discharge_date")
     findings = {
         "flag_without_pointer": F.isnull("pointer"),
-        "pointer_without_flag": ~is_yes("readmit_yn"),
+        "pointer_without_flag": ~F.col("readmitted"),
         "dangling": F.expr("targets = 0"),
         "ambiguous": F.expr("targets > 1"),
         "self": F.expr("target_line_id = line_id"),
@@ -37,7 +37,7 @@ def audit_pointers(stays: DataFrame, settings: MeasureSettings = STANDARD) -> Da
     }
     return (
         stays.withColumn("pointer", F.nullif("readmit_case_id", F.lit(NO_POINTER)))
-        .where(is_yes("readmit_yn") | F.isnotnull("pointer"))
+        .where(F.col("readmitted") | F.isnotnull("pointer"))
         .join(cases, ["member_id", "pointer"], "left")
         .fillna(0, ["targets"])
         .select("line_id", "targets", first_label(findings, "outside_window").alias("finding"))
@@ -49,7 +49,7 @@ def audit_transfer_flags(stays: DataFrame, claims: DataFrame, settings: MeasureS
     admissions = claims.where(is_snf_line()).selectExpr("member_id", "admit_date AS day").distinct()
     followed = join_upcoming(stays.where(is_stay_type(ACUTE)), admissions, "member_id", "discharge_date", "day")
     days_to_snf = F.datediff("upcoming.day", "discharge_date")
-    seen, flagged = F.coalesce(days_to_snf <= settings.transfer_gap_days, F.lit(False)), is_yes("snf_transfer_yn")
+    seen, flagged = F.coalesce(days_to_snf <= settings.transfer_gap_days, F.lit(False)), F.col("transferred")
     return followed.where(seen != flagged).select(
         "line_id",
         "member_id",
@@ -66,7 +66,8 @@ def line_conflicts(claims: DataFrame, members: DataFrame, settings: MeasureSetti
     """
     # A prefix on every value frees the empty text to stand for null, which min and max would skip.
     values = {name: F.expr(f"coalesce(concat('=', {name}), '')") for name in _COMPARED}
-    differs = {name: F.expr(f"least_{name} != greatest_{name}") for name in _COMPARED}
+    ties_differ = {name: F.expr(f"least_{name} != greatest_{name}") for name in _COMPARED}
+    lines_differ = {name: F.expr(f"min(least_{name}) != max(greatest_{name})") for name in _COMPARED}
     ties = (
         stay_lines(claims)
         .groupBy(*STAY_KEY, "admits")
@@ -78,9 +79,9 @@ def line_conflicts(claims: DataFrame, members: DataFrame, settings: MeasureSetti
         )
     )
     stays = ties.groupBy(*STAY_KEY).agg(
-        F.max(F.struct("admits", "line_id", "lines", any_of(differs.values()).alias("differ"))).alias("kept"),
+        F.max(F.struct("admits", "line_id", "lines", any_of(ties_differ.values()).alias("differ"))).alias("kept"),
         F.sum("lines").alias("candidate_lines"),
-        labels_where({name: F.expr(f"min(least_{name}) != max(greatest_{name})") for name in _COMPARED}).alias("differing"),
+        labels_where(lines_differ).alias("differing"),
     )
     return of_age(stays.where("size(differing) > 0"), members, settings).selectExpr(
         "kept.line_id",
@@ -108,7 +109,12 @@ def shared_case_ids(stays: DataFrame) -> DataFrame:
     pointing = stays.where(is_index_stay()).groupBy("member_id", F.col("readmit_case_id").alias("case_id")).count()
     stay_types = " + ".join(f"least({name}_stays, 1)" for name in STAY_TYPES)
     return shared.join(pointing, key, "left").selectExpr(
-        *key, "stays", f"{stay_types} AS stay_types", "first_admit", "last_discharge", "coalesce(count, 0) AS pointing_stays"
+        *key,
+        "stays",
+        f"{stay_types} AS stay_types",
+        "first_admit",
+        "last_discharge",
+        "coalesce(count, 0) AS pointing_stays",
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aftercare.functions.csv_fields import first_fault, split_fields, typed_fields
+from aftercare.operators.columns import with_settled_column
 from aftercare.operators.skew import salted_join
 
 Schemas = Mapping[str, StructType]
@@ -28,9 +29,7 @@ def _by_file(values: Mapping[str, Column], datatype: str) -> Column:
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    # Through a generator, a line is split once. As a plain column, the optimizer would copy the
-    # split into every test of a field.
-    return lines.withColumn("fields", F.explode(F.array(split_fields("line_text"))))
+    return with_settled_column(lines, "fields", split_fields("line_text"))
 
 
 def _with_fault(lines: DataFrame, schemas: Schemas) -> DataFrame:

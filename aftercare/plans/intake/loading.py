@@ -47,10 +47,11 @@ def flag_csv_folder(
     output: str,
     settings: MeasureSettings = STANDARD,
     naming: Naming = OWN_NAMES,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Load a folder of CSV tables by their schema files, run the measure and write ``flags``.
 
     A missing schema or a malformed row fails the job before anything is written to ``output``.
     """
-    tables = naming.adopt(load_csv_folder(spark, data_folder, schema_folder))
+    tables = naming.adopt(load_csv_folder(spark, data_folder, schema_folder, line_breaks))
     return write_table(naming.restore(readmission_flags(tables, settings)), f"{output}/flags")

@@ -30,8 +30,9 @@ def split_claims(claims: DataFrame, members: DataFrame, output: str) -> tuple[Da
     Lines are joined to the ids that are missing from ``members``, not to the members. Those are
     usually few, and then the wide claims need no shuffle at all.
     """
-    unlisted = claims.select("member_id").distinct().join(members.select("member_id").distinct(), "member_id", "anti")
-    checked = salted_join(claims, materialize(unlisted).withColumn("unlisted", F.lit(True)), ["member_id"], "left", ["line_id"])
+    claimed, listed = (table.select("member_id").distinct() for table in (claims, members))
+    unlisted = materialize(claimed.join(listed, "member_id", "left_anti").withColumn("unlisted", F.lit(True)))
+    checked = salted_join(claims, unlisted, ["member_id"], "left", ["line_id"])
     rules = _broken_rules()
     is_faulty = F.coalesce(any_of(rules.values()), F.lit(False))
     parts = {

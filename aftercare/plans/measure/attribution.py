@@ -1,4 +1,9 @@
-"""Moving the flags from index stays to the SNF cases that follow them, and on to claim lines."""
+"""Moving the flags from index stays to the SNF cases that follow them, and on to claim lines.
+
+Index stays are reduced to the best of each discharge day before they meet the SNF admissions.
+So a busy day never pairs all its stays with all its cases, and since both sides are shuffled
+afresh for that join, adaptive execution can split a day that has too many cases.
+"""
 
 from collections.abc import Sequence
 
@@ -30,12 +35,10 @@ def with_transfer_days(discharges: DataFrame, settings: MeasureSettings = STANDA
 def best_case_flags(
     index_flags: DataFrame, claims: DataFrame, settings: MeasureSettings = STANDARD, flags: Sequence[str] = FLAGS
 ) -> DataFrame:
-    """One row per linked SNF case; each flag is ``Y`` if it is on any index stay linked to the case.
-
-    Both sides are reduced to days first, so a busy day never pairs all its stays with all its cases.
-    """
+    """One row per linked SNF case; each flag is ``Y`` if it is on any index stay linked to the case."""
     day = [*settings.member_key, "transfer_day"]
-    sent = with_transfer_days(index_flags, settings).groupBy(*day).agg(*[F.bool_or(is_yes(f)).alias(f) for f in flags])
+    best = [F.bool_or(is_yes(flag)).alias(flag) for flag in flags]
+    sent = with_transfer_days(index_flags.groupBy(*settings.member_key, "discharge_date").agg(*best), settings)
     admitted = snf_lines(claims).selectExpr(*settings.member_key, "admit_date AS transfer_day", "case_id").distinct()
     return (
         admitted.join(sent, day)
@@ -55,19 +58,18 @@ def attribute_cases(
     member = settings.member_key
     day = [*member, "transfer_day"]
     carried = {name: f"index_{name}" for name in ("line_id", "discharge_date", *carry)}
-    best_first = [F.desc(DENOMINATOR_FLAG), F.desc(NUMERATOR_FLAG), F.asc_nulls_last("index_line_id")]
+    best_first = [F.desc(DENOMINATOR_FLAG), F.desc(NUMERATOR_FLAG)]
 
-    discharges = with_transfer_days(index_flags, settings).select(*day, *FLAGS, *carried).withColumnsRenamed(carried)
-    sent = first_per_group(discharges, day, best_first)
+    discharges = index_flags.select(*member, *FLAGS, *carried)
+    best = first_per_group(discharges, [*member, "discharge_date"], [*best_first, "line_id"])
+    sent = with_transfer_days(best, settings).withColumnsRenamed(carried)
     lines = snf_lines(claims).selectExpr(*member, "admit_date AS transfer_day", "case_id", "line_id", "facility_id")
     admitted = first_per_group(lines, [*day, "case_id"], ["line_id"])
-    return first_per_group(admitted.join(sent, day), [*member, "case_id"], [*best_first, "line_id"]).select(
-        *member, "case_id", *carried.values(), "facility_id", *FLAGS
-    )
+    cases = first_per_group(admitted.join(sent, day), [*member, "case_id"], [*best_first, "index_line_id", "line_id"])
+    return cases.select(*member, "case_id", *carried.values(), "facility_id", *FLAGS)
 
 
 def flag_lines(claims: DataFrame, cases: DataFrame, settings: MeasureSettings = STANDARD) -> DataFrame:
-    """Every claim line with the flags of its case, whatever its service line; ``N`` for all others."""
+    """Every claim line with the :func:`best_case_flags` of its case, whatever its service line, or else ``N``."""
     case = [*settings.member_key, "case_id"]
-    flagged = cases.where(is_yes(DENOMINATOR_FLAG)).select(*case, *FLAGS)
-    return salted_join(claims.drop(*FLAGS), flagged, case, "left", settings.tie_break).fillna("N", list(FLAGS))
+    return salted_join(claims.drop(*FLAGS), cases, case, "left", settings.tie_break).fillna("N", list(FLAGS))

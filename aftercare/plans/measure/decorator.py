@@ -1,13 +1,12 @@
 """Claim decorators: jobs that return a line key and new, prefixed columns for the claims table."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
-from functools import partial
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from aftercare.functions.rates import FLAG_PREFIX
-from aftercare.plans.measure.run import readmission_flags
+from aftercare.functions.rates import FLAG_PREFIX, FLAGS
+from aftercare.plans.measure.run import Measure, readmission_flags
 from aftercare.settings import STANDARD, MeasureSettings
 from aftercare.sources.tables import Tables
 
@@ -16,30 +15,36 @@ class DecoratorError(ValueError):
     """A decorator's result cannot be attached to the claims."""
 
 
-@dataclass(frozen=True)
-class ClaimDecorator:
-    """A calculation with at most one row per claim line, whose columns all carry one prefix.
+class ClaimDecorator(ABC):
+    """A calculation with at most one row per claim line, whose columns all start with its ``prefix``.
 
     The prefix keeps the columns of different decorators apart on the same claims table.
     """
 
     prefix: str
-    compute: Callable[[Tables], DataFrame]
-    key: tuple[str, ...] = ("line_id",)
+    key = ("line_id",)
+
+    @abstractmethod
+    def compute(self, tables: Tables) -> DataFrame:
+        """The key and the new columns, unchecked."""
 
     def owns(self, column: str) -> bool:
         """True if the decorator may add a column of this name."""
         return column.startswith(self.prefix)
 
-    def result(self, tables: Tables) -> DataFrame:
-        """The key and the new columns. Any other result is refused before anything runs."""
-        result = self.compute(tables)
-        absent = [name for name in self.key if name not in result.columns]
+    def check(self, columns: Sequence[str]) -> None:
+        """Refuse a result that has anything but the key and columns of this decorator."""
+        absent = [name for name in self.key if name not in columns]
         if absent:
             raise DecoratorError(f"The result lacks its key: {', '.join(absent)}")
-        foreign = [name for name in result.columns if name not in self.key and not self.owns(name)]
+        foreign = [name for name in columns if name not in self.key and not self.owns(name)]
         if foreign:
             raise DecoratorError(f"Columns must start with {self.prefix!r}: {', '.join(foreign)}")
+
+    def result(self, tables: Tables) -> DataFrame:
+        """The key and the new columns, checked before anything runs."""
+        result = self.compute(tables)
+        self.check(result.columns)
         return result
 
     def decorate(self, tables: Tables) -> DataFrame:
@@ -49,6 +54,21 @@ class ClaimDecorator:
         return tables["claims"].drop(*added).join(result, list(self.key), "left")
 
 
-def readmission_decorator(settings: MeasureSettings = STANDARD) -> ClaimDecorator:
+class ReadmissionDecorator(ClaimDecorator):
     """The SNF readmission measure as a claim decorator."""
-    return ClaimDecorator(FLAG_PREFIX, partial(readmission_flags, settings=settings))
+
+    prefix = FLAG_PREFIX
+
+    def __init__(self, settings: MeasureSettings = STANDARD):
+        self.settings = settings
+
+    def compute(self, tables: Tables) -> DataFrame:
+        return readmission_flags(tables, self.settings)
+
+    def decorate(self, tables: Tables) -> DataFrame:
+        # The measure ends with a join to the claim lines, so it can carry their columns and spare a second join.
+        flagged = Measure(tables, self.settings).flagged_claims
+        carried = [name for name in tables["claims"].columns if name not in FLAGS]
+        added = [name for name in flagged.columns if name not in carried]
+        self.check([name for name in flagged.columns if name in self.key] + added)
+        return flagged.select(*carried, *added)

@@ -41,7 +41,7 @@ def count_covered_dates(index: DataFrame, coverage: DataFrame, settings: Measure
         with_enrollment_window(index, settings)
         .join(calendars, "member_id", "left")
         .withColumn("covered_dates", count_between("cover", "first_month", "last_month"))
-        .drop("cover")
+        .drop("cover", "cover_count")
     )
 
 

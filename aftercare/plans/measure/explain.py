@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftercare.functions.flags import is_yes, labels_where
-from aftercare.functions.rates import DENOMINATOR_FLAG, NUMERATOR_FLAG
+from aftercare.functions.rates import DENOMINATOR_FLAG, FLAGS, NUMERATOR_FLAG
 from aftercare.plans.measure.rules import apply_rules, exclusions
 from aftercare.plans.measure.run import Measure
 
@@ -45,12 +45,12 @@ def losses_per_code(measure: Measure) -> DataFrame:
     pardoned = apply_rules(matched.withColumn("ip_denom_exclusion_yn", F.lit("N")), measure.settings)
     losses = (
         pardoned.groupBy(F.col("principal_dx").alias("code"), "line_id")
-        .agg(F.bool_or(is_yes(DENOMINATOR_FLAG)).alias("counted"), F.bool_or(is_yes(NUMERATOR_FLAG)).alias("readmitted"))
+        .agg(*[F.bool_or(is_yes(flag)).alias(flag) for flag in FLAGS])
         .groupBy("code")
         .agg(
             F.count("*").alias("matched_stays"),
-            F.count_if("counted").alias("lost_denominator"),
-            F.count_if("readmitted").alias("lost_numerator"),
+            F.count_if(DENOMINATOR_FLAG).alias("lost_denominator"),
+            F.count_if(NUMERATOR_FLAG).alias("lost_numerator"),
         )
     )
     return measure.tables["codes"].select("code").dropna().distinct().join(losses, "code", "left").fillna(0)

@@ -8,11 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aftercare.functions.claims import ACUTE, is_stay_type
-from aftercare.functions.flags import is_yes
 from aftercare.settings import STANDARD, MeasureSettings
 
-# The claim columns that stays need for this module.
-LINK_DETAILS = ("case_id", "snf_transfer_yn", "readmit_case_id", "planned_eligible_yn", "planned_yn")
+# The details that stays need for this module.
+LINK_DETAILS = ("case_id", "transferred", "readmit_case_id", "planned_eligible_yn", "planned_yn")
 
 INDEX_COLUMNS = ("member_id", "case_id", "admit_date", "discharge_date")
 PLANNED_FLAGS = ("planned_eligible_yn", "planned_yn")
@@ -21,7 +20,7 @@ TARGET_FLAGS = ("readmit_planned_eligible_yn", "readmit_planned_yn")
 
 def is_index_stay() -> Column:
     """True for an acute stay that is flagged as transferred to an SNF."""
-    return is_stay_type(ACUTE) & is_yes("snf_transfer_yn")
+    return is_stay_type(ACUTE) & F.col("transferred")
 
 
 def select_index_stays(stays: DataFrame, settings: MeasureSettings = STANDARD) -> DataFrame:

@@ -1,10 +1,10 @@
 """SNF and rehab admissions around each index stay."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftercare.functions.claims import ACUTE, REHAB, SNF, is_stay_type
-from aftercare.operators.bitmaps import build_bitmaps, count_all, count_between
+from aftercare.operators.bitmaps import build_bitmaps, count_between
 from aftercare.settings import STANDARD, MeasureSettings
 
 MEASURE_COUNTS = ("count_snf_in_risk_window", "count_rehab_in_risk_window", "snf_exclusion")
@@ -12,14 +12,9 @@ MEASURE_COUNTS = ("count_snf_in_risk_window", "count_rehab_in_risk_window", "snf
 _KINDS = ("snf", "rehab", "adverse")
 
 
-def is_adverse(settings: MeasureSettings = STANDARD) -> Column:
-    """True if the discharge status is one that excludes."""
-    return F.col("discharge_status").isin(list(settings.adverse_statuses))
-
-
 def admission_calendars(stays: DataFrame, settings: MeasureSettings = STANDARD) -> DataFrame:
     """Per member, bitmaps of the days on which an SNF stay, a rehab stay or an adverse SNF stay began."""
-    adverse = is_stay_type(SNF) & is_adverse(settings)
+    adverse = is_stay_type(SNF) & F.col("adverse")
     return build_bitmaps(
         stays.where(~is_stay_type(ACUTE)),
         settings.member_key,
@@ -36,11 +31,11 @@ def count_admissions(index: DataFrame, stays: DataFrame, settings: MeasureSettin
     """
     window = ("unix_date(risk_window_start)", "unix_date(risk_window_end)")
     counts = {f"{kind}_in_window": count_between(f"{kind}_days", *window) for kind in _KINDS}
-    counts |= {f"{kind}_ever": count_all(f"{kind}_days") for kind in _KINDS}
+    counts |= {f"{kind}_ever": F.expr(f"coalesce({kind}_days_count, 0)") for kind in _KINDS}
     return (
         index.join(admission_calendars(stays, settings), settings.member_key, "left")
         .withColumns(counts)
-        .drop(*[f"{kind}_days" for kind in _KINDS])
+        .drop(*[f"{kind}_days{suffix}" for kind in _KINDS for suffix in ("", "_count")])
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from aftercare.functions.rates import FLAGS
-from aftercare.plans.measure.decorator import readmission_decorator
+from aftercare.plans.measure.decorator import ReadmissionDecorator
 from aftercare.plans.measure.enrollment import count_covered_dates, with_enrollment_count
 from aftercare.plans.measure.explain import losses_per_code, reasons_per_stay, rule_funnel
 from aftercare.plans.measure.index import (
@@ -18,7 +18,7 @@ from aftercare.plans.measure.index import (
 from aftercare.plans.measure.post_acute import MEASURE_COUNTS, count_admissions, with_measure_counts
 from aftercare.plans.measure.rules import is_enrolled
 from aftercare.plans.measure.run import Measure, readmission_flags
-from aftercare.plans.measure.stays import STAY_DETAILS, build_stays, mark_excluded
+from aftercare.plans.measure.stays import STAY_CONTENT, build_stays, mark_excluded
 from aftercare.plans.measure.variants import quarterly_rates_by_cutoff, rates_by_variant, standard_and_scoped_flags
 from aftercare.schemas import CLAIMS
 from aftercare.sources.tables import TableFolder, write_table
@@ -32,14 +32,14 @@ def snf_readmission(spark: SparkSession, data: str) -> DataFrame:
 
 def decorate_claims(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Write the claims table with the two flags attached, for tools that read a single table."""
-    decorated = readmission_decorator().decorate(TableFolder(spark, data))
+    decorated = ReadmissionDecorator().decorate(TableFolder(spark, data))
     return write_table(decorated, f"{output or new_folder(spark, 'decorated')}/claims")
 
 
 def inpatient_stays(spark: SparkSession, data: str) -> DataFrame:
     """One classified row per inpatient stay of a member aged 65 or more."""
     tables = TableFolder(spark, data)
-    stays = mark_excluded(build_stays(tables, [*STAY_DETAILS, "facility_id"]), tables["codes"])
+    stays = mark_excluded(build_stays(tables, [*STAY_CONTENT, "facility_id"]), tables["codes"])
     return stays.select(*[name for name in CLAIMS if name in stays.columns], "ip_denom_exclusion_yn", "stay_type")
 
 
@@ -53,7 +53,7 @@ def index_stays(spark: SparkSession, data: str) -> DataFrame:
 
 def post_acute_counts(spark: SparkSession, data: str) -> DataFrame:
     """The SNF, rehab and adverse-discharge counts on which the denominator rules judge each index stay."""
-    stays = build_stays(TableFolder(spark, data), [*LINK_DETAILS, "discharge_status"])
+    stays = build_stays(TableFolder(spark, data), [*LINK_DETAILS, "adverse"])
     facts = link_target_groups(count_admissions(select_index_stays(stays), stays), stays)
     return with_measure_counts(facts).select("line_id", *TARGET_FLAGS, *MEASURE_COUNTS)
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from aftercare.functions.flags import any_of, is_no, is_yes, yes_no
 from aftercare.functions.rates import DENOMINATOR_FLAG, NUMERATOR_FLAG
+from aftercare.operators.columns import with_settled_column
 from aftercare.plans.measure.post_acute import with_measure_counts
 from aftercare.settings import STANDARD, MeasureSettings
 
@@ -17,7 +18,7 @@ def is_enrolled(settings: MeasureSettings = STANDARD) -> Column:
 def exclusions(settings: MeasureSettings = STANDARD) -> dict[str, Column]:
     """Each reason for missing the denominator, in reporting order, with a condition that is never null."""
     return {
-        "no_potential": ~is_yes("readmit_potential_yn"),
+        "no_potential": F.expr("NOT has_potential"),
         "excluded_diagnosis": is_yes("ip_denom_exclusion_yn"),
         "several_snf": F.col("count_snf_in_risk_window") > settings.max_snf_admissions,
         "rehab": F.col("count_rehab_in_risk_window") > settings.max_rehab_admissions,
@@ -35,8 +36,10 @@ def is_unplanned(eligible_flag: str, planned_flag: str) -> Column:
 
 def apply_rules(facts: DataFrame, settings: MeasureSettings = STANDARD) -> DataFrame:
     """Add the post-acute counts and the two flags to the facts about index stays."""
-    in_denominator = ~any_of(exclusions(settings).values())
-    readmitted = is_yes("readmit_yn") & is_unplanned("readmit_planned_eligible_yn", "readmit_planned_yn")
-    return with_measure_counts(facts, settings).withColumns(
+    counted = with_measure_counts(facts, settings)
+    judged = with_settled_column(counted, "excluded", any_of(exclusions(settings).values()))
+    in_denominator = F.expr("NOT excluded")
+    readmitted = F.col("readmitted") & is_unplanned("readmit_planned_eligible_yn", "readmit_planned_yn")
+    return judged.withColumns(
         {NUMERATOR_FLAG: yes_no(in_denominator & readmitted), DENOMINATOR_FLAG: yes_no(in_denominator)}
     )

@@ -12,7 +12,7 @@ from aftercare.plans.measure.enrollment import count_covered_dates, with_enrollm
 from aftercare.plans.measure.index import link_target_groups, select_index_stays
 from aftercare.plans.measure.post_acute import count_admissions
 from aftercare.plans.measure.rules import apply_rules
-from aftercare.plans.measure.stays import STAY_DETAILS, build_stays, mark_excluded
+from aftercare.plans.measure.stays import MEASURE_DETAILS, build_stays, mark_excluded
 from aftercare.settings import STANDARD, MeasureSettings
 from aftercare.sources.tables import Tables
 
@@ -46,7 +46,7 @@ class Measure:
     @cached_property
     def stays(self) -> DataFrame:
         """One row per inpatient stay of a member of age."""
-        details = [*STAY_DETAILS, *(name for name in self.carry if name != "dob")]
+        details = [*MEASURE_DETAILS, *(name for name in self.carry if name != "dob")]
         return build_stays(self.tables, details, self.settings)
 
     @cached_property
@@ -60,16 +60,21 @@ class Measure:
         """One row per SNF case that follows an index stay. Rates count these. Needs ``facility_id``."""
         return attribute_cases(self.index_flags, self.tables["claims"], self.settings, self.carry)
 
-    @property
+    @cached_property
+    def denominator_stays(self) -> DataFrame:
+        """The rows of :attr:`index_flags` that are in the denominator."""
+        return self.index_flags.where(is_yes(DENOMINATOR_FLAG))
+
+    @cached_property
     def denominator_cases(self) -> DataFrame:
-        """The cases that are in the denominator."""
-        return self.cases.where(is_yes(DENOMINATOR_FLAG))
+        """The rows of :attr:`cases` that are in the denominator. No other index stay can decide such a case."""
+        return attribute_cases(self.denominator_stays, self.tables["claims"], self.settings, self.carry)
 
     @cached_property
     def flagged_claims(self) -> DataFrame:
         """Every claim line with all its columns and the two flags."""
         claims = self.tables["claims"]
-        return flag_lines(claims, best_case_flags(self.index_flags, claims, self.settings), self.settings)
+        return flag_lines(claims, best_case_flags(self.denominator_stays, claims, self.settings), self.settings)
 
 
 def readmission_flags(tables: Tables, settings: MeasureSettings = STANDARD) -> DataFrame:

@@ -10,15 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aftercare.functions.claims import is_inpatient, stay_type
-from aftercare.functions.flags import yes_no
+from aftercare.functions.flags import is_yes, yes_no
 from aftercare.operators.ranking import first_per_group
 from aftercare.settings import STANDARD, MeasureSettings
 from aftercare.sources.tables import Tables
 
 STAY_KEY = ("member_id", "admit_date", "discharge_date")
 
-# What the measure reads from the line that stands for a stay.
-STAY_DETAILS = (
+# The claim columns that a stay takes from the line that stands for it.
+STAY_CONTENT = (
     "case_id",
     "discharge_status",
     "snf_transfer_yn",
@@ -30,6 +30,29 @@ STAY_DETAILS = (
     "principal_dx",
 )
 
+# What the measure needs of them. Where it asks only one question of a column, it keeps the answer.
+MEASURE_DETAILS = (
+    "case_id",
+    "readmit_case_id",
+    "planned_eligible_yn",
+    "planned_yn",
+    "principal_dx",
+    "transferred",
+    "has_potential",
+    "readmitted",
+    "adverse",
+)
+
+
+def line_marks(settings: MeasureSettings = STANDARD) -> dict[str, Column]:
+    """Facts about a line that are true or false, never null. They sort and shuffle faster than their text."""
+    return {
+        "transferred": is_yes("snf_transfer_yn"),
+        "has_potential": is_yes("readmit_potential_yn"),
+        "readmitted": is_yes("readmit_yn"),
+        "adverse": F.coalesce(F.col("discharge_status").isin(list(settings.adverse_statuses)), F.lit(False)),
+    }
+
 
 def stay_lines(claims: DataFrame) -> DataFrame:
     """The inpatient lines that have a member and a discharge date, without which there is no age."""
@@ -37,11 +60,13 @@ def stay_lines(claims: DataFrame) -> DataFrame:
 
 
 def leading_lines(
-    claims: DataFrame, details: Sequence[str] = STAY_DETAILS, settings: MeasureSettings = STANDARD
+    claims: DataFrame, details: Sequence[str] = MEASURE_DETAILS, settings: MeasureSettings = STANDARD
 ) -> DataFrame:
     """The line that stands for each stay, at any age: the highest ``admits``, then the lowest id."""
     key = [*STAY_KEY, *settings.run_keys]
-    columns = dict.fromkeys([*key, "line_id", "admits", *settings.tie_break, *details])
+    marks = line_marks(settings)
+    names = dict.fromkeys([*key, "line_id", "admits", *settings.tie_break, *details])
+    columns = [marks[name].alias(name) if name in marks else name for name in names]
     lines = stay_lines(claims).select(*columns, stay_type().alias("stay_type"))
     return first_per_group(lines, key, [F.desc_nulls_last("admits"), *map(F.asc_nulls_last, settings.tie_break)])
 
@@ -65,7 +90,7 @@ def build_stays(tables: Tables, details: Sequence[str] = (), settings: MeasureSe
     """One row per stay of a member of age, from the tables ``claims`` and ``members``.
 
     The columns are the stay's key, ``line_id``, ``admits``, ``stay_type``, ``dob`` and the claim
-    columns named in ``details``.
+    columns and :func:`line_marks` named in ``details``.
     """
     return of_age(leading_lines(tables["claims"], details, settings), tables["members"], settings)
 

@@ -15,22 +15,30 @@ from aftercare.operators.skew import salted_join
 from aftercare.plans.measure.attribution import best_case_flags, snf_lines, with_transfer_days
 from aftercare.plans.measure.enrollment import covered_rows, with_enrollment_window
 from aftercare.plans.measure.index import LINK_DETAILS, TARGET_FLAGS, link_target_groups, select_index_stays
-from aftercare.plans.measure.post_acute import count_admissions, is_adverse
+from aftercare.plans.measure.post_acute import count_admissions
 from aftercare.plans.measure.queries import enrollment_count
 from aftercare.plans.measure.rules import exclusions, is_enrolled
 from aftercare.plans.measure.run import Measure
-from aftercare.plans.measure.stays import STAY_KEY, birth_dates, build_stays, is_of_age, leading_lines, mark_excluded
+from aftercare.plans.measure.stays import (
+    STAY_KEY,
+    birth_dates,
+    build_stays,
+    is_of_age,
+    leading_lines,
+    line_marks,
+    mark_excluded,
+)
 from aftercare.sources.tables import TableFolder, Tables
 
 _LINE = ("line_id", *STAY_KEY)
 
 
 def _index_stays(tables: Tables) -> DataFrame:
-    return select_index_stays(build_stays(tables, ["snf_transfer_yn"]))
+    return select_index_stays(build_stays(tables, ["transferred"]))
 
 
 def _admission_counts(tables: Tables) -> DataFrame:
-    stays = build_stays(tables, ["snf_transfer_yn", "discharge_status"])
+    stays = build_stays(tables, ["transferred", "adverse"])
     return count_admissions(select_index_stays(stays), stays)
 
 
@@ -90,7 +98,7 @@ def line_markers(spark: SparkSession, data: str) -> DataFrame:
     return TableFolder(spark, data)["claims"].select(
         "line_id",
         yes_no(F.isnotnull("case_id")).alias("has_case_yn"),
-        yes_no(is_adverse()).alias("adverse_status_yn"),
+        yes_no(line_marks()["adverse"]).alias("adverse_status_yn"),
         yes_no(utc_date("received_at").between(F.col("admit_date"), F.col("discharge_date"))).alias("interim_yn"),
     )
 
@@ -125,8 +133,8 @@ def post_acute_starts(spark: SparkSession, data: str) -> DataFrame:
 
 def snf_adverse_starts(spark: SparkSession, data: str) -> DataFrame:
     """Per member and SNF admit date, whether a stay that began then ended in death or against advice."""
-    stays = build_stays(TableFolder(spark, data), ["discharge_status"]).where(is_stay_type(SNF))
-    return stays.groupBy("member_id", "admit_date").agg((F.count_if(is_adverse()) > 0).alias("adverse"))
+    stays = build_stays(TableFolder(spark, data), ["adverse"]).where(is_stay_type(SNF))
+    return stays.groupBy("member_id", "admit_date").agg(F.bool_or("adverse").alias("adverse"))
 
 
 def snf_in_window(spark: SparkSession, data: str) -> DataFrame:
@@ -174,7 +182,8 @@ def denominator_rule(spark: SparkSession, data: str) -> DataFrame:
 
 def numerator_rule(spark: SparkSession, data: str) -> DataFrame:
     """The values that the numerator rule reads, and both flags, per index stay and target group."""
-    return Measure(TableFolder(spark, data)).index_flags.select("line_id", "readmit_yn", *TARGET_FLAGS, *FLAGS)
+    measure = Measure(TableFolder(spark, data), carry=["readmit_yn"])
+    return measure.index_flags.select("line_id", "readmit_yn", *TARGET_FLAGS, *FLAGS)
 
 
 def snf_cases(spark: SparkSession, data: str) -> DataFrame:

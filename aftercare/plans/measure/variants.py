@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftercare.functions.dates import utc_date
+from aftercare.functions.flags import is_yes
 from aftercare.functions.rates import DENOMINATOR_FLAG, FLAGS, NUMERATOR_FLAG, case_counts, rate
 from aftercare.plans.measure.attribution import best_case_flags
 from aftercare.plans.measure.rules import apply_rules
@@ -45,7 +46,8 @@ def rates_by_variant(
     claims = tables["claims"]
     stays = of_age(leading_lines(claims, settings=base).select("*", each_variant), tables["members"], settings)
     flags = apply_rules(index_facts(stays, tables["coverage"], tables["codes"], settings), settings)
-    counts = best_case_flags(flags, claims.select("*", each_variant), settings).groupBy("variant").agg(*case_counts())
+    cases = best_case_flags(flags.where(is_yes(DENOMINATOR_FLAG)), claims.select("*", each_variant), settings)
+    counts = cases.groupBy("variant").agg(*case_counts())
     names = claims.sparkSession.range(1).select(each_variant)
     return names.join(counts, "variant", "left").fillna(0).withColumn("rate", rate())
 

@@ -24,6 +24,9 @@ from aftercare.sources.workspace import checkpoint
 FACILITY_PENALTY = 8.0
 MAX_BROADCAST_FACILITIES = 200_000
 
+# MLlib has one penalty for all coefficients; shrinking a feature strengthens it for that feature.
+_FACILITY_SCALE = 1 / math.sqrt(FACILITY_PENALTY)
+
 _CHAPTER_TERM = "concat('dx_', dx_chapter)"
 _FACILITY_TERM = "concat('facility_', facility_id)"
 _TOLERANCE = 1e-13
@@ -36,8 +39,7 @@ def _census(examples: DataFrame) -> Row:
     ).first()
 
 
-def _fit(examples: DataFrame, cases: int, by_facility: bool) -> dict[str, float]:
-    """The coefficient of each term. Chapters are named ``dx_<chapter>`` and facilities ``facility_<id>``."""
+def _estimator(cases: int, by_facility: bool) -> Pipeline:
     categories = ["chapter", "facility"] if by_facility else ["chapter"]
     terms, numbers = [f"{name}_term" for name in categories], [f"{name}_no" for name in categories]
     stages = [
@@ -46,23 +48,26 @@ def _fit(examples: DataFrame, cases: int, by_facility: bool) -> dict[str, float]
         OneHotEncoder(inputCols=numbers, outputCols=categories, dropLast=True),
     ]
     features = [*RISK_FACTORS, "chapter"]
-    # MLlib has one penalty for all coefficients; shrinking a feature strengthens it for that feature.
-    facility_scale = 1 / math.sqrt(FACILITY_PENALTY)
     if by_facility:
         stages.append(Interaction(inputCols=["facility", "facility_scale"], outputCol="scaled_facility"))
         features.append("scaled_facility")
-    stages += [
-        VectorAssembler(inputCols=features, outputCol="features"),
-        LogisticRegression(regParam=1 / cases, standardization=False, tol=_TOLERANCE, maxIter=_MAX_ITERATIONS),
-    ]
-    named = examples.selectExpr("*", f"{_CHAPTER_TERM} AS chapter_term", f"{_FACILITY_TERM} AS facility_term")
-    indexer, *_, regression = Pipeline(stages=stages).fit(named.withColumn("facility_scale", F.lit(facility_scale))).stages
+    regression = LogisticRegression(regParam=1 / cases, standardization=False, tol=_TOLERANCE, maxIter=_MAX_ITERATIONS)
+    return Pipeline(stages=[*stages, VectorAssembler(inputCols=features, outputCol="features"), regression])
 
-    labels = indexer.labelsArray
-    shared_terms = [*RISK_FACTORS, *labels[0]]
+
+def _fit(examples: DataFrame, cases: int, by_facility: bool) -> dict[str, float]:
+    """The coefficient of each term. Chapters are named ``dx_<chapter>`` and facilities ``facility_<id>``."""
+    inputs = {
+        "chapter_term": F.expr(_CHAPTER_TERM),
+        "facility_term": F.expr(_FACILITY_TERM),
+        "facility_scale": F.lit(_FACILITY_SCALE),
+    }
+    indexer, *_, regression = _estimator(cases, by_facility).fit(examples.withColumns(inputs)).stages
+    chapters, *facilities = indexer.labelsArray
     values = regression.coefficients.toArray().copy()
-    values[len(shared_terms) :] *= facility_scale
-    return {"intercept": regression.intercept} | dict(zip(chain(shared_terms, *labels[1:]), values.tolist(), strict=True))
+    values[len(RISK_FACTORS) + len(chapters) :] *= _FACILITY_SCALE
+    terms = chain(RISK_FACTORS, chapters, *facilities)
+    return {"intercept": regression.intercept} | dict(zip(terms, values.tolist(), strict=True))
 
 
 def _as_table(spark: SparkSession, coefficients: Mapping[str, float]) -> DataFrame:

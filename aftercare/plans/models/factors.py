@@ -37,8 +37,8 @@ def facility_factors(pairs: DataFrame, sweeps: int = 10, prior_readmissions: flo
         if sweep == sweeps or sweep % _SWEEPS_PER_PLAN == 0:
             hospitals = checkpoint(hospitals)
         snfs = refit("snf_id", "hospital_id", hospitals)
+    return _labelled("hospital", hospitals).union(_labelled("snf", snfs))
 
-    def labelled(side: str, factors: DataFrame) -> DataFrame:
-        return factors.selectExpr(f"'{side}' AS side", f"{side}_id AS facility_id", "denominator", "numerator", "factor")
 
-    return labelled("hospital", hospitals).union(labelled("snf", snfs))
+def _labelled(side: str, factors: DataFrame) -> DataFrame:
+    return factors.selectExpr(f"'{side}' AS side", f"{side}_id AS facility_id", "denominator", "numerator", "factor")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from aftercare.functions.claims import ACUTE, dx_chapter, is_stay_type, stay_days
 from aftercare.functions.dates import age_years
 from aftercare.functions.flags import is_yes
-from aftercare.functions.rates import DENOMINATOR_FLAG, NUMERATOR_FLAG
+from aftercare.functions.rates import NUMERATOR_FLAG
 from aftercare.plans.measure.attribution import attribute_cases
 from aftercare.plans.measure.run import Measure
 
@@ -30,8 +30,8 @@ def stay_length_factor() -> Column:
 
 def _prior_stays(stays: DataFrame) -> DataFrame:
     """Per member and day with an acute discharge, the number of such discharges in the year before."""
-    year_before = Window.partitionBy("member_id").orderBy(F.unix_date("discharge_date")).rangeBetween(-_PRIOR_STAY_DAYS, -1)
-    earlier = F.coalesce(F.sum("count").over(year_before), F.lit(0))
+    timeline = Window.partitionBy("member_id").orderBy(F.unix_date("discharge_date"))
+    earlier = F.coalesce(F.sum("count").over(timeline.rangeBetween(-_PRIOR_STAY_DAYS, -1)), F.lit(0))
     days = stays.where(is_stay_type(ACUTE)).groupBy("member_id", "discharge_date").count()
     return days.select("member_id", "discharge_date", F.least(earlier, F.lit(_MOST_PRIOR_STAYS)).alias("prior_stays"))
 
@@ -43,11 +43,10 @@ def risk_examples(measure: Measure) -> DataFrame:
         "stay_length": stay_length_factor(),
         "dx_chapter": dx_chapter("principal_dx"),
     }
-    described = measure.index_flags.withColumns(factors).join(_prior_stays(measure.stays), ["member_id", "discharge_date"])
+    index = measure.denominator_stays.join(_prior_stays(measure.stays), ["member_id", "discharge_date"])
     carried = [*RISK_FACTORS, "dx_chapter"]
     return (
-        attribute_cases(described, measure.tables["claims"], measure.settings, carried)
-        .where(is_yes(DENOMINATOR_FLAG))
+        attribute_cases(index.withColumns(factors), measure.tables["claims"], measure.settings, carried)
         .withColumnsRenamed({f"index_{name}": name for name in carried})
         .withColumn("label", is_yes(NUMERATOR_FLAG).cast("double"))
     )

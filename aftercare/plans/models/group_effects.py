@@ -14,6 +14,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aftercare.operators.skew import salted_join
 from aftercare.sources.workspace import materialize
 
 _MAX_STEPS = 50
@@ -39,10 +40,14 @@ def fit_group_effects(examples: DataFrame, width: int, group: str, group_penalty
     penalty = np.diag([0.0] + [1.0] * width)
     coefficients = np.zeros(width + 1)
     effects = materialize(examples.select(group).distinct().withColumn("effect", F.lit(0.0)))
+
+    def with_effects() -> DataFrame:
+        return salted_join(examples, effects, [group], "inner", ["features"])
+
     for _ in range(_MAX_STEPS):
         fitted = logistic(_dot("terms", coefficients) + F.col("effect"))
         scored = (
-            examples.join(effects, group)
+            with_effects()
             .withColumn("fitted", fitted)
             .selectExpr(group, "effect", "terms", "fitted * (1 - fitted) AS weight", "fitted - label AS residual")
         )
@@ -53,14 +58,14 @@ def fit_group_effects(examples: DataFrame, width: int, group: str, group_penalty
                 vector_to_array(Summarizer.sum(array_to_vector("terms"), F.col("weight"))).alias("coupling"),
             )
         )
-        eliminated = groups.selectExpr("coupling AS terms", "-1 / curvature AS weight", "-slope / curvature AS residual")
-        hessian, gradient = _moments(scored.select(*eliminated.columns).union(eliminated), width + 1)
+        eliminated = groups.selectExpr("coupling", "-1 / curvature", "-slope / curvature")
+        hessian, gradient = _moments(scored.select("terms", "weight", "residual").union(eliminated), width + 1)
         step = np.linalg.solve(hessian + penalty, gradient + penalty @ coefficients)
         coefficients = coefficients - step
         moves = groups.withColumn("move", (F.col("slope") - _dot("coupling", step)) / F.col("curvature"))
         effects = moves.selectExpr(group, "effect - move AS effect")
         if np.abs(step).max() < _FINAL_STEP and moves.where(F.abs("move") >= _FINAL_STEP).isEmpty():
-            return examples.join(effects, group).withColumn("score", _dot("terms", coefficients)).drop("terms")
+            return with_effects().withColumn("score", _dot("terms", coefficients)).drop("terms")
     raise RuntimeError(f"The group effects did not settle in {_MAX_STEPS} steps")
 
 

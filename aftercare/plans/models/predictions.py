@@ -64,7 +64,8 @@ def score_readmission_risk(examples: DataFrame, cutoff: date, model_path: str) -
     is_past = F.col("index_discharge_date") < cutoff
     inputs = [*RISK_FACTORS, "dx_chapter", "facility_id"]
     model = _learn(examples.where(is_past), inputs, LogisticRegression(family="binomial"), _RISK_PENALTY, model_path)
-    return _with_probability(model, examples.where(~is_past), "risk").select("member_id", "case_id", NUMERATOR_FLAG, "risk")
+    scored = _with_probability(model, examples.where(~is_past), "risk")
+    return scored.select("member_id", "case_id", NUMERATOR_FLAG, "risk")
 
 
 def estimate_planned(stays: DataFrame, cutoff: date, model_path: str) -> DataFrame:
@@ -81,7 +82,8 @@ def estimate_planned(stays: DataFrame, cutoff: date, model_path: str) -> DataFra
     acute = checkpoint(acute)
     is_training = F.isnotnull("known_planned_yn") & (F.col("discharge_date") < cutoff)
     inputs = ["age", "stay_length", "dx_chapter", "principal_dx"]
-    model = _learn(acute.where(is_training), inputs, LogisticRegression(family="binomial"), _PLANNED_PENALTY, model_path)
+    regression = LogisticRegression(family="binomial")
+    model = _learn(acute.where(is_training), inputs, regression, _PLANNED_PENALTY, model_path)
     scored = _with_probability(model, acute.where(~is_training), "planned_probability")
     return scored.select("line_id", "known_planned_yn", "planned_probability")
 
@@ -97,7 +99,8 @@ def predict_snf_days(stays: DataFrame, cutoff: date, model_path: str) -> DataFra
     )
     completed = checkpoint(completed)
     past, new = completed.where(F.col("discharge_date") < cutoff), completed.where(F.col("admit_date") >= cutoff)
-    model = _learn(past, ["age", "dx_chapter", "facility_id"], LinearRegression(solver="l-bfgs"), _LENGTH_PENALTY, model_path)
+    inputs = ["age", "dx_chapter", "facility_id"]
+    model = _learn(past, inputs, LinearRegression(solver="l-bfgs"), _LENGTH_PENALTY, model_path)
     scored = model.transform(new) if model else new.withColumn("prediction", F.log(F.lit(LONGEST_SNF_DAYS)) / 2)
     days = F.least(F.greatest(F.exp("prediction"), F.lit(1.0)), F.lit(float(LONGEST_SNF_DAYS)))
     return scored.select("line_id", stay_days().alias("actual_days"), days.alias("predicted_days"))

@@ -22,9 +22,9 @@ def readmitted_cases(tables: Tables, settings: MeasureSettings = STANDARD) -> Da
         "member_id", "case_id AS readmit_case_id", "struct(line_id, admit_date, principal_dx, facility_id) AS target"
     )
     earliest = first_per_group(unplanned, pointer, [F.asc_nulls_last("target.admit_date"), "target.line_id"])
-    flags = measure.index_flags.join(earliest, pointer)
+    flags = measure.index_flags.where(is_yes(NUMERATOR_FLAG)).join(earliest, pointer)
     cases = attribute_cases(flags, tables["claims"], settings, carry=["facility_id", "target"])
-    return cases.where(is_yes(NUMERATOR_FLAG)).selectExpr(
+    return cases.selectExpr(
         "member_id",
         "case_id",
         "facility_id",

@@ -53,5 +53,5 @@ def rate_cube(denominator_cases: DataFrame) -> DataFrame:
     }
     # The finest cells come first, so that the cube repeats them eight times and not the cases.
     cells = denominator_cases.withColumns(dimensions).groupBy(*dimensions).agg(*case_counts())
-    totals = cells.cube(*dimensions).agg(F.sum("denominator").alias("denominator"), F.sum("numerator").alias("numerator"))
+    totals = cells.cube(*dimensions).agg(*[F.sum(count).alias(count) for count in ("denominator", "numerator")])
     return totals.fillna(SUBTOTAL).withColumn("rate", rate())

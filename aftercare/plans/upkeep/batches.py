@@ -1,6 +1,5 @@
 """A run of the measure that can be stopped and taken up again."""
 
-from collections.abc import Iterable
 from threading import Lock
 
 from pyspark.sql import DataFrame
@@ -55,16 +54,14 @@ class BatchedRun:
         flags = readmission_flags(with_tables(self.tables, **shares), self.settings)
         return self._flags.write(flags.withColumn("batch_no", F.lit(batch_no)), [batch_no])
 
-    def run(self, only: Iterable[int] | None = None, at_once: int = 2) -> list[int]:
-        """Complete the pending batches, or those of them in ``only``. Returns the ones that it ran."""
+    def record(self, draft: Draft) -> None:
+        """Mark a written batch as complete."""
+        with self._recording:
+            self._flags.commit(draft)
 
-        def complete(batch_no: int) -> None:
-            draft = self.write(batch_no)
-            with self._recording:
-                self._flags.commit(draft)
-
-        due = self.pending() if only is None else sorted(set(only).intersection(self.pending()))
-        return list(for_each(self._spark, complete, due, at_once))
+    def run(self, at_once: int = 2) -> list[int]:
+        """Complete the pending batches, a few at once so that the cluster stays busy. Returns the ones that it ran."""
+        return list(for_each(self._spark, lambda batch_no: self.record(self.write(batch_no)), self.pending(), at_once))
 
     def result(self) -> DataFrame:
         """The flags of all lines with their ``batch_no``. An unfinished run has no result."""

@@ -38,11 +38,14 @@ def publish(publication: PartitionedTable, cases: DataFrame) -> DataFrame:
     """Make ``cases`` the published ones and return the :func:`restatement`.
 
     All months that differ are replaced in one step. The folders of the others are not touched.
+    ``cases`` is read twice, so it should be stored or checkpointed.
     """
-    after = checkpoint(cases.withColumn(MONTH, F.trunc("index_discharge_date", "month")))
-    is_first = not publication.exists()
-    report = checkpoint(restatement(after.where("false") if is_first else publication.read(), after))
+    after = cases.withColumn(MONTH, F.trunc("index_discharge_date", "month"))
+    if not publication.exists():
+        publication.commit(publication.write(after.hint("rebalance", MONTH)))
+        return restatement(after.where("false"), after)
+    report = checkpoint(restatement(publication.read(), after))
     months = [row[MONTH] for row in report.where("rewritten").select(MONTH).collect()]
-    if months or is_first:
+    if months:
         publication.commit(publication.write(after.where(F.col(MONTH).isin(months)).hint("rebalance", MONTH), months))
     return report

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aftercare.functions.rates import FLAG_PREFIX
 from aftercare.operators.reconcile import count_differences, list_differences
+from aftercare.parallel import for_each
 from aftercare.plans.measure.run import Measure, readmission_flags
 from aftercare.plans.upkeep.batches import BatchedRun
 from aftercare.plans.upkeep.feeds import CLAIM_FEED, COVERAGE_FEED, consolidate_coverage, with_corrected_claims
@@ -12,7 +13,7 @@ from aftercare.plans.upkeep.publication import open_publication, publish
 from aftercare.plans.upkeep.refresh import refresh_result
 from aftercare.sources.stored import KeyedTable
 from aftercare.sources.tables import TableFolder, write_table
-from aftercare.sources.workspace import new_folder
+from aftercare.sources.workspace import checkpoint, new_folder
 
 
 def merge_claim_changes(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
@@ -54,8 +55,9 @@ def resume_measure_run(spark: SparkSession, data: str, output: str | None = None
     tables = TableFolder(spark, data)
     output = output or new_folder(spark, "batches")
     stopped = BatchedRun(tables, output)
-    stopped.run(only=[0, 1])
-    stopped.write(2)
+    *completed, _unrecorded = for_each(spark, stopped.write, range(3)).values()
+    for draft in completed:
+        stopped.record(draft)
 
     resumed = BatchedRun(tables, output)
     resumed.run()
@@ -66,15 +68,19 @@ def publish_monthly_cases(spark: SparkSession, data: str, output: str | None = N
     """Publish denominator cases by month, republish after the claim corrections, and report what they restate."""
     tables = TableFolder(spark, data)
     publication = open_publication(spark, f"{output or new_folder(spark, 'publication')}/cases")
-    publish(publication, Measure(tables).denominator_cases)
-    return publish(publication, Measure(with_corrected_claims(tables)).denominator_cases)
+    inputs = {"first": tables, "corrected": with_corrected_claims(tables)}
+    cases = for_each(spark, lambda run: checkpoint(Measure(inputs[run]).denominator_cases), inputs)
+    publish(publication, cases["first"])
+    return publish(publication, cases["corrected"])
 
 
 def reconcile_counts(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Store the line flags, and give a verdict per flag on a new run that includes the claim corrections."""
     tables = TableFolder(spark, data)
-    expected = write_table(readmission_flags(tables), f"{output or new_folder(spark, 'reconcile')}/expected")
-    return count_differences(expected, readmission_flags(with_corrected_claims(tables)), ["line_id"], FLAG_PREFIX)
+    output = output or new_folder(spark, "reconcile")
+    inputs = {"expected": tables, "actual": with_corrected_claims(tables)}
+    stored = for_each(spark, lambda run: write_table(readmission_flags(inputs[run]), f"{output}/{run}"), inputs)
+    return count_differences(stored["expected"], stored["actual"], ["line_id"], FLAG_PREFIX)
 
 
 def reconcile_columns(spark: SparkSession, data: str) -> DataFrame:

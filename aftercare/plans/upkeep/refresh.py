@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from aftercare.operators.changes import DELETED, deciding_changes
 from aftercare.operators.skew import salted_join
 from aftercare.plans.measure.run import readmission_flags
+from aftercare.plans.measure.stays import birth_dates
 from aftercare.plans.upkeep.feeds import CLAIM_FEED, COVERAGE_FEED
+from aftercare.schemas import UNMEASURED
 from aftercare.settings import STANDARD, MeasureSettings
 from aftercare.sources.stored import KeyedTable
 from aftercare.sources.tables import Tables, with_tables
@@ -26,16 +28,12 @@ def touched_members(tables: Tables) -> DataFrame:
 
 
 def of_members(tables: Tables, member_ids: DataFrame) -> Tables:
-    """The measure's inputs, narrowed to the whole histories of some members.
-
-    ``member_ids`` should be a stored table. Spark then broadcasts it if it is small, and can
-    otherwise split the join on a dominant member.
-    """
+    """The measure's inputs, narrowed to the whole histories of some members."""
     return with_tables(
         tables,
         claims=salted_join(tables["claims"], member_ids, ["member_id"], "left_semi", ["line_id"]),
-        members=tables["members"].join(member_ids, "member_id", "left_semi"),
-        coverage=tables["coverage"].join(member_ids, "member_id", "left_semi"),
+        coverage=salted_join(tables["coverage"], member_ids, ["member_id"], "left_semi", ["elig_month"]),
+        members=birth_dates(tables["members"]).join(member_ids, "member_id", "left_semi"),
     )
 
 
@@ -48,7 +46,7 @@ def refresh_result(result: KeyedTable, tables: Tables, settings: MeasureSettings
     touched = of_members(tables, materialize(touched_members(tables)))
     current = with_tables(
         touched,
-        claims=materialize(CLAIM_FEED.apply(touched["claims"], tables["claim_changes"])),
+        claims=materialize(CLAIM_FEED.apply(touched["claims"], tables["claim_changes"]).drop(*UNMEASURED)),
         coverage=COVERAGE_FEED.apply(touched["coverage"], tables["coverage_changes"]),
     )
     stored = result.read()

@@ -23,7 +23,11 @@ def merge_episodes(stays: DataFrame) -> DataFrame:
     days = (
         _in_order(stays)
         .groupBy("member_id", "admit_date")
-        .agg(F.max("discharge_date").alias("reach"), F.min_by("line_id", "discharge_date").alias("line_id"), *stay_counts())
+        .agg(
+            F.max("discharge_date").alias("reach"),
+            F.min_by("line_id", "discharge_date").alias("line_id"),
+            *stay_counts(),
+        )
     )
     timeline = Window.partitionBy("member_id").orderBy("admit_date")
     reached = F.max("reach").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
@@ -48,7 +52,8 @@ def count_transitions(stays: DataFrame) -> DataFrame:
     """
     day = Window.partitionBy("member_id", "admit_date").orderBy("discharge_date")
     admission = F.struct("admit_date", "stay_type")
-    ordered = _in_order(stays).withColumns({"next": F.lead(admission).over(day), "opener": F.first(admission).over(day)})
+    neighbours = {"next": F.lead(admission).over(day), "opener": F.first(admission).over(day)}
+    ordered = _in_order(stays).withColumns(neighbours)
     next_opener = F.lead("opener").over(Window.partitionBy("member_id").orderBy("admit_date"))
     followed = ordered.where("next IS NOT NULL").union(ordered.where("next IS NULL").withColumn("next", next_opener))
 
@@ -83,5 +88,7 @@ def nightly_census(stays: DataFrame, last_day: Column) -> DataFrame:
         changes.withColumns({"stays": F.sum("change").over(timeline), "until": until})
         .where("stays > 0 AND day <= until")
         .withColumn("night", F.expr("explode(sequence(0, datediff(until, day)))"))
-        .selectExpr("facility_id", "date_add(day, night) AS census_date", "stays", "IF(night = 0, admissions, 0) AS admissions")
+        .selectExpr(
+            "facility_id", "date_add(day, night) AS census_date", "stays", "IF(night = 0, admissions, 0) AS admissions"
+        )
     )

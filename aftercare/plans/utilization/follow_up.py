@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from aftercare.functions.claims import ACUTE, is_stay_type
 from aftercare.functions.dates import utc_date
-from aftercare.functions.flags import is_yes
 from aftercare.operators.joins import join_upcoming
 from aftercare.operators.ranking import top_per_group
 from aftercare.operators.skew import salted_join
@@ -30,7 +29,7 @@ def _with_next_admission(discharges: DataFrame, stays: DataFrame) -> DataFrame:
 
 
 def dated_readmissions(stays: DataFrame, settings: MeasureSettings = STANDARD) -> DataFrame:
-    """Each acute stay with the next one inside its risk window, and whether ``readmit_yn`` agrees."""
+    """Each acute stay with the next one inside its risk window, and whether its supplied flag agrees."""
     discharges = stays.where(is_stay_type(ACUTE)).withColumn("from_day", F.col("discharge_date"))
     gap = F.datediff("next.day", "discharge_date")
     return (
@@ -41,7 +40,7 @@ def dated_readmissions(stays: DataFrame, settings: MeasureSettings = STANDARD) -
             F.col("next.line_id").alias("next_line_id"),
             F.col("next.case_id").alias("next_case_id"),
             gap.alias("gap_days"),
-            (is_yes("readmit_yn") == F.isnotnull("next")).alias("flag_agrees"),
+            (F.col("readmitted") == F.isnotnull("next")).alias("flag_agrees"),
         )
     )
 

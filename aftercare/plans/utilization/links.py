@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftercare.functions.claims import SNF, is_stay_type
-from aftercare.functions.flags import is_yes
 from aftercare.operators.components import connected_components
 from aftercare.operators.walks import follow_links
 from aftercare.plans.measure.attribution import with_transfer_days
@@ -19,7 +18,7 @@ def _case_leaders(stays: DataFrame) -> DataFrame:
 
 
 def _pointers(stays: DataFrame) -> DataFrame:
-    return stays.where(is_yes("readmit_yn")).selectExpr("member_id", "readmit_case_id AS case_id", "line_id")
+    return stays.where("readmitted").selectExpr("member_id", "readmit_case_id AS case_id", "line_id")
 
 
 def pointer_chains(stays: DataFrame) -> DataFrame:

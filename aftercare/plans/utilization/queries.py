@@ -25,7 +25,7 @@ def enrollment_spans(spark: SparkSession, data: str) -> DataFrame:
 def enrollment_continuity(spark: SparkSession, data: str) -> DataFrame:
     """True month-by-month cover around each index stay, beside the verdict of the measure's enrollment rule."""
     tables = TableFolder(spark, data)
-    stays = build_stays(tables, ["case_id", "snf_transfer_yn", "readmit_case_id"])
+    stays = build_stays(tables, ["case_id", "transferred", "readmit_case_id"])
     return cover_around_stays(stays, tables["coverage"])
 
 
@@ -53,29 +53,29 @@ def daily_snf_census(spark: SparkSession, data: str) -> DataFrame:
 
 def readmissions_from_dates(spark: SparkSession, data: str) -> DataFrame:
     """Each acute stay's 30-day readmission found from dates alone, as a test of the supplied flag."""
-    return dated_readmissions(build_stays(TableFolder(spark, data), ["case_id", "readmit_yn"]))
+    return dated_readmissions(build_stays(TableFolder(spark, data), ["case_id", "readmitted"]))
 
 
 def time_to_readmission_curve(spark: SparkSession, data: str) -> DataFrame:
     """The share of transferred patients still out of hospital on each of the 90 days after discharge."""
     tables = TableFolder(spark, data)
-    return readmission_curve(build_stays(tables, ["case_id", "snf_transfer_yn"]), last_receipt_date(tables["claims"]))
+    return readmission_curve(build_stays(tables, ["case_id", "transferred"]), last_receipt_date(tables["claims"]))
 
 
 def risk_window_claims(spark: SparkSession, data: str) -> DataFrame:
     """Every claim line inside a risk window with its index stay, to study the care given after discharge."""
     tables = TableFolder(spark, data)
-    return lines_in_risk_windows(tables["claims"], build_stays(tables, ["snf_transfer_yn"]))
+    return lines_in_risk_windows(tables["claims"], build_stays(tables, ["transferred"]))
 
 
 def readmission_chains(spark: SparkSession, data: str) -> DataFrame:
     """Readmission pointers followed to their end: patients who return again and again, and circular pointers."""
-    return pointer_chains(build_stays(TableFolder(spark, data), ["case_id", "readmit_yn", "readmit_case_id"]))
+    return pointer_chains(build_stays(TableFolder(spark, data), ["case_id", "readmitted", "readmit_case_id"]))
 
 
 def linked_stay_groups(spark: SparkSession, data: str) -> DataFrame:
     """The course of care that each stay belongs to through shared cases, pointers and transfers."""
-    details = ["case_id", "snf_transfer_yn", "readmit_yn", "readmit_case_id"]
+    details = ["case_id", "transferred", "readmitted", "readmit_case_id"]
     return courses_of_care(build_stays(TableFolder(spark, data), details))
 
 

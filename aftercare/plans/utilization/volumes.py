@@ -26,9 +26,9 @@ def monthly_member_sketches(claims: DataFrame) -> DataFrame:
 
 def members_served(sketches: DataFrame) -> DataFrame:
     """Lines and estimated distinct members per month and per year. Sketches of several loads may be stacked."""
-    periods = "explode(array(format_string('%04d-%02d', year(month), month(month)), format_string('%04d', year(month))))"
+    periods = [F.format_string(label, F.year("month"), F.month("month")) for label in ("%04d-%02d", "%04d")]
     return (
-        sketches.withColumn("period", F.expr(periods))
+        sketches.withColumn("period", F.explode(F.array(*periods)))
         .groupBy("service_group", "period")
         .agg(
             F.sum("claim_lines").alias("claim_lines"),

@@ -49,6 +49,9 @@ MEASURE_INPUTS = ("claims", "members", "coverage", "codes")
 CLAIM_CONTENT = tuple(name for name in CLAIMS if name not in ("line_id", "received_at"))
 CLAIM_FLAGS = tuple(name for name in CLAIMS if name.endswith("_yn"))
 
+# Claim columns that reports use, but on which no flag depends.
+UNMEASURED = ("facility_id", "received_at")
+
 
 def ddl(layout: Mapping[str, str]) -> str:
     """A layout as the schema text that Spark's readers take."""

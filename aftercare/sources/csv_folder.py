@@ -1,7 +1,8 @@
 """Folders of CSV tables, each paired with the schema file of the same stem.
 
-A table ``<name>.csv`` is one file, or a folder of files that each have a header. Since a quoted
-value may hold line breaks, one task reads one file: deliver large tables as many files.
+A table ``<name>.csv`` is one file, or a folder of files that each have a header. By default a
+quoted value may hold line breaks, so one task has to read a whole file. Deliver a large table
+as many files, or pass ``line_breaks=False``, which lets Spark split a file.
 """
 
 from collections.abc import Mapping
@@ -27,16 +28,16 @@ _DIALECT = {
 _ROWS_PER_FILE = 1_000_000
 
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, schema: StructType, line_breaks: bool = True) -> DataFrame:
     """A lazy scan that binds fields by position, reads empty text as null, and fails on a malformed row.
 
     Spark checks only the columns that a query reads; :func:`load_csv_folder` checks them all.
     """
-    options = _DIALECT | {"mode": "FAILFAST", "multiLine": True, "enableDateTimeParsingFallback": False}
+    options = _DIALECT | {"mode": "FAILFAST", "multiLine": line_breaks, "enableDateTimeParsingFallback": False}
     return spark.read.schema(schema).options(**options).csv(path)
 
 
-def load_csv_folder(spark: SparkSession, data_folder: str, schema_folder: str) -> dict[str, DataFrame]:
+def load_csv_folder(spark: SparkSession, data_folder: str, schema_folder: str, line_breaks: bool = True) -> Tables:
     """Load every table of a folder, or fail if one lacks a schema or has a malformed row.
 
     Each table is parsed once, in full, into a typed working copy that later steps can prune.
@@ -50,7 +51,7 @@ def load_csv_folder(spark: SparkSession, data_folder: str, schema_folder: str) -
     schemas = {name: parse_schema_file(files.read_text(spark, f"{schema_folder}/{name}")) for name in data_files}
 
     def load(name: str) -> DataFrame:
-        return materialize(scan_csv(spark, f"{data_folder}/{name}", schemas[name]))
+        return materialize(scan_csv(spark, f"{data_folder}/{name}", schemas[name], line_breaks))
 
     return {table_name(name): table for name, table in for_each(spark, load, data_files).items()}
 

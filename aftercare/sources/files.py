@@ -29,14 +29,26 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """True if there is a file or folder at the path."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def reveal(spark: SparkSession, draft_path: str, path: str) -> None:
+    """Give a finished draft its final name, so that readers see all of it or nothing. A taken name is an error."""
+    system, location = _locate(spark, path)
+    if system.exists(location) or not system.rename(_locate(spark, draft_path)[1], location):
+        raise FileExistsError(path)
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all. An existing file is an error."""
-    system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
+    draft_path = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
+    system, draft = _locate(spark, draft_path)
     stream = system.create(draft, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(path)
+    reveal(spark, draft_path, path)

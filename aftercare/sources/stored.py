@@ -7,6 +7,7 @@ never see half a write, and nothing is overwritten or removed. A table takes one
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
@@ -52,14 +53,12 @@ class StoredTable:
 
     def latest(self) -> Commit:
         """The current commit; number 0 if nothing was committed yet."""
-        names = files.list_names(self.spark, f"{self.path}/commits")
-        if not names:
-            return Commit()
-        return Commit(**json.loads(files.read_text(self.spark, f"{self.path}/commits/{names[-1]}")))
+        number = self._latest_number()
+        return Commit(**json.loads(files.read_text(self.spark, self._commit_path(number)))) if number else Commit()
 
     def exists(self) -> bool:
         """True once something was committed."""
-        return self.latest().number > 0
+        return files.exists(self.spark, self._commit_path(1))
 
     def read(self) -> DataFrame:
         """The rows as of now. Later commits don't affect the returned DataFrame."""
@@ -72,6 +71,19 @@ class StoredTable:
         written = files.list_names(self.spark, f"{self.path}/data")
         return [f"{self.path}/data/{name}" for name in written if name not in used]
 
+    def _commit_path(self, number: int) -> str:
+        return f"{self.path}/commits/{number:010d}.json"
+
+    def _latest_number(self) -> int:
+        # Commits are numbered without gaps, so a search finds the last without listing them all.
+        def is_free(number: int) -> bool:
+            return not files.exists(self.spark, self._commit_path(number))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
+
     def _schema(self, commit: Commit) -> StructType:
         if commit.schema is None:
             raise FileNotFoundError(f"No table has been committed at {self.path}")
@@ -92,7 +104,7 @@ class StoredTable:
     def _commit(self, base: Commit, schema: StructType, folders: Mapping[str, str], batch: Batch | None = None) -> None:
         batches = base.batches | ({batch.stream: batch.number} if batch else {})
         commit = Commit(base.number + 1, schema.jsonValue(), dict(folders), batches)
-        files.create_text(self.spark, f"{self.path}/commits/{commit.number:010d}.json", json.dumps(asdict(commit)))
+        files.create_text(self.spark, self._commit_path(commit.number), json.dumps(asdict(commit)))
 
 
 class AppendTable(StoredTable):

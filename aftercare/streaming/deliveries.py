@@ -44,8 +44,8 @@ class DeliveryIntake(StreamJob):
             entries = entries.unionByName(origins, allowMissingColumns=True)
         faults = F.count_if(F.col("status") != "ok")
         counts = [F.count_if(F.col("file_name") == name).alias(count) for name, count in _LEDGER_COUNTS.items()]
-        ledger = entries.groupBy("delivery_id").agg((faults == 0).alias("accepted"), faults.alias("faulty_files"), *counts)
-        self.ledger.append(ledger, batch)
+        verdict = [(faults == 0).alias("accepted"), faults.alias("faulty_files")]
+        self.ledger.append(entries.groupBy("delivery_id").agg(*verdict, *counts), batch)
 
     def result(self) -> DataFrame:
         return self.ledger.read()

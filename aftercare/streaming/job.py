@@ -8,6 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aftercare.sources.stored import Batch, KeyedTable
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class StreamJob(ABC):
     """A job that keeps its tables and its progress in ``folder``, and resumes from there when started again."""
@@ -48,7 +51,15 @@ class AggregatingJob(StreamJob):
         return aggregates
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        return super().start(self.aggregate(stream), every)
+        # State is kept for good, so it goes to RocksDB and not the executors' heap, unless the session has chosen.
+        settings = stream.sparkSession.conf
+        if settings.get(_STATE_STORE, None) is not None:
+            return super().start(self.aggregate(stream), every)
+        settings.set(_STATE_STORE, _ROCKSDB)
+        try:
+            return super().start(self.aggregate(stream), every)
+        finally:
+            settings.unset(_STATE_STORE)
 
     def absorb(self, rows: DataFrame, batch: Batch) -> None:
         if self.table.latest().holds(batch):

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aftercare.functions.claims import is_inpatient
 from aftercare.operators.changes import changes_between
+from aftercare.operators.skew import salted_join
 from aftercare.plans.measure.run import Measure
 from aftercare.plans.upkeep.refresh import of_members
 from aftercare.settings import STANDARD, MeasureSettings
@@ -27,12 +28,13 @@ class CurrentCaseFlags(StreamJob):
         self.cases = KeyedTable(spark, f"{folder}/cases", ["member_id", "case_id"])
 
     def absorb(self, rows: DataFrame, batch: Batch) -> None:
-        arrived = self.history.append(rows.where(is_inpatient()).where("member_id IS NOT NULL"), batch)
-        touched = arrived.select("member_id").distinct()
+        inpatient = rows.where(is_inpatient()).where("member_id IS NOT NULL").drop("received_at")
+        touched = self.history.append(inpatient, batch).select("member_id").distinct()
         known = with_tables(self.tables, claims=self.history.read())
         cases = Measure(of_members(known, touched), self.settings).cases
         if self.cases.exists():
-            cases = changes_between(self.cases.read().join(touched, "member_id", "left_semi"), cases, self.cases.key)
+            outdated = salted_join(self.cases.read(), touched, ["member_id"], "left_semi", ["case_id"])
+            cases = changes_between(outdated, cases, self.cases.key)
         self.cases.merge(cases, batch)
 
     def result(self) -> DataFrame:

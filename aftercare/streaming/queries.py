@@ -2,7 +2,7 @@
 
 Each replays its table in three arrivals with a restart between them, and returns the job's main
 table. Without ``output``, they write to a new shared folder. A job can go on from there with
-files that are added to ``<output>/inbox``.
+further arrivals in ``<output>/inbox``.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -2,9 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from aftercare.parallel import for_each
+from aftercare.sources import files
 from aftercare.streaming.job import StreamJob
 
 _QUANTILE_ACCURACY = 100
@@ -23,14 +26,21 @@ def arrivals(rows: DataFrame, order: Column, count: int) -> list[DataFrame]:
     return [*parts, rows]
 
 
+def read_inbox(spark: SparkSession, inbox: str, schema: StructType | str) -> DataFrame:
+    """The stream of the Parquet folders ``<inbox>/arrival-*``. Senders write under another name and then rename."""
+    return spark.readStream.schema(schema).parquet(f"{inbox}/arrival-*")
+
+
 def replay(rows: DataFrame, order: Column, inbox: str, jobs: Sequence[StreamJob], count: int = 3) -> None:
     """Feed the rows to the jobs through the new folder ``inbox``, in ``count`` arrivals.
 
     After each arrival the jobs start from their saved progress, work it off and stop, as they
     do when they run on a schedule.
     """
-    for number, arrival in enumerate(arrivals(rows, order, count)):
-        arrival.write.parquet(inbox, mode="append" if number else "errorifexists")
-        stream = rows.sparkSession.readStream.schema(rows.schema).parquet(inbox)
-        for query in [job.start(stream) for job in jobs]:
+    spark = rows.sparkSession
+    parts = arrivals(rows, order, count)
+    for_each(spark, lambda number: parts[number].write.parquet(f"{inbox}/draft-{number}"), range(count))
+    for number in range(count):
+        files.reveal(spark, f"{inbox}/draft-{number}", f"{inbox}/arrival-{number}")
+        for query in [job.start(read_inbox(spark, inbox, rows.schema)) for job in jobs]:
             query.awaitTermination()

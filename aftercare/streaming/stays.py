@@ -24,8 +24,9 @@ class CurrentStays(AggregatingJob):
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
         # Flipping the id's bits reverses its order: the greatest has the most admits, then the lowest id.
-        line = F.struct("admits", F.bitwise_not("line_id"), "line_id", "case_id", "principal_dx", stay_type().alias("stay_type"))
-        return stay_lines(stream).groupBy(*STAY_KEY).agg(F.max(line).alias("kept"), F.count("*").alias("candidate_lines"))
+        rank = ["admits", F.bitwise_not("line_id")]
+        kept = F.max(F.struct(*rank, "line_id", "case_id", "principal_dx", stay_type().alias("stay_type")))
+        return stay_lines(stream).groupBy(*STAY_KEY).agg(kept.alias("kept"), F.count("*").alias("candidate_lines"))
 
     def finish(self, aggregates: DataFrame) -> DataFrame:
         stays = of_age(aggregates.select(*STAY_KEY, "kept.*", "candidate_lines"), self.tables["members"], self.settings)

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from aftercare.functions.claims import stay_type
 from aftercare.functions.dates import utc_date
+from aftercare.operators.skew import salted_join
 from aftercare.plans.measure.attribution import snf_lines, with_transfer_days
 from aftercare.plans.measure.index import is_index_stay
-from aftercare.plans.measure.stays import stay_lines
+from aftercare.plans.measure.stays import line_marks, stay_lines
 from aftercare.settings import STANDARD, MeasureSettings
 from aftercare.sources.stored import AppendTable, Batch, KeyedTable
 from aftercare.streaming.job import StreamJob
@@ -32,7 +33,7 @@ class KnownTransfers(StreamJob):
 
     def _ends_of(self, claims: DataFrame) -> DataFrame:
         """Sending ends, which have no ``case_id``, and receiving ends, which have the SNF's."""
-        discharges = stay_lines(claims).withColumn("stay_type", stay_type()).where(is_index_stay())
+        discharges = stay_lines(claims).withColumns(line_marks() | {"stay_type": stay_type()}).where(is_index_stay())
         sending = with_transfer_days(discharges, self.settings).select(*_DAY, "line_id", "received_at")
         receiving = snf_lines(claims).selectExpr("member_id", "admit_date AS transfer_day", "case_id", "received_at")
         return (
@@ -51,10 +52,12 @@ class KnownTransfers(StreamJob):
             .agg(F.min("line_id").alias("sending_line_id"), F.min("received_on").alias("sent_on"))
         )
         found = (
-            ends.where("case_id IS NOT NULL")
-            .join(sent, _DAY)
+            salted_join(ends.where("case_id IS NOT NULL"), sent, _DAY, "inner", ["case_id"])
             .groupBy(_CASE)
-            .agg(F.min("sending_line_id").alias("sending_line_id"), F.min(F.greatest("sent_on", "received_on")).alias("known_on"))
+            .agg(
+                F.min("sending_line_id").alias("sending_line_id"),
+                F.min(F.greatest("sent_on", "received_on")).alias("known_on"),
+            )
         )
         self.transfers.merge(self._news(found), batch)
 
@@ -66,7 +69,9 @@ class KnownTransfers(StreamJob):
         return (
             found.join(recorded, _CASE, "left")
             .where("old_id IS NULL OR sending_line_id < old_id OR known_on < old_day")
-            .selectExpr(*_CASE, "least(sending_line_id, old_id) AS sending_line_id", "least(known_on, old_day) AS known_on")
+            .selectExpr(
+                *_CASE, "least(sending_line_id, old_id) AS sending_line_id", "least(known_on, old_day) AS known_on"
+            )
         )
 
     def result(self) -> DataFrame:

@@ -1,16 +1,12 @@
-"""Input rows for tests. Every member, code and corrupted line here is made up."""
+"""Input rows for tests. Every member and code here is made up."""
 
-import csv
-import io
-import random
 from datetime import UTC, date, datetime, timedelta
-from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from aftercare.schemas import CLAIM_CONTENT, CLAIMS, MEASURE_INPUTS, TABLES
+from aftercare.schemas import CLAIMS, MEASURE_INPUTS, TABLES
 
 DAY_ZERO = date(2023, 6, 10)
 
@@ -76,112 +72,3 @@ def delivered_file(delivery_id: int, file_name: str, *texts: str) -> list[dict]:
         {"delivery_id": delivery_id, "file_name": file_name, "line_no": number, "line_text": text}
         for number, text in enumerate(texts, start=1)
     ]
-
-
-_ORDERLY_TRANSFER = [
-    {"service_line": "I12", "case_id": "A", "admit_date": day(-3), "discharge_date": day(5), "readmit_case_id": "C"},
-    {"service_line": "I31", "case_id": "B", "admit_date": day(6), "discharge_date": day(20)},
-    {"service_line": "I12", "case_id": "C"},
-]
-
-
-def messy_tables(seed: int) -> dict[str, list[dict]]:
-    """Random tables drawn from so few values that nearly every rule meets its edge cases."""
-    rng = random.Random(seed)
-    member_ids = [f"M{number}" for number in range(400)] + ["m1", " M2", "M3 ", "", "é", None]
-    listed = member_ids[8:-6] + ["M0", "M1", "M2", "M9", "M9", "", None]
-    births = [date(1935, 1, 1), date(1945, 7, 1), date(1955, 1, 1)] * 5 + [day(-23742), day(-23735), None, day(900)]
-    line_ids = rng.sample(range(-5000, 2**40, 2**28), 3600)
-    tables = {
-        "claims": [_messy_claim(rng, line_id, member_ids[:150] + member_ids[-40:]) for line_id in line_ids[:2500]],
-        "members": [{"member_id": "M0", "dob": births[0]}] + [{"member_id": m, "dob": rng.choice(births)} for m in listed],
-        "coverage": [_messy_cover(rng, m, offset) for m in member_ids[:1] + member_ids[5:] for offset in range(-14, 6)],
-        "codes": [{"code": code} for code in ("C50", "C50", "c50 ", "unused", "", None)],
-    }
-    tables["coverage"] += [_messy_cover(rng, rng.choice(member_ids), rng.randint(-70, 5)) for _ in range(1500)]
-    # Without some orderly transfers among the noise, hardly any case would pass all rules.
-    for line_id, (member_id, step) in zip(line_ids[2500:3400], product(member_ids[100:400], _ORDERLY_TRANSFER), strict=True):
-        tables["claims"].append(_messy_claim(rng, line_id, member_ids) | step | {"member_id": member_id})
-    for line_id in line_ids[3400:3500]:
-        resent = {"line_id": line_id, "received_at": instant(rng.choice([0, 11, 13, 700]))}
-        tables["claims"].append(rng.choice(tables["claims"][:30]) | resent)
-
-    corrections = [rng.choice(tables["claims"][2400:2700]) for _ in range(300)]
-    corrections = [line | {rng.choice(CLAIM_CONTENT): None} for line in corrections]
-    replacements = [_messy_claim(rng, rng.choice([*line_ids[3300:], None]), member_ids) for _ in range(400)]
-    tables["claim_changes"] = _as_feed(rng, corrections + replacements)
-    tables["coverage_changes"] = _as_feed(
-        rng, [_messy_cover(rng, rng.choice(member_ids[::9]), rng.randint(-16, 7)) for _ in range(600)]
-    )
-    return tables | {"delivery_lines": _messy_deliveries(rng, tables)}
-
-
-def _mostly(rng: random.Random, usual, *others, share: float = 0.9):
-    return usual if rng.random() < share else rng.choice(others)
-
-
-def _messy_claim(rng: random.Random, line_id: int | None, member_ids: list) -> dict:
-    cases = ["A", "B", "C", "D", "E", "none"]
-    service_line = _mostly(rng, rng.choice(["I11a", "I12", "I31", "I31"]), "I11b", "I11c", "P32", "i31", "I31 ", "", None)
-    is_catch_all = rng.random() < 0.2
-    admitted = rng.randint(-200, 400) if is_catch_all else rng.choice([0, 1, 5, 6, 9, 35, 36, 40, 80])
-    discharged = admitted + _mostly(rng, rng.choice([0, 4, 5]), -1, -5, 1, 31, 28000)
-    return claim(
-        _mostly(rng, f"U{rng.randrange(300)}" if is_catch_all else rng.choice(cases), None, "", share=0.95),
-        _mostly(rng, admitted, None, share=0.97),
-        _mostly(rng, discharged, None, share=0.98),
-        line_id=line_id,
-        member_id="M0" if is_catch_all else rng.choice(member_ids),
-        service_line=service_line,
-        discharge_status=_mostly(rng, rng.choice(["01", "06"]), "07", "20", "7", "01\n", "٠١", "", None),
-        snf_transfer_yn=_mostly(rng, "Y", "N", "y", None),
-        planned_eligible_yn=_mostly(rng, "Y", "N", "", None),
-        planned_yn=_mostly(rng, "N", "Y", "Y", "n", None, share=0.7),
-        readmit_potential_yn=_mostly(rng, "Y", "N", None),
-        readmit_yn=_mostly(rng, "Y", "N", None, share=0.8),
-        readmit_case_id=_mostly(rng, f"U{rng.randrange(300)}" if is_catch_all else rng.choice(cases), None, ""),
-        admits=rng.choice([1, 1, 0, -1, None]),
-        principal_dx=_mostly(rng, rng.choice(["J18", "K35", "k35"]), "C50", "", None, "😀1", ' a, "b"\\\r\n\nж ', share=0.8),
-        facility_id=_mostly(rng, rng.choice(["F1", "F1", "F2", "F3"]), "f1", "", None),
-        received_at=instant(rng.randint(-3000, 15000)),
-    )
-
-
-def _messy_cover(rng: random.Random, member_id: str | None, offset: int) -> dict:
-    return {
-        "member_id": member_id,
-        "elig_month": _mostly(rng, month(offset), month(offset, 1), month(offset, 28), None, share=0.94),
-        "cover_medical": _mostly(rng, "Y", "N", "y", None, share=0.95),
-    }
-
-
-def _as_feed(rng: random.Random, rows: list[dict]) -> list[dict]:
-    changes = [
-        row
-        | {
-            "change_id": change_id,
-            "change_type": _mostly(rng, "upsert", "void", "void", "void", "UPSERT", None, share=0.65),
-            "received_at": instant(rng.randint(15000, 15100)),
-        }
-        for change_id, row in enumerate(rng.sample(rows, len(rows)), start=-20)
-    ]
-    return changes + rng.sample(changes, 40)
-
-
-def _messy_deliveries(rng: random.Random, tables: dict[str, list[dict]]) -> list[dict]:
-    def as_text(values) -> str:
-        text = io.StringIO()
-        csv.writer(text, lineterminator="").writerow(["a, b" if '"' in str(value) else value for value in values])
-        return text.getvalue()
-
-    lines = delivered_file(8, "notes.txt", "note", "no schema") + delivered_file(9, "claims.csv", "HEADER ONLY")
-    lines += delivered_file(10, "members.csv", "member_id,dob", "M1", "M1,1940-02-30", "M1,1940-01-01,", "", "M1,")
-    lines += delivered_file(10, "codes.csv", "code", "J18")
-    lines += delivered_file(11, "claims.csv", "", "1.5" + "," * 14, "9223372036854775808" + "," * 14, "+7" + "," * 14)
-    for name, fields in CSV_FIELDS.items():
-        rows = tables[name] + rng.sample(tables[name], len(tables[name]) // 5)
-        rows = [row | {"line_id": _mostly(rng, row.get("line_id"), None, 5, share=0.6)} for row in rows]
-        for delivery_id in range(4):
-            texts = [as_text(row[field] for field in fields) for row in rows[delivery_id::4]]
-            lines += delivered_file(delivery_id, f"{name}.csv", as_text(fields), *texts)
-    return lines

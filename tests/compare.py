@@ -39,8 +39,9 @@ def stated_rows(data: str, name: str) -> list[tuple]:
 
 def _split(row: tuple) -> tuple[tuple, tuple]:
     """The values that must be equal, and those that may differ by rounding."""
-    exact = [value.timestamp() if isinstance(value, datetime) else value for value in row if not isinstance(value, float)]
-    return tuple(map(repr, exact)), tuple(value for value in row if isinstance(value, float))
+    exact = [value for value in row if not isinstance(value, float)]
+    texts = [repr(value.timestamp() if isinstance(value, datetime) else value) for value in exact]
+    return tuple(texts), tuple(value for value in row if isinstance(value, float))
 
 
 def assert_rows(actual: DataFrame, expected: Iterable[tuple], tolerance: float = 1e-9) -> None:

@@ -4,25 +4,24 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark import SparkConf
-from pyspark.sql import SparkSession
 
-from tests.builders import messy_tables, write_tables
+from aftercare import build_session
+from tests.builders import write_tables
+from tests.messy import messy_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "6g",
-        "spark.sql.shuffle.partitions": "8",
-        # Far from UTC, so that any reliance on the session's time zone shows.
-        "spark.sql.session.timeZone": "Pacific/Kiritimati",
-        "spark.sql.codegen.cache.maxEntries": "4000",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-    }
-    session = SparkSession.builder.master("local[*]").config(conf=SparkConf().setAll(settings.items())).getOrCreate()
+    session = build_session(
+        {
+            "spark.master": "local[*]",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.driver.memory": "6g",
+            "spark.sql.shuffle.partitions": "8",
+            # Far from UTC, so that any reliance on the session's time zone shows.
+            "spark.sql.session.timeZone": "Pacific/Kiritimati",
+        }
+    )
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -32,10 +32,8 @@ def test_reconcile_tells_equal_runs_from_different_ones(spark, messy_data, tmp_p
 def test_csv_tables_can_keep_their_own_names(spark, sample_data, tmp_path):
     names = {"tables": {"claims": "lines"}, "columns": {"line_id": "row_no", "admit_date": "began"}}
     (tmp_path / "names.json").write_text(json.dumps(names))
-    tables = {
-        names["tables"].get(name, name): TableFolder(spark, sample_data)[name].select(fields).withColumnsRenamed(names["columns"])
-        for name, fields in CSV_FIELDS.items()
-    }
+    tables = {name: TableFolder(spark, sample_data)[name].select(fields) for name, fields in CSV_FIELDS.items()}
+    tables["lines"] = tables.pop("claims").withColumnsRenamed(names["columns"])
     schemas = {name: table.schema for name, table in tables.items()}
     export_csv_folder(spark, tables, schemas, f"{tmp_path}/data", f"{tmp_path}/schemas")
     folders = ["--data", f"{tmp_path}/data", "--schemas", f"{tmp_path}/schemas", "--output", str(tmp_path)]

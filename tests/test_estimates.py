@@ -58,7 +58,8 @@ def test_bootstrap_agrees_with_the_clustered_standard_error_and_repeats(spark, s
     rows = bootstrap_rate_interval(spark, sample_data).collect()
     assert {row[:3] for row in rows} == {(year, cases[year].total(), readmitted[year].total()) for year in cases}
     for year, denominator, numerator, rate, low, high in rows:
-        error = math.hypot(*(readmitted[year][member] - rate * count for member, count in cases[year].items())) / denominator
+        residuals = [readmitted[year][member] - rate * count for member, count in cases[year].items()]
+        error = math.hypot(*residuals) / denominator
         assert rate == numerator / denominator
         assert (low, high) == pytest.approx((rate - 1.96 * error, rate + 1.96 * error), abs=0.3 * error)
     assert_rows(bootstrap_rate_interval(spark, sample_data), rows, tolerance=0)

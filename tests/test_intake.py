@@ -106,7 +106,7 @@ def test_a_table_without_a_schema_fails_the_folder(spark, tmp_path):
         load_csv_folder(spark, *csv_folder(tmp_path, "id,note,day\n", schema_name="other.csv"))
 
 
-@pytest.mark.parametrize("text", ["name,type\nid,long\n", SCHEMA_FILE + "size,float,true\n", SCHEMA_FILE + "id,long,true\n"])
+@pytest.mark.parametrize("text", ["name,type\nid,long", SCHEMA_FILE + "x,float,true", SCHEMA_FILE + "id,long,true"])
 def test_unusable_schema_files_are_refused(text):
     with pytest.raises(SchemaError):
         parse_schema_file(text)

@@ -10,9 +10,9 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from aftercare import ClaimDecorator, Measure, MeasureSettings, TableFolder, readmission_decorator, readmission_flags
+from aftercare import ClaimDecorator, Measure, MeasureSettings, ReadmissionDecorator, TableFolder, readmission_flags
 from aftercare.plans.measure.decorator import DecoratorError
-from aftercare.schemas import MEASURE_INPUTS
+from aftercare.schemas import MEASURE_INPUTS, UNMEASURED
 from aftercare.sources.tables import with_tables
 from tests.builders import claim, day, month, write_tables
 from tests.compare import assert_rows
@@ -86,7 +86,7 @@ SCENARIOS = {
     "two distant rehab stays": Scenario("NN", [*USUAL, rehab(-300), rehab(300)], scoped="YY"),
     "undated rehab is one more date": Scenario("NN", [*USUAL, rehab(-300), rehab(9, admit_date=None)], scoped="YY"),
     "died in the SNF": Scenario("NN", [hospital(), nursing(discharge_status="20"), back()]),
-    "left another SNF a year later": Scenario("NN", [*USUAL, nursing(365, "other", discharge_status="07")], scoped="YY"),
+    "left an SNF a year later": Scenario("NN", [*USUAL, nursing(365, "other", discharge_status="07")], scoped="YY"),
     "pointer names two like stays": Scenario("NN", [*USUAL, back(20)], scoped="YY"),
     "two targets double the cover": Scenario("YY", [*USUAL, back(20, planned_yn="Y")], covered=cover(*range(-6, 1))),
     "one month uncovered": Scenario("YY", covered=cover(*range(-12, -3), *range(-2, 2))),
@@ -132,7 +132,7 @@ def test_scenario(run, name):
 def test_columns_are_bound_by_name_and_the_rest_is_ignored(tables):
     shuffled = {name: tables[name].select(*tables[name].columns[::-1]).repartition(5) for name in MEASURE_INPUTS}
     strangers = {name: F.lit("x") for name in ("stay_type", "transfer_day", "position", "snfrm_denom_yn")}
-    widened = {name: table.withColumns(strangers).drop("facility_id", "received_at") for name, table in shuffled.items()}
+    widened = {name: table.withColumns(strangers).drop(*UNMEASURED) for name, table in shuffled.items()}
     assert_rows(readmission_flags(widened | {"unrelated": None}), readmission_flags(tables).collect())
 
 
@@ -141,16 +141,34 @@ def test_negative_settings_are_refused():
         MeasureSettings(transfer_gap_days=-1)
 
 
+class Selection(ClaimDecorator):
+    prefix = "snfrm_"
+
+    def __init__(self, *columns):
+        self.columns = columns
+
+    def compute(self, tables):
+        return tables["claims"].selectExpr(*self.columns)
+
+
+def test_any_keyed_and_prefixed_result_can_be_attached(tables):
+    decorated = Selection("line_id", "-line_id AS snfrm_n").decorate(tables)
+    assert_rows(decorated, [(*line, -line.line_id) for line in tables["claims"].collect()])
+
+
+def test_the_measure_is_a_valid_decorator_result(tables):
+    assert ReadmissionDecorator().result(tables).columns == ["line_id", "snfrm_numer_yn", "snfrm_denom_yn"]
+
+
 def test_decorating_again_replaces_the_flags(tables):
-    once = readmission_decorator().decorate(tables)
-    twice = readmission_decorator().decorate(with_tables(tables, claims=once))
+    once = ReadmissionDecorator().decorate(tables)
+    twice = ReadmissionDecorator().decorate(with_tables(tables, claims=once))
     assert once.columns == twice.columns == [*tables["claims"].columns, "snfrm_numer_yn", "snfrm_denom_yn"]
 
 
 @pytest.mark.parametrize(
-    ("columns", "complaint"), [(["line_id", "admits AS other_count"], "other_count"), (["admits AS snfrm_n"], "line_id")]
+    ("columns", "complaint"), [(["line_id", "admits AS other_n"], "other_n"), (["admits AS snfrm_n"], "line_id")]
 )
 def test_decorator_refuses_a_foreign_or_keyless_result(tables, columns, complaint):
-    decorator = ClaimDecorator("snfrm_", lambda given: given["claims"].selectExpr(*columns))
     with pytest.raises(DecoratorError, match=complaint):
-        decorator.decorate(tables)
+        Selection(*columns).decorate(tables)

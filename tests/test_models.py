@@ -35,7 +35,7 @@ def stated_examples(data):
 
 
 def shared_terms(cases):
-    return pd.concat([cases.assign(intercept=1)[["intercept", *RISK_FACTORS]], pd.get_dummies("dx_" + cases.dx_chapter)], axis=1)
+    return cases.assign(intercept=1)[["intercept", *RISK_FACTORS]].join(pd.get_dummies("dx_" + cases.dx_chapter))
 
 
 def area_under_curve(outcomes, scores):
@@ -50,7 +50,8 @@ def test_examples_match_their_statement(data, examples):
 
 def test_risk_model_reaches_the_minimum(spark, data, stated_examples, tmp_path):
     terms = shared_terms(stated_examples)
-    fitted = fit_logistic(terms.to_numpy(float), stated_examples.readmitted.to_numpy(float), [0] + [1] * (terms.shape[1] - 1))
+    penalties = [0] + [1] * (terms.shape[1] - 1)
+    fitted = fit_logistic(terms.to_numpy(float), stated_examples.readmitted.to_numpy(float), penalties)
     odds_ratios = queries.readmission_risk_model(spark, data, str(tmp_path))
     assert_rows(odds_ratios, zip(terms.columns, np.exp(fitted), strict=True), tolerance=1e-5)
     assert spark.read.parquet(f"{tmp_path}/coefficients").count() == terms.shape[1]
@@ -66,7 +67,8 @@ def test_standardized_rates_reach_the_minimum(examples, stated_examples, max_bro
     expected = []
     for facility, own in facilities.items():
         sums = with_effect[own].sum(), without_effect[own].sum()
-        expected.append((facility, int(own.sum()), int(outcomes[own].sum()), *sums, sums[0] / sums[1] * outcomes.mean()))
+        counts = int(own.sum()), int(outcomes[own].sum())
+        expected.append((facility, *counts, *sums, sums[0] / sums[1] * outcomes.mean()))
     assert_rows(standardize_rates(examples, max_broadcast_facilities), expected, tolerance=1e-5)
 
 
@@ -86,7 +88,8 @@ def test_factors_match_ten_sweeps_by_hand(spark, data):
             cases[own] += pair["denominator"]
             readmitted[own] += pair["numerator"]
             exposure[own] += pair["denominator"] * fitted.get((other, pair[f"{other}_id"]), [1.0])[-1]
-        fitted |= {own: [cases[own], readmitted[own], (5 + readmitted[own]) / (5 + overall * exposure[own])] for own in cases}
+        for own in cases:
+            fitted[own] = [cases[own], readmitted[own], (5 + readmitted[own]) / (5 + overall * exposure[own])]
     assert_rows(queries.hospital_snf_factors(spark, data), [(*own, *values) for own, values in fitted.items()])
 
 
@@ -139,7 +142,8 @@ def test_predicted_days_beat_the_median(spark, sample_data):
 def test_segments_are_tight_and_settled(spark, sample_data):
     segmented = queries.member_care_segments(spark, sample_data)
     counts = """
-        SELECT member_id, count(*) FILTER (starts_with(service_line, 'I') AND service_line NOT IN ('I31', 'I11b', 'I11c')) AS a,
+        SELECT member_id,
+               count(*) FILTER (starts_with(service_line, 'I') AND service_line NOT IN ('I31', 'I11b', 'I11c')) AS a,
                count(*) FILTER (service_line = 'I31') AS s, count(*) FILTER (service_line IN ('I11b', 'I11c')) AS r,
                count(*) - a - s - r AS other
         FROM claims SEMI JOIN members USING (member_id) GROUP BY member_id"""

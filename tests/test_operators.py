@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aftercare import count_differences, list_differences
-from aftercare.operators.bitmaps import build_bitmaps, count_all, count_between, positions
+from aftercare.operators.bitmaps import build_bitmaps, count_between, positions
 from aftercare.operators.components import connected_components
 from aftercare.operators.joins import join_upcoming
 from aftercare.operators.ranking import rank_shares
@@ -35,10 +35,10 @@ def test_bitmaps_count_distinct_positions_across_word_borders(spark, rng):
     bitmaps = build_bitmaps(marks, ["key"], F.col("day"), {"days": F.lit(True)})
     asked = frame(spark, "key int, low int, high int", [(1, *bounds) for bounds in ranges] + [(2, 0, 9)])
     answers = asked.join(bitmaps, "key", "left").select(
-        "low", "high", count_between("days", "low", "high"), count_all("days"), positions("days")
+        "low", "high", count_between("days", "low", "high"), "days_count", positions("days")
     )
     expected = [(low, high, sum(low <= day <= high for day in known), len(known) + 1, known) for low, high in ranges]
-    assert_rows(answers, [*expected, (0, 9, 0, 0, [])])
+    assert_rows(answers, [*expected, (0, 9, 0, None, [])])
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -77,9 +77,8 @@ def test_upcoming_events_are_the_first_two_on_or_after_the_day(spark, rng):
     for key, day in asked:
         later = [number for k, d, number in sorted(events) if k == key and d >= day]
         expected.append((key, day, *[*later, None, None][:2]))
-    undated = ("a", None, -1)
-    sides = frame(spark, "key string, asked int", asked), frame(spark, "key string, day int, id int", [*events, undated])
-    joined = join_upcoming(*sides, "key", "asked", "day")
+    with_undated = frame(spark, "key string, day int, id int", [*events, ("a", None, -1)])
+    joined = join_upcoming(frame(spark, "key string, asked int", asked), with_undated, "key", "asked", "day")
     assert_rows(joined.select("key", "asked", "upcoming.id", "after_upcoming.id"), expected)
 
 
@@ -116,8 +115,9 @@ def test_components_join_all_connected_nodes(spark, rng, block_edges):
 
 def test_reconciliation_sees_nulls_and_one_sided_keys(spark):
     schema = "id int, x_flag string, x_count int, ignored int"
-    expected = frame(spark, schema, [(1, "Y", 1, 0), (2, None, 2, 0), (3, "N", None, 0), (4, None, 4, 0), (None, "Y", 0, 0)])
-    actual = frame(spark, schema, [(1, "Y", 1, 9), (2, "N", 2, 0), (3, "n", None, 0), (5, "Y", 5, 0), (None, "Y", 0, 0)])
+    keyless = (None, "Y", 0, 0)
+    expected = frame(spark, schema, [(1, "Y", 1, 0), (2, None, 2, 0), (3, "N", None, 0), (4, None, 4, 0), keyless])
+    actual = frame(spark, schema, [(1, "Y", 1, 9), (2, "N", 2, 0), (3, "n", None, 0), (5, "Y", 5, 0), keyless])
     assert_rows(
         list_differences(expected, actual, ["id"], "x_"),
         [

@@ -19,7 +19,8 @@ FEED = f"{ROWS}, _sequence long, _deleted boolean"
 def test_older_changes_never_win(spark, tmp_path, max_change_sets):
     table = KeyedTable(spark, str(tmp_path), ["id"], max_change_sets)
     table.create(frame(spark, ROWS, [(1, "old"), (2, "old"), (3, "old"), (None, "old")]))
-    table.merge(frame(spark, FEED, [(1, "new", 5, False), (2, None, 6, True), (None, "new", 7, False), (9, None, 8, True)]))
+    early = [(1, "new", 5, False), (2, None, 6, True), (None, "new", 7, False), (9, None, 8, True)]
+    table.merge(frame(spark, FEED, early))
     late = [(1, "stale", 4, False), (2, "stale", 3, False), (9, "stale", 2, False), (4, "added", 1, False)]
     table.merge(frame(spark, FEED, late * 2))
     assert_rows(table.read(), [(1, "new"), (3, "old"), (4, "added"), (None, "new")])
@@ -74,7 +75,8 @@ def test_nothing_is_overwritten(spark, tmp_path):
 
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(**settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(cluster(**{"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -23,7 +23,11 @@ from tests.compare import assert_rows, stated_rows
 JOBS = {
     "stream_claim_changes": ("claim_changes", CurrentClaims, lambda tables: [tables["claims"]]),
     "stream_enrollment_spans": ("coverage_changes", CurrentSpans, lambda tables: [tables["coverage"]]),
-    "stream_delivery_intake": ("delivery_lines", DeliveryIntake, lambda tables: [schemas_by_file(tables["schema_fields"])]),
+    "stream_delivery_intake": (
+        "delivery_lines",
+        DeliveryIntake,
+        lambda tables: [schemas_by_file(tables["schema_fields"])],
+    ),
     "stream_inpatient_stays": ("claims", CurrentStays, lambda tables: [tables]),
     "stream_measure_flags": ("claims", CurrentCaseFlags, lambda tables: [tables]),
     "stream_snf_transfers": ("claims", KnownTransfers, lambda tables: []),

@@ -51,7 +51,8 @@ def test_a_second_refresh_writes_no_rows(spark, messy_data, tmp_path):
 def test_the_recovery_drill_ends_with_every_line_once(spark, messy_data):
     result = queries.resume_measure_run(spark, messy_data)
     assert_rows(result.drop("batch_no"), stated_rows(messy_data, "snf_readmission"))
-    placed = set(result.join(TableFolder(spark, messy_data)["claims"], "line_id").select("member_id", "batch_no").collect())
+    claims = TableFolder(spark, messy_data)["claims"]
+    placed = set(result.join(claims, "line_id").select("member_id", "batch_no").collect())
     assert len(placed) == len({row.member_id for row in placed})
     assert {row.batch_no for row in placed} == {0, 1, 2, 3}
 
@@ -59,7 +60,7 @@ def test_the_recovery_drill_ends_with_every_line_once(spark, messy_data):
 def test_a_resumed_run_skips_recorded_batches_and_replaces_the_unrecorded_one(spark, messy_data, tmp_path):
     tables = TableFolder(spark, messy_data)
     stopped = BatchedRun(tables, str(tmp_path), batch_count=2)
-    stopped.run(only=[0])
+    stopped.record(stopped.write(0))
     stopped.write(1)
     with pytest.raises(RuntimeError, match=r"\[1\]"):
         stopped.result()
