@@ -34,15 +34,16 @@ def _list(args: argparse.Namespace) -> int:
 
 def _run(args: argparse.Namespace) -> int:
     """Run a job over a folder of Parquet tables and write what it returns to OUTPUT/result."""
-    job = JOBS[args.job]
+    spark, job = build_session(), JOBS[args.job]
+    TableFolder(spark, args.data).verify()
     options = {"output": args.output} if "output" in inspect.signature(job).parameters else {}
-    write_table(job(build_session(), args.data, **options), f"{args.output}/result")
+    write_table(job(spark, args.data, **options), f"{args.output}/result")
     return 0
 
 
 def _measure(args: argparse.Namespace) -> int:
     """Flag every claim line of a folder of Parquet tables and write OUTPUT/flags."""
-    tables = TableFolder(build_session(), args.data)
+    tables = TableFolder(build_session(), args.data).verify()
     if args.batches:
         run = BatchedRun(tables, f"{args.output}/batches", args.batches, _settings(args))
         run.run()

@@ -20,19 +20,17 @@ def join_upcoming(rows: DataFrame, events: DataFrame, key: str, row_day: str, ev
 
     ``upcoming`` and ``after_upcoming`` are structs of the event's day and its other columns,
     which order the events of one day. They are null where there is no such event. Rows with a
-    null key or day are dropped.
+    null key or day are dropped, and such events are never found.
 
     Only the distinct days of ``rows`` are sorted along with the events. With ``events`` reduced
     to a few per day, the calendar therefore bounds the work per key.
     """
     details = [name for name in events.columns if name not in (key, event_day)]
-    dated = events.where(F.isnotnull(event_day)).select(
-        key, F.col(event_day).alias(row_day), F.struct(event_day, *details).alias("event")
-    )
+    dated = events.select(key, F.col(event_day).alias(row_day), F.struct(event_day, *details).alias("event"))
     asked = rows.select(key, row_day).distinct()
 
     # Going backwards in time, the upcoming event is the last one seen, which takes a single pass.
-    backwards = Window.partitionBy(key).orderBy(F.desc(row_day), F.desc_nulls_last("event"))
+    backwards = Window.partitionBy(key).orderBy(F.desc_nulls_last(row_day), F.desc_nulls_last("event"))
     seen = backwards.rowsBetween(Window.unboundedPreceding, -1)
     answers = (
         dated.unionByName(asked, allowMissingColumns=True)

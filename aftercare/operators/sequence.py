@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aftercare.operators.joins import null_safe_join
-from aftercare.operators.skew import MIN_PIECE_ROWS, key_bucket, overloaded_buckets, shuffle_partitions
+from aftercare.operators.skew import MIN_PIECE_ROWS, key_bucket, overloaded_buckets
 from aftercare.sources.workspace import materialize
 
 
@@ -27,12 +27,12 @@ def number_rows(
     """
     marked = rows.withColumn("_row", F.struct(*order, *carry))
     bucket = key_bucket(rows, keys)
-    overloaded = list(overloaded_buckets(rows, bucket, min_piece_rows).first().pieces)
-    if not overloaded:
+    pieces = overloaded_buckets(rows, bucket, min_piece_rows).first().pieces
+    if not pieces:
         return _number(marked, keys, order).drop("_row")
-    is_large = bucket.isin(overloaded)
-    ordinary = _number(marked.where(~is_large), keys, order)
-    return ordinary.unionByName(_number_in_ranges(marked.where(is_large), keys, order)).drop("_row")
+    is_large = bucket.isin(list(pieces))
+    large = _number_in_ranges(marked.where(is_large), keys, order, sum(pieces.values()))
+    return _number(marked.where(~is_large), keys, order).unionByName(large).drop("_row")
 
 
 def _number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -47,11 +47,9 @@ def _number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
     )
 
 
-def _number_in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _number_in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
     # Range boundaries come from a sample, so they are stored before two readers depend on them.
-    ranged = materialize(
-        rows.repartitionByRange(shuffle_partitions(rows), *order).withColumn("_range", F.spark_partition_id())
-    )
+    ranged = materialize(rows.repartitionByRange(count, *order).withColumn("_range", F.spark_partition_id()))
     range_key = [*keys, "_range"]
     ranges = Window.partitionBy(*keys).orderBy("_range")
     seams = (

@@ -61,9 +61,10 @@ def file_report(lines: DataFrame, schemas: Schemas) -> DataFrame:
     )
 
 
-def faulty_files(report: DataFrame) -> DataFrame:
-    """The files of a :func:`file_report` for which their delivery is refused."""
-    return report.where("status != 'ok'").select("delivery_id", "file_name", "status", "malformed_rows")
+def refused_deliveries(report: DataFrame) -> DataFrame:
+    """One row per refused delivery of a :func:`file_report`, with the extent of its faults."""
+    faulty = report.where("status != 'ok'").groupBy("delivery_id")
+    return faulty.agg(F.count("*").alias("faulty_files"), F.sum("malformed_rows").alias("malformed_rows"))
 
 
 def typed_rows(lines: DataFrame, file_name: str, schema: StructType, refused: DataFrame) -> DataFrame:

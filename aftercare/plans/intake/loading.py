@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aftercare.functions.rates import FLAGS
 from aftercare.parallel import for_each
-from aftercare.plans.intake.deliveries import ROW_KEY, Schemas, faulty_files, file_report, typed_rows
+from aftercare.plans.intake.deliveries import ROW_KEY, Schemas, file_report, refused_deliveries, typed_rows
 from aftercare.plans.measure.run import Measure, readmission_flags
 from aftercare.schemas import MEASURE_INPUTS
 from aftercare.settings import STANDARD, MeasureSettings
@@ -21,7 +21,7 @@ def load_deliveries(lines: DataFrame, schemas: Schemas, output: str) -> tuple[Da
     report = write_table(file_report(lines, schemas), f"{output}/files")
 
     def load(file_name: str) -> DataFrame:
-        rows = typed_rows(lines, file_name, schemas[file_name], faulty_files(report))
+        rows = typed_rows(lines, file_name, schemas[file_name], refused_deliveries(report))
         return write_table(rows, f"{output}/tables/{table_name(file_name)}")
 
     loaded = for_each(lines.sparkSession, load, schemas)
@@ -34,7 +34,7 @@ def flag_deliveries(lines: DataFrame, schemas: Schemas, output: str, settings: M
     Delivered line ids can repeat or be missing, so rows are told apart by where they came from.
     """
     report, loaded = load_deliveries(lines, schemas, output)
-    write_table(faulty_files(report), f"{output}/refused")
+    write_table(refused_deliveries(report), f"{output}/refused")
     undeclared = {name: empty_table(lines.sparkSession, name) for name in MEASURE_INPUTS if name not in loaded}
     measure = Measure(loaded | undeclared, replace(settings, tie_break=("line_id", *ROW_KEY)))
     return write_table(measure.flagged_claims.select(*ROW_KEY, "line_id", *FLAGS), f"{output}/flags")

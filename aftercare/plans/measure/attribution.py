@@ -72,4 +72,6 @@ def attribute_cases(
 def flag_lines(claims: DataFrame, cases: DataFrame, settings: MeasureSettings = STANDARD) -> DataFrame:
     """Every claim line with the :func:`best_case_flags` of its case, whatever its service line, or else ``N``."""
     case = [*settings.member_key, "case_id"]
-    return salted_join(claims.drop(*FLAGS), cases, case, "left", settings.tie_break).fillna("N", list(FLAGS))
+    # Cases are few beside their lines; hashing them per partition spares sorting the lines.
+    lookup = cases.hint("shuffle_hash")
+    return salted_join(claims.drop(*FLAGS), lookup, case, "left", settings.tie_break).fillna("N", list(FLAGS))

@@ -6,7 +6,7 @@ draws facilities with few cases towards the average.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Sequence
 from itertools import chain
 
 import pyarrow as pa
@@ -55,7 +55,7 @@ def _estimator(cases: int, by_facility: bool) -> Pipeline:
     return Pipeline(stages=[*stages, VectorAssembler(inputCols=features, outputCol="features"), regression])
 
 
-def _fit(examples: DataFrame, cases: int, by_facility: bool) -> dict[str, float]:
+def _fit(examples: DataFrame, cases: int, by_facility: bool) -> DataFrame:
     """The coefficient of each term. Chapters are named ``dx_<chapter>`` and facilities ``facility_<id>``."""
     inputs = {
         "chapter_term": F.expr(_CHAPTER_TERM),
@@ -66,35 +66,37 @@ def _fit(examples: DataFrame, cases: int, by_facility: bool) -> dict[str, float]
     chapters, *facilities = indexer.labelsArray
     values = regression.coefficients.toArray().copy()
     values[len(RISK_FACTORS) + len(chapters) :] *= _FACILITY_SCALE
-    terms = chain(RISK_FACTORS, chapters, *facilities)
-    return {"intercept": regression.intercept} | dict(zip(terms, values.tolist(), strict=True))
+    terms = ["intercept", *chain(RISK_FACTORS, chapters, *facilities)]
+    return _model_table(examples.sparkSession, terms, [regression.intercept, *values])
 
 
-def _as_table(spark: SparkSession, coefficients: Mapping[str, float]) -> DataFrame:
-    terms, values = pa.array(list(coefficients), pa.string()), pa.array(list(coefficients.values()), pa.float64())
-    return spark.createDataFrame(pa.table({"term": terms, "coefficient": values}))
+def _model_table(spark: SparkSession, terms: Sequence[str], coefficients: Sequence[float]) -> DataFrame:
+    schema = pa.schema({"term": pa.string(), "coefficient": pa.float64()})
+    return spark.createDataFrame(pa.table([terms, coefficients], schema=schema))
 
 
 def fit_risk_model(examples: DataFrame) -> DataFrame:
     """The fitted model as one ``coefficient`` per ``term``. It is empty unless both outcomes occur."""
     examples = checkpoint(examples)
     census = _census(examples)
-    can_fit = 0 < census.readmitted < census.cases
-    return _as_table(examples.sparkSession, _fit(examples, census.cases, by_facility=False) if can_fit else {})
+    if not 0 < census.readmitted < census.cases:
+        return _model_table(examples.sparkSession, [], [])
+    return _fit(examples, census.cases, by_facility=False)
 
 
-def _effects_by_broadcast(examples: DataFrame, cases: int) -> DataFrame:
-    coefficients = _fit(examples, cases, by_facility=True)
-    table = _as_table(examples.sparkSession, coefficients)
-    score = sum((F.col(name) * coefficients[name] for name in RISK_FACTORS), coefficients["intercept"])
+def apply_risk_model(examples: DataFrame, model: DataFrame) -> DataFrame:
+    """Add each case's ``score`` in log odds, and its facility's ``effect``. Terms that the model lacks count as 0."""
+    shared = dict(model.where(F.col("term").isin("intercept", *RISK_FACTORS)).collect())
+    score = sum((F.col(name) * shared[name] for name in RISK_FACTORS), shared["intercept"])
     return (
-        examples.join(table.toDF("chapter_term", "chapter_score"), F.expr(f"chapter_term = {_CHAPTER_TERM}"))
-        .join(table.toDF("facility_term", "effect"), F.expr(f"facility_term = {_FACILITY_TERM}"))
-        .withColumn("score", score + F.col("chapter_score"))
+        examples.join(model.toDF("chapter_term", "chapter_score"), F.expr(f"chapter_term = {_CHAPTER_TERM}"), "left")
+        .join(model.toDF("facility_term", "effect"), F.expr(f"facility_term = {_FACILITY_TERM}"), "left")
+        .fillna(0.0, ["chapter_score", "effect"])
+        .select(*examples.columns, (score + F.col("chapter_score")).alias("score"), "effect")
     )
 
 
-def _effects_by_join(examples: DataFrame) -> DataFrame:
+def _fit_effects_as_table(examples: DataFrame) -> DataFrame:
     chapters = sorted(row.dx_chapter for row in examples.select("dx_chapter").distinct().collect())
     features = [*map(F.col, RISK_FACTORS), *[F.col("dx_chapter") == chapter for chapter in chapters]]
     encoded = examples.withColumn("features", F.array(*[feature.cast("double") for feature in features]))
@@ -113,9 +115,9 @@ def standardize_rates(examples: DataFrame, max_broadcast_facilities: int = MAX_B
     if not 0 < census.readmitted < census.cases:
         fitted = examples.where("false").withColumns({"score": F.lit(0.0), "effect": F.lit(0.0)})
     elif census.facilities <= max_broadcast_facilities:
-        fitted = _effects_by_broadcast(examples, census.cases)
+        fitted = apply_risk_model(examples, _fit(examples, census.cases, by_facility=True))
     else:
-        fitted = _effects_by_join(examples)
+        fitted = _fit_effects_as_table(examples)
     predicted, expected = F.sum(logistic(F.expr("score + effect"))), F.sum(logistic(F.col("score")))
     overall_rate = census.readmitted / max(census.cases, 1)
     return fitted.groupBy("facility_id").agg(

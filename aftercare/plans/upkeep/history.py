@@ -7,6 +7,7 @@ from aftercare.functions.flags import labels_where
 from aftercare.operators.sequence import number_rows
 from aftercare.plans.upkeep.feeds import CLAIM_FEED, UPSERT, VOID
 from aftercare.schemas import CLAIM_CONTENT
+from aftercare.sources.workspace import checkpoint
 
 
 def line_versions(claims: DataFrame, changes: DataFrame) -> DataFrame:
@@ -18,7 +19,7 @@ def line_versions(claims: DataFrame, changes: DataFrame) -> DataFrame:
     changed_ids = valid.select("line_id").distinct()
     originals = claims.selectExpr("line_id", "bigint(NULL) AS change_id", "'original' AS change_type", *CLAIM_CONTENT)
 
-    versions = originals.join(changed_ids, "line_id", "left_semi").unionByName(valid.distinct())
+    versions = checkpoint(originals.join(changed_ids, "line_id", "left_semi").unionByName(valid.distinct()))
     differing = labels_where({name: F.expr(f"{name} IS DISTINCT FROM previous.{name}") for name in CLAIM_CONTENT})
     is_correction = (F.col("change_type") == UPSERT) & (F.col("previous.change_type") != VOID)
     nothing = F.array().cast("array<string>")

@@ -19,21 +19,21 @@ def last_receipt_date(claims: DataFrame) -> Column:
     return claims.agg(utc_date(F.max("received_at"))).scalar()
 
 
-def _with_next_admission(discharges: DataFrame, stays: DataFrame) -> DataFrame:
-    """Add ``next``: the member's first other acute stay admitted on or after the column ``from_day``."""
-    acute = stays.where(is_stay_type(ACUTE)).selectExpr("member_id", "admit_date AS day", "line_id", "case_id")
+def _with_next_admission(discharges: DataFrame, stays: DataFrame, min_gap_days: int) -> DataFrame:
+    """Add ``next``: the member's first other acute stay admitted at least ``min_gap_days`` after the discharge."""
+    acute = stays.where(is_stay_type(ACUTE)).select("member_id", "admit_date", "line_id", "case_id")
     # A same-day or reversed stay finds itself first, so each day keeps a second candidate.
-    admissions = top_per_group(acute, ["member_id", "day"], ["line_id"], 2, "place").drop("place")
-    joined = join_upcoming(discharges, admissions, "member_id", "from_day", "day")
+    candidates = top_per_group(acute, ["member_id", "admit_date"], ["line_id"], 2, "place")
+    admissions = candidates.withColumn("latest_discharge", F.date_sub("admit_date", min_gap_days))
+    joined = join_upcoming(discharges, admissions, "member_id", "discharge_date", "latest_discharge")
     return joined.withColumn("next", F.expr("IF(upcoming.line_id = line_id, after_upcoming, upcoming)"))
 
 
 def dated_readmissions(stays: DataFrame, settings: MeasureSettings = STANDARD) -> DataFrame:
     """Each acute stay with the next one inside its risk window, and whether its supplied flag agrees."""
-    discharges = stays.where(is_stay_type(ACUTE)).withColumn("from_day", F.col("discharge_date"))
-    gap = F.datediff("next.day", "discharge_date")
+    gap = F.datediff("next.admit_date", "discharge_date")
     return (
-        _with_next_admission(discharges, stays)
+        _with_next_admission(stays.where(is_stay_type(ACUTE)), stays, min_gap_days=0)
         .withColumn("next", F.when(gap <= settings.risk_window_days, F.col("next")))
         .select(
             "line_id",
@@ -50,13 +50,12 @@ def readmission_curve(stays: DataFrame, last_day: Column, days: int = 90) -> Dat
 
     A stay without a readmission up to ``last_day`` is censored on that day.
     """
-    discharges = stays.where(is_index_stay()).withColumn("from_day", F.date_add("discharge_date", 1))
     exits = (
-        _with_next_admission(discharges, stays)
+        _with_next_admission(stays.where(is_index_stay()), stays, min_gap_days=1)
         .withColumn("last_day", last_day)
         .groupBy(
-            F.expr(f"least(datediff(least(next.day, last_day), discharge_date), {days + 1}) AS exit_day"),
-            F.expr("(next.day <= last_day) IS TRUE AS returned"),
+            F.expr(f"least(datediff(least(next.admit_date, last_day), discharge_date), {days + 1}) AS exit_day"),
+            F.expr("(next.admit_date <= last_day) IS TRUE AS returned"),
         )
         .count()
     )

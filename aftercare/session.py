@@ -1,6 +1,8 @@
 """A Spark session set up for these jobs. They give the same results on any other session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import RLock
 
 from pyspark.sql import SparkSession
 
@@ -14,8 +16,27 @@ RECOMMENDED = {
     "spark.ui.enabled": "false",
 }
 
+_CHANGING_SETTINGS = RLock()
+
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """The active session, or else a new one. Where it runs and its size are left to ``spark-submit``."""
     settings = {"spark.app.name": "aftercare", **RECOMMENDED, **(overrides or {})}
     return SparkSession.getActiveSession() or SparkSession.builder.config(map=settings).getOrCreate()
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session inside a ``with`` block, and put them back afterwards."""
+    with _CHANGING_SETTINGS:
+        former = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in former.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

@@ -2,10 +2,12 @@
 
 from collections import ChainMap
 from collections.abc import Iterator, Mapping
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aftercare.schemas import TABLES, ddl
+from aftercare.schemas import TABLES, UNMEASURED, ddl
+from aftercare.sources import files
 
 Tables = Mapping[str, DataFrame]
 
@@ -20,7 +22,7 @@ class TableFolder(Tables):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self._spark.read.schema(ddl(TABLES[name])).parquet(f"{self._folder}/{name}.parquet")
+            self._opened[name] = self._spark.read.schema(ddl(TABLES[name])).parquet(self._path(name))
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
@@ -29,6 +31,23 @@ class TableFolder(Tables):
     def __len__(self) -> int:
         return len(TABLES)
 
+    def verify(self) -> Self:
+        """Fail if a table in the folder lacks a declared column, which Spark would read as all null.
+
+        Claims may lack the columns on which no flag depends.
+        """
+        stored = files.list_names(self._spark, self._folder)
+        for name, layout in TABLES.items():
+            if f"{name}.parquet" in stored:
+                found = [*self._spark.read.parquet(self._path(name)).columns, *UNMEASURED]
+                absent = sorted(set(layout) - set(map(str.lower, found)))
+                if absent:
+                    raise ValueError(f"{self._path(name)} lacks the columns {', '.join(absent)}")
+        return self
+
+    def _path(self, name: str) -> str:
+        return f"{self._folder}/{name}.parquet"
+
 
 def with_tables(tables: Tables, **replacements: DataFrame) -> Tables:
     """The same tables, except for those given by name."""

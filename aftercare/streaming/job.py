@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from aftercare.session import temporary_settings
 from aftercare.sources.stored import Batch, KeyedTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -36,10 +37,16 @@ class StreamJob(ABC):
 
 
 class AggregatingJob(StreamJob):
-    """A job whose running aggregates are Spark's streaming state. Each batch upserts those that it changed."""
+    """A job whose running aggregates are Spark's streaming state. Each batch upserts those that it changed.
 
-    def __init__(self, spark: SparkSession, folder: str, table_name: str, key: Sequence[str]):
+    ``state_partitions`` defaults to the session's shuffle partitions, and is fixed by the first start.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, table_name: str, key: Sequence[str], state_partitions: int | None
+    ):
         super().__init__(spark, folder)
+        self.state_partitions = state_partitions
         self.table = KeyedTable(spark, f"{folder}/{table_name}", key)
 
     @abstractmethod
@@ -52,14 +59,12 @@ class AggregatingJob(StreamJob):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         # State is kept for good, so it goes to RocksDB and not the executors' heap, unless the session has chosen.
-        settings = stream.sparkSession.conf
-        if settings.get(_STATE_STORE, None) is not None:
-            return super().start(self.aggregate(stream), every)
-        settings.set(_STATE_STORE, _ROCKSDB)
-        try:
+        settings = {_STATE_STORE: stream.sparkSession.conf.get(_STATE_STORE, _ROCKSDB)}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        # A query copies the session's settings when it starts.
+        with temporary_settings(stream.sparkSession, settings):
             return super().start(self.aggregate(stream), every)
-        finally:
-            settings.unset(_STATE_STORE)
 
     def absorb(self, rows: DataFrame, batch: Batch) -> None:
         if self.table.latest().holds(batch):

@@ -19,6 +19,8 @@ from aftercare.streaming.replay import replay
 from aftercare.streaming.stays import CurrentStays, LateLines, WeeklyAdmissions
 from aftercare.streaming.transfers import KnownTransfers
 
+_LINES_PER_STATE_PARTITION = 50_000_000
+
 
 def _replay_by_receipt(rows: DataFrame, job: StreamJob, *side_jobs: StreamJob) -> DataFrame:
     replay(rows, F.unix_seconds("received_at"), f"{job.folder}/inbox", [job, *side_jobs])
@@ -50,7 +52,8 @@ def stream_enrollment_spans(spark: SparkSession, data: str, output: str | None =
 def stream_inpatient_stays(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Keep one current row per inpatient stay while its claim lines trickle in."""
     tables = TableFolder(spark, data)
-    job = CurrentStays(spark, output or new_folder(spark, "current-stays"), tables)
+    partitions = max(spark.sparkContext.defaultParallelism, tables["claims"].count() // _LINES_PER_STATE_PARTITION)
+    job = CurrentStays(spark, output or new_folder(spark, "current-stays"), tables, state_partitions=partitions)
     return _replay_by_receipt(tables["claims"], job)
 
 

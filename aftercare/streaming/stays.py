@@ -17,8 +17,15 @@ TIMELY_DAYS = 90
 class CurrentStays(AggregatingJob):
     """Keeps one row per inpatient stay while its lines trickle in. ``members`` and ``codes`` are static."""
 
-    def __init__(self, spark: SparkSession, folder: str, tables: Tables, settings: MeasureSettings = STANDARD):
-        super().__init__(spark, folder, "stays", STAY_KEY)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        tables: Tables,
+        settings: MeasureSettings = STANDARD,
+        state_partitions: int | None = None,
+    ):
+        super().__init__(spark, folder, "stays", STAY_KEY, state_partitions)
         self.tables = tables
         self.settings = settings
 
@@ -55,7 +62,8 @@ class WeeklyAdmissions(AggregatingJob):
     """Keeps inpatient volume by week of discharge and stay type, counting very late lines apart."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, "totals", ["week_start", "stay_type"])
+        # Tasks add up their lines before the shuffle, and the state is three rows per week.
+        super().__init__(spark, folder, "totals", ["week_start", "stay_type"], state_partitions=2)
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
         monday = F.date_sub("discharge_date", F.weekday("discharge_date"))

@@ -1,11 +1,12 @@
 """The session and the data folders that the tests share."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from aftercare import build_session
+from aftercare.session import build_session, temporary_settings
 from tests.builders import write_tables
 from tests.messy import messy_tables
 
@@ -27,6 +28,19 @@ def spark():
     session.stop()
 
 
+@pytest.fixture
+def configure(spark):
+    """A function that changes a session setting until the end of the test."""
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(temporary_settings(spark, {name: value}))
+
+
+@pytest.fixture
+def without_broadcasts(configure):
+    """Plans as on tables that are too large to broadcast."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
 @pytest.fixture(scope="session")
 def sample_data() -> str:
     """A thousand members with realistic histories."""

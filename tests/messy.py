@@ -10,7 +10,7 @@ from aftercare.schemas import CLAIM_CONTENT
 from tests.builders import CSV_FIELDS, claim, day, delivered_file, instant, month
 
 _ODD_SERVICE_LINES = ["I11b", "I11c", "P32", "i31", "I31 ", "", None]
-_ODD_DIAGNOSES = ["C50", "", None, "😀1", ' a, "b"\\\r\n\nж ']
+_ODD_DIAGNOSES = ["C50", "", None, "😀1", '""', "#\r", ' a, "b"\\\r\n\nж ']
 _ORDERLY_TRANSFER = [
     {"service_line": "I12", "case_id": "A", "admit_date": day(-3), "discharge_date": day(5), "readmit_case_id": "C"},
     {"service_line": "I31", "case_id": "B", "admit_date": day(6), "discharge_date": day(20)},

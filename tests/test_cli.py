@@ -2,11 +2,13 @@
 
 import json
 
+import pytest
+
 from aftercare import TableFolder
 from aftercare.cli import main
 from aftercare.sources.csv_folder import export_csv_folder
 from tests.builders import CSV_FIELDS
-from tests.compare import assert_rows, stated_rows
+from tests.compare import assert_rows, frame, stated_rows
 
 
 def test_list_describes_the_jobs(capsys):
@@ -20,6 +22,12 @@ def test_run_writes_the_result_beside_the_tables_of_the_job(spark, messy_data, t
     assert_rows(spark.read.parquet(f"{tmp_path}/result"), stated_rows(messy_data, "validate_claims"))
 
 
+def test_a_misnamed_column_stops_the_run(spark, tmp_path):
+    frame(spark, "member_id string, born date", []).write.parquet(f"{tmp_path}/members.parquet")
+    with pytest.raises(ValueError, match="dob"):
+        main(["measure", "--data", str(tmp_path), "--output", f"{tmp_path}/run"])
+
+
 def test_reconcile_tells_equal_runs_from_different_ones(spark, messy_data, tmp_path):
     for name, options in {"whole": [], "batched": ["--batches", "2"], "wider": ["--transfer-gap-days", "4"]}.items():
         assert main(["measure", "--data", messy_data, "--output", f"{tmp_path}/{name}", *options]) == 0

@@ -42,7 +42,7 @@ def test_bitmaps_count_distinct_positions_across_word_borders(spark, rng):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_join_equals_a_plain_join(spark, rng, how):
+def test_salted_join_equals_a_plain_join(spark, without_broadcasts, rng, how):
     rows = frame(spark, "id int, key string", enumerate(skewed_keys(rng, 600)))
     lookup = frame(spark, "key string, value int", [("hot", 1), ("hot", 2), ("a", None), (None, 4), ("absent", 5)])
     salted = salted_join(rows, lookup, ["key"], how, ["id"], min_piece_rows=1)

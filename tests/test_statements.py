@@ -1,8 +1,11 @@
 """Every job that has a SQL statement returns exactly the statement's rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from aftercare.catalog import JOBS
+from aftercare.sources.workspace import checkpoint
 from aftercare.statements import statement_files
 from tests.compare import assert_rows, stated_rows
 
@@ -32,17 +35,33 @@ JOBS_THAT_NOTICE_EMPTINESS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The result of each selected job and folder. Jobs on small tables mostly wait, so several run at once."""
+
+    def run(name, data):
+        return checkpoint(JOBS[name](spark, data))
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(5)
+    yield {
+        (case["name"], case["folder"]): pool.submit(run, case["name"], request.getfixturevalue(case["folder"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED_JOBS)
 @pytest.mark.parametrize("folder", ["messy_data", "sample_data"])
-def test_job_matches_its_statement(spark, request, folder, name):
-    data = request.getfixturevalue(folder)
-    expected = stated_rows(data, name)
-    result = JOBS[name](spark, data)
+def test_job_matches_its_statement(results, request, folder, name):
+    expected = stated_rows(request.getfixturevalue(folder), name)
+    result = results[name, folder].result()
     assert expected, "the data should give the job something to find"
     assert result.columns == list(expected[0]._fields)
     assert_rows(result, expected)
 
 
 @pytest.mark.parametrize("name", JOBS_THAT_NOTICE_EMPTINESS)
-def test_job_copes_with_empty_tables(spark, empty_data, name):
-    assert_rows(JOBS[name](spark, empty_data), stated_rows(empty_data, name) if name in STATED_JOBS else [])
+@pytest.mark.parametrize("folder", ["empty_data"])
+def test_job_copes_with_empty_tables(results, empty_data, folder, name):
+    assert_rows(results[name, folder].result(), stated_rows(empty_data, name) if name in STATED_JOBS else [])
