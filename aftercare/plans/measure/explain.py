@@ -3,40 +3,65 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aftercare.functions.flags import is_yes, labels_where
+from aftercare.functions.flags import first_label, is_yes, labels_where
 from aftercare.functions.rates import DENOMINATOR_FLAG, FLAGS, NUMERATOR_FLAG
+from aftercare.operators.joins import null_safe_join
 from aftercare.plans.measure.rules import apply_rules, exclusions
 from aftercare.plans.measure.run import Measure
+from aftercare.plans.measure.stays import STAY_KEY
 
 
-def reasons_per_stay(measure: Measure) -> DataFrame:
-    """Each index stay with the ``reasons`` that hold for all its target groups; none if it is in the denominator."""
+def stay_verdicts(measure: Measure) -> DataFrame:
+    """Each index stay with its ``verdict`` and the ``reasons`` for excluding it that hold for all its target groups.
+
+    The verdict is the furthest that the stay gets: ``excluded``, ``denominator`` or ``numerator``.
+    """
     failed = {reason: F.bool_and(holds) for reason, holds in exclusions(measure.settings).items()}
-    return measure.index_flags.groupBy("line_id", "member_id").agg(labels_where(failed).alias("reasons"))
+    reached = {"numerator": F.bool_or(is_yes(NUMERATOR_FLAG)), "denominator": F.bool_or(is_yes(DENOMINATOR_FLAG))}
+    return measure.index_flags.groupBy("line_id", *STAY_KEY).agg(
+        first_label(reached, "excluded").alias("verdict"), labels_where(failed).alias("reasons")
+    )
+
+
+def changed_verdicts(before: Measure, after: Measure) -> DataFrame:
+    """Each index stay on which two runs disagree, with the rules that it newly fails and no longer fails.
+
+    Stays are paired by member and dates, since a correction can change the line that stands for
+    one. A run in which it is no index stay has the verdict ``absent`` and no reasons.
+    """
+    old = stay_verdicts(before).selectExpr(*STAY_KEY, "verdict AS verdict_before", "reasons AS old")
+    new = stay_verdicts(after).selectExpr(*STAY_KEY, "verdict AS verdict_after", "reasons AS new")
+    return (
+        null_safe_join(old, new, STAY_KEY, "full")
+        .fillna("absent", ["verdict_before", "verdict_after"])
+        .where("verdict_before != verdict_after")
+        .selectExpr(
+            *STAY_KEY,
+            "verdict_before",
+            "verdict_after",
+            "array_except(coalesce(new, array()), coalesce(old, array())) AS new_reasons",
+            "array_except(coalesce(old, array()), coalesce(new, array())) AS cleared_reasons",
+        )
+    )
 
 
 def rule_funnel(measure: Measure) -> DataFrame:
     """Per rule: the stays that fail it, those that fail nothing else, and those left after it and all before it."""
-    order = list(exclusions(measure.settings))
-    combinations = reasons_per_stay(measure).groupBy("reasons").count()
-
-    def stays_where(condition: str) -> str:
-        return f"coalesce(sum(count) FILTER (WHERE {condition}), 0)"
-
-    steps = []
-    for rule_no, reason in enumerate(order, start=1):
-        so_far = ", ".join(map(repr, order[:rule_no]))
-        steps.append(
-            F.expr(
-                f"""struct(
-                    {rule_no} AS rule_no,
-                    {reason!r} AS reason,
-                    {stays_where(f"array_contains(reasons, {reason!r})")} AS failing,
-                    {stays_where(f"reasons = array({reason!r})")} AS failing_only,
-                    {stays_where(f"NOT arrays_overlap(reasons, array({so_far}))")} AS remaining)"""
-            )
+    order = F.lit(list(exclusions(measure.settings)))
+    combinations = stay_verdicts(measure).groupBy("reasons").count()
+    # A combination without stays keeps every rule in the funnel even if there is no index stay.
+    nobody = combinations.sparkSession.range(1).selectExpr("array() AS reasons", "0 AS count")
+    return (
+        combinations.union(nobody)
+        .select("*", F.posexplode(order).alias("place", "reason"))
+        .withColumn("rules_so_far", F.slice(order, 1, F.col("place") + 1))
+        .groupBy(F.expr("place + 1 AS rule_no"), "reason")
+        .agg(
+            F.expr("sum(IF(array_contains(reasons, reason), count, 0)) AS failing"),
+            F.expr("sum(IF(reasons = array(reason), count, 0)) AS failing_only"),
+            F.expr("sum(IF(arrays_overlap(reasons, rules_so_far), 0, count)) AS remaining"),
         )
-    return combinations.agg(F.array(*steps).alias("steps")).select(F.inline("steps"))
+    )
 
 
 def losses_per_code(measure: Measure) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aftercare.functions.rates import FLAGS
 from aftercare.plans.measure.decorator import ReadmissionDecorator
 from aftercare.plans.measure.enrollment import count_covered_dates, with_enrollment_count
-from aftercare.plans.measure.explain import losses_per_code, reasons_per_stay, rule_funnel
+from aftercare.plans.measure.explain import losses_per_code, rule_funnel, stay_verdicts
 from aftercare.plans.measure.index import (
     INDEX_COLUMNS,
     LINK_DETAILS,
@@ -88,7 +88,8 @@ def window_scoped_measure(spark: SparkSession, data: str) -> DataFrame:
 
 def index_exclusion_reasons(spark: SparkSession, data: str) -> DataFrame:
     """Each index stay outside the denominator, with every rule that it fails."""
-    return reasons_per_stay(Measure(TableFolder(spark, data))).where("size(reasons) > 0")
+    verdicts = stay_verdicts(Measure(TableFolder(spark, data)))
+    return verdicts.where("verdict = 'excluded'").select("line_id", "member_id", "reasons")
 
 
 def denominator_funnel(spark: SparkSession, data: str) -> DataFrame:

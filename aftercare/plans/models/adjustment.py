@@ -16,7 +16,7 @@ from pyspark.ml.feature import Interaction, OneHotEncoder, StringIndexer, Vector
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from aftercare.functions.rates import case_counts
+from aftercare.functions.rates import case_counts, rate
 from aftercare.plans.models.features import RISK_FACTORS
 from aftercare.plans.models.group_effects import fit_group_effects, logistic
 from aftercare.sources.workspace import checkpoint
@@ -96,6 +96,23 @@ def apply_risk_model(examples: DataFrame, model: DataFrame) -> DataFrame:
     )
 
 
+def calibration_bands(examples: DataFrame, bands: int = 20) -> DataFrame:
+    """Fit the risk model, and compare observed with expected readmissions in equally wide bands of risk."""
+    examples = checkpoint(examples)
+    model = fit_risk_model(examples)
+    scored = _without_fit(examples) if model.isEmpty() else apply_risk_model(examples, model)
+    return (
+        scored.withColumn("risk", logistic(F.col("score")))
+        .groupBy(F.expr(f"least(floor(risk * {bands}), {bands - 1}) / {bands} AS risk_from"))
+        .agg(*case_counts(), F.sum("risk").alias("expected"))
+        .withColumn("observed_to_expected", rate("numerator", "expected"))
+    )
+
+
+def _without_fit(examples: DataFrame) -> DataFrame:
+    return examples.where("false").withColumns({"score": F.lit(0.0), "effect": F.lit(0.0)})
+
+
 def _fit_effects_as_table(examples: DataFrame) -> DataFrame:
     chapters = sorted(row.dx_chapter for row in examples.select("dx_chapter").distinct().collect())
     features = [*map(F.col, RISK_FACTORS), *[F.col("dx_chapter") == chapter for chapter in chapters]]
@@ -113,7 +130,7 @@ def standardize_rates(examples: DataFrame, max_broadcast_facilities: int = MAX_B
     examples = checkpoint(examples.where("facility_id IS NOT NULL"))
     census = _census(examples)
     if not 0 < census.readmitted < census.cases:
-        fitted = examples.where("false").withColumns({"score": F.lit(0.0), "effect": F.lit(0.0)})
+        fitted = _without_fit(examples)
     elif census.facilities <= max_broadcast_facilities:
         fitted = apply_risk_model(examples, _fit(examples, census.cases, by_facility=True))
     else:

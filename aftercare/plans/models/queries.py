@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aftercare.plans.measure.run import Measure
 from aftercare.plans.measure.stays import build_stays
-from aftercare.plans.models.adjustment import fit_risk_model, standardize_rates
+from aftercare.plans.models.adjustment import calibration_bands, fit_risk_model, standardize_rates
 from aftercare.plans.models.factors import facility_factors
 from aftercare.plans.models.features import risk_examples
 from aftercare.plans.models.predictions import estimate_planned, predict_snf_days, score_readmission_risk
@@ -27,6 +27,11 @@ def readmission_risk_model(spark: SparkSession, data: str, output: str | None =
     return saved.select("term", F.exp("coefficient").alias("odds_ratio"))
 
 
+def risk_model_calibration(spark: SparkSession, data: str) -> DataFrame:
+    """Observed against expected readmissions by band of risk, which shows where the risk model misjudges."""
+    return calibration_bands(risk_examples(Measure(TableFolder(spark, data))))
+
+
 def risk_standardized_rates(spark: SparkSession, data: str) -> DataFrame:
     """Each nursing facility's rate, adjusted for its patients' risk and drawn towards the average if it is small."""
     return standardize_rates(risk_examples(Measure(TableFolder(spark, data))))

@@ -35,6 +35,32 @@ def facility_scores(denominator_cases: DataFrame, min_cases_for_rank: int = MIN_
     )
 
 
+def facility_reliability(denominator_cases: DataFrame) -> DataFrame:
+    """How much of each facility's deviation from the average is signal rather than chance, from 0 to 1.
+
+    The variance between the facilities' true rates is estimated by one-way analysis of variance.
+    Reliability is its share of the variance of a rate with this many cases; 0.7 is commonly asked
+    for before a rate is published. It is null if the cases allow no estimate.
+    """
+    cases = denominator_cases.where("facility_id IS NOT NULL")
+    totals = checkpoint(cases.groupBy("facility_id").agg(*case_counts()).withColumn("rate", rate()))
+    sums = totals.selectExpr(
+        "count(*) AS facilities",
+        "sum(denominator) AS cases",
+        "sum(numerator) AS readmitted",
+        "sum(numerator * rate) AS explained",
+        "sum(pow(denominator, 2)) AS squared_sizes",
+    )
+    squares = sums.selectExpr(
+        "try_divide(explained - pow(readmitted, 2) / cases, facilities - 1) AS among",
+        "try_divide(readmitted - explained, cases - facilities) AS noise",
+        "try_divide(cases - squared_sizes / cases, facilities - 1) AS typical_size",
+    )
+    variances = squares.selectExpr("struct(IF(among < noise, 0, among - noise) / typical_size AS signal, noise)")
+    reliability = "try_divide(variances.signal, variances.signal + variances.noise / denominator) AS reliability"
+    return totals.withColumn("variances", variances.scalar()).selectExpr(*totals.columns, reliability)
+
+
 def facility_pairs(cases: DataFrame) -> DataFrame:
     """Case counts per sending hospital and receiving SNF. Cases carry ``facility_id``."""
     return (

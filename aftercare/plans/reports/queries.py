@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from aftercare.plans.measure.run import Measure
 from aftercare.plans.reports.bootstrap import bootstrap_yearly_rates
 from aftercare.plans.reports.case_review import readmitted_cases, stratified_sample, top_diagnoses
-from aftercare.plans.reports.facilities import facility_scores, referral_flows
+from aftercare.plans.reports.facilities import facility_reliability, facility_scores, referral_flows
 from aftercare.plans.reports.members import SAMPLE_ONE_IN, member_years, write_member_sample
 from aftercare.plans.reports.trends import monthly_rates, rate_cube, yearly_rates
 from aftercare.sources.tables import TableFolder
@@ -33,6 +33,11 @@ def facility_readmission_rates(spark: SparkSession, data: str) -> DataFrame:
     return facility_scores(Measure(TableFolder(spark, data)).denominator_cases)
 
 
+def facility_rate_reliability(spark: SparkSession, data: str) -> DataFrame:
+    """Whether each nursing facility has enough cases for its rate to say more than chance would."""
+    return facility_reliability(Measure(TableFolder(spark, data)).denominator_cases)
+
+
 def hospital_snf_flows(spark: SparkSession, data: str) -> DataFrame:
     """Where each hospital sends its patients, and how they fare there."""
     return referral_flows(Measure(TableFolder(spark, data), carry=["facility_id"]).cases)

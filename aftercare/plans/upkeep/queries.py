@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aftercare.functions.rates import FLAG_PREFIX
 from aftercare.operators.reconcile import count_differences, list_differences
 from aftercare.parallel import for_each
+from aftercare.plans.measure.explain import changed_verdicts
 from aftercare.plans.measure.run import Measure, readmission_flags
 from aftercare.plans.upkeep.batches import BatchedRun
 from aftercare.plans.upkeep.feeds import CLAIM_FEED, COVERAGE_FEED, consolidate_coverage, with_corrected_claims
@@ -88,3 +89,9 @@ def reconcile_columns(spark: SparkSession, data: str) -> DataFrame:
     tables = TableFolder(spark, data)
     corrected = readmission_flags(with_corrected_claims(tables))
     return list_differences(readmission_flags(tables), corrected, ["line_id"], FLAG_PREFIX)
+
+
+def flag_change_causes(spark: SparkSession, data: str) -> DataFrame:
+    """Why a rate is restated: the index stays whose verdict the claim corrections change, and through which rules."""
+    tables = TableFolder(spark, data)
+    return changed_verdicts(Measure(tables), Measure(with_corrected_claims(tables)))

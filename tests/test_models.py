@@ -8,7 +8,7 @@ import pytest
 
 from aftercare import Measure, TableFolder
 from aftercare.plans.models import queries
-from aftercare.plans.models.adjustment import fit_risk_model, standardize_rates
+from aftercare.plans.models.adjustment import calibration_bands, fit_risk_model, standardize_rates
 from aftercare.plans.models.features import RISK_FACTORS, risk_examples
 from aftercare.plans.models.predictions import score_readmission_risk
 from aftercare.sources.workspace import checkpoint
@@ -38,6 +38,11 @@ def shared_terms(cases):
     return cases.assign(intercept=1)[["intercept", *RISK_FACTORS]].join(pd.get_dummies("dx_" + cases.dx_chapter))
 
 
+def fit_shared_terms(cases):
+    terms = shared_terms(cases).astype(float)
+    return terms, fit_logistic(terms.to_numpy(), cases.readmitted.to_numpy(float), [0] + [1] * (terms.shape[1] - 1))
+
+
 def area_under_curve(outcomes, scores):
     positives = outcomes.sum()
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / positives / (~outcomes).sum()
@@ -49,14 +54,22 @@ def test_examples_match_their_statement(data, examples):
 
 
 def test_risk_model_reaches_the_minimum(spark, data, stated_examples, tmp_path):
-    terms = shared_terms(stated_examples)
-    penalties = [0] + [1] * (terms.shape[1] - 1)
-    fitted = fit_logistic(terms.to_numpy(float), stated_examples.readmitted.to_numpy(float), penalties)
+    terms, fitted = fit_shared_terms(stated_examples)
     odds_ratios = queries.readmission_risk_model(spark, data, str(tmp_path))
     assert_rows(odds_ratios, zip(terms.columns, np.exp(fitted), strict=True), tolerance=1e-5)
     assert spark.read.parquet(f"{tmp_path}/coefficients").count() == terms.shape[1]
 
 
+def test_calibration_adds_up_the_fitted_risks_by_band(examples, stated_examples):
+    terms, fitted = fit_shared_terms(stated_examples)
+    cases = stated_examples.assign(risk=logistic(terms @ fitted))
+    expected = [
+        (band / 20, len(own), int(own.readmitted.sum()), own.risk.sum(), own.readmitted.sum() / own.risk.sum())
+        for band, own in cases.groupby(np.floor(cases.risk * 20))
+    ]
+    assert_rows(calibration_bands(examples), expected, tolerance=1e-5)
+
+
 @pytest.mark.parametrize("max_broadcast_facilities", [1000, 0], ids=["effects broadcast", "effects as a table"])
 def test_standardized_rates_reach_the_minimum(examples, stated_examples, max_broadcast_facilities):
     cases = stated_examples.dropna(subset="facility_id")
@@ -74,6 +87,7 @@ def test_standardized_rates_reach_the_minimum(examples, stated_examples, max_bro
 
 def test_nothing_is_fitted_to_a_single_outcome(examples):
     assert fit_risk_model(examples.where("label = 0")).isEmpty()
+    assert calibration_bands(examples.where("label = 0")).isEmpty()
     assert standardize_rates(examples.where("label = 1")).isEmpty()
 
 
@@ -112,6 +126,11 @@ def test_scored_outcomes_never_enter_the_training(spark, messy_data, tmp_path):
     assert_rows(score_readmission_risk(flipped, cutoff, f"{tmp_path}/flipped"), scores)
 
 
+def test_a_past_without_readmissions_still_gives_probabilities(examples, tmp_path):
+    scores = score_readmission_risk(examples.where("label = 0"), day(30), f"{tmp_path}/model")
+    assert_rows(scores.select("risk").distinct(), [(0.0,)])
+
+
 def test_planned_admissions_are_recognized(spark, sample_data):
     labelled = queries.planned_flag_imputation(spark, sample_data).dropna().toPandas()
     planned = labelled.known_planned_yn == "Y"
