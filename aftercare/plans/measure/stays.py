@@ -96,7 +96,10 @@ def build_stays(tables: Tables, details: Sequence[str] = (), settings: MeasureSe
 
 
 def mark_excluded(rows: DataFrame, codes: DataFrame) -> DataFrame:
-    """Add ``ip_denom_exclusion_yn``: whether ``principal_dx`` is one of the excluding codes."""
+    """Add ``ip_denom_exclusion_yn``: whether ``principal_dx`` is one of the excluding codes.
+
+    A code set doesn't grow with the claims, so Spark finds it small enough to broadcast.
+    """
     excluding = codes.select(F.col("code").alias("excluding_code")).distinct()
     return (
         rows.join(excluding, F.expr("principal_dx = excluding_code"), "left")

@@ -7,39 +7,54 @@ from pyspark.sql import functions as F
 
 from aftercare.parallel import for_each
 from aftercare.plans.measure.run import readmission_flags
+from aftercare.schemas import UNMEASURED
 from aftercare.settings import STANDARD, MeasureSettings
 from aftercare.sources import files
 from aftercare.sources.stored import Draft, PartitionedTable
 from aftercare.sources.tables import Tables, with_tables
 
 _TERMS_FILE = "terms.txt"
+_BY_MEMBER = ("claims", "members", "coverage")
 
 
 class BatchedRun:
     """The measure in batches of whole members, each written and recorded on its own.
 
     Batches are cut by member and never by date, because the rules look at a member's whole
-    history. All progress is kept in ``output``: to resume, build the run again with the same
-    arguments and call :meth:`run`.
+    history. Creating a new run deals the inputs into their batches once. So each batch reads
+    only its share, and a resumed run sees the same rows even if the tables have changed since.
+
+    All progress is kept in ``output``: to resume, create the run again with the same arguments
+    and call :meth:`run`.
     """
 
     def __init__(self, tables: Tables, output: str, batch_count: int = 4, settings: MeasureSettings = STANDARD):
         if batch_count < 1:
             raise ValueError("A run needs at least one batch")
         self.tables = tables
+        self.output = output
         self.batch_count = batch_count
         self.settings = settings
         self._spark = tables["claims"].sparkSession
         self._flags = PartitionedTable(self._spark, f"{output}/flags", "batch_no")
         self._recording = Lock()
-        self._agree_on_terms(output)
+        self._agree_on_terms()
+        self._dealt = for_each(self._spark, self._deal, _BY_MEMBER)
+
+    def _agree_on_terms(self) -> None:
+        path, terms = f"{self.output}/{_TERMS_FILE}", f"{self.batch_count} batches with {self.settings}"
+        if not files.exists(self._spark, path):
+            files.create_text(self._spark, path, terms)
+        elif (begun := files.read_text(self._spark, path)) != terms:
+            raise ValueError(f"The run in {self.output} was begun as {begun}")
 
-    def _agree_on_terms(self, output: str) -> None:
-        terms = f"{self.batch_count} batches with {self.settings}"
-        if _TERMS_FILE not in files.list_names(self._spark, output):
-            files.create_text(self._spark, f"{output}/{_TERMS_FILE}", terms)
-        elif (begun := files.read_text(self._spark, f"{output}/{_TERMS_FILE}")) != terms:
-            raise ValueError(f"The run in {output} was begun as {begun}")
+    def _deal(self, name: str) -> DataFrame:
+        dealt = PartitionedTable(self._spark, f"{self.output}/inputs/{name}", "batch_no")
+        if not dealt.exists():
+            # Not the hash that Spark shuffles by, or a batch would fill only some of the partitions.
+            batch_no = F.pmod(F.xxhash64("member_id"), F.lit(self.batch_count))
+            dealt.commit(dealt.write(self.tables[name].drop(*UNMEASURED).withColumn("batch_no", batch_no)))
+        return dealt.read()
 
     def pending(self) -> list[int]:
         """The batches that are not recorded as complete."""
@@ -48,9 +63,7 @@ class BatchedRun:
 
     def write(self, batch_no: int) -> Draft:
         """Compute and write one batch. It doesn't count until it is recorded, and a later attempt replaces it."""
-        # Not the hash that Spark shuffles by, or a batch would fill only some of the partitions.
-        in_batch = F.pmod(F.xxhash64("member_id"), F.lit(self.batch_count)) == batch_no
-        shares = {name: self.tables[name].where(in_batch) for name in ("claims", "members", "coverage")}
+        shares = {name: rows.where(F.col("batch_no") == batch_no) for name, rows in self._dealt.items()}
         flags = readmission_flags(with_tables(self.tables, **shares), self.settings)
         return self._flags.write(flags.withColumn("batch_no", F.lit(batch_no)), [batch_no])
 

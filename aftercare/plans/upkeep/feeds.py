@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aftercare.functions.flags import any_of, is_yes, yes_no
 from aftercare.operators.changes import DELETED, SEQUENCE, apply_changes
+from aftercare.parallel import for_each
 from aftercare.schemas import CLAIMS, COVERAGE
 from aftercare.sources.stored import KeyedTable
 from aftercare.sources.tables import Tables, with_tables
@@ -53,8 +54,8 @@ class Feed:
     def merge(self, table: KeyedTable, changes: DataFrame, quarantine_path: str) -> None:
         """Merge the valid changes and quarantine the others. Merging them again alters neither table."""
         invalid = changes.where(~self.is_valid()).withColumn(SEQUENCE, F.col("change_id"))
-        KeyedTable(table.spark, quarantine_path, ["change_id"]).merge(invalid)
-        table.merge(self.change_set(changes))
+        merges = {table: self.change_set(changes), KeyedTable(table.spark, quarantine_path, ["change_id"]): invalid}
+        for_each(table.spark, lambda target: target.merge(merges[target]), merges)
 
 
 CLAIM_FEED = Feed(("line_id",), tuple(CLAIMS))

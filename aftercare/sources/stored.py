@@ -29,6 +29,11 @@ class Batch(NamedTuple):
     stream: str
     number: int
 
+    @property
+    def label(self) -> str:
+        """The name under which a commit lists the batch's folder."""
+        return f"{self.stream}#{self.number}"
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -108,18 +113,28 @@ class StoredTable:
 
 
 class AppendTable(StoredTable):
-    """A table that only grows."""
+    """A table that only grows. Once ``max_batches`` earlier batches have piled up, they are packed into one folder."""
+
+    def __init__(self, spark: SparkSession, path: str, max_batches: int = 64):
+        super().__init__(spark, path)
+        self.max_batches = max_batches
 
     def append(self, rows: DataFrame, batch: Batch) -> DataFrame:
-        """Add the rows of a batch, unless it was added before. Returns them as the table holds them."""
+        """Add the rows of a batch, unless it is the stream's last one again. Returns them as the table holds them."""
         base = self.latest()
-        label = f"{batch.stream}#{batch.number}"
         if base.holds(batch):
-            return self._scan(rows.schema, [base.folders[label]])
+            return self._scan(rows.schema, [base.folders[batch.label]])
         folder = self._write(rows)
-        self._commit(base, rows.schema, base.folders | {label: folder}, batch)
+        self._commit(base, rows.schema, self._pack(base, batch.stream) | {batch.label: folder}, batch)
         return self._scan(rows.schema, [folder])
 
+    def _pack(self, base: Commit, stream: str) -> dict[str, str]:
+        loose = {label: folder for label, folder in base.folders.items() if label.startswith(f"{stream}#")}
+        if len(loose) < self.max_batches:
+            return base.folders
+        others = {label: folder for label, folder in base.folders.items() if label not in loose}
+        return others | {f"packed-{base.number}": self._write(self._scan(self._schema(base), loose.values()))}
+
 
 class KeyedTable(StoredTable):
     """A table with one row per key that takes inserts, replacements and deletions.

@@ -18,6 +18,7 @@ def spark():
             "spark.master": "local[*]",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC, so that any reliance on the session's time zone shows.
             "spark.sql.session.timeZone": "Pacific/Kiritimati",

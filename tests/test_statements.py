@@ -20,6 +20,7 @@ JOBS_THAT_NOTICE_EMPTINESS = [
     "measure_from_csv_folder",
     "publish_monthly_cases",
     "reconcile_counts",
+    "resume_measure_run",
     "readmission_chains",
     "linked_stay_groups",
     "input_profile",

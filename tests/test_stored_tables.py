@@ -55,6 +55,14 @@ def test_each_stream_appends_a_batch_once(spark, tmp_path):
     assert_rows(table.read(), [(1, "first"), (2, "other")])
 
 
+def test_earlier_batches_are_packed(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), max_batches=2)
+    for number in (0, 1, 2, 2, 3, 4, 4):
+        table.append(frame(spark, ROWS, [(number, "row")]), Batch("east", number))
+    assert_rows(table.read(), [(number, "row") for number in range(5)])
+    assert (table.latest().number, len(table.latest().folders)) == (5, 3)
+
+
 def test_partitions_are_replaced_or_emptied_only_on_commit(spark, tmp_path):
     table = PartitionedTable(spark, str(tmp_path), "id")
     table.commit(table.write(frame(spark, ROWS, [(1, "old"), (2, "old"), (3, "old")])))

@@ -9,6 +9,7 @@ from aftercare.plans.upkeep import queries
 from aftercare.plans.upkeep.publication import open_publication, publish
 from aftercare.plans.upkeep.refresh import touched_members
 from aftercare.sources.stored import KeyedTable
+from aftercare.sources.tables import with_tables
 from tests.builders import claim, day, month, write_tables
 from tests.compare import assert_rows, frame, query, stated_rows
 
@@ -57,7 +58,7 @@ def test_the_recovery_drill_ends_with_every_line_once(spark, messy_data):
     assert {row.batch_no for row in placed} == {0, 1, 2, 3}
 
 
-def test_a_resumed_run_skips_recorded_batches_and_replaces_the_unrecorded_one(spark, messy_data, tmp_path):
+def test_a_resumed_run_skips_recorded_batches_and_replaces_the_rest(spark, messy_data, empty_data, tmp_path):
     tables = TableFolder(spark, messy_data)
     stopped = BatchedRun(tables, str(tmp_path), batch_count=2)
     stopped.record(stopped.write(0))
@@ -67,7 +68,8 @@ def test_a_resumed_run_skips_recorded_batches_and_replaces_the_unrecorded_one(sp
     with pytest.raises(ValueError, match="2 batches"):
         BatchedRun(tables, str(tmp_path), batch_count=3)
 
-    resumed = BatchedRun(tables, str(tmp_path), batch_count=2)
+    emptied_since = with_tables(tables, claims=TableFolder(spark, empty_data)["claims"])
+    resumed = BatchedRun(emptied_since, str(tmp_path), batch_count=2)
     assert resumed.run() == [1]
     assert resumed.run() == []
     assert_rows(resumed.result().drop("batch_no"), stated_rows(messy_data, "snf_readmission"))
