@@ -52,7 +52,7 @@ def _number_in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str]
     ranged = materialize(rows.repartitionByRange(count, *order).withColumn("_range", F.spark_partition_id()))
     range_key = [*keys, "_range"]
     ranges = Window.partitionBy(*keys).orderBy("_range")
-    seams = (
+    seams = materialize(
         ranged.groupBy(*range_key)
         .agg(F.count("*").alias("_rows"), F.min("_row").alias("_head"), F.max("_row").alias("_tail"))
         .select(
@@ -63,7 +63,9 @@ def _number_in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str]
             F.lead("_head").over(ranges).alias("_next"),
         )
     )
-    return null_safe_join(_number(ranged, range_key, order), seams, range_key, "inner").select(
+    # One task per range. Copies compress so well that Spark would otherwise merge their partitions.
+    numbered = _number(ranged.repartitionById(count, "_range"), range_key, order)
+    return null_safe_join(numbered, seams, range_key, "inner").select(
         *rows.columns,
         (F.col("position") + F.col("_offset")).alias("position"),
         F.col("_first").alias("first"),

@@ -64,7 +64,7 @@ def salted_join(
 
     Args:
         rows: The large side. It is read twice, so it should be a plain or filtered table.
-        lookup: The side with few rows per key.
+        lookup: The smaller side, with few rows per key.
         keys: Join columns. Nulls match nothing, and are spread like any other key.
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         spread_by: Columns of ``rows`` that differ within a key.
@@ -78,4 +78,5 @@ def salted_join(
     pieces = F.coalesce(F.try_element_at(overloaded_buckets(rows, bucket, min_piece_rows).scalar(), bucket), F.lit(1))
     salted = rows.withColumn("_salt", F.coalesce(F.pmod(F.xxhash64(*spread_by), pieces), F.lit(0)))
     repeated = lookup.withColumn("_pieces", pieces).withColumn("_salt", F.expr("explode(sequence(0L, _pieces - 1))"))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt", "_pieces")
+    # Hashing each partition of the lookup spares sorting the large side.
+    return salted.join(repeated.hint("shuffle_hash"), [*keys, "_salt"], how).drop("_salt", "_pieces")

@@ -6,9 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from aftercare.functions.rates import FLAG_PREFIX, FLAGS
+from aftercare.plans.measure.attribution import flag_lines
 from aftercare.plans.measure.run import Measure, readmission_flags
 from aftercare.settings import STANDARD, MeasureSettings
 from aftercare.sources.tables import Tables
+from aftercare.sources.workspace import materialize
 
 
 class DecoratorError(ValueError):
@@ -66,8 +68,10 @@ class ReadmissionDecorator(ClaimDecorator):
         return readmission_flags(tables, self.settings)
 
     def decorate(self, tables: Tables) -> DataFrame:
-        # The measure ends with a join to the claim lines, so it can carry their columns and spare a second join.
-        flagged = Measure(tables, self.settings).flagged_claims
+        # Flags are attached by case, which spares a second join by line. Once stored, the cases have
+        # a known size, and if it is small the wide claims are not shuffled at all.
+        cases = materialize(Measure(tables, self.settings).flagged_cases)
+        flagged = flag_lines(tables["claims"], cases, self.settings)
         carried = [name for name in tables["claims"].columns if name not in FLAGS]
         added = [name for name in flagged.columns if name not in carried]
         self.check([name for name in flagged.columns if name in self.key] + added)

@@ -17,15 +17,12 @@ from aftercare.settings import STANDARD, MeasureSettings
 from aftercare.sources.tables import Tables
 
 
-def index_facts(
-    stays: DataFrame, coverage: DataFrame, codes: DataFrame, settings: MeasureSettings = STANDARD
-) -> DataFrame:
+def index_facts(index: DataFrame, stays: DataFrame, tables: Tables, settings: MeasureSettings = STANDARD) -> DataFrame:
     """All that the rules ask about an index stay; one row per stay and group of readmission targets."""
-    facts = select_index_stays(stays, settings)
-    facts = count_admissions(facts, stays, settings)
-    facts = count_covered_dates(facts, coverage, settings)
+    facts = count_admissions(index, stays, settings)
+    facts = count_covered_dates(facts, tables["coverage"], settings)
     facts = link_target_groups(facts, stays, settings)
-    return mark_excluded(with_enrollment_count(facts), codes)
+    return mark_excluded(with_enrollment_count(facts), tables["codes"])
 
 
 class Measure:
@@ -52,7 +49,7 @@ class Measure:
     @cached_property
     def index_flags(self) -> DataFrame:
         """Facts, counts and flags per index stay and group of readmission targets."""
-        facts = index_facts(self.stays, self.tables["coverage"], self.tables["codes"], self.settings)
+        facts = index_facts(select_index_stays(self.stays, self.settings), self.stays, self.tables, self.settings)
         return apply_rules(facts, self.settings)
 
     @cached_property
@@ -70,11 +67,15 @@ class Measure:
         """The rows of :attr:`cases` that are in the denominator. No other index stay can decide such a case."""
         return attribute_cases(self.denominator_stays, self.tables["claims"], self.settings, self.carry)
 
+    @cached_property
+    def flagged_cases(self) -> DataFrame:
+        """Just the key and the flags of :attr:`denominator_cases`, which take less work."""
+        return best_case_flags(self.denominator_stays, self.tables["claims"], self.settings)
+
     @cached_property
     def flagged_claims(self) -> DataFrame:
         """Every claim line with all its columns and the two flags."""
-        claims = self.tables["claims"]
-        return flag_lines(claims, best_case_flags(self.denominator_stays, claims, self.settings), self.settings)
+        return flag_lines(self.tables["claims"], self.flagged_cases, self.settings)
 
 
 def readmission_flags(tables: Tables, settings: MeasureSettings = STANDARD) -> DataFrame:

@@ -10,12 +10,15 @@ from aftercare.functions.dates import utc_date
 from aftercare.functions.flags import is_yes
 from aftercare.functions.rates import DENOMINATOR_FLAG, FLAGS, NUMERATOR_FLAG, case_counts, rate
 from aftercare.plans.measure.attribution import best_case_flags
+from aftercare.plans.measure.index import select_index_stays
 from aftercare.plans.measure.rules import apply_rules
 from aftercare.plans.measure.run import Measure, index_facts
 from aftercare.plans.measure.stays import leading_lines, of_age
 from aftercare.settings import STANDARD, MeasureSettings, days_to_reach
 from aftercare.sources.tables import Tables, with_tables
 
+Variants = Mapping[str, Mapping[str, int]]
+
 # The settings that each variant of the sensitivity check changes.
 SENSITIVITY_VARIANTS = {
     "standard": {},
@@ -27,26 +30,35 @@ SENSITIVITY_VARIANTS = {
 }
 
 
-def rates_by_variant(
-    tables: Tables, variants: Mapping[str, Mapping[str, int]] = SENSITIVITY_VARIANTS, base: MeasureSettings = STANDARD
-) -> DataFrame:
-    """The overall rate under each variant, given as the numeric settings in which it differs from ``base``.
-
-    Claims are reduced to stays, and coverage to bitmaps, only once. The stays are then repeated
-    per variant, and the changed thresholds become expressions of the variant's name.
-    """
+def _by_variant(variants: Variants, base: MeasureSettings) -> MeasureSettings:
+    """Settings whose changed thresholds are expressions of the column ``variant``."""
     thresholds = {}
     for variant, changed in variants.items():
         for name, value in changed.items():
             otherwise = thresholds.get(name, getattr(base, name))
             thresholds[name] = F.when(F.col("variant") == variant, value).otherwise(otherwise)
-    settings = replace(base, run_keys=("variant",), **thresholds)
+    return replace(base, run_keys=("variant",), **thresholds)
+
+
+def rates_by_variant(
+    tables: Tables, variants: Variants = SENSITIVITY_VARIANTS, base: MeasureSettings = STANDARD
+) -> DataFrame:
+    """The overall rate under each variant, given as the numeric settings in which it differs from ``base``.
+
+    Claims and coverage are reduced only once. Only the age limit changes which stays there are,
+    so variants with the same limit share them, and just the index stays are repeated per variant.
+    """
+    per_variant = _by_variant(variants, base)
+    per_limit = replace(per_variant, run_keys=("age_limit",), min_age_days=F.col("age_limit"))
+    limits = sorted({changed.get("min_age_days", base.min_age_days) for changed in variants.values()})
     each_variant = F.explode(F.lit(list(variants))).alias("variant")
 
     claims = tables["claims"]
-    stays = of_age(leading_lines(claims, settings=base).select("*", each_variant), tables["members"], settings)
-    flags = apply_rules(index_facts(stays, tables["coverage"], tables["codes"], settings), settings)
-    cases = best_case_flags(flags.where(is_yes(DENOMINATOR_FLAG)), claims.select("*", each_variant), settings)
+    lines = leading_lines(claims, settings=base).withColumn("age_limit", F.explode(F.lit(limits)))
+    stays = of_age(lines, tables["members"], per_limit)
+    repeated = stays.select("*", each_variant).where(F.col("age_limit") == per_variant.min_age_days)
+    flags = apply_rules(index_facts(select_index_stays(repeated, per_variant), stays, tables, per_limit), per_variant)
+    cases = best_case_flags(flags.where(is_yes(DENOMINATOR_FLAG)), claims.select("*", each_variant), per_variant)
     counts = cases.groupBy("variant").agg(*case_counts())
     names = claims.sparkSession.range(1).select(each_variant)
     return names.join(counts, "variant", "left").fillna(0).withColumn("rate", rate())

@@ -1,142 +1,75 @@
-"""Risk adjustment by penalized logistic regression.
-
-The objective is the summed log loss, plus half the squared coefficients other than the
-intercept, plus four times the squared facility effects if the model has any. The last term
-draws facilities with few cases towards the average.
-"""
-
-import math
-from collections.abc import Sequence
-from itertools import chain
+"""Risk adjustment: how likely a case is to be readmitted given its patient, and what a facility adds to that."""
 
 import pyarrow as pa
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import Interaction, OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftercare.functions.rates import case_counts, rate
 from aftercare.plans.models.features import RISK_FACTORS
-from aftercare.plans.models.group_effects import fit_group_effects, logistic
+from aftercare.plans.models.logistic import INTERCEPT, GroupedLogisticModel, LogisticModel, logistic
 from aftercare.sources.workspace import checkpoint
 
+# Eight times the penalty of the other terms. It draws facilities with few cases towards the average.
 FACILITY_PENALTY = 8.0
-MAX_BROADCAST_FACILITIES = 200_000
-
-# MLlib has one penalty for all coefficients; shrinking a feature strengthens it for that feature.
-_FACILITY_SCALE = 1 / math.sqrt(FACILITY_PENALTY)
-
-_CHAPTER_TERM = "concat('dx_', dx_chapter)"
-_FACILITY_TERM = "concat('facility_', facility_id)"
-_TOLERANCE = 1e-13
-_MAX_ITERATIONS = 1000
-
-
-def _census(examples: DataFrame) -> Row:
-    return examples.selectExpr(
-        "count(*) AS cases", "count_if(label = 1) AS readmitted", "approx_count_distinct(facility_id) AS facilities"
-    ).first()
-
-
-def _estimator(cases: int, by_facility: bool) -> Pipeline:
-    categories = ["chapter", "facility"] if by_facility else ["chapter"]
-    terms, numbers = [f"{name}_term" for name in categories], [f"{name}_no" for name in categories]
-    stages = [
-        StringIndexer(inputCols=terms, outputCols=numbers, stringOrderType="alphabetAsc", handleInvalid="keep"),
-        # The last category, which gets no feature, is the indexer's spare one for unseen values.
-        OneHotEncoder(inputCols=numbers, outputCols=categories, dropLast=True),
-    ]
-    features = [*RISK_FACTORS, "chapter"]
-    if by_facility:
-        stages.append(Interaction(inputCols=["facility", "facility_scale"], outputCol="scaled_facility"))
-        features.append("scaled_facility")
-    regression = LogisticRegression(regParam=1 / cases, standardization=False, tol=_TOLERANCE, maxIter=_MAX_ITERATIONS)
-    return Pipeline(stages=[*stages, VectorAssembler(inputCols=features, outputCol="features"), regression])
-
-
-def _fit(examples: DataFrame, cases: int, by_facility: bool) -> DataFrame:
-    """The coefficient of each term. Chapters are named ``dx_<chapter>`` and facilities ``facility_<id>``."""
-    inputs = {
-        "chapter_term": F.expr(_CHAPTER_TERM),
-        "facility_term": F.expr(_FACILITY_TERM),
-        "facility_scale": F.lit(_FACILITY_SCALE),
-    }
-    indexer, *_, regression = _estimator(cases, by_facility).fit(examples.withColumns(inputs)).stages
-    chapters, *facilities = indexer.labelsArray
-    values = regression.coefficients.toArray().copy()
-    values[len(RISK_FACTORS) + len(chapters) :] *= _FACILITY_SCALE
-    terms = ["intercept", *chain(RISK_FACTORS, chapters, *facilities)]
-    return _model_table(examples.sparkSession, terms, [regression.intercept, *values])
-
-
-def _model_table(spark: SparkSession, terms: Sequence[str], coefficients: Sequence[float]) -> DataFrame:
-    schema = pa.schema({"term": pa.string(), "coefficient": pa.float64()})
-    return spark.createDataFrame(pa.table([terms, coefficients], schema=schema))
+
+_MODEL_SCHEMA = pa.schema({"term": pa.string(), "coefficient": pa.float64()})
+
+
+def _with_chapter_term(examples: DataFrame) -> DataFrame:
+    return examples.withColumn("term", F.concat(F.lit("dx_"), "dx_chapter"))
+
+
+def _share_readmitted(examples: DataFrame) -> float:
+    return examples.agg(F.avg("label")).first()[0] or 0.0
+
+
+def _without_fit(examples: DataFrame) -> DataFrame:
+    return examples.where("false").withColumns({"score": F.lit(0.0), "effect": F.lit(0.0)})
 
 
 def fit_risk_model(examples: DataFrame) -> DataFrame:
     """The fitted model as one ``coefficient`` per ``term``. It is empty unless both outcomes occur."""
-    examples = checkpoint(examples)
-    census = _census(examples)
-    if not 0 < census.readmitted < census.cases:
-        return _model_table(examples.sparkSession, [], [])
-    return _fit(examples, census.cases, by_facility=False)
+    examples = checkpoint(_with_chapter_term(examples))
+    columns = [[], []]
+    if 0 < _share_readmitted(examples) < 1:
+        model = LogisticModel(examples, RISK_FACTORS, "term").fit()
+        columns = [model.terms, model.coefficients]
+    return examples.sparkSession.createDataFrame(pa.table(columns, schema=_MODEL_SCHEMA))
 
 
 def apply_risk_model(examples: DataFrame, model: DataFrame) -> DataFrame:
-    """Add each case's ``score`` in log odds, and its facility's ``effect``. Terms that the model lacks count as 0."""
-    shared = dict(model.where(F.col("term").isin("intercept", *RISK_FACTORS)).collect())
-    score = sum((F.col(name) * shared[name] for name in RISK_FACTORS), shared["intercept"])
-    return (
-        examples.join(model.toDF("chapter_term", "chapter_score"), F.expr(f"chapter_term = {_CHAPTER_TERM}"), "left")
-        .join(model.toDF("facility_term", "effect"), F.expr(f"facility_term = {_FACILITY_TERM}"), "left")
-        .fillna(0.0, ["chapter_score", "effect"])
-        .select(*examples.columns, (score + F.col("chapter_score")).alias("score"), "effect")
-    )
+    """Add each case's ``score`` in log odds. An unseen chapter adds nothing, and an empty model scores no case."""
+    weights = dict(model.where(F.col("term").isin(INTERCEPT, *RISK_FACTORS)).collect())
+    if not weights:
+        return _without_fit(examples)
+    score = sum((F.col(name) * weights[name] for name in RISK_FACTORS), weights[INTERCEPT])
+    with_chapters = _with_chapter_term(examples).join(model, "term", "left")
+    return with_chapters.select(*examples.columns, (score + F.coalesce("coefficient", F.lit(0.0))).alias("score"))
 
 
 def calibration_bands(examples: DataFrame, bands: int = 20) -> DataFrame:
     """Fit the risk model, and compare observed with expected readmissions in equally wide bands of risk."""
     examples = checkpoint(examples)
-    model = fit_risk_model(examples)
-    scored = _without_fit(examples) if model.isEmpty() else apply_risk_model(examples, model)
     return (
-        scored.withColumn("risk", logistic(F.col("score")))
+        apply_risk_model(examples, fit_risk_model(examples))
+        .withColumn("risk", logistic(F.col("score")))
         .groupBy(F.expr(f"least(floor(risk * {bands}), {bands - 1}) / {bands} AS risk_from"))
         .agg(*case_counts(), F.sum("risk").alias("expected"))
         .withColumn("observed_to_expected", rate("numerator", "expected"))
     )
 
 
-def _without_fit(examples: DataFrame) -> DataFrame:
-    return examples.where("false").withColumns({"score": F.lit(0.0), "effect": F.lit(0.0)})
-
-
-def _fit_effects_as_table(examples: DataFrame) -> DataFrame:
-    chapters = sorted(row.dx_chapter for row in examples.select("dx_chapter").distinct().collect())
-    features = [*map(F.col, RISK_FACTORS), *[F.col("dx_chapter") == chapter for chapter in chapters]]
-    encoded = examples.withColumn("features", F.array(*[feature.cast("double") for feature in features]))
-    return fit_group_effects(encoded, len(features), "facility_id", FACILITY_PENALTY)
-
-
-def standardize_rates(examples: DataFrame, max_broadcast_facilities: int = MAX_BROADCAST_FACILITIES) -> DataFrame:
+def standardize_rates(examples: DataFrame) -> DataFrame:
     """Per facility: readmissions ``predicted`` with its effect, ``expected`` without it, and the rate this implies.
 
-    MLlib sends all coefficients to every task, so it is used only up to a checked number of
-    facilities. Beyond that, the effects are fitted as a table. There are no rows unless both
-    outcomes occur.
+    There are no rows unless both outcomes occur.
     """
-    examples = checkpoint(examples.where("facility_id IS NOT NULL"))
-    census = _census(examples)
-    if not 0 < census.readmitted < census.cases:
-        fitted = _without_fit(examples)
-    elif census.facilities <= max_broadcast_facilities:
-        fitted = apply_risk_model(examples, _fit(examples, census.cases, by_facility=True))
-    else:
-        fitted = _fit_effects_as_table(examples)
+    examples = checkpoint(_with_chapter_term(examples.where("facility_id IS NOT NULL")))
+    overall_rate = _share_readmitted(examples)
+    fitted = _without_fit(examples)
+    if 0 < overall_rate < 1:
+        fitted = GroupedLogisticModel(examples, RISK_FACTORS, "term", "facility_id", FACILITY_PENALTY).fit().scored()
     predicted, expected = F.sum(logistic(F.expr("score + effect"))), F.sum(logistic(F.col("score")))
-    overall_rate = census.readmitted / max(census.cases, 1)
     return fitted.groupBy("facility_id").agg(
         *case_counts(),
         predicted.alias("predicted"),

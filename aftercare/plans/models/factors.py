@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from aftercare.functions.rates import rate
 from aftercare.sources.workspace import checkpoint, materialize
 
-_SWEEPS_PER_PLAN = 5
+# Adaptive execution plans anew after every shuffle, so a plan of many sweeps is slow.
+_SWEEPS_PER_PLAN = 2
 
 
 def facility_factors(pairs: DataFrame, sweeps: int = 10, prior_readmissions: float = 5.0) -> DataFrame:

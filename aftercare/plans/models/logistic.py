@@ -1,0 +1,164 @@
+"""Penalized logistic regression by Newton's method, optionally with an effect for each of any number of groups.
+
+MLlib would send every group's effect to every task, and needs hundreds of passes for what
+Newton's method does in about six. Each step is an aggregation. An example belongs to one group,
+so the effects interact only through the few shared terms: a step eliminates them group by group
+(a Schur complement), solves the small system that is left, and updates them as a table.
+"""
+
+from collections.abc import Sequence
+from typing import Self
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from aftercare.operators.skew import salted_join
+from aftercare.sources.workspace import materialize
+
+INTERCEPT = "intercept"
+
+_MAX_STEPS = 50
+# Newton's method squares its error near the minimum, so a step this small leaves about 1e-9.
+_FINAL_STEP = 3e-5
+_MAX_CATEGORIES = 2000
+_SUMMATION_NOISE = 1e-10
+# A system holds the second derivatives. Its last column adds the gradient, and its last cell the loss.
+_LAST = -1
+
+
+def logistic(score: Column) -> Column:
+    """The probability that belongs to a score in log odds."""
+    return 1 / (1 + F.exp(-score))
+
+
+def _literal(values: np.ndarray) -> str:
+    return "array({})".format(", ".join(f"{value!r}D" for value in values.tolist()))
+
+
+class LogisticModel:
+    """Minimizes the summed log loss of ``label`` plus half the squared coefficients other than the intercept.
+
+    Args:
+        examples: The training rows, in which both outcomes occur. They are read in every step.
+        factors: Numeric columns, each with one coefficient.
+        category: A column with few values, each of which gets a coefficient.
+    """
+
+    def __init__(self, examples: DataFrame, factors: Sequence[str], category: str):
+        census = examples.groupBy(category).agg(F.count("*"), F.sum("label")).take(_MAX_CATEGORIES + 1)
+        if len(census) > _MAX_CATEGORIES:
+            raise ValueError(f"{category} has more than {_MAX_CATEGORIES} values; treat it as a group")
+        categories, rows, positives = map(list, zip(*sorted(census), strict=True))
+        self.terms = [INTERCEPT, *factors, *categories]
+        self.coefficients = np.zeros(len(self.terms))
+        self.coefficients[0] = np.log(sum(positives) / (sum(rows) - sum(positives)))
+        self._values = ["1", *factors]
+        own_term = F.array_position(F.lit(categories), F.col(category)) + len(factors)
+        self._examples = examples.withColumn("own_term", own_term.cast("int"))
+
+    def fit(self) -> Self:
+        """Take steps until the coefficients have settled. A step that overshoots is halved until it helps."""
+        penalty = np.diag([0.0] + [1.0] * (len(self.terms) - 1))
+        lowest = np.inf
+        for _ in range(_MAX_STEPS):
+            system = np.zeros((len(self.terms) + 1,) * 2)
+            for row, column, value in self._system_entries().groupBy("row", "col").sum("value").collect():
+                system[row, column] = value
+            objective = system[_LAST, _LAST] + self.coefficients @ penalty @ self.coefficients / 2
+            if objective <= lowest * (1 + _SUMMATION_NOISE):
+                lowest, origin, fraction = objective, self.coefficients, 1.0
+                step = np.linalg.solve(system[:_LAST, :_LAST] + penalty, system[:_LAST, _LAST] + penalty @ origin)
+                is_last = self._aim(step)
+            else:
+                fraction /= 2
+            self._move(origin - fraction * step, fraction)
+            if is_last:
+                return self
+        raise RuntimeError(f"The model did not settle in {_MAX_STEPS} steps")
+
+    def scored(self) -> DataFrame:
+        """The examples with the ``score`` of the shared terms and the ``effect`` of their group, in log odds."""
+        weights = _literal(self.coefficients)
+        parts = [f"{weights}[{term}] * {value}" for term, value in self._terms_of_a_row()]
+        return self._with_effects().withColumn("score", F.expr(" + ".join(parts)))
+
+    def _with_effects(self) -> DataFrame:
+        return self._examples.withColumn("effect", F.lit(0.0))
+
+    def _terms_of_a_row(self) -> list[tuple[int | str, str]]:
+        return [*enumerate(self._values), ("own_term", "1")]
+
+    def _weighted(self) -> DataFrame:
+        fitted = self.scored().selectExpr("*", "score + effect AS logit").withColumn("fitted", logistic(F.col("logit")))
+        return fitted.selectExpr("*", "fitted * (1 - fitted) AS weight", "fitted - label AS residual")
+
+    def _system_entries(self) -> DataFrame:
+        """Parts of the loss and its derivatives, to be added up by ``row`` and ``col``."""
+        columns = [(term, f"weight * {value}") for term, value in self._terms_of_a_row()] + [(_LAST, "residual")]
+        cells = [(row, col, f"{value} * {other}") for row, value in self._terms_of_a_row() for col, other in columns]
+        cells.append((_LAST, _LAST, "greatest(logit, 0) + log1p(exp(-abs(logit))) - label * logit"))
+        entries = ", ".join(f"({row} AS row, {col} AS col, sum({value}) AS value)" for row, col, value in cells)
+        sums = self._weighted().groupBy("own_term").agg(F.expr(f"array({entries}) AS entries"))
+        return sums.select(F.inline("entries"))
+
+    def _aim(self, step: np.ndarray) -> bool:
+        """Prepare a step from the point that was just evaluated. True if it is small enough to be the last."""
+        return np.abs(step).max() < _FINAL_STEP
+
+    def _move(self, coefficients: np.ndarray, fraction: float) -> None:
+        """Go to the point that lies ``fraction`` of the way along the prepared step."""
+        self.coefficients = coefficients
+
+
+class GroupedLogisticModel(LogisticModel):
+    """Adds an effect per value of ``group``, with a penalty of half its square times ``group_penalty``."""
+
+    def __init__(self, examples: DataFrame, factors: Sequence[str], category: str, group: str, group_penalty: float):
+        super().__init__(examples, factors, category)
+        self._group = group
+        self._group_penalty = group_penalty
+        self._spread_by = factors
+        self._effects: DataFrame | None = None
+        self._derivatives: DataFrame | None = None
+        self._steps: DataFrame | None = None
+
+    def _with_effects(self) -> DataFrame:
+        if self._effects is None:
+            return super()._with_effects()
+        return salted_join(self._examples, self._effects, [self._group], "inner", self._spread_by)
+
+    def _group_derivatives(self) -> DataFrame:
+        """Per group the ``slope`` and ``curvature`` in its effect, and its ``coupling`` to each shared term."""
+        sums = [F.expr(f"sum(weight * {value}) AS sum_{term}") for term, value in enumerate(self._values)]
+        to_factors = ", ".join(f"({term} AS term, sum(sum_{term}) AS value)" for term in range(len(self._values)))
+        return (
+            self._weighted()
+            .groupBy(self._group, "effect", "own_term")
+            .agg(F.sum("residual").alias("residual"), *sums)
+            .groupBy(self._group, "effect")
+            .agg(
+                F.expr(f"sum(residual) + {self._group_penalty} * effect AS slope"),
+                F.expr(f"sum(sum_0) + {self._group_penalty} AS curvature"),
+                F.expr(f"concat(array({to_factors}), collect_list((own_term AS term, sum_0 AS value))) AS coupling"),
+            )
+        )
+
+    def _system_entries(self) -> DataFrame:
+        self._derivatives = materialize(self._group_derivatives())
+        eliminated = (
+            self._derivatives.selectExpr("*", "inline(coupling) AS (row, own)")
+            .selectExpr("*", f"inline(array_append(coupling, ({_LAST} AS term, slope AS value))) AS (col, other)")
+            .selectExpr("row", "col", "-own * other / curvature AS value")
+        )
+        penalties = self._derivatives.selectExpr(f"{_LAST}", f"{_LAST}", f"{self._group_penalty} * effect * effect / 2")
+        return super()._system_entries().union(eliminated).union(penalties)
+
+    def _aim(self, step: np.ndarray) -> bool:
+        absorbed = f"aggregate(coupling, 0D, (total, link) -> total + link.value * {_literal(step)}[link.term])"
+        self._steps = self._derivatives.selectExpr(self._group, "effect", f"(slope - {absorbed}) / curvature AS step")
+        return super()._aim(step) and self._steps.where(F.abs("step") >= _FINAL_STEP).isEmpty()
+
+    def _move(self, coefficients: np.ndarray, fraction: float) -> None:
+        super()._move(coefficients, fraction)
+        self._effects = self._steps.selectExpr(self._group, f"effect - {fraction}D * step AS effect")

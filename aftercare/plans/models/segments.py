@@ -11,10 +11,10 @@ from aftercare.sources.workspace import checkpoint
 
 _LINE_COUNTS = {f"{name}_lines": group for name, group in (STAY_TYPES | {"other": OTHER_SERVICE}).items()}
 _MAX_ITERATIONS = 100
-_TOLERANCE = 1e-3
+_TOLERANCE = 5e-3
 
 
-def care_segments(claims: DataFrame, members: DataFrame, segments: int = 5, starts: int = 4) -> DataFrame:
+def care_segments(claims: DataFrame, members: DataFrame, segments: int = 5, starts: int = 3) -> DataFrame:
     """Each known member's line counts by kind of care, and a k-means ``segment`` on their logarithms.
 
     Many members have the same counts, so the model is fitted to the distinct ones, weighted by

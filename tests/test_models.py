@@ -10,11 +10,12 @@ from aftercare import Measure, TableFolder
 from aftercare.plans.models import queries
 from aftercare.plans.models.adjustment import calibration_bands, fit_risk_model, standardize_rates
 from aftercare.plans.models.features import RISK_FACTORS, risk_examples
+from aftercare.plans.models.logistic import GroupedLogisticModel
 from aftercare.plans.models.predictions import score_readmission_risk
 from aftercare.sources.workspace import checkpoint
 from tests.brute_force import fit_logistic, logistic
 from tests.builders import day
-from tests.compare import assert_rows, query, stated_rows
+from tests.compare import assert_rows, frame, query, stated_rows
 
 CUTOFF = queries.TRAINING_CUTOFF
 
@@ -56,7 +57,7 @@ def test_examples_match_their_statement(data, examples):
 def test_risk_model_reaches_the_minimum(spark, data, stated_examples, tmp_path):
     terms, fitted = fit_shared_terms(stated_examples)
     odds_ratios = queries.readmission_risk_model(spark, data, str(tmp_path))
-    assert_rows(odds_ratios, zip(terms.columns, np.exp(fitted), strict=True), tolerance=1e-5)
+    assert_rows(odds_ratios, zip(terms.columns, np.exp(fitted), strict=True), tolerance=1e-8)
     assert spark.read.parquet(f"{tmp_path}/coefficients").count() == terms.shape[1]
 
 
@@ -67,11 +68,12 @@ def test_calibration_adds_up_the_fitted_risks_by_band(examples, stated_examples)
         (band / 20, len(own), int(own.readmitted.sum()), own.risk.sum(), own.readmitted.sum() / own.risk.sum())
         for band, own in cases.groupby(np.floor(cases.risk * 20))
     ]
-    assert_rows(calibration_bands(examples), expected, tolerance=1e-5)
+    assert_rows(calibration_bands(examples), expected, tolerance=1e-8)
 
 
-@pytest.mark.parametrize("max_broadcast_facilities", [1000, 0], ids=["effects broadcast", "effects as a table"])
-def test_standardized_rates_reach_the_minimum(examples, stated_examples, max_broadcast_facilities):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"], ids=["effects broadcast", "effects shuffled"])
+def test_standardized_rates_reach_the_minimum(examples, stated_examples, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     cases = stated_examples.dropna(subset="facility_id")
     shared, facilities = shared_terms(cases).to_numpy(float), pd.get_dummies(cases.facility_id)
     design, outcomes = np.hstack([shared, facilities]), cases.readmitted.to_numpy(float)
@@ -82,7 +84,19 @@ def test_standardized_rates_reach_the_minimum(examples, stated_examples, max_bro
         sums = with_effect[own].sum(), without_effect[own].sum()
         counts = int(own.sum()), int(outcomes[own].sum())
         expected.append((facility, *counts, *sums, sums[0] / sums[1] * outcomes.mean()))
-    assert_rows(standardize_rates(examples, max_broadcast_facilities), expected, tolerance=1e-5)
+    assert_rows(standardize_rates(examples), expected, tolerance=1e-8)
+
+
+def test_a_step_that_overshoots_is_taken_back(spark):
+    rows = [(0.0, "a", f"F{number % 3}", 0.0) for number in range(300)] + [(12.0, "a", "F0", 1.0)] * 3
+    rows += [(12.0, "a", "F1", 0.0)]
+    given = frame(spark, "age double, chapter string, facility string, label double", rows)
+    model = GroupedLogisticModel(given, ["age"], "chapter", "facility", 8.0).fit()
+    cases = model.scored().toPandas()
+    residuals = logistic(cases.score + cases.effect) - cases.label
+    by_facility = residuals.groupby(cases.facility).sum() + 8 * cases.groupby("facility").effect.first()
+    gradient = [residuals.sum(), residuals @ cases.age + model.coefficients[1], *by_facility]
+    assert gradient == pytest.approx([0] * 5, abs=1e-7)
 
 
 def test_nothing_is_fitted_to_a_single_outcome(examples):
