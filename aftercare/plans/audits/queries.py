@@ -39,7 +39,7 @@ def uncovered_claims(spark: SparkSession, data: str) -> DataFrame:
 
 
 def claim_lag_triangle(spark: SparkSession, data: str) -> DataFrame:
-    """How each month's inpatient claims fill in over the following months, to judge when a rate is complete."""
+    """How each month's inpatient claims fill in over the following months, to tell when a rate is complete."""
     return lag_triangle(TableFolder(spark, data)["claims"])
 
 

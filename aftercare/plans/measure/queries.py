@@ -52,7 +52,7 @@ def index_stays(spark: SparkSession, data: str) -> DataFrame:
 
 
 def post_acute_counts(spark: SparkSession, data: str) -> DataFrame:
-    """The SNF, rehab and adverse-discharge counts on which the denominator rules judge each index stay."""
+    """The SNF, rehab and adverse-discharge counts that the denominator rules test for each index stay."""
     stays = build_stays(TableFolder(spark, data), [*LINK_DETAILS, "adverse"])
     facts = link_target_groups(count_admissions(select_index_stays(stays), stays), stays)
     return with_measure_counts(facts).select("line_id", *TARGET_FLAGS, *MEASURE_COUNTS)

@@ -29,7 +29,7 @@ class MeasureSettings:
         max_snf_admissions: Highest SNF count that still passes.
         max_rehab_admissions: Highest rehab count that still passes.
         adverse_statuses: SNF discharge statuses that exclude: left against advice, and died.
-        window_scoped: Judge post-acute care by plain counts inside the risk window only.
+        window_scoped: Use plain counts of the post-acute care inside the risk window only.
         run_keys: Claim columns that split the claims into independent runs.
         tie_break: Claim columns that choose among a stay's lines with equal ``admits``.
     """

@@ -19,6 +19,7 @@ from aftercare.streaming.replay import replay
 from aftercare.streaming.stays import CurrentStays, LateLines, WeeklyAdmissions
 from aftercare.streaming.transfers import KnownTransfers
 
+_LINE_COLUMNS = ("line_id", "member_id", "case_id", "admit_date", "discharge_date", "service_line", "received_at")
 _LINES_PER_STATE_PARTITION = 50_000_000
 
 
@@ -54,13 +55,13 @@ def stream_inpatient_stays(spark: SparkSession, data: str, output: str | None =
     tables = TableFolder(spark, data)
     partitions = max(spark.sparkContext.defaultParallelism, tables["claims"].count() // _LINES_PER_STATE_PARTITION)
     job = CurrentStays(spark, output or new_folder(spark, "current-stays"), tables, state_partitions=partitions)
-    return _replay_by_receipt(tables["claims"], job)
+    return _replay_by_receipt(tables["claims"].select(*_LINE_COLUMNS, "admits", "principal_dx"), job)
 
 
 def stream_snf_transfers(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Record each hospital-to-SNF transfer as soon as both of its claims have arrived."""
     job = KnownTransfers(spark, output or new_folder(spark, "transfers"))
-    return _replay_by_receipt(TableFolder(spark, data)["claims"], job)
+    return _replay_by_receipt(TableFolder(spark, data)["claims"].select(*_LINE_COLUMNS, "snf_transfer_yn"), job)
 
 
 def stream_measure_flags(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """Backfilling streaming jobs from a stored table, in the order in which its rows arrived."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,15 +33,19 @@ def read_inbox(spark: SparkSession, inbox: str, schema: StructType | str) -> Dat
 
 
 def replay(rows: DataFrame, order: Column, inbox: str, jobs: Sequence[StreamJob], count: int = 3) -> None:
-    """Feed the rows to the jobs through the new folder ``inbox``, in ``count`` arrivals.
+    """Feed the rows to the jobs through the folder ``inbox``, in ``count`` arrivals.
 
     After each arrival the jobs start from their saved progress, work it off and stop, as they
-    do when they run on a schedule.
+    do when they run on a schedule. A replay that was interrupted goes on when it is called again.
     """
     spark = rows.sparkSession
-    parts = arrivals(rows, order, count)
-    for_each(spark, lambda number: parts[number].write.parquet(f"{inbox}/draft-{number}"), range(count))
+    waiting = f"{inbox}/waiting"
+    if not (files.exists(spark, waiting) or files.exists(spark, f"{inbox}/arrival-0")):
+        parts, draft = arrivals(rows, order, count), f"{inbox}/draft-{uuid.uuid4().hex}"
+        for_each(spark, lambda number: parts[number].write.parquet(f"{draft}/arrival-{number}"), range(count))
+        files.reveal(spark, draft, waiting)
     for number in range(count):
-        files.reveal(spark, f"{inbox}/draft-{number}", f"{inbox}/arrival-{number}")
+        if not files.exists(spark, f"{inbox}/arrival-{number}"):
+            files.reveal(spark, f"{waiting}/arrival-{number}", f"{inbox}/arrival-{number}")
         for query in [job.start(read_inbox(spark, inbox, rows.schema)) for job in jobs]:
             query.awaitTermination()

@@ -33,7 +33,8 @@ class KnownTransfers(StreamJob):
 
     def _ends_of(self, claims: DataFrame) -> DataFrame:
         """Sending ends, which have no ``case_id``, and receiving ends, which have the SNF's."""
-        discharges = stay_lines(claims).withColumns(line_marks() | {"stay_type": stay_type()}).where(is_index_stay())
+        described = {"stay_type": stay_type(), "transferred": line_marks()["transferred"]}
+        discharges = stay_lines(claims).withColumns(described).where(is_index_stay())
         sending = with_transfer_days(discharges, self.settings).select(*_DAY, "line_id", "received_at")
         receiving = snf_lines(claims).selectExpr("member_id", "admit_date AS transfer_day", "case_id", "received_at")
         return (

@@ -50,7 +50,7 @@ def sample_data() -> str:
 
 @pytest.fixture(scope="session")
 def large_data() -> str:
-    """Ten thousand members: enough readmissions to judge a prediction."""
+    """Ten thousand members: enough readmissions to score a prediction."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 

@@ -13,7 +13,7 @@ from aftercare.streaming import queries
 from aftercare.streaming.changes import CurrentClaims, CurrentSpans
 from aftercare.streaming.deliveries import DeliveryIntake
 from aftercare.streaming.measure import CurrentCaseFlags
-from aftercare.streaming.replay import arrivals
+from aftercare.streaming.replay import arrivals, read_inbox
 from aftercare.streaming.stays import CurrentStays, LateLines, WeeklyAdmissions
 from aftercare.streaming.transfers import KnownTransfers
 from tests.builders import claim, day, instant, month, write_tables
@@ -92,7 +92,32 @@ def test_a_transfer_is_known_once_its_second_claim_arrives(spark, one_transfer,
         assert_rows(job.result(), expected)
 
 
-def test_each_late_line_is_set_aside_once(spark, messy_data, tmp_path):
+def test_a_running_job_takes_each_arrival_and_leaves_the_session_as_it_was(spark, one_transfer, tmp_path):
+    claims, settings = one_transfer["claims"], spark.conf.getAll
+    job = WeeklyAdmissions(spark, str(tmp_path))
+    query = job.start(read_inbox(spark, str(tmp_path), claims.schema), every="100 milliseconds")
+    try:
+        for number in (1, 2):
+            claims.write.parquet(f"{tmp_path}/draft")
+            files.reveal(spark, f"{tmp_path}/draft", f"{tmp_path}/arrival-{number}")
+            query.processAllAvailable()
+            assert_rows(job.result().agg(F.sum("timely_lines")), [(5 * number,)])
+    finally:
+        query.stop()
+    assert spark.conf.getAll == settings
+
+
+def test_an_interrupted_backfill_goes_on_and_sets_each_late_line_aside_once(spark, messy_data, tmp_path, monkeypatch):
+    reveal = files.reveal
+
+    def fail_at_the_second_arrival(session, draft, path):
+        if path.endswith("arrival-1"):
+            raise OSError("machine lost")
+        reveal(session, draft, path)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="machine lost"):
+        patch.setattr(files, "reveal", fail_at_the_second_arrival)
+        queries.stream_weekly_admissions(spark, messy_data, str(tmp_path))
     queries.stream_weekly_admissions(spark, messy_data, str(tmp_path))
     late_ids = [row.line_id for row in LateLines(spark, f"{tmp_path}/late").result().collect()]
     expected = sum(week.late_lines for week in stated_rows(messy_data, "stream_weekly_admissions"))
