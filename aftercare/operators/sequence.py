@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aftercare.operators.joins import null_safe_join
 from aftercare.operators.skew import MIN_PIECE_ROWS, key_bucket, overloaded_buckets
 from aftercare.sources.workspace import materialize
 
@@ -50,8 +49,10 @@ def _number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
 def _number_in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
     # Range boundaries come from a sample, so they are stored before two readers depend on them.
     ranged = materialize(rows.repartitionByRange(count, *order).withColumn("_range", F.spark_partition_id()))
-    range_key = [*keys, "_range"]
-    ranges = Window.partitionBy(*keys).orderBy("_range")
+    # Inside a struct, null keys are equal in a join too.
+    ranged = ranged.select(F.struct(*keys).alias("_group"), *[name for name in ranged.columns if name not in keys])
+    range_key = ["_group", "_range"]
+    ranges = Window.partitionBy("_group").orderBy("_range")
     seams = materialize(
         ranged.groupBy(*range_key)
         .agg(F.count("*").alias("_rows"), F.min("_row").alias("_head"), F.max("_row").alias("_tail"))
@@ -63,9 +64,9 @@ def _number_in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str]
             F.lead("_head").over(ranges).alias("_next"),
         )
     )
-    # One task per range. Copies compress so well that Spark would otherwise merge their partitions.
-    numbered = _number(ranged.repartitionById(count, "_range"), range_key, order)
-    return null_safe_join(numbered, seams, range_key, "inner").select(
+    # The number of tasks is fixed, since copies compress so well that Spark would merge their partitions.
+    stitched = _number(ranged.repartition(2 * count, *range_key), range_key, order).join(seams, range_key)
+    return stitched.select("*", "_group.*").select(
         *rows.columns,
         (F.col("position") + F.col("_offset")).alias("position"),
         F.col("_first").alias("first"),

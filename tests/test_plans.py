@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from aftercare import Measure, TableFolder
 from aftercare.catalog import JOBS
 from aftercare.sources.tables import with_tables
-from tests.builders import claim, month, write_tables
+from tests.builders import claim, instant, month, write_tables
 from tests.compare import assert_rows, stated_rows
 
 # Jobs that read the stays in more than one place.
@@ -88,6 +88,17 @@ def test_the_lines_of_one_huge_case_are_spread_over_tasks(one_transfer, configur
     assert max(lines for _, lines in per_task) < 70_000
 
 
+def test_huge_groups_of_copies_and_of_versions_are_numbered_exactly(spark, tmp_path):
+    lines = [claim(None, 0, 1, line_id=number, received_at=instant(-number % 50)) for number in range(12_000)]
+    changes = [
+        claim("A", 0, number % 3, change_id=number, change_type="upsert" if number % 7 else "void")
+        for number in range(12_000)
+    ]
+    data = write_tables(tmp_path, claims=lines, claim_changes=changes)
+    for name in ("resubmitted_lines", "claim_line_versions"):
+        assert_rows(JOBS[name](spark, data), stated_rows(data, name))
+
+
 def test_a_day_with_very_many_cases_can_be_split(one_transfer, configure, without_broadcasts, capsys):
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "100k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
