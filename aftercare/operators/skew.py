@@ -40,10 +40,19 @@ def overloaded_buckets(rows: DataFrame, bucket: Column, min_piece_rows: int = MI
     )
 
 
-def _will_be_broadcast(lookup: DataFrame) -> bool:
-    """True if Spark's estimate of the size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return lookup._jdf.queryExecution().analyzed().stats().sizeInBytes() <= threshold
+def add_salt(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    min_piece_rows: int = MIN_PIECE_ROWS,
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of :func:`salted_join`, each with the further key column ``_salt``."""
+    bucket = key_bucket(rows, keys)
+    pieces = F.coalesce(F.try_element_at(overloaded_buckets(rows, bucket, min_piece_rows).scalar(), bucket), F.lit(1))
+    salted = rows.withColumn("_salt", F.coalesce(F.pmod(F.xxhash64(*spread_by), pieces), F.lit(0)))
+    repeated = lookup.withColumn("_pieces", pieces).withColumn("_salt", F.expr("explode(sequence(0L, _pieces - 1))"))
+    return salted, repeated.drop("_pieces")
 
 
 def salted_join(
@@ -60,7 +69,7 @@ def salted_join(
     join key, which is how most lookups are made. Here the rows of overloaded buckets get a salt,
     and only the lookup rows of those buckets are repeated. That adds at most an eighth to a
     lookup with evenly spread keys. The price is one more pass over the key columns of ``rows``.
-    It is not paid for a lookup that is known to be small, since ``rows`` is then not shuffled.
+    The join algorithm is left to Spark, so a small lookup is still broadcast.
 
     Args:
         rows: The large side. It is read twice, so it should be a plain or filtered table.
@@ -72,11 +81,5 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted join cannot be of type {how!r}")
-    if _will_be_broadcast(lookup):
-        return rows.join(lookup, list(keys), how)
-    bucket = key_bucket(rows, keys)
-    pieces = F.coalesce(F.try_element_at(overloaded_buckets(rows, bucket, min_piece_rows).scalar(), bucket), F.lit(1))
-    salted = rows.withColumn("_salt", F.coalesce(F.pmod(F.xxhash64(*spread_by), pieces), F.lit(0)))
-    repeated = lookup.withColumn("_pieces", pieces).withColumn("_salt", F.expr("explode(sequence(0L, _pieces - 1))"))
-    # Hashing each partition of the lookup spares sorting the large side.
-    return salted.join(repeated.hint("shuffle_hash"), [*keys, "_salt"], how).drop("_salt", "_pieces")
+    salted, repeated = add_salt(rows, lookup, keys, spread_by, min_piece_rows)
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
