@@ -1,4 +1,4 @@
-"""Listing folders and handling small text files on any file system that Spark can reach."""
+"""Listing folders and handling small files on any file system that Spark can reach."""
 
 import uuid
 
@@ -10,6 +10,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a URI that names its file system, so that it means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those that Spark treats as hidden. Empty if it is absent."""
     system, location = _locate(spark, folder)
@@ -43,12 +49,17 @@ def reveal(spark: SparkSession, draft_path: str, path: str) -> None:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Like :func:`create_file`, for UTF-8 text."""
+    create_file(spark, path, text.encode())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all. An existing file is an error."""
     draft_path = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
     system, draft = _locate(spark, draft_path)
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     reveal(spark, draft_path, path)

@@ -43,3 +43,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     checkpoint keeps the size estimate of its plan, which every self-join squares.
     """
     return write_table(rows, new_folder(rows.sparkSession, "work"))
+
+
+def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """Like :func:`materialize`, but bucketed, so that joins on ``key`` shuffle only their other side."""
+    spark = rows.sparkSession
+    limits = "spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets"
+    buckets = min(int(spark.conf.get(limit)) for limit in limits)
+    name = f"work_{uuid.uuid4().hex}"
+    rows.write.bucketBy(buckets, key).saveAsTable(name, format="parquet", path=new_folder(spark, "work"))
+    stored = spark.table(name)
+    # The catalog is needed only to open the table. Dropping an external table leaves its files.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
