@@ -25,21 +25,37 @@ def key_bucket(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(shuffle_partitions(rows) * _BUCKETS_PER_PARTITION))
 
 
-def overloaded_buckets(rows: DataFrame, bucket: Column, min_piece_rows: int = MIN_PIECE_ROWS) -> DataFrame:
+def overloaded_buckets(
+    rows: DataFrame, bucket: Column, min_piece_rows: int = MIN_PIECE_ROWS, weight: str = "1"
+) -> DataFrame:
     """One row with ``pieces``: a map from each overloaded bucket to the pieces it needs.
 
     The map has fewer than four entries per shuffle partition, so it is safe to send to every task.
+    A row counts as ``weight`` rows.
     """
     piece_rows = f"greatest(total / {shuffle_partitions(rows) * _PIECES_PER_PARTITION}, {min_piece_rows})"
     overloaded = f"map_filter(loads, (bucket, load) -> load > {piece_rows})"
     return (
         rows.groupBy(bucket.alias("bucket"))
-        .count()
+        .agg(F.expr(f"sum({weight}) AS count"))
         .selectExpr("map_from_entries(collect_list(struct(bucket, count))) AS loads", "sum(count) AS total")
         .selectExpr(f"transform_values({overloaded}, (bucket, load) -> ceil(load / {piece_rows})) AS pieces")
     )
 
 
+def piece_count(overloaded: DataFrame, bucket: Column) -> Column:
+    """The number of pieces that :func:`overloaded_buckets` gives a row's bucket."""
+    return F.coalesce(F.try_element_at(overloaded.scalar(), bucket), F.lit(1))
+
+
+def _salted(
+    rows: DataFrame, lookup: DataFrame, pieces: Column, spread_by: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    salted = rows.withColumn("_salt", F.coalesce(F.pmod(F.xxhash64(*spread_by), pieces), F.lit(0)))
+    repeated = lookup.withColumn("_pieces", pieces).withColumn("_salt", F.expr("explode(sequence(0L, _pieces - 1))"))
+    return salted, repeated.drop("_pieces")
+
+
 def add_salt(
     rows: DataFrame,
     lookup: DataFrame,
@@ -49,10 +65,7 @@ def add_salt(
 ) -> tuple[DataFrame, DataFrame]:
     """Both sides of :func:`salted_join`, each with the further key column ``_salt``."""
     bucket = key_bucket(rows, keys)
-    pieces = F.coalesce(F.try_element_at(overloaded_buckets(rows, bucket, min_piece_rows).scalar(), bucket), F.lit(1))
-    salted = rows.withColumn("_salt", F.coalesce(F.pmod(F.xxhash64(*spread_by), pieces), F.lit(0)))
-    repeated = lookup.withColumn("_pieces", pieces).withColumn("_salt", F.expr("explode(sequence(0L, _pieces - 1))"))
-    return salted, repeated.drop("_pieces")
+    return _salted(rows, lookup, piece_count(overloaded_buckets(rows, bucket, min_piece_rows), bucket), spread_by)
 
 
 def salted_join(
@@ -83,3 +96,20 @@ def salted_join(
         raise ValueError(f"A salted join cannot be of type {how!r}")
     salted, repeated = add_salt(rows, lookup, keys, spread_by, min_piece_rows)
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def pairing_join(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str]
+) -> DataFrame:
+    """An ``inner`` or ``left`` join in which a key may have many rows on both sides.
+
+    Such a key is small going in, so Spark would leave all its pairs to one task. Here keys are
+    split by their number of pairs, and the number of tasks is fixed. Both sides are read twice.
+    """
+    sides = rows.select(*keys, F.lit(True).alias("_left")).union(others.select(*keys, F.lit(False)).dropna())
+    sizes = sides.groupBy(*keys).agg(F.expr("count_if(_left) * greatest(count_if(NOT _left), 1) AS _pairs"))
+    bucket = key_bucket(rows, keys)
+    pieces = piece_count(overloaded_buckets(sizes, bucket, weight="_pairs"), bucket)
+    salted, repeated = _salted(rows, others, pieces, spread_by)
+    dealt = salted.repartition(shuffle_partitions(rows), *keys, "_salt")
+    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")

@@ -22,3 +22,8 @@ def for_each(
     with ThreadPoolExecutor(at_once) as pool:
         running = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
     return {item: future.result() for item, future in running.items()}
+
+
+def together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run different jobs side by side, as :func:`for_each` does, and return their results in order."""
+    return list(for_each(spark, lambda job: job(), jobs).values())

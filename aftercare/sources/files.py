@@ -44,6 +44,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 def reveal(spark: SparkSession, draft_path: str, path: str) -> None:
     """Give a finished draft its final name, so that readers see all of it or nothing. A taken name is an error."""
     system, location = _locate(spark, path)
+    system.mkdirs(location.getParent())
     if system.exists(location) or not system.rename(_locate(spark, draft_path)[1], location):
         raise FileExistsError(path)
 
