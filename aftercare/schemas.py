@@ -51,6 +51,7 @@ CLAIM_FLAGS = tuple(name for name in CLAIMS if name.endswith("_yn"))
 
 # Claim columns that reports use, but on which no flag depends.
 UNMEASURED = ("facility_id", "received_at")
+MEASURED = {table: tuple(name for name in TABLES[table] if name not in UNMEASURED) for table in MEASURE_INPUTS}
 
 
 def ddl(layout: Mapping[str, str]) -> str:

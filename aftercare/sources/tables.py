@@ -2,18 +2,20 @@
 
 from collections import ChainMap
 from collections.abc import Iterator, Mapping
-from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aftercare.schemas import TABLES, UNMEASURED, ddl
-from aftercare.sources import files
+from aftercare.schemas import TABLES, ddl
 
 Tables = Mapping[str, DataFrame]
 
 
 class TableFolder(Tables):
-    """The tables ``<folder>/<name>.parquet`` by name. Each is opened when it is first asked for."""
+    """The tables ``<folder>/<name>.parquet`` by name. Each is opened when it is first asked for.
+
+    A table shows those of its declared columns that it has. A job that needs another one then fails
+    before it runs, where a fixed schema would have given it nulls.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
@@ -22,7 +24,7 @@ class TableFolder(Tables):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self._spark.read.schema(ddl(TABLES[name])).parquet(self._path(name))
+            self._opened[name] = self._open(name)
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
@@ -31,22 +33,12 @@ class TableFolder(Tables):
     def __len__(self) -> int:
         return len(TABLES)
 
-    def verify(self) -> Self:
-        """Fail if a table in the folder lacks a declared column, which Spark would read as all null.
-
-        Claims may lack the columns on which no flag depends.
-        """
-        stored = files.list_names(self._spark, self._folder)
-        for name, layout in TABLES.items():
-            if f"{name}.parquet" in stored:
-                found = [*self._spark.read.parquet(self._path(name)).columns, *UNMEASURED]
-                absent = sorted(set(layout) - set(map(str.lower, found)))
-                if absent:
-                    raise ValueError(f"{self._path(name)} lacks the columns {', '.join(absent)}")
-        return self
-
-    def _path(self, name: str) -> str:
-        return f"{self._folder}/{name}.parquet"
+    def _open(self, name: str) -> DataFrame:
+        declared, path = TABLES[name], f"{self._folder}/{name}.parquet"
+        stored = self._spark.read.parquet(path)
+        found = {column.lower() for column in stored.columns}
+        layout = {column: datatype for column, datatype in declared.items() if column in found}
+        return stored if stored.dtypes == list(layout.items()) else self._spark.read.schema(ddl(layout)).parquet(path)
 
 
 def with_tables(tables: Tables, **replacements: DataFrame) -> Tables:

@@ -15,13 +15,16 @@ _QUANTILE_ACCURACY = 100
 
 
 def arrivals(rows: DataFrame, order: Column, count: int) -> list[DataFrame]:
-    """The rows in consecutive ranges of ``order``, a number that is never null. Equal values stay together."""
+    """The rows in consecutive ranges of ``order``, a number that must not be null. Equal values stay together."""
     if count == 1:
         return [rows]
     shares = [part / count for part in range(1, count)]
-    bounds = rows.agg(F.percentile_approx(order, shares, _QUANTILE_ACCURACY)).first()[0] or [0] * len(shares)
+    quantiles = F.percentile_approx(order, shares, _QUANTILE_ACCURACY)
+    bounds, unordered = rows.agg(quantiles, F.count_if(order.isNull())).first()
+    if unordered:
+        raise ValueError(f"{unordered} rows cannot be replayed, since their order is null")
     parts = []
-    for bound in bounds:
+    for bound in bounds or [0] * len(shares):
         parts.append(rows.where(order <= bound))
         rows = rows.where(order > bound)
     return [*parts, rows]
