@@ -1,20 +1,19 @@
 """Comparing two keyed results, such as a stored run and a new one.
 
-Both sides must have one row per key. Null equals null and differs from any value.
+Both sides are reduced together to one row per key, with each side's number of rows. A key that
+occurs twice on a side is therefore reported, never multiplied. Null equals null and differs from any value.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aftercare.functions.flags import first_label
-from aftercare.operators.joins import null_safe_join
+from aftercare.functions.flags import any_of, first_label, labels_where
 
 
-def _pair_rows(
-    expected: DataFrame, actual: DataFrame, key: Sequence[str], prefix: str
-) -> tuple[DataFrame, list[str]]:
+def _pair_rows(expected: DataFrame, actual: DataFrame, key: Sequence[str], prefix: str) -> tuple[DataFrame, list[str]]:
+    """Per key: ``expected_rows``, ``actual_rows``, each side's values, and the ``kind`` of difference or null."""
     compared = [name for name in expected.columns if name.startswith(prefix) and name not in key]
     if not compared:
         raise ValueError(f"The expected result has no column that starts with {prefix!r}")
@@ -22,53 +21,69 @@ def _pair_rows(
     if absent:
         raise ValueError(f"The actual result lacks the columns {absent}")
     values = F.struct(*compared)
-    sides = expected.select(*key, values.alias("_expected")), actual.select(*key, values.alias("_actual"))
-    return null_safe_join(*sides, key, "full"), compared
+    kinds = {
+        "repeated": F.expr("expected_rows > 1 OR actual_rows > 1"),
+        "missing": F.expr("actual_rows = 0"),
+        "extra": F.expr("expected_rows = 0"),
+        "changed": F.expr("_expected != _actual"),
+    }
+    pairs = (
+        expected.select(*key, values.alias("_expected"))
+        .unionByName(actual.select(*key, values.alias("_actual")), allowMissingColumns=True)
+        .groupBy(*key)
+        .agg(
+            *[F.count(f"_{side}").alias(f"{side}_rows") for side in ("expected", "actual")],
+            *[F.max(side).alias(side) for side in ("_expected", "_actual")],
+        )
+    )
+    return pairs.withColumn("kind", first_label(kinds)), compared
+
+
+def _has_changed(name: str) -> Column:
+    return F.col("kind").eqNullSafe("changed") & ~F.equal_null(F.col("_expected")[name], F.col("_actual")[name])
 
 
 def list_differences(expected: DataFrame, actual: DataFrame, key: Sequence[str], prefix: str) -> DataFrame:
     """One row per key and prefixed column that differs, with both values as text.
 
-    ``kind`` is ``missing`` for a key that only ``expected`` has, ``extra`` for one that only
-    ``actual`` has, and otherwise ``changed``.
+    ``kind`` is ``repeated`` for a key with several rows on a side, of which the highest is shown,
+    ``missing`` for one that only ``expected`` has, ``extra`` for one that only ``actual`` has, and
+    otherwise ``changed``.
     """
     pairs, compared = _pair_rows(expected, actual, key, prefix)
-    old, new = F.col("_expected"), F.col("_actual")
     cells = [
         F.struct(
             F.lit(name).alias("column_name"),
-            old[name].cast("string").alias("expected_value"),
-            new[name].cast("string").alias("actual_value"),
-            F.equal_null(old[name], new[name]).alias("_equal"),
+            F.col("_expected")[name].cast("string").alias("expected_value"),
+            F.col("_actual")[name].cast("string").alias("actual_value"),
+            _has_changed(name).alias("_changed"),
         )
         for name in compared
     ]
-    kind = first_label({"missing": new.isNull(), "extra": old.isNull()}, "changed")
     return (
-        pairs.where(~F.equal_null(old, new))
-        .select(*key, F.inline(F.array(*cells)), kind.alias("kind"))
-        .where("kind != 'changed' OR NOT _equal")
-        .drop("_equal")
+        pairs.where("kind IS NOT NULL")
+        .select(*key, F.inline(F.array(*cells)), "kind")
+        .where("kind != 'changed' OR _changed")
+        .drop("_changed")
     )
 
 
 def count_differences(expected: DataFrame, actual: DataFrame, key: Sequence[str], prefix: str) -> DataFrame:
-    """One verdict per prefixed column: both row counts, missing and extra keys, and differing values."""
+    """One verdict per prefixed column: each side's own row count, missing and extra keys, and differing values.
+
+    No column has ``passed`` if a key is repeated on either side.
+    """
     pairs, compared = _pair_rows(expected, actual, key, prefix)
-    old, new = F.col("_expected"), F.col("_actual")
-    on_both_sides = old.isNotNull() & new.isNotNull()
     per_column = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count_if(on_both_sides & ~F.equal_null(old[name], new[name])).alias("differing_rows"),
-        )
+        F.struct(F.lit(name).alias("column_name"), F.count_if(_has_changed(name)).alias("differing_rows"))
         for name in compared
     ]
     totals = pairs.agg(
-        F.count(old).alias("expected_rows"),
-        F.count(new).alias("actual_rows"),
-        F.count_if(new.isNull()).alias("missing_rows"),
-        F.count_if(old.isNull()).alias("extra_rows"),
+        F.expr("coalesce(sum(expected_rows), 0) AS expected_rows"),
+        F.expr("coalesce(sum(actual_rows), 0) AS actual_rows"),
+        F.expr("count_if(actual_rows = 0) AS missing_rows"),
+        F.expr("count_if(expected_rows = 0) AS extra_rows"),
+        F.expr("count_if(kind = 'repeated') AS repeated_keys"),
         F.array(*per_column).alias("per_column"),
     )
     return totals.select("*", F.inline("per_column")).selectExpr(
@@ -78,5 +93,17 @@ def count_differences(expected: DataFrame, actual: DataFrame, key: Sequence[str]
         "missing_rows",
         "extra_rows",
         "differing_rows",
-        "missing_rows + extra_rows + differing_rows = 0 AS passed",
+        "missing_rows + extra_rows + differing_rows + repeated_keys = 0 AS passed",
     )
+
+
+def list_findings(expected: DataFrame, actual: DataFrame, key: Sequence[str], prefix: str) -> DataFrame:
+    """One row per key that stands in the way of accepting ``actual``, with its rows on each side.
+
+    ``finding`` is ``null_key``, or else a kind of :func:`list_differences`. For a changed key,
+    ``differing`` names the columns.
+    """
+    pairs, compared = _pair_rows(expected, actual, key, prefix)
+    finding = F.when(any_of(map(F.isnull, key)), "null_key").otherwise(F.col("kind")).alias("finding")
+    differing = labels_where({name: _has_changed(name) for name in compared}).alias("differing")
+    return pairs.select(*key, "expected_rows", "actual_rows", finding, differing).where("finding IS NOT NULL")

@@ -134,3 +134,12 @@ def test_reconciliation_sees_nulls_and_one_sided_keys(spark):
     assert_rows(count_differences(expected, expected, ["id"], "x_f"), [("x_flag", 5, 5, 0, 0, 0, True)])
     with pytest.raises(ValueError, match="x_count"):
         count_differences(expected, actual.drop("x_count"), ["id"], "x_")
+
+
+@pytest.mark.parametrize(("expected_copies", "actual_copies"), [(1, 2), (2, 1), (2, 2)])
+def test_repeated_keys_are_counted_per_side_and_never_pass(spark, expected_copies, actual_copies):
+    rows = [(1, "Y"), (2, "N"), (3, None)]
+    sides = [frame(spark, "id int, x_flag string", rows * copies) for copies in (expected_copies, actual_copies)]
+    verdict = ("x_flag", 3 * expected_copies, 3 * actual_copies, 0, 0, 0, False)
+    assert_rows(count_differences(*sides, ["id"], "x_"), [verdict])
+    assert_rows(list_differences(*sides, ["id"], "x_"), [(key, "x_flag", flag, flag, "repeated") for key, flag in rows])
