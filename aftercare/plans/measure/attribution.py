@@ -72,4 +72,7 @@ def attribute_cases(
 def flag_lines(claims: DataFrame, cases: DataFrame, settings: MeasureSettings = STANDARD) -> DataFrame:
     """Every claim line with the :func:`best_case_flags` of its case, whatever its service line, or else ``N``."""
     case = [*settings.member_key, "case_id"]
-    return salted_join(claims.drop(*FLAGS), cases, case, "left", settings.tie_break).fillna("N", list(FLAGS))
+    # Most office and pharmacy lines have no case, and go around the join.
+    lines, has_case = claims.drop(*FLAGS), F.expr("member_id IS NOT NULL AND case_id IS NOT NULL")
+    flagged = salted_join(lines.where(has_case), cases, case, "left", settings.tie_break)
+    return flagged.unionByName(lines.where(~has_case), allowMissingColumns=True).fillna("N", list(FLAGS))

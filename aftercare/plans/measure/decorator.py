@@ -5,9 +5,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from aftercare.functions.rates import FLAG_PREFIX, FLAGS
-from aftercare.plans.measure.attribution import flag_lines
-from aftercare.plans.measure.run import Measure, readmission_flags
+from aftercare.functions.rates import FLAG_PREFIX
+from aftercare.plans.measure.run import readmission_flags
 from aftercare.settings import STANDARD, MeasureSettings
 from aftercare.sources.tables import Tables
 from aftercare.sources.workspace import materialize
@@ -50,8 +49,14 @@ class ClaimDecorator(ABC):
         return result
 
     def decorate(self, tables: Tables) -> DataFrame:
-        """The claims with the new columns attached. Those of an earlier run are replaced."""
-        result = self.result(tables)
+        """The claims with the new columns attached. Those of an earlier run are replaced.
+
+        A result that repeats a key, and so would double a line, is refused too.
+        """
+        result = materialize(self.result(tables))
+        repeated = result.groupBy(*self.key).count().where("count > 1").drop("count").first()
+        if repeated:
+            raise DecoratorError(f"The result repeats the key {repeated.asDict()}")
         added = [name for name in result.columns if name not in self.key]
         return tables["claims"].drop(*added).join(result, list(self.key), "left")
 
@@ -66,13 +71,3 @@ class ReadmissionDecorator(ClaimDecorator):
 
     def compute(self, tables: Tables) -> DataFrame:
         return readmission_flags(tables, self.settings)
-
-    def decorate(self, tables: Tables) -> DataFrame:
-        # Flags are attached by case, which spares a second join by line. Once stored, the cases have
-        # a known size, and if it is small the wide claims are not shuffled at all.
-        cases = materialize(Measure(tables, self.settings).flagged_cases)
-        flagged = flag_lines(tables["claims"], cases, self.settings)
-        carried = [name for name in tables["claims"].columns if name not in FLAGS]
-        added = [name for name in flagged.columns if name not in carried]
-        self.check([name for name in flagged.columns if name in self.key] + added)
-        return flagged.select(*carried, *added)

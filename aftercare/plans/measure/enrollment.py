@@ -24,19 +24,23 @@ def with_enrollment_window(index: DataFrame, settings: MeasureSettings = STANDAR
     )
 
 
-def count_covered_dates(index: DataFrame, coverage: DataFrame, settings: MeasureSettings = STANDARD) -> DataFrame:
-    """Add the enrollment window and ``covered_dates``, the member's distinct covered dates in it.
+def cover_calendars(coverage: DataFrame) -> DataFrame:
+    """Per member with any cover, the bitmap ``cover`` of their covered dates by month.
 
     The measure counts dates and not months, so each day of the month gets a bitmap lane of its
     own. Payers date nearly all rows on the same day, which leaves a word or two per member.
     """
-    calendars = build_bitmaps(
+    return build_bitmaps(
         covered_rows(coverage),
         ["member_id"],
         month_number("elig_month"),
         {"cover": F.lit(True)},
         lane=F.dayofmonth("elig_month"),
     )
+
+
+def count_covered_dates(index: DataFrame, calendars: DataFrame, settings: MeasureSettings = STANDARD) -> DataFrame:
+    """Add the enrollment window and ``covered_dates``, the dates in it of the member's :func:`cover_calendars`."""
     return (
         with_enrollment_window(index, settings)
         .join(calendars, "member_id", "left")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aftercare.functions.claims import ACUTE, is_stay_type
+from aftercare.operators.skew import pairing_join
 from aftercare.settings import STANDARD, MeasureSettings
 
 # The details that stays need for this module.
@@ -40,7 +41,7 @@ def _as_targets(stays: DataFrame, settings: MeasureSettings, *columns: str) -> D
 def link_targets(index: DataFrame, stays: DataFrame, settings: MeasureSettings = STANDARD) -> DataFrame:
     """One row per index stay and target, or one row with null target columns if it has none."""
     targets = _as_targets(stays, settings, "line_id", *PLANNED_FLAGS)
-    return index.join(targets, [*settings.member_key, "readmit_case_id"], "left")
+    return pairing_join(index, targets, [*settings.member_key, "readmit_case_id"], "left", ["line_id"])
 
 
 def count_links(index: DataFrame, stays: DataFrame, settings: MeasureSettings = STANDARD) -> DataFrame:
@@ -50,12 +51,12 @@ def count_links(index: DataFrame, stays: DataFrame, settings: MeasureSettings =
     return index.join(targets, case, "left").fillna(1, ["stay_links"])
 
 
-def link_target_groups(index: DataFrame, stays: DataFrame, settings: MeasureSettings = STANDARD) -> DataFrame:
+def count_target_groups(index: DataFrame, stays: DataFrame, settings: MeasureSettings = STANDARD) -> DataFrame:
     """One row per index stay and group of targets with equal planned flags.
 
     The rules need to know only how many rows :func:`link_targets` would give, so targets are
     counted before the join: ``group_links`` for this group and ``stay_links`` for all groups of
-    the stay. Both are 1 for a stay without a target.
+    the stay. Both are null for a stay without a target.
     """
     case = [*settings.member_key, "readmit_case_id"]
     groups = (
@@ -65,4 +66,9 @@ def link_target_groups(index: DataFrame, stays: DataFrame, settings: MeasureSett
         .agg(F.count("*").alias("group_links"))
         .withColumn("stay_links", F.sum("group_links").over(Window.partitionBy(*case)))
     )
-    return index.join(groups, case, "left").fillna(1, ["group_links", "stay_links"])
+    return index.join(groups, case, "left")
+
+
+def link_target_groups(index: DataFrame, stays: DataFrame, settings: MeasureSettings = STANDARD) -> DataFrame:
+    """:func:`count_target_groups` as the rules use it: a stay without a target still counts as one row."""
+    return count_target_groups(index, stays, settings).fillna(1, ["group_links", "stay_links"])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aftercare.functions.rates import FLAGS
 from aftercare.plans.measure.decorator import ReadmissionDecorator
-from aftercare.plans.measure.enrollment import count_covered_dates, with_enrollment_count
+from aftercare.plans.measure.enrollment import count_covered_dates, cover_calendars, with_enrollment_count
 from aftercare.plans.measure.explain import losses_per_code, rule_funnel, stay_verdicts
 from aftercare.plans.measure.index import (
     INDEX_COLUMNS,
@@ -62,7 +62,7 @@ def enrollment_count(spark: SparkSession, data: str) -> DataFrame:
     """The enrollment count of every index stay, whether or not it is high enough."""
     tables = TableFolder(spark, data)
     stays = build_stays(tables, LINK_DETAILS)
-    facts = count_links(count_covered_dates(select_index_stays(stays), tables["coverage"]), stays)
+    facts = count_links(count_covered_dates(select_index_stays(stays), cover_calendars(tables["coverage"])), stays)
     return with_enrollment_count(facts).select("line_id", *INDEX_COLUMNS, "enrollment_count")
 
 

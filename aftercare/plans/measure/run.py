@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from aftercare.functions.flags import is_yes
 from aftercare.functions.rates import DENOMINATOR_FLAG, FLAGS
 from aftercare.plans.measure.attribution import attribute_cases, best_case_flags, flag_lines
-from aftercare.plans.measure.enrollment import count_covered_dates, with_enrollment_count
+from aftercare.plans.measure.enrollment import count_covered_dates, cover_calendars, with_enrollment_count
 from aftercare.plans.measure.index import link_target_groups, select_index_stays
 from aftercare.plans.measure.post_acute import count_admissions
 from aftercare.plans.measure.rules import apply_rules
@@ -17,12 +17,14 @@ from aftercare.settings import STANDARD, MeasureSettings
 from aftercare.sources.tables import Tables
 
 
-def index_facts(index: DataFrame, stays: DataFrame, tables: Tables, settings: MeasureSettings = STANDARD) -> DataFrame:
+def index_facts(
+    index: DataFrame, stays: DataFrame, calendars: DataFrame, codes: DataFrame, settings: MeasureSettings = STANDARD
+) -> DataFrame:
     """All that the rules ask about an index stay; one row per stay and group of readmission targets."""
     facts = count_admissions(index, stays, settings)
-    facts = count_covered_dates(facts, tables["coverage"], settings)
+    facts = count_covered_dates(facts, calendars, settings)
     facts = link_target_groups(facts, stays, settings)
-    return mark_excluded(with_enrollment_count(facts), tables["codes"])
+    return mark_excluded(with_enrollment_count(facts), codes)
 
 
 class Measure:
@@ -49,7 +51,8 @@ class Measure:
     @cached_property
     def index_flags(self) -> DataFrame:
         """Facts, counts and flags per index stay and group of readmission targets."""
-        facts = index_facts(select_index_stays(self.stays, self.settings), self.stays, self.tables, self.settings)
+        index, calendars = select_index_stays(self.stays, self.settings), cover_calendars(self.tables["coverage"])
+        facts = index_facts(index, self.stays, calendars, self.tables["codes"], self.settings)
         return apply_rules(facts, self.settings)
 
     @cached_property

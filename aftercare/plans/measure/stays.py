@@ -59,6 +59,17 @@ def stay_lines(claims: DataFrame) -> DataFrame:
     return claims.where(is_inpatient()).where("member_id IS NOT NULL AND discharge_date IS NOT NULL")
 
 
+def measured_lines(claims: DataFrame) -> DataFrame:
+    """All lines, with nulls for what the measure never reads: of lines that are not inpatient, all but their case."""
+    details = claims.drop("line_id", "member_id", "case_id").columns
+    return claims.withColumns({name: F.when(is_inpatient(), F.col(name)) for name in details})
+
+
+def line_order(settings: MeasureSettings = STANDARD) -> list[Column]:
+    """The order of a stay's lines, with the one that stands for it first."""
+    return [F.desc_nulls_last("admits"), *map(F.asc_nulls_last, settings.tie_break)]
+
+
 def leading_lines(
     claims: DataFrame, details: Sequence[str] = MEASURE_DETAILS, settings: MeasureSettings = STANDARD
 ) -> DataFrame:
@@ -68,7 +79,7 @@ def leading_lines(
     names = dict.fromkeys([*key, "line_id", "admits", *settings.tie_break, *details])
     columns = [marks[name].alias(name) if name in marks else name for name in names]
     lines = stay_lines(claims).select(*columns, stay_type().alias("stay_type"))
-    return first_per_group(lines, key, [F.desc_nulls_last("admits"), *map(F.asc_nulls_last, settings.tie_break)])
+    return first_per_group(lines, key, line_order(settings))
 
 
 def birth_dates(members: DataFrame) -> DataFrame:

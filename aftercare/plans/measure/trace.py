@@ -14,7 +14,7 @@ from aftercare.functions.rates import DENOMINATOR_FLAG, FLAGS
 from aftercare.operators.skew import salted_join
 from aftercare.plans.measure.attribution import best_case_flags, snf_lines, with_transfer_days
 from aftercare.plans.measure.enrollment import covered_rows, with_enrollment_window
-from aftercare.plans.measure.index import LINK_DETAILS, TARGET_FLAGS, link_target_groups, select_index_stays
+from aftercare.plans.measure.index import LINK_DETAILS, TARGET_FLAGS, count_target_groups, select_index_stays
 from aftercare.plans.measure.post_acute import count_admissions
 from aftercare.plans.measure.queries import enrollment_count
 from aftercare.plans.measure.rules import exclusions, is_enrolled
@@ -121,7 +121,7 @@ def risk_windows(spark: SparkSession, data: str) -> DataFrame:
 def target_groups(spark: SparkSession, data: str) -> DataFrame:
     """Each index stay's pointer, with the planned flags and the number of the stays that it names."""
     stays = build_stays(TableFolder(spark, data), LINK_DETAILS)
-    groups = link_target_groups(select_index_stays(stays), stays)
+    groups = count_target_groups(select_index_stays(stays), stays).fillna(0, ["group_links", "stay_links"])
     return groups.select("line_id", "readmit_case_id", *TARGET_FLAGS, "group_links", "stay_links")
 
 

@@ -10,6 +10,7 @@ from aftercare.functions.dates import utc_date
 from aftercare.functions.flags import is_yes
 from aftercare.functions.rates import DENOMINATOR_FLAG, FLAGS, NUMERATOR_FLAG, case_counts, rate
 from aftercare.plans.measure.attribution import best_case_flags
+from aftercare.plans.measure.enrollment import cover_calendars
 from aftercare.plans.measure.index import select_index_stays
 from aftercare.plans.measure.rules import apply_rules
 from aftercare.plans.measure.run import Measure, index_facts
@@ -57,7 +58,8 @@ def rates_by_variant(
     lines = leading_lines(claims, settings=base).withColumn("age_limit", F.explode(F.lit(limits)))
     stays = of_age(lines, tables["members"], per_limit)
     repeated = stays.select("*", each_variant).where(F.col("age_limit") == per_variant.min_age_days)
-    flags = apply_rules(index_facts(select_index_stays(repeated, per_variant), stays, tables, per_limit), per_variant)
+    index, calendars = select_index_stays(repeated, per_variant), cover_calendars(tables["coverage"])
+    flags = apply_rules(index_facts(index, stays, calendars, tables["codes"], per_limit), per_variant)
     cases = best_case_flags(flags.where(is_yes(DENOMINATOR_FLAG)), claims.select("*", each_variant), per_variant)
     counts = cases.groupBy("variant").agg(*case_counts())
     names = claims.sparkSession.range(1).select(each_variant)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from aftercare.functions.claims import STAY_TYPES
 from aftercare.functions.dates import first_day_of, month_number
 from aftercare.operators.bitmaps import build_bitmaps, count_between, positions
-from aftercare.plans.measure.enrollment import count_covered_dates, covered_rows, with_enrollment_count
+from aftercare.plans.measure.enrollment import count_covered_dates, cover_calendars, covered_rows, with_enrollment_count
 from aftercare.plans.measure.index import count_links, select_index_stays
 from aftercare.plans.measure.rules import is_enrolled
 from aftercare.plans.measure.stays import birth_dates, is_of_age
@@ -42,7 +42,7 @@ def cover_around_stays(stays: DataFrame, coverage: DataFrame, settings: MeasureS
 
     The measure only counts dates, so a stay can pass it despite a long gap; ``passes_measure`` shows when.
     """
-    index = count_covered_dates(select_index_stays(stays, settings), coverage, settings)
+    index = count_covered_dates(select_index_stays(stays, settings), cover_calendars(coverage), settings)
     months = covered_months(coverage).select("member_id", positions("covered").alias("months"))
     inside = "filter(coalesce(months, array()), month -> month BETWEEN first_month AND last_month)"
     index = index.join(months, "member_id", "left").withColumn("months", F.expr(inside))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from aftercare import ClaimDecorator, Measure, MeasureSettings, ReadmissionDecorator, TableFolder, readmission_flags
 from aftercare.plans.measure.decorator import DecoratorError
+from aftercare.plans.measure.queries import decorate_claims
 from aftercare.schemas import MEASURE_INPUTS, UNMEASURED
 from aftercare.sources.tables import with_tables
 from tests.builders import claim, day, month, write_tables
@@ -167,8 +168,15 @@ def test_decorating_again_replaces_the_flags(tables):
 
 
 @pytest.mark.parametrize(
-    ("columns", "complaint"), [(["line_id", "admits AS other_n"], "other_n"), (["admits AS snfrm_n"], "line_id")]
+    ("columns", "complaint"),
+    [
+        (["line_id", "admits AS other_n"], "other_n"),
+        (["admits AS snfrm_n"], "line_id"),
+        (["line_id div 2 AS line_id", "admits AS snfrm_n"], "repeats"),
+    ],
 )
-def test_decorator_refuses_a_foreign_or_keyless_result(tables, columns, complaint):
+def test_a_foreign_keyless_or_repeating_result_is_refused(spark, messy_data, tmp_path, monkeypatch, columns, complaint):
+    monkeypatch.setattr(ReadmissionDecorator, "compute", Selection(*columns).compute)
     with pytest.raises(DecoratorError, match=complaint):
-        Selection(*columns).decorate(tables)
+        decorate_claims(spark, messy_data, str(tmp_path))
+    assert not any(tmp_path.iterdir())
