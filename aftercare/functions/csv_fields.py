@@ -5,7 +5,7 @@ Spark's own parser accepts more than the declared formats, and does not say why
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 # A field and the comma after it: quoted, or opened by a quote that never closes, or plain.
 _FIELD = r'(?s)((?:"[^"]*+")++|"[^"]*(?=,\z)|[^,]*+),'
@@ -26,6 +26,21 @@ def split_fields(line: str) -> Column:
     return F.when(F.contains(line, F.lit('"')), with_quotes).otherwise(F.split(line, ",", -1))
 
 
+def field_faults(text: Column, field: StructField) -> dict[str, Column]:
+    """Each reason for which the non-null text of a field can be refused, with its condition."""
+    faults = {} if field.nullable else {"missing_value": text == ""}
+    datatype = field.dataType.typeName()
+    if datatype in _SPELLINGS:
+        is_sound = text.rlike(_SPELLINGS[datatype]) & text.try_cast(field.dataType).isNotNull()
+        faults[f"bad_{datatype}"] = (text != "") & ~is_sound
+    return faults
+
+
+def typed_field(text: Column, field: StructField) -> Column:
+    """The value of a sound field. An empty one is null."""
+    return F.nullif(text, F.lit("")).try_cast(field.dataType.simpleString())
+
+
 def first_fault(fields: str, schema: StructType) -> Column:
     """Why an array of fields does not fit a schema, as ``(reason, field_name)``; null if it fits."""
 
@@ -35,17 +50,11 @@ def first_fault(fields: str, schema: StructType) -> Column:
     found = F.when(F.size(fields) < len(schema), fault("too_few_fields"))
     found = found.when(F.size(fields) > len(schema), fault("too_many_fields"))
     for place, field in enumerate(schema):
-        datatype = field.dataType.typeName()
-        if datatype in _SPELLINGS:
-            text = F.get(fields, place)
-            sound = (text == "") | (text.rlike(_SPELLINGS[datatype]) & text.try_cast(field.dataType).isNotNull())
-            found = found.when(~sound, fault(f"bad_{datatype}", field.name))
+        for reason, holds in field_faults(F.get(fields, place), field).items():
+            found = found.when(holds, fault(reason, field.name))
     return found
 
 
 def typed_fields(fields: str, schema: StructType) -> list[Column]:
-    """One typed column per declared field of a sound row. An empty field is null."""
-    return [
-        F.nullif(F.get(fields, place), F.lit("")).try_cast(field.dataType.simpleString()).alias(field.name)
-        for place, field in enumerate(schema)
-    ]
+    """One typed column per declared field of a sound row."""
+    return [typed_field(F.get(fields, place), field).alias(field.name) for place, field in enumerate(schema)]

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from aftercare.functions.csv_fields import first_fault, split_fields, typed_fields
 from aftercare.operators.columns import with_settled_column
 from aftercare.operators.skew import salted_join
+from aftercare.sources.workspace import materialize
 
 Schemas = Mapping[str, StructType]
 
@@ -67,8 +68,13 @@ def refused_deliveries(report: DataFrame) -> DataFrame:
     return faulty.agg(F.count("*").alias("faulty_files"), F.sum("malformed_rows").alias("malformed_rows"))
 
 
+def refused_ids(faults: DataFrame) -> DataFrame:
+    """The distinct ``delivery_id`` of some rows. It is stored, so that Spark sees how small it is and broadcasts it."""
+    return materialize(faults.select("delivery_id").distinct())
+
+
 def typed_rows(lines: DataFrame, file_name: str, schema: StructType, refused: DataFrame) -> DataFrame:
-    """The typed data rows of one kind of file, from all deliveries whose id is not in ``refused``."""
+    """The typed data rows of one kind of file, from all deliveries but for the :func:`refused_ids`."""
     rows = lines.where(F.col("file_name") == file_name).where(_IS_DATA_ROW)
-    accepted = salted_join(rows, refused.select("delivery_id").distinct(), ["delivery_id"], "left_anti", ["line_no"])
+    accepted = salted_join(rows, refused, ["delivery_id"], "left_anti", ["line_no"])
     return _with_fields(accepted).select(*ROW_KEY, *typed_fields("fields", schema))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aftercare.functions.rates import FLAGS
 from aftercare.parallel import for_each
-from aftercare.plans.intake.deliveries import ROW_KEY, Schemas, file_report, refused_deliveries, typed_rows
+from aftercare.plans.intake.deliveries import ROW_KEY, Schemas, file_report, refused_deliveries, refused_ids, typed_rows
 from aftercare.plans.measure.run import Measure, readmission_flags
 from aftercare.schemas import MEASURE_INPUTS
 from aftercare.settings import STANDARD, MeasureSettings
@@ -19,9 +19,10 @@ from aftercare.sources.tables import empty_table, write_table
 def load_deliveries(lines: DataFrame, schemas: Schemas, output: str) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Write ``files``, the report on all files, and ``tables/<name>`` with the rows of the accepted deliveries."""
     report = write_table(file_report(lines, schemas), f"{output}/files")
+    refused = refused_ids(report.where("NOT delivery_accepted"))
 
     def load(file_name: str) -> DataFrame:
-        rows = typed_rows(lines, file_name, schemas[file_name], refused_deliveries(report))
+        rows = typed_rows(lines, file_name, schemas[file_name], refused)
         return write_table(rows, f"{output}/tables/{table_name(file_name)}")
 
     loaded = for_each(lines.sparkSession, load, schemas)
@@ -47,11 +48,10 @@ def flag_csv_folder(
     output: str,
     settings: MeasureSettings = STANDARD,
     naming: Naming = OWN_NAMES,
-    line_breaks: bool = True,
 ) -> DataFrame:
     """Load a folder of CSV tables by their schema files, run the measure and write ``flags``.
 
     A missing schema or a malformed row fails the job before anything is written to ``output``.
     """
-    tables = naming.adopt(load_csv_folder(spark, data_folder, schema_folder, line_breaks))
+    tables = naming.adopt(load_csv_folder(spark, data_folder, schema_folder))
     return write_table(naming.restore(readmission_flags(tables, settings)), f"{output}/flags")

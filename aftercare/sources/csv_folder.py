@@ -1,15 +1,17 @@
 """Folders of CSV tables, each paired with the schema file of the same stem.
 
-A table ``<name>.csv`` is one file, or a folder of files that each have a header. By default a
-quoted value may hold line breaks, so one task has to read a whole file. Deliver a large table
-as many files, or pass ``line_breaks=False``, which lets Spark split a file.
+A table ``<name>.csv`` is one file, or a folder of files that each have a header. Files are split
+over many tasks, unless a quoted value of the table holds a line break. No task can tell where a row
+begins in the middle of such a file, so each is read whole; deliver a large table of that kind as many files.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from aftercare.functions.csv_fields import field_faults, typed_field
 from aftercare.parallel import for_each
 from aftercare.sources import files
 from aftercare.sources.declared import SchemaError, format_schema_file, parse_schema_file, table_name
@@ -26,34 +28,47 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _ROWS_PER_FILE = 1_000_000
+# A line that leaves no quote open. Nor is it blank, which Spark would skip in a split file instead of refusing it.
+_WHOLE_ROW = r'^(?![\x00- ]*+\z)(?:(?:(?:"[^"]*+")++|[^",][^,]*+)?+(?:,|\z))*+\z'
 
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType, line_breaks: bool = True) -> DataFrame:
-    """A lazy scan that binds fields by position, reads empty text as null, and fails on a malformed row.
+def _checked(text: Column, field: StructField, path: str) -> Column:
+    value = typed_field(text, field)
+    for reason, holds in field_faults(text, field).items():
+        message = F.concat(F.lit(f"MALFORMED_RECORD in {path}: {reason} in {field.name}: "), text)
+        value = F.when(holds, F.raise_error(message)).otherwise(value)
+    return value.alias(field.name)
 
-    Spark checks only the columns that a query reads; :func:`load_csv_folder` checks them all.
+
+def load_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Parse a table once, in full, into a typed working copy that later steps can prune.
+
+    Fields are bound by position, and empty text is null. A row with too few or too many fields, with
+    a misspelt number or date, or without a value that is not nullable fails the job.
     """
-    options = _DIALECT | {"mode": "FAILFAST", "multiLine": line_breaks, "enableDateTimeParsingFallback": False}
-    return spark.read.schema(schema).options(**options).csv(path)
+    lines = spark.read.text(path).where("value != ''")
+    needs_whole_files = not lines.where(~F.col("value").rlike(_WHOLE_ROW)).isEmpty()
+    places = [f"field_{place}" for place in range(len(schema))]
+    reader = spark.read.schema(", ".join(f"{place} string" for place in places))
+    texts = reader.options(**_DIALECT, mode="FAILFAST", multiLine=needs_whole_files).csv(path).fillna("")
+    return materialize(texts.select(*[_checked(F.col(place), field, path) for place, field in zip(places, schema)]))
 
 
-def load_csv_folder(spark: SparkSession, data_folder: str, schema_folder: str, line_breaks: bool = True) -> Tables:
-    """Load every table of a folder, or fail if one lacks a schema or has a malformed row.
+def read_schema_file(spark: SparkSession, path: str) -> StructType:
+    """The schema that a file declares."""
+    if not files.exists(spark, path):
+        raise SchemaError(f"There is no schema file {path}")
+    return parse_schema_file(files.read_text(spark, path))
 
-    Each table is parsed once, in full, into a typed working copy that later steps can prune.
-    """
+
+def load_csv_folder(spark: SparkSession, data_folder: str, schema_folder: str) -> Tables:
+    """Load every table of a folder, or fail if one lacks a schema or has a malformed row."""
     data_files = [name for name in files.list_names(spark, data_folder) if name.endswith(".csv")]
     if not data_files:
         raise FileNotFoundError(f"No CSV table in {data_folder}")
-    undeclared = sorted(set(data_files) - set(files.list_names(spark, schema_folder)))
-    if undeclared:
-        raise SchemaError(f"No schema file in {schema_folder} for {', '.join(undeclared)}")
-    schemas = {name: parse_schema_file(files.read_text(spark, f"{schema_folder}/{name}")) for name in data_files}
-
-    def load(name: str) -> DataFrame:
-        return materialize(scan_csv(spark, f"{data_folder}/{name}", schemas[name], line_breaks))
-
-    return {table_name(name): table for name, table in for_each(spark, load, data_files).items()}
+    schemas = {name: read_schema_file(spark, f"{schema_folder}/{name}") for name in data_files}
+    loaded = for_each(spark, lambda name: load_csv(spark, f"{data_folder}/{name}", schemas[name]), data_files)
+    return {table_name(name): table for name, table in loaded.items()}
 
 
 def export_csv_folder(

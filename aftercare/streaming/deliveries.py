@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aftercare.parallel import for_each
-from aftercare.plans.intake.deliveries import Schemas, file_report, refused_deliveries, typed_rows
+from aftercare.plans.intake.deliveries import Schemas, file_report, refused_ids, typed_rows
 from aftercare.sources.declared import table_name
 from aftercare.sources.stored import AppendTable, Batch
 from aftercare.streaming.job import StreamJob
@@ -32,9 +32,10 @@ class DeliveryIntake(StreamJob):
 
     def absorb(self, rows: DataFrame, batch: Batch) -> None:
         report = self.files.append(file_report(rows, self.schemas), batch)
+        refused = refused_ids(report.where("NOT delivery_accepted"))
 
         def load(file_name: str) -> DataFrame:
-            typed = typed_rows(rows, file_name, self.schemas[file_name], refused_deliveries(report))
+            typed = typed_rows(rows, file_name, self.schemas[file_name], refused)
             return self.tables[file_name].append(typed, batch)
 
         # The ledger counts what the tables really hold, not what the report expected of them.

@@ -93,7 +93,26 @@ def test_windows_line_ends_are_understood(spark, tmp_path):
     assert_rows(loaded["notes"], [(1, "07", date(2020, 1, 31)), (2, None, None)])
 
 
-@pytest.mark.parametrize("row", ["1,a", "1,a,,", "1.5,a,", "1,a,2023-02-30", "1,a,2023-2-1", "1,a,2023-02-01x"])
+def test_a_folder_is_typed_as_a_delivery_is_and_its_files_are_split(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "1k")
+    loaded = load_csv_folder(spark, *csv_folder(tmp_path, "\n".join(["id,note,day", *list(SOUND_LINES) * 40])))
+    assert_rows(loaded["notes"], list(SOUND_LINES.values()) * 40)
+    assert len(loaded["notes"].inputFiles()) > 4
+
+
+def test_a_field_that_is_not_nullable_needs_a_value(spark, tmp_path):
+    folders = csv_folder(tmp_path, "id,note,day\n,a,\n")
+    (tmp_path / "schemas" / "notes.csv").write_text(SCHEMA_FILE.replace("TRUE", "false"))
+    with pytest.raises(Exception, match="missing_value in id"):
+        load_csv_folder(spark, *folders)
+    fields = [field | {"nullable": "false"} if field["field_name"] == "id" else field for field in FIELDS]
+    data = write_tables(tmp_path, delivery_lines=delivered_file(1, "notes.csv", "header", ",a,"), schema_fields=fields)
+    assert_rows(queries.quarantine_malformed_rows(spark, data).select("reason", "field_name"), [("missing_value", "id")])
+
+
+@pytest.mark.parametrize(
+    "row", ["1,a,,", "1.5,a,", "1,a,2023-02-30", "1,a,2023-2-1", "1,a,2023-02-01x", *MALFORMED_LINES]
+)
 def test_a_malformed_row_fails_the_folder_before_any_output(spark, tmp_path, row):
     folders = csv_folder(tmp_path, f"id,note,day\n1,fine,2020-01-01\n{row}\n")
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
