@@ -16,20 +16,16 @@ DELETED = "_deleted"
 SEQUENCE = "_sequence"
 
 
-def deciding_changes(changes: DataFrame, key: Sequence[str], order: str = SEQUENCE) -> DataFrame:
-    """The change with the highest ``order`` for each key."""
-    return first_per_group(changes, key, [F.desc(order)])
-
-
-def replace_rows(rows: DataFrame, changes: DataFrame, key: Sequence[str], order: str = SEQUENCE) -> DataFrame:
-    """The rows without a change, and the deciding change, deletions included, for all other keys."""
-    untouched = null_safe_join(rows, changes.select(*key).distinct(), key, "left_anti")
-    return untouched.unionByName(deciding_changes(changes, key, order), allowMissingColumns=True)
+def deciding_changes(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The change with the highest ``SEQUENCE`` for each key."""
+    return first_per_group(changes, key, [F.desc(SEQUENCE)])
 
 
 def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The table after the changes of a feed."""
-    return replace_rows(rows, changes, key).where(f"{DELETED} IS NOT TRUE").select(*rows.columns)
+    """The table after the changes of a feed, none of which has a null in its key."""
+    untouched = rows.join(changes.select(*key).distinct(), list(key), "left_anti")
+    upserts = deciding_changes(changes, key).where(f"{DELETED} IS NOT TRUE")
+    return untouched.select(*rows.columns).union(upserts.select(*rows.columns))
 
 
 def changes_between(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:

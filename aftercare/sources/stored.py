@@ -8,7 +8,7 @@ never see half a write, and nothing is overwritten or removed. A table takes one
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
@@ -16,11 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aftercare.operators.changes import DELETED, SEQUENCE, deciding_changes, replace_rows
-from aftercare.operators.joins import null_safe_join
+from aftercare.operators.changes import DELETED, SEQUENCE
+from aftercare.operators.ranking import first_per_group
+from aftercare.operators.skew import overloaded_buckets, piece_count, shuffle_partitions
 from aftercare.sources import files
+from aftercare.sources.workspace import materialize
 
-_VERSION = "_version"
+_PART = "part_no"
+_PIECE = "_piece"
+_IS_NEW = "_is_new"
+
+# Reduces rows to one per value of the given columns, and keeps all their columns.
+Reducer = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
 class Batch(NamedTuple):
@@ -43,6 +50,7 @@ class Commit:
     schema: dict | None = None
     folders: dict[str, str] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
+    part_by: str | None = None
 
     def holds(self, batch: Batch | None) -> bool:
         """True if the batch is already part of the table."""
@@ -106,9 +114,15 @@ class StoredTable:
         rows.write.parquet(f"{self.path}/data/{folder}", partitionBy=partition_by)
         return folder
 
+    def _write_parts(self, rows: DataFrame, column: str, values: Iterable[object] = ()) -> dict[str, str]:
+        """Write a folder per value of a column. Those of ``values`` that get no row have an empty folder name."""
+        folder = self._write(rows, column)
+        names = files.list_names(self.spark, f"{self.path}/data/{folder}")
+        return {str(value): "" for value in values} | {name.partition("=")[2]: f"{folder}/{name}" for name in names}
+
     def _commit(self, base: Commit, schema: StructType, folders: Mapping[str, str], batch: Batch | None = None) -> None:
         batches = base.batches | ({batch.stream: batch.number} if batch else {})
-        commit = Commit(base.number + 1, schema.jsonValue(), dict(folders), batches)
+        commit = Commit(base.number + 1, schema.jsonValue(), dict(folders), batches, base.part_by)
         files.create_text(self.spark, self._commit_path(commit.number), json.dumps(asdict(commit)))
 
 
@@ -136,76 +150,96 @@ class AppendTable(StoredTable):
         return others | {f"packed-{base.number}": self._write(self._scan(self._schema(base), loose.values()))}
 
 
+def by_month(day: str) -> str:
+    """Parts of a :class:`KeyedTable` by the month of a date in its key that is never null."""
+    return f"12L * year({day}) + month({day})"
+
+
 class KeyedTable(StoredTable):
     """A table with one row per key that takes inserts, replacements and deletions.
 
-    A merge writes only its change set, and reading folds the change sets into the snapshot. So
-    the cost of a merge follows the changes and not the table. Once ``max_change_sets`` have piled
-    up, they are compacted into a new snapshot.
+    The rows lie in parts. A change rewrites the parts that it touches, with one shuffle, and opens
+    no others. Reading is a plain scan.
+
+    Args:
+        key: The columns that identify a row. Nulls are equal here.
+        part_by: SQL over the key that numbers a row's part; the first commit fixes it. By default,
+            the first key column is hashed into a part per shuffle partition.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_change_sets: int = 32):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], part_by: str | None = None):
         super().__init__(spark, path)
         self.key = list(key)
-        self.max_change_sets = max_change_sets
+        self._part_by = part_by
 
     def create(self, rows: DataFrame) -> None:
-        """Store the first snapshot. A table that exists is left as it is, so that a job can run again."""
-        base = self.latest()
-        if base.number == 0:
-            self._commit(base, rows.schema, {"snapshot": self._write(rows)})
+        """Store the first rows. A table that exists is left as it is, so that a job can run again."""
+        if not self.exists():
+            self._create(rows)
 
     def read(self) -> DataFrame:
         """The rows as of now. Later commits don't affect the returned DataFrame."""
         commit = self.latest()
-        return self._fold(commit).where(f"{DELETED} IS NOT TRUE").select(*self._schema(commit).names)
+        return self._live_rows(commit, commit.folders)
+
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """The rows that agree with one of some stored, distinct rows, whose columns must determine the part."""
+        commit = self.latest()
+        return self._live_rows(commit, self._parts_of(wanted, commit)).join(wanted, wanted.columns, "left_semi")
 
     def merge(self, changes: DataFrame, batch: Batch | None = None) -> None:
         """Apply a change set (see :mod:`aftercare.operators.changes`), creating the table if need be.
 
         Without ``DELETED``, all rows are upserts. Without ``SEQUENCE``, there must be one row per
-        key. With it, a change takes effect only if it is newer than all that its key has had,
-        deletions included.
+        key. With it, a change takes effect only if it is newer than all that its key has had. Such
+        deletions stay stored, to fend off older changes.
         """
+        order = [F.desc(SEQUENCE), F.asc(_IS_NEW)] if SEQUENCE in changes.columns else [F.desc(_IS_NEW)]
+
+        def decide(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+            return first_per_group(rows, key, order)
+
+        def settle(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+            return decide(rows, key).where(f"{DELETED} IS NOT TRUE OR {SEQUENCE} IS NOT NULL").drop(_IS_NEW)
+
+        self._change(decide(changes.withColumn(_IS_NEW, F.lit(True)), self.key), settle, batch)
+
+    def fold(self, rows: DataFrame, reduce: Reducer, batch: Batch | None = None) -> None:
+        """Reduce new rows and the stored ones together to one per key, creating the table if need be."""
+        self._change(reduce(rows, self.key), reduce, batch)
+
+    def _create(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        base = Commit(part_by=self._part_by or f"pmod(xxhash64({self.key[0]}), {shuffle_partitions(rows)})")
+        placed = rows.drop(_IS_NEW).withColumn(_PART, F.expr(base.part_by)).hint("rebalance", _PART)
+        self._commit(base, rows.drop(SEQUENCE, DELETED, _IS_NEW).schema, self._write_parts(placed, _PART), batch)
+
+    def _change(self, rows: DataFrame, reduce: Reducer, batch: Batch | None) -> None:
         base = self.latest()
         if base.holds(batch):
             return
-        if SEQUENCE in changes.columns:
-            changes = self._newer(deciding_changes(changes, self.key), base)
         if base.number == 0:
-            self._commit(base, changes.drop(SEQUENCE, DELETED).schema, {"snapshot": self._write(changes)}, batch)
+            self._create(rows, batch)
             return
-        folder = self._write(changes.withColumn(_VERSION, F.lit(base.number).cast("long")))
-        self._commit(base, self._schema(base), base.folders | {f"changes-{base.number}": folder}, batch)
-        if len(base.folders) >= self.max_change_sets:
-            self.compact()
+        rows = materialize(rows)
+        touched, rewritten = self._parts_of(rows, base), {}
+        if touched:
+            both = self._stored_rows(base, touched).unionByName(rows, allowMissingColumns=True)
+            part = F.expr(base.part_by)
+            # A large part is cut into pieces, so that no task has to write all of it.
+            piece = F.pmod(F.hash(*self.key), piece_count(overloaded_buckets(both, part), part))
+            placed = both.withColumns({_PART: part, _PIECE: piece}).repartition(_PART, _PIECE)
+            rewritten = self._write_parts(reduce(placed, [*self.key, _PART, _PIECE]), _PART, touched)
+        self._commit(base, self._schema(base), base.folders | rewritten, batch)
 
-    def compact(self) -> None:
-        """Fold the change sets into a new snapshot. Deletions from feeds stay, to fend off older changes."""
-        base = self.latest()
-        kept = self._fold(base).where(f"{DELETED} IS NOT TRUE OR {SEQUENCE} IS NOT NULL").drop(_VERSION)
-        self._commit(base, self._schema(base), {"snapshot": self._write(kept)})
-
-    def _stored_schema(self, commit: Commit) -> StructType:
-        return self._schema(commit).add(SEQUENCE, "long").add(DELETED, "boolean").add(_VERSION, "long")
-
-    def _fold(self, commit: Commit) -> DataFrame:
-        schema = self._stored_schema(commit)
-        snapshot, *change_sets = commit.folders.values()
-        rows = self._scan(schema, [snapshot])
-        return replace_rows(rows, self._scan(schema, change_sets), self.key, _VERSION) if change_sets else rows
-
-    def _newer(self, changes: DataFrame, commit: Commit) -> DataFrame:
-        if commit.number == 0:
-            return changes
-        applied = (
-            self._scan(self._stored_schema(commit), commit.folders.values())
-            .where(F.isnotnull(SEQUENCE))
-            .groupBy(*self.key)
-            .agg(F.max(SEQUENCE).alias("_applied"))
-        )
-        compared = null_safe_join(changes, applied, self.key, "left")
-        return compared.where(f"_applied IS NULL OR _applied < {SEQUENCE}").drop("_applied")
+    def _parts_of(self, rows: DataFrame, commit: Commit) -> list[str]:
+        return [str(part) for (part,) in rows.selectExpr(commit.part_by).distinct().collect()]
+
+    def _stored_rows(self, commit: Commit, parts: Iterable[str]) -> DataFrame:
+        schema = self._schema(commit).add(SEQUENCE, "long").add(DELETED, "boolean")
+        return self._scan(schema, [commit.folders.get(part, "") for part in parts])
+
+    def _live_rows(self, commit: Commit, parts: Iterable[str]) -> DataFrame:
+        return self._stored_rows(commit, parts).where(f"{DELETED} IS NOT TRUE").drop(SEQUENCE, DELETED)
 
 
 class Draft(NamedTuple):
@@ -228,10 +262,7 @@ class PartitionedTable(StoredTable):
 
     def write(self, rows: DataFrame, values: Iterable[object] = ()) -> Draft:
         """Write partitions without showing them yet. Those of ``values`` that get no row will be empty."""
-        folder = self._write(rows, self.column)
-        names = files.list_names(self.spark, f"{self.path}/data/{folder}")
-        written = {name.partition("=")[2]: f"{folder}/{name}" for name in names}
-        return Draft(rows.schema, {str(value): "" for value in values} | written)
+        return Draft(rows.schema, self._write_parts(rows, self.column, values))
 
     def commit(self, draft: Draft) -> None:
         """Replace the draft's partitions in one step, and leave all others untouched."""

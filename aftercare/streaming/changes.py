@@ -6,6 +6,7 @@ from aftercare.operators.changes import changes_between
 from aftercare.plans.upkeep.feeds import CLAIM_FEED, COVERAGE_FEED, consolidate_coverage
 from aftercare.plans.utilization.enrollment import coverage_spans
 from aftercare.sources.stored import Batch, KeyedTable
+from aftercare.sources.workspace import materialize
 from aftercare.streaming.job import StreamJob
 
 
@@ -35,9 +36,8 @@ class CurrentSpans(StreamJob):
     def absorb(self, rows: DataFrame, batch: Batch) -> None:
         changes = COVERAGE_FEED.change_set(rows)
         self.coverage.merge(changes, batch)
-        touched = changes.select("member_id").distinct()
-        before = self.spans.read().join(touched, "member_id", "left_semi")
-        after = coverage_spans(self.coverage.read().join(touched, "member_id", "left_semi"))
+        touched = materialize(changes.select("member_id").distinct())
+        before, after = self.spans.matching(touched), coverage_spans(self.coverage.matching(touched))
         self.spans.merge(changes_between(before, after, self.spans.key), batch)
 
     def result(self) -> DataFrame:

@@ -1,15 +1,23 @@
 """The measure over a stream of claim lines."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aftercare.functions.claims import is_inpatient
 from aftercare.operators.changes import changes_between
-from aftercare.operators.skew import salted_join
-from aftercare.plans.measure.run import Measure
-from aftercare.plans.upkeep.refresh import of_members
+from aftercare.operators.ranking import first_per_group
+from aftercare.parallel import together
+from aftercare.plans.measure.attribution import attribute_cases, snf_lines
+from aftercare.plans.measure.enrollment import cover_calendars
+from aftercare.plans.measure.index import select_index_stays
+from aftercare.plans.measure.rules import apply_rules
+from aftercare.plans.measure.run import index_facts
+from aftercare.plans.measure.stays import STAY_KEY, birth_dates, is_of_age, leading_lines, line_order
 from aftercare.settings import STANDARD, MeasureSettings
-from aftercare.sources.stored import AppendTable, Batch, KeyedTable
-from aftercare.sources.tables import Tables, with_tables
+from aftercare.sources.stored import Batch, KeyedTable
+from aftercare.sources.tables import Tables
+from aftercare.sources.workspace import materialize
 from aftercare.streaming.job import StreamJob
 
 
@@ -17,25 +25,43 @@ class CurrentCaseFlags(StreamJob):
     """Keeps the SNF cases and their flags equal to a full run over all lines so far.
 
     A late line can overturn any flag of its member, so each batch recomputes the members that it
-    touches from their stored inpatient history. ``members``, ``coverage`` and ``codes`` are static.
+    touches. It needs no earlier lines for that, only the one that stands for each stay and for each
+    SNF admission. ``members``, ``coverage`` and ``codes`` are static; the first two are reduced to a
+    row per member when the job first starts.
     """
 
     def __init__(self, spark: SparkSession, folder: str, tables: Tables, settings: MeasureSettings = STANDARD):
         super().__init__(spark, folder)
-        self.tables = tables
+        self.codes = tables["codes"]
         self.settings = settings
-        self.history = AppendTable(spark, f"{folder}/history")
+        self.members = KeyedTable(spark, f"{folder}/members", ["member_id"])
+        calendars = cover_calendars(tables["coverage"])
+        self.members.create(birth_dates(tables["members"]).join(calendars, "member_id", "left"))
+        self.stays = KeyedTable(spark, f"{folder}/stays", STAY_KEY)
+        self.admissions = KeyedTable(spark, f"{folder}/admissions", ["member_id", "admit_date", "case_id"])
         self.cases = KeyedTable(spark, f"{folder}/cases", ["member_id", "case_id"])
 
     def absorb(self, rows: DataFrame, batch: Batch) -> None:
-        inpatient = rows.where(is_inpatient()).where("member_id IS NOT NULL").drop("received_at")
-        touched = self.history.append(inpatient, batch).select("member_id").distinct()
-        known = with_tables(self.tables, claims=self.history.read())
-        cases = Measure(of_members(known, touched), self.settings).cases
+        touched = materialize(rows.where(is_inpatient()).select("member_id").dropna().distinct())
+        members = self.members.matching(touched)
+        self._remember(rows, members, batch)
+
+        stays, calendars = self.stays.matching(touched), members.drop("dob")
+        facts = index_facts(select_index_stays(stays, self.settings), stays, calendars, self.codes, self.settings)
+        cases = attribute_cases(apply_rules(facts, self.settings), self.admissions.matching(touched), self.settings)
         if self.cases.exists():
-            outdated = salted_join(self.cases.read(), touched, ["member_id"], "left_semi", ["case_id"])
-            cases = changes_between(outdated, cases, self.cases.key)
+            cases = changes_between(self.cases.matching(touched), cases, self.cases.key)
         self.cases.merge(cases, batch)
 
+    def _remember(self, rows: DataFrame, members: DataFrame, batch: Batch) -> None:
+        lines = leading_lines(rows, settings=self.settings)
+        stays = lines.join(members.select("member_id", "dob"), "member_id").where(is_of_age(self.settings))
+        admissions = snf_lines(rows).select(*self.admissions.key, "line_id", "service_line", "facility_id")
+        together(
+            self.spark,
+            lambda: self.stays.fold(stays, partial(first_per_group, order=line_order(self.settings)), batch),
+            lambda: self.admissions.fold(admissions, partial(first_per_group, order=["line_id"]), batch),
+        )
+
     def result(self) -> DataFrame:
         return self.cases.read()

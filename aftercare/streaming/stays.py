@@ -1,52 +1,64 @@
-"""Running aggregates over a stream of claim lines, with their state kept by Spark."""
+"""Running aggregates over a stream of claim lines."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aftercare.functions.claims import is_inpatient, stay_type
 from aftercare.functions.dates import utc_date
-from aftercare.plans.measure.stays import STAY_KEY, mark_excluded, of_age, stay_lines
+from aftercare.plans.measure.stays import STAY_KEY, birth_dates, is_of_age, mark_excluded, stay_lines
 from aftercare.settings import STANDARD, MeasureSettings
-from aftercare.sources.stored import AppendTable, Batch
+from aftercare.sources.stored import AppendTable, Batch, KeyedTable, by_month
 from aftercare.sources.tables import Tables
 from aftercare.streaming.job import AggregatingJob, StreamJob
 
 TIMELY_DAYS = 90
 
+_STAY_COLUMNS = (
+    "line_id",
+    "member_id",
+    "case_id",
+    "admit_date",
+    "discharge_date",
+    "stay_type",
+    "ip_denom_exclusion_yn",
+    "candidate_lines",
+)
+
+
+def _best_lines(lines: DataFrame, key: Sequence[str]) -> DataFrame:
+    details = [name for name in lines.columns if name not in (*key, "admits", "candidate_lines")]
+    # Flipping the id's bits reverses its order: the greatest has the most admits, then the lowest id.
+    kept = F.max(F.struct("admits", F.bitwise_not("line_id").alias("rank"), *details)).alias("kept")
+    reduced = lines.groupBy(*key).agg(kept, F.sum("candidate_lines").alias("candidate_lines"))
+    return reduced.select(*key, "kept.*", "candidate_lines").drop("rank")
 
-class CurrentStays(AggregatingJob):
-    """Keeps one row per inpatient stay while its lines trickle in. ``members`` and ``codes`` are static."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        tables: Tables,
-        settings: MeasureSettings = STANDARD,
-        state_partitions: int | None = None,
-    ):
-        super().__init__(spark, folder, "stays", STAY_KEY, state_partitions)
-        self.tables = tables
+class CurrentStays(StreamJob):
+    """Keeps one row per inpatient stay while its lines trickle in.
+
+    The table is the job's only state, and a batch rewrites just the months of discharge that it has
+    lines for. ``members`` and ``codes`` are static; birth dates are worked out when the job first starts.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, tables: Tables, settings: MeasureSettings = STANDARD):
+        super().__init__(spark, folder)
+        self.codes = tables["codes"]
         self.settings = settings
+        births = KeyedTable(spark, f"{folder}/births", ["member_id"])
+        births.create(birth_dates(tables["members"]))
+        self.births = births.read()
+        self.stays = KeyedTable(spark, f"{folder}/stays", STAY_KEY, by_month("discharge_date"))
 
-    def aggregate(self, stream: DataFrame) -> DataFrame:
-        # Flipping the id's bits reverses its order: the greatest has the most admits, then the lowest id.
-        rank = ["admits", F.bitwise_not("line_id")]
-        kept = F.max(F.struct(*rank, "line_id", "case_id", "principal_dx", stay_type().alias("stay_type")))
-        return stay_lines(stream).groupBy(*STAY_KEY).agg(kept.alias("kept"), F.count("*").alias("candidate_lines"))
-
-    def finish(self, aggregates: DataFrame) -> DataFrame:
-        stays = of_age(aggregates.select(*STAY_KEY, "kept.*", "candidate_lines"), self.tables["members"], self.settings)
-        return mark_excluded(stays, self.tables["codes"]).select(
-            "line_id",
-            "member_id",
-            "case_id",
-            "admit_date",
-            "discharge_date",
-            "stay_type",
-            "ip_denom_exclusion_yn",
-            "candidate_lines",
-        )
+    def absorb(self, rows: DataFrame, batch: Batch) -> None:
+        described = stay_lines(rows).withColumns({"stay_type": stay_type(), "candidate_lines": F.lit(1)})
+        lines = mark_excluded(described, self.codes).select(*_STAY_COLUMNS, "admits")
+        stays = _best_lines(lines, STAY_KEY).join(self.births, "member_id").where(is_of_age(self.settings))
+        self.stays.fold(stays.drop("dob"), _best_lines, batch)
+
+    def result(self) -> DataFrame:
+        return self.stays.read().select(*_STAY_COLUMNS)
 
 
 def _discharged_lines(claims: DataFrame) -> DataFrame:

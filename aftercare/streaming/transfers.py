@@ -1,5 +1,7 @@
 """Announcing hospital-to-SNF transfers from a stream of claim lines."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,25 +12,30 @@ from aftercare.plans.measure.attribution import snf_lines, with_transfer_days
 from aftercare.plans.measure.index import is_index_stay
 from aftercare.plans.measure.stays import line_marks, stay_lines
 from aftercare.settings import STANDARD, MeasureSettings
-from aftercare.sources.stored import AppendTable, Batch, KeyedTable
+from aftercare.sources.stored import Batch, KeyedTable, by_month
+from aftercare.sources.workspace import materialize
 from aftercare.streaming.job import StreamJob
 
 _DAY = ["member_id", "transfer_day"]
 _CASE = ["member_id", "case_id"]
 
 
+def _lowest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*key).agg(*[F.min(name).alias(name) for name in rows.columns if name not in key])
+
+
 class KnownTransfers(StreamJob):
     """Records a transfer in the batch that brings the second of its two claims, whichever that is.
 
     A join of two streams would hold every line for good and pair all lines of a busy day. Only
     the lowest id and the first receipt matter, so each batch is reduced to those per member and
-    day, and the reduced ends are joined instead.
+    day, and the reduced ends are joined instead. They are stored by month, and a batch reads only its own months.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: MeasureSettings = STANDARD):
         super().__init__(spark, folder)
         self.settings = settings
-        self.ends = AppendTable(spark, f"{folder}/ends")
+        self.ends = KeyedTable(spark, f"{folder}/ends", [*_DAY, "case_id"], by_month("transfer_day"))
         self.transfers = KeyedTable(spark, f"{folder}/transfers", _CASE)
 
     def _ends_of(self, claims: DataFrame) -> DataFrame:
@@ -37,43 +44,17 @@ class KnownTransfers(StreamJob):
         discharges = stay_lines(claims).withColumns(described).where(is_index_stay())
         sending = with_transfer_days(discharges, self.settings).select(*_DAY, "line_id", "received_at")
         receiving = snf_lines(claims).selectExpr("member_id", "admit_date AS transfer_day", "case_id", "received_at")
-        return (
-            sending.unionByName(receiving, allowMissingColumns=True)
-            .groupBy(*_DAY, "case_id")
-            .agg(F.min("line_id").alias("line_id"), utc_date(F.min("received_at")).alias("received_on"))
-        )
+        ends = sending.unionByName(receiving, allowMissingColumns=True)
+        return ends.select(*_DAY, "case_id", "line_id", utc_date("received_at").alias("received_on"))
 
     def absorb(self, rows: DataFrame, batch: Batch) -> None:
-        touched = self.ends.append(self._ends_of(rows), batch).select(_DAY).distinct()
-        ends = self.ends.read()
-        sent = (
-            ends.where("case_id IS NULL")
-            .join(touched, _DAY, "left_semi")
-            .groupBy(_DAY)
-            .agg(F.min("line_id").alias("sending_line_id"), F.min("received_on").alias("sent_on"))
-        )
-        found = (
-            salted_join(ends.where("case_id IS NOT NULL"), sent, _DAY, "inner", ["case_id"])
-            .groupBy(_CASE)
-            .agg(
-                F.min("sending_line_id").alias("sending_line_id"),
-                F.min(F.greatest("sent_on", "received_on")).alias("known_on"),
-            )
-        )
-        self.transfers.merge(self._news(found), batch)
-
-    def _news(self, found: DataFrame) -> DataFrame:
-        """The transfers that are new, or that lower the id or date already recorded."""
-        if not self.transfers.exists():
-            return found
-        recorded = self.transfers.read().selectExpr(*_CASE, "sending_line_id AS old_id", "known_on AS old_day")
-        return (
-            found.join(recorded, _CASE, "left")
-            .where("old_id IS NULL OR sending_line_id < old_id OR known_on < old_day")
-            .selectExpr(
-                *_CASE, "least(sending_line_id, old_id) AS sending_line_id", "least(known_on, old_day) AS known_on"
-            )
-        )
+        new_ends = self._ends_of(rows)
+        self.ends.fold(new_ends, _lowest, batch)
+        ends = self.ends.matching(materialize(new_ends.select(_DAY).distinct()))
+        sent = ends.where("case_id IS NULL").selectExpr(*_DAY, "line_id AS sending_line_id", "received_on AS sent_on")
+        pairs = salted_join(ends.where("case_id IS NOT NULL"), sent, _DAY, "inner", ["case_id"])
+        found = pairs.selectExpr(*_CASE, "sending_line_id", "greatest(sent_on, received_on) AS known_on")
+        self.transfers.fold(found, _lowest, batch)
 
     def result(self) -> DataFrame:
         return self.transfers.read()

@@ -1,5 +1,6 @@
 """Stored tables under repeats, failures and compaction, and the shared folder that holds working data."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -15,16 +16,36 @@ ROWS = "id int, value string"
 FEED = f"{ROWS}, _sequence long, _deleted boolean"
 
 
-@pytest.mark.parametrize("max_change_sets", [1, 32], ids=["compacted after each merge", "never compacted"])
-def test_older_changes_never_win(spark, tmp_path, max_change_sets):
-    table = KeyedTable(spark, str(tmp_path), ["id"], max_change_sets)
+def test_older_changes_never_win(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
     table.create(frame(spark, ROWS, [(1, "old"), (2, "old"), (3, "old"), (None, "old")]))
     early = [(1, "new", 5, False), (2, None, 6, True), (None, "new", 7, False), (9, None, 8, True)]
     table.merge(frame(spark, FEED, early))
     late = [(1, "stale", 4, False), (2, "stale", 3, False), (9, "stale", 2, False), (4, "added", 1, False)]
     table.merge(frame(spark, FEED, late * 2))
     assert_rows(table.read(), [(1, "new"), (3, "old"), (4, "added"), (None, "new")])
-    assert len(table.unused_folders()) == (4 if max_change_sets == 1 else 0)
+
+
+def test_a_merge_rewrites_only_its_parts_and_reading_is_a_plain_scan(spark, tmp_path, without_broadcasts, capsys):
+    table = KeyedTable(spark, str(tmp_path), ["id"], part_by="id div 10")
+    table.create(frame(spark, ROWS, [(number, "old") for number in (1, 2, 11, 21)]))
+    before = table.latest().folders
+    for sequence in (1, 2):
+        table.merge(frame(spark, FEED, [(1, f"new {sequence}", sequence, False), (21, None, sequence, True)]))
+    assert [part for part, folder in table.latest().folders.items() if folder == before[part]] == ["1"]
+    assert len(table.unused_folders()) == 1
+    assert_rows(table.read(), [(1, "new 2"), (2, "old"), (11, "old")])
+    table.read().explain()
+    assert not re.search("Exchange|Sort|Join", capsys.readouterr().out)
+
+
+def test_a_dominant_part_is_rewritten_by_several_tasks(spark, tmp_path, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    table = KeyedTable(spark, str(tmp_path), ["id"], part_by="least(id, 1)")
+    table.create(spark.range(100_000))
+    table.merge(spark.range(99_999, 100_001))
+    per_file = [row["count"] for row in table.read().groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_file) == 100_001 and max(per_file) < 50_000
 
 
 def test_a_failed_merge_leaves_the_table_as_it_was(spark, tmp_path):

@@ -1,14 +1,18 @@
 """Streaming jobs that fail at the worst moment, and what their tables hold between batches."""
 
 from datetime import date
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from aftercare import TableFolder
 from aftercare.sources import files
 from aftercare.sources.declared import schemas_by_file
+from aftercare.sources.stored import StoredTable
+from aftercare.sources.tables import with_tables
 from aftercare.streaming import queries
 from aftercare.streaming.changes import CurrentClaims, CurrentSpans
 from aftercare.streaming.deliveries import DeliveryIntake
@@ -63,6 +67,45 @@ def test_a_failure_right_after_a_commit_loses_and_doubles_nothing(spark, messy_d
     assert_rows(new_job().result(), stated_rows(messy_data, name))
 
 
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - {"stream_delivery_intake", "stream_weekly_admissions"}))
+def test_one_late_row_reads_little_of_the_history(spark, sample_data, empty_data, tmp_path, monkeypatch, name):
+    tables = TableFolder(spark, sample_data)
+    source, job_type, arguments = JOBS[name]
+    rows, row_id = tables[source], tables[source].columns[0]
+    matters = "service_line = 'I31' AND case_id != ''" if source == "claims" else "change_type = 'upsert'"
+    is_late = F.col(row_id) == rows.where(matters).dropna().agg(F.max(row_id)).first()[0]
+    feed(job_type(spark, str(tmp_path), *arguments(tables)), rows.where(~is_late))
+
+    def size(paths):
+        return sum(path.stat().st_size for path in paths if "births" not in path.parts)
+
+    history, opened, scan = set(tmp_path.glob("*/data/**/*.parquet")), set(), StoredTable._scan
+
+    def watched_scan(table, schema, folders):
+        scanned = scan(table, schema, folders)
+        opened.update(Path(unquote(urlparse(uri).path)) for uri in scanned.inputFiles())
+        return scanned
+
+    # The static tables were reduced at the first start, so a restart does not need their rows.
+    job = job_type(spark, str(tmp_path), *arguments(with_tables(TableFolder(spark, empty_data), codes=tables["codes"])))
+    with monkeypatch.context() as patch:
+        patch.setattr(StoredTable, "_scan", watched_scan)
+        feed(job, rows.where(is_late))
+    assert 0 < size(opened & history) < size(history) / 3
+    assert_rows(job.result(), stated_rows(sample_data, name))
+
+
+def test_rows_without_a_time_of_receipt_stop_a_replay(spark, tmp_path):
+    data = write_tables(tmp_path / "data", claims=[claim("A", 0, 1, received_at=None)])
+    with pytest.raises(ValueError, match="order is null"):
+        queries.stream_snf_transfers(spark, data)
+    tables = TableFolder(spark, data)
+    for name in ("claims", "claim_changes"):
+        tables[name].drop("received_at").write.parquet(f"{tmp_path}/{name}.parquet")
+    with pytest.raises(AnalysisException, match="received_at"):
+        queries.stream_claim_changes(spark, str(tmp_path))
+
+
 @pytest.fixture
 def one_transfer(spark, tmp_path):
     sending = {"snf_transfer_yn": "Y", "readmit_potential_yn": "Y"}
