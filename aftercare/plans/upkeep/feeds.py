@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from aftercare.functions.flags import any_of, is_yes, yes_no
 from aftercare.operators.changes import DELETED, SEQUENCE, apply_changes
 from aftercare.parallel import for_each
-from aftercare.schemas import CLAIMS, COVERAGE
+from aftercare.plans.measure.stays import measured_lines
+from aftercare.schemas import CLAIMS, COVERAGE, MEASURED
 from aftercare.sources.stored import KeyedTable
 from aftercare.sources.tables import Tables, with_tables
+from aftercare.sources.workspace import materialize
 
 UPSERT = "upsert"
 VOID = "void"
@@ -69,6 +71,10 @@ def consolidate_coverage(coverage: DataFrame) -> DataFrame:
     return coverage.dropna(subset=key).groupBy(key).agg(covered.alias("cover_medical"))
 
 
-def with_corrected_claims(tables: Tables) -> Tables:
-    """The same tables, with ``claim_changes`` applied to ``claims``."""
-    return with_tables(tables, claims=CLAIM_FEED.apply(tables["claims"], tables["claim_changes"]))
+def with_corrected_claims(tables: Tables, *further_columns: str) -> Tables:
+    """The same tables, with ``claim_changes`` applied to what the measure reads of ``claims``.
+
+    The measure scans its claims several times, so the corrected ones are stored once.
+    """
+    measured = measured_lines(tables["claims"].select(*MEASURED["claims"], *further_columns))
+    return with_tables(tables, claims=materialize(CLAIM_FEED.apply(measured, tables["claim_changes"])))

@@ -1,21 +1,19 @@
 """Publishing denominator cases by month, and republishing only the months that change."""
 
+import uuid
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aftercare.sources.stored import PartitionedTable
-from aftercare.sources.workspace import checkpoint
+from aftercare.sources import files
+from aftercare.sources.workspace import materialize
 
 MONTH = "discharge_month"
 
 _CASE_IN_MONTH = [MONTH, "member_id", "case_id"]
 
 
-def open_publication(spark: SparkSession, path: str) -> PartitionedTable:
-    """The published cases, in one folder per month of hospital discharge."""
-    return PartitionedTable(spark, path, MONTH)
-
-
 def restatement(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per month of either publication: its cases, and how many were added, removed or changed."""
     content = F.struct(*[name for name in after.columns if name not in _CASE_IN_MONTH])
@@ -34,18 +32,31 @@ def restatement(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def publish(publication: PartitionedTable, cases: DataFrame) -> DataFrame:
+def publish(cases: DataFrame, output: str) -> DataFrame:
     """Make ``cases`` the published ones and return the :func:`restatement`.
 
-    All months that differ are replaced in one step. The folders of the others are not touched.
-    ``cases`` is read twice, so it should be stored or checkpointed.
+    ``<output>/cases`` is plain Parquet for any tool to read, with one folder ``discharge_month=<date>``
+    per month that has cases. The folder of a restated month goes to ``<output>/superseded``, and the
+    others are not touched. Months are swapped one after the other once all are written; if the job is
+    stopped in between, publishing again completes it. ``cases`` is read twice, so it should be stored.
     """
+    spark, current = cases.sparkSession, f"{output}/cases"
     after = cases.withColumn(MONTH, F.trunc("index_discharge_date", "month"))
-    if not publication.exists():
-        publication.commit(publication.write(after.hint("rebalance", MONTH)))
-        return restatement(after.where("false"), after)
-    report = checkpoint(restatement(publication.read(), after))
-    months = [row[MONTH] for row in report.where("rewritten").select(MONTH).collect()]
+    before = spark.read.schema(after.schema).parquet(current) if files.list_names(spark, current) else after.limit(0)
+    report = materialize(restatement(before, after))
+    months = [row[0] for row in report.where("rewritten").select(F.col(MONTH).cast("string")).collect()]
     if months:
-        publication.commit(publication.write(after.where(F.col(MONTH).isin(months)).hint("rebalance", MONTH), months))
+        edition = uuid.uuid4().hex
+        restated = after.where(F.col(MONTH).cast("string").isin(months))
+        restated.hint("rebalance", MONTH).write.parquet(f"{output}/drafts/{edition}", partitionBy=MONTH)
+        _swap(spark, output, edition, [f"{MONTH}={month}" for month in months])
     return report
+
+
+def _swap(spark: SparkSession, output: str, edition: str, names: Iterable[str]) -> None:
+    current, draft, superseded = f"{output}/cases", f"{output}/drafts/{edition}", f"{output}/superseded/{edition}"
+    held = {folder: files.list_names(spark, folder) for folder in (current, draft)}
+    for name in names:
+        for source, target in [(current, superseded), (draft, current)]:
+            if name in held[source]:
+                files.reveal(spark, f"{source}/{name}", f"{target}/{name}")

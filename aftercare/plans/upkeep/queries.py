@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aftercare.functions.rates import FLAG_PREFIX
 from aftercare.operators.reconcile import count_differences, list_differences
-from aftercare.parallel import for_each
+from aftercare.parallel import for_each, together
 from aftercare.plans.measure.explain import changed_verdicts
 from aftercare.plans.measure.run import Measure, readmission_flags
 from aftercare.plans.upkeep.batches import BatchedRun
 from aftercare.plans.upkeep.feeds import CLAIM_FEED, COVERAGE_FEED, consolidate_coverage, with_corrected_claims
 from aftercare.plans.upkeep.history import line_versions
-from aftercare.plans.upkeep.publication import open_publication, publish
+from aftercare.plans.upkeep.publication import publish
 from aftercare.plans.upkeep.refresh import refresh_result
 from aftercare.sources.stored import KeyedTable
 from aftercare.sources.tables import TableFolder, write_table
-from aftercare.sources.workspace import checkpoint, new_folder
+from aftercare.sources.workspace import materialize, new_folder
 
 
 def merge_claim_changes(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
@@ -68,27 +68,33 @@ def resume_measure_run(spark: SparkSession, data: str, output: str | None = None
 def publish_monthly_cases(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Publish denominator cases by month, republish after the claim corrections, and report what they restate."""
     tables = TableFolder(spark, data)
-    publication = open_publication(spark, f"{output or new_folder(spark, 'publication')}/cases")
-    inputs = {"first": tables, "corrected": with_corrected_claims(tables)}
-    cases = for_each(spark, lambda run: checkpoint(Measure(inputs[run]).denominator_cases), inputs)
-    publish(publication, cases["first"])
-    return publish(publication, cases["corrected"])
+    output = output or new_folder(spark, "publication")
+    _, corrected = together(
+        spark,
+        lambda: publish(materialize(Measure(tables).denominator_cases), output),
+        lambda: materialize(Measure(with_corrected_claims(tables, "facility_id")).denominator_cases),
+    )
+    return publish(corrected, output)
 
 
-def reconcile_counts(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
-    """Store the line flags, and give a verdict per flag on a new run that includes the claim corrections."""
+def _store_both_runs(spark: SparkSession, data: str, output: str | None) -> list[DataFrame]:
     tables = TableFolder(spark, data)
     output = output or new_folder(spark, "reconcile")
-    inputs = {"expected": tables, "actual": with_corrected_claims(tables)}
-    stored = for_each(spark, lambda run: write_table(readmission_flags(inputs[run]), f"{output}/{run}"), inputs)
-    return count_differences(stored["expected"], stored["actual"], ["line_id"], FLAG_PREFIX)
+    return together(
+        spark,
+        lambda: write_table(readmission_flags(tables), f"{output}/expected"),
+        lambda: write_table(readmission_flags(with_corrected_claims(tables)), f"{output}/actual"),
+    )
 
 
-def reconcile_columns(spark: SparkSession, data: str) -> DataFrame:
+def reconcile_counts(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+    """Store the line flags, and give a verdict per flag on a new run that includes the claim corrections."""
+    return count_differences(*_store_both_runs(spark, data, output), ["line_id"], FLAG_PREFIX)
+
+
+def reconcile_columns(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Every line and flag that the claim corrections add, remove or change."""
-    tables = TableFolder(spark, data)
-    corrected = readmission_flags(with_corrected_claims(tables))
-    return list_differences(readmission_flags(tables), corrected, ["line_id"], FLAG_PREFIX)
+    return list_differences(*_store_both_runs(spark, data, output), ["line_id"], FLAG_PREFIX)
 
 
 def flag_change_causes(spark: SparkSession, data: str) -> DataFrame:

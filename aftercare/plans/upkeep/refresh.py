@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from aftercare.operators.changes import DELETED, deciding_changes
 from aftercare.operators.skew import salted_join
 from aftercare.plans.measure.run import readmission_flags
-from aftercare.plans.measure.stays import birth_dates
-from aftercare.plans.upkeep.feeds import CLAIM_FEED, COVERAGE_FEED
-from aftercare.schemas import UNMEASURED
+from aftercare.plans.measure.stays import birth_dates, measured_lines
+from aftercare.plans.upkeep.feeds import CLAIM_FEED, COVERAGE_FEED, with_corrected_claims
 from aftercare.settings import STANDARD, MeasureSettings
 from aftercare.sources.stored import KeyedTable
 from aftercare.sources.tables import Tables, with_tables
@@ -31,7 +30,7 @@ def of_members(tables: Tables, member_ids: DataFrame) -> Tables:
     """The measure's inputs, narrowed to the whole histories of some members."""
     return with_tables(
         tables,
-        claims=salted_join(tables["claims"], member_ids, ["member_id"], "left_semi", ["line_id"]),
+        claims=salted_join(measured_lines(tables["claims"]), member_ids, ["member_id"], "left_semi", ["line_id"]),
         coverage=salted_join(tables["coverage"], member_ids, ["member_id"], "left_semi", ["elig_month"]),
         members=birth_dates(tables["members"]).join(member_ids, "member_id", "left_semi"),
     )
@@ -44,11 +43,8 @@ def refresh_result(result: KeyedTable, tables: Tables, settings: MeasureSettings
     removed lines are written, so a second refresh with the same changes writes no rows.
     """
     touched = of_members(tables, materialize(touched_members(tables)))
-    current = with_tables(
-        touched,
-        claims=materialize(CLAIM_FEED.apply(touched["claims"], tables["claim_changes"]).drop(*UNMEASURED)),
-        coverage=COVERAGE_FEED.apply(touched["coverage"], tables["coverage_changes"]),
-    )
+    coverage = COVERAGE_FEED.apply(touched["coverage"], tables["coverage_changes"])
+    current = with_tables(with_corrected_claims(touched), coverage=coverage)
     stored = result.read()
     upserts = readmission_flags(current, settings).join(stored, stored.columns, "left_anti")
     voids = deciding_changes(CLAIM_FEED.change_set(tables["claim_changes"]), CLAIM_FEED.key).where(F.col(DELETED))

@@ -1,13 +1,12 @@
 """What merges, refreshes, batched runs and publications leave on disk, and what running them again does."""
 
-from pathlib import Path
-
 import pytest
 
 from aftercare import BatchedRun, TableFolder
 from aftercare.plans.upkeep import queries
-from aftercare.plans.upkeep.publication import open_publication, publish
+from aftercare.plans.upkeep.publication import publish
 from aftercare.plans.upkeep.refresh import touched_members
+from aftercare.sources import files
 from aftercare.sources.stored import KeyedTable
 from aftercare.sources.tables import with_tables
 from tests.builders import claim, day, month, write_tables
@@ -23,6 +22,17 @@ def test_merging_again_changes_neither_table_nor_quarantine(spark, messy_data, t
     assert_rows(quarantine.read(), query(messy_data, f"SELECT DISTINCT * FROM claim_changes WHERE {invalid}"))
 
 
+def test_invalid_coverage_changes_are_quarantined(spark, tmp_path):
+    changes = [(1, "upsert", "M1", month(0)), (2, "Void", "M1", month(0))]
+    changes += [(3, "void", None, month(0)), (4, "void", "M1", None)]
+    columns = ["change_id", "change_type", "member_id", "elig_month"]
+    sent_twice = [dict(zip(columns, row, strict=True)) for row in changes * 2]
+    data = write_tables(tmp_path / "data", coverage_changes=sent_twice)
+    assert_rows(queries.merge_coverage_changes(spark, data, str(tmp_path)), [("M1", month(0), "N")])
+    quarantine = KeyedTable(spark, f"{tmp_path}/invalid_coverage_changes", ["change_id"])
+    assert_rows(quarantine.read().select(columns), changes[1:])
+
+
 def test_a_moved_line_touches_both_members(spark, tmp_path):
     owners = ["giver", "voided", "held", "untouched"]
     data = write_tables(
@@ -45,7 +55,7 @@ def test_a_second_refresh_writes_no_rows(spark, messy_data, tmp_path):
     queries.refresh_changed_members(spark, messy_data, str(tmp_path))
     before = set(tmp_path.rglob("*.parquet"))
     refreshed = queries.refresh_changed_members(spark, messy_data, str(tmp_path))
-    assert spark.read.parquet(*map(str, set(tmp_path.rglob("*.parquet")) - before)).isEmpty()
+    assert set(tmp_path.rglob("*.parquet")) == before
     assert_rows(refreshed, stated_rows(messy_data, "refresh_changed_members"))
 
 
@@ -75,16 +85,17 @@ def test_a_resumed_run_skips_recorded_batches_and_replaces_the_rest(spark, messy
     assert_rows(resumed.result().drop("batch_no"), stated_rows(messy_data, "snf_readmission"))
 
 
-def test_only_restated_months_are_rewritten(spark, tmp_path):
-    def cases(*rows):
-        return frame(spark, "member_id string, case_id string, index_discharge_date date, facility_id string", rows)
+def cases(spark, *rows):
+    return frame(spark, "member_id string, case_id string, index_discharge_date date, facility_id string", rows)
+
 
+def test_only_restated_months_are_rewritten_and_any_reader_sees_them(spark, empty_data, tmp_path):
     steady, renamed, moved = ("M1", "A", day(0), None), ("M2", "A", day(30), None), ("M3", "A", day(60), "F1")
     restated = [steady, ("M2", "A", day(30), "F2"), ("M3", "A", day(90), "F1")]
-    publication = open_publication(spark, str(tmp_path))
-    publish(publication, cases(steady, renamed, moved))
+    publish(cases(spark, steady, renamed, moved), str(tmp_path))
+    first_files = set(tmp_path.glob("cases/*/*.parquet"))
     assert_rows(
-        publish(publication, cases(*restated)),
+        publish(cases(spark, *restated), str(tmp_path)),
         [
             (month(0, 1), 1, 1, 0, 0, 0, False),
             (month(1, 1), 1, 1, 0, 0, 1, True),
@@ -92,6 +103,23 @@ def test_only_restated_months_are_rewritten(spark, tmp_path):
             (month(3, 1), 0, 1, 1, 0, 0, True),
         ],
     )
-    assert_rows(publication.read().drop("discharge_month"), restated)
-    writes = [len(list(Path(tmp_path).rglob(f"discharge_month={month(offset, 1)}"))) for offset in range(4)]
-    assert writes == [1, 2, 1, 1]
+    assert_rows(spark.read.parquet(f"{tmp_path}/cases").drop("discharge_month"), restated)
+    every_file = f"SELECT * EXCLUDE discharge_month FROM '{tmp_path}/cases/**/*.parquet' ORDER BY 1"
+    assert query(empty_data, every_file) == restated
+    assert {path.name for path in tmp_path.glob("cases/*")} == {f"discharge_month={month(n, 1)}" for n in (0, 1, 3)}
+    assert [path.parent.name for path in first_files if path.exists()] == [f"discharge_month={month(0, 1)}"]
+
+
+def test_publishing_again_completes_an_interrupted_swap(spark, tmp_path, monkeypatch):
+    restated, reveal = [("M1", "A", day(0), "F2")], files.reveal
+
+    def move_and_fail(*given):
+        reveal(*given)
+        raise OSError("machine lost")
+
+    publish(cases(spark, ("M1", "A", day(0), "F1")), str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="machine lost"):
+        patch.setattr(files, "reveal", move_and_fail)
+        publish(cases(spark, *restated), str(tmp_path))
+    publish(cases(spark, *restated), str(tmp_path))
+    assert_rows(spark.read.parquet(f"{tmp_path}/cases").drop("discharge_month"), restated)
