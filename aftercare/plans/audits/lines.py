@@ -1,11 +1,11 @@
 """Audits of claim lines and the member ids on them."""
 
 from functools import reduce
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aftercare.functions.ascii import ascii_upper
 from aftercare.functions.claims import is_inpatient
 from aftercare.functions.dates import month_number, utc_date
 from aftercare.functions.flags import first_label, is_yes, labels_where
@@ -14,11 +14,22 @@ from aftercare.operators.bitmaps import build_bitmaps, count_between
 from aftercare.operators.sequence import number_rows
 from aftercare.operators.skew import salted_join
 from aftercare.schemas import CLAIM_CONTENT
+from aftercare.sources.workspace import materialize
 
 
 def repeated_lines(claims: DataFrame) -> DataFrame:
-    """Each line that says the same as one received before it, with that original and its place among the copies."""
-    numbered = number_rows(claims.where("member_id IS NOT NULL"), CLAIM_CONTENT, ["received_at", "line_id"])
+    """Each line that says the same as one received before it, with that original and its place among the copies.
+
+    Only the lines whose hash repeats are sorted by what they say.
+    """
+    lines = claims.where("member_id IS NOT NULL")
+    # The hash skips nulls, so it is also told where they are.
+    content = F.xxhash64(*CLAIM_CONTENT, *map(F.isnull, CLAIM_CONTENT))
+    hashes = materialize(lines.select("line_id", content.alias("content")))
+    recurring = hashes.groupBy("content").count().where("count > 1")
+    suspects = materialize(salted_join(hashes, recurring, ["content"], "left_semi", ["line_id"]).select("line_id"))
+    alike = materialize(lines.join(suspects, "line_id", "left_semi"))
+    numbered = number_rows(alike, CLAIM_CONTENT, ["received_at", "line_id"])
     return numbered.where("position > 1").select(
         "line_id",
         F.col("first.line_id").alias("original_line_id"),
@@ -77,7 +88,7 @@ def member_issues(claims: DataFrame, members: DataFrame, coverage: DataFrame) ->
             F.max("dob").alias("latest_dob"),
         )
     )
-    spellings = Window.partitionBy(F.translate(F.trim("member_id"), ascii_lowercase, ascii_uppercase))
+    spellings = Window.partitionBy(ascii_upper(F.trim("member_id")))
     issues = {
         "not_in_members": F.expr("member_rows = 0"),
         "misspelt": F.expr("member_rows = 0 AND some_spelling_listed"),

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from aftercare import Measure, TableFolder
 from aftercare.catalog import JOBS
+from aftercare.plans.audits import lines as line_audits
+from aftercare.plans.upkeep.feeds import with_corrected_claims
 from aftercare.sources.tables import with_tables
 from tests.builders import claim, instant, month, write_tables
 from tests.compare import assert_rows, stated_rows
@@ -88,6 +90,37 @@ def test_the_lines_of_one_huge_case_are_spread_over_tasks(one_transfer, configur
     assert max(lines for _, lines in per_task) < 70_000
 
 
+def test_the_pairs_of_one_reused_case_id_are_spread_over_tasks(spark, tmp_path):
+    lines = [claim("A", -n, 0, line_id=n, snf_transfer_yn="Y", readmit_case_id="A") for n in range(600)]
+    data = write_tables(tmp_path, claims=lines, members=[{"member_id": "M1", "dob": date(1940, 1, 1)}])
+    pairs = JOBS["index_stays"](spark, data)
+    per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 600 * 600 and max(per_task) < 120_000
+
+
+def test_delivered_text_is_not_shuffled(plan_of, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "20k")
+    exchanges = re.findall(r"\) Exchange\nInput .*", plan_of("scan_csv_strict", "formatted"))
+    assert exchanges and not any("line_text" in exchange for exchange in exchanges)
+
+
+def test_corrected_claims_are_built_once(spark, messy_data, capsys):
+    with_corrected_claims(TableFolder(spark, messy_data))["claims"].explain()
+    assert not re.search("Join|Exchange|Union", capsys.readouterr().out)
+
+
+def test_only_repeated_lines_are_sorted_by_their_content(spark, sample_data, monkeypatch):
+    sorted_rows, number_rows = [], line_audits.number_rows
+
+    def count_and_number(rows, *arguments):
+        sorted_rows.append(rows.count())
+        return number_rows(rows, *arguments)
+
+    monkeypatch.setattr(line_audits, "number_rows", count_and_number)
+    copies = JOBS["resubmitted_lines"](spark, sample_data).collect()
+    assert sorted_rows == [len(copies) + len({row.original_line_id for row in copies})]
+
+
 def test_huge_groups_of_copies_and_of_versions_are_numbered_exactly(spark, tmp_path):
     lines = [claim(None, 0, 1, line_id=number, received_at=instant(-number % 50)) for number in range(12_000)]
     changes = [
