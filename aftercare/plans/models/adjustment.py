@@ -1,58 +1,42 @@
 """Risk adjustment: how likely a case is to be readmitted given its patient, and what a facility adds to that."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftercare.functions.rates import case_counts, rate
-from aftercare.plans.models.features import RISK_FACTORS
-from aftercare.plans.models.logistic import INTERCEPT, GroupedLogisticModel, LogisticModel, logistic
-from aftercare.sources.workspace import checkpoint
+from aftercare.plans.models.features import RISK_FACTORS, with_chapter_term
+from aftercare.plans.models.regression import GroupedRegression, Regression, coefficient_table, logistic, with_score
+from aftercare.sources.workspace import materialize
 
 # Eight times the penalty of the other terms. It draws facilities with few cases towards the average.
 FACILITY_PENALTY = 8.0
 
-_MODEL_SCHEMA = pa.schema({"term": pa.string(), "coefficient": pa.float64()})
-
-
-def _with_chapter_term(examples: DataFrame) -> DataFrame:
-    return examples.withColumn("term", F.concat(F.lit("dx_"), "dx_chapter"))
-
 
 def _share_readmitted(examples: DataFrame) -> float:
     return examples.agg(F.avg("label")).first()[0] or 0.0
 
 
-def _without_fit(examples: DataFrame) -> DataFrame:
-    return examples.where("false").withColumns({"score": F.lit(0.0), "effect": F.lit(0.0)})
-
-
 def fit_risk_model(examples: DataFrame) -> DataFrame:
     """The fitted model as one ``coefficient`` per ``term``. It is empty unless both outcomes occur."""
-    examples = checkpoint(_with_chapter_term(examples))
-    columns = [[], []]
-    if 0 < _share_readmitted(examples) < 1:
-        model = LogisticModel(examples, RISK_FACTORS, "term").fit()
-        columns = [model.terms, model.coefficients]
-    return examples.sparkSession.createDataFrame(pa.table(columns, schema=_MODEL_SCHEMA))
+    examples = materialize(with_chapter_term(examples).select(*RISK_FACTORS, "term", "label"))
+    if not 0 < _share_readmitted(examples) < 1:
+        return coefficient_table(examples.sparkSession, [], [])
+    model = Regression(examples, RISK_FACTORS, "term").fit()
+    return coefficient_table(examples.sparkSession, model.terms, model.coefficients)
 
 
-def apply_risk_model(examples: DataFrame, model: DataFrame) -> DataFrame:
-    """Add each case's ``score`` in log odds. An unseen chapter adds nothing, and an empty model scores no case."""
-    weights = dict(model.where(F.col("term").isin(INTERCEPT, *RISK_FACTORS)).collect())
-    if not weights:
-        return _without_fit(examples)
-    score = sum((F.col(name) * weights[name] for name in RISK_FACTORS), weights[INTERCEPT])
-    with_chapters = _with_chapter_term(examples).join(model, "term", "left")
-    return with_chapters.select(*examples.columns, (score + F.coalesce("coefficient", F.lit(0.0))).alias("score"))
+def with_fitted_risk(examples: DataFrame) -> DataFrame:
+    """Fit the risk model and add each case's ``risk`` under it. There are no rows unless both outcomes occur."""
+    examples = materialize(with_chapter_term(examples))
+    model = fit_risk_model(examples)
+    scored = with_score(examples.limit(0) if model.isEmpty() else examples, model, RISK_FACTORS, "term")
+    return scored.withColumn("risk", logistic(F.col("score")))
 
 
 def calibration_bands(examples: DataFrame, bands: int = 20) -> DataFrame:
     """Fit the risk model, and compare observed with expected readmissions in equally wide bands of risk."""
-    examples = checkpoint(examples)
     return (
-        apply_risk_model(examples, fit_risk_model(examples))
-        .withColumn("risk", logistic(F.col("score")))
+        with_fitted_risk(examples)
         .groupBy(F.expr(f"least(floor(risk * {bands}), {bands - 1}) / {bands} AS risk_from"))
         .agg(*case_counts(), F.sum("risk").alias("expected"))
         .withColumn("observed_to_expected", rate("numerator", "expected"))
@@ -64,11 +48,11 @@ def standardize_rates(examples: DataFrame) -> DataFrame:
 
     There are no rows unless both outcomes occur.
     """
-    examples = checkpoint(_with_chapter_term(examples.where("facility_id IS NOT NULL")))
+    examples = materialize(with_chapter_term(examples.where("facility_id IS NOT NULL")))
     overall_rate = _share_readmitted(examples)
-    fitted = _without_fit(examples)
+    fitted = examples.limit(0).selectExpr("*", "0D AS score", "0D AS effect")
     if 0 < overall_rate < 1:
-        fitted = GroupedLogisticModel(examples, RISK_FACTORS, "term", "facility_id", FACILITY_PENALTY).fit().scored()
+        fitted = GroupedRegression(examples, RISK_FACTORS, "term", "facility_id", FACILITY_PENALTY).fit().scored()
     predicted, expected = F.sum(logistic(F.expr("score + effect"))), F.sum(logistic(F.col("score")))
     return fitted.groupBy("facility_id").agg(
         *case_counts(),

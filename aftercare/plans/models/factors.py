@@ -29,8 +29,7 @@ def facility_factors(pairs: DataFrame, sweeps: int = 10, prior_readmissions: flo
     ]
 
     def refit(side: str, other_side: str, other_factors: DataFrame) -> DataFrame:
-        partners = other_factors.select(other_side, "factor").hint("shuffle_hash")
-        return pairs.join(partners, other_side).groupBy(side).agg(*totals)
+        return pairs.join(other_factors.select(other_side, "factor"), other_side).groupBy(side).agg(*totals)
 
     snfs = pairs.select("snf_id").distinct().withColumn("factor", F.lit(1.0))
     for sweep in range(1, sweeps + 1):

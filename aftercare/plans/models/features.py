@@ -28,6 +28,11 @@ def stay_length_factor() -> Column:
     return F.least(F.greatest(stay_days(), F.lit(0)), F.lit(_LONGEST_STAY_DAYS)) / 10
 
 
+def with_chapter_term(examples: DataFrame) -> DataFrame:
+    """Add ``term``: the name that a model has for the row's ``dx_chapter``."""
+    return examples.withColumn("term", F.concat(F.lit("dx_"), "dx_chapter"))
+
+
 def _prior_stays(stays: DataFrame) -> DataFrame:
     """Per member and day with an acute discharge, the number of such discharges in the year before."""
     timeline = Window.partitionBy("member_id").orderBy(F.unix_date("discharge_date"))

@@ -1,71 +1,93 @@
 """Predictions for new patients, learned from those discharged before a cutoff date.
 
-All three are penalized linear models. Codes and facilities are hashed into a fixed number of
-features, so a model's size doesn't grow with the data, and an unseen or null value needs no
-special case.
+All three are penalized linear models with a coefficient per diagnosis chapter and an effect per
+facility or diagnosis. The effects are a table, so each has its own however many there are. A value
+that the training rows lack has none; null is a value like any other.
 """
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel, Predictor
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftercare.functions.claims import ACUTE, SNF, dx_chapter, is_stay_type, stay_days
 from aftercare.functions.flags import is_yes
 from aftercare.functions.rates import NUMERATOR_FLAG
-from aftercare.plans.models.features import RISK_FACTORS, age_factor, stay_length_factor
-from aftercare.sources.workspace import checkpoint
+from aftercare.operators.skew import salted_join
+from aftercare.plans.models.features import RISK_FACTORS, age_factor, stay_length_factor, with_chapter_term
+from aftercare.plans.models.regression import (
+    INTERCEPT,
+    LEAST_SQUARES,
+    LOGISTIC,
+    Family,
+    GroupedRegression,
+    coefficient_table,
+    logistic,
+    with_score,
+)
+from aftercare.sources.tables import write_table
+from aftercare.sources.workspace import materialize
 
 # Discharge statuses of patients who went home, without and with home care.
 HOME_STATUSES = ("01", "06")
 LONGEST_SNF_DAYS = 100
 
-# Facilities differ little and are shrunk hard. A single diagnosis can all but settle whether care is planned.
-_RISK_PENALTY = 8.0
-_LENGTH_PENALTY = 8.0
-_PLANNED_PENALTY = 1.0
-
-_HASHED_FEATURES = 1 << 16
-_MAX_ITERATIONS = 50
-_TOLERANCE = 1e-4
+# This leaves an error of about a thousandth in a score, far less than the data can tell.
+_FINAL_STEP = 0.03
+
+
+@dataclass(frozen=True)
+class Predictor:
+    """A model of ``label``. Without training rows, every row gets the ``default_score``."""
+
+    factors: Sequence[str]
+    group: str
+    group_penalty: float
+    family: Family = LOGISTIC
+    default_score: float = 0.0
+
+    def _with_keys(self, rows: DataFrame) -> DataFrame:
+        # Inside a struct, a null matches itself in a join.
+        return with_chapter_term(rows).withColumn("unit", F.struct(self.group))
+
+    def learn(self, training: DataFrame, path: str) -> None:
+        """Fit the model and save it as the tables ``coefficients`` and ``effects``."""
+        training = self._with_keys(training).select(*self.factors, "term", "unit", "label")
+        mean = training.agg(F.avg("label")).first()[0]
+        terms, coefficients = [INTERCEPT], [self.default_score if mean is None else self.family.link(mean)]
+        effects = training.where("false").selectExpr("unit", "0D AS effect")
+        if mean is not None and math.isfinite(coefficients[0]):
+            model = GroupedRegression(training, self.factors, "term", "unit", self.group_penalty, self.family)
+            model.fit(_FINAL_STEP)
+            terms, coefficients, effects = model.terms, model.coefficients, model.effects
+        write_table(coefficient_table(training.sparkSession, terms, coefficients), f"{path}/coefficients")
+        write_table(effects, f"{path}/effects")
+
+    def score(self, rows: DataFrame, path: str) -> DataFrame:
+        """Add the ``score`` that the model saved at ``path`` gives."""
+        coefficients = rows.sparkSession.read.parquet(f"{path}/coefficients")
+        effects = rows.sparkSession.read.parquet(f"{path}/effects")
+        placed = salted_join(self._with_keys(rows), effects, ["unit"], "left", self.factors)
+        scored = with_score(placed, coefficients, self.factors, "term")
+        return scored.withColumn("score", F.expr("score + coalesce(effect, 0)"))
 
 
-def _learn(
-    training: DataFrame, inputs: Sequence[str], regression: Predictor, penalty: float, model_path: str
-) -> PipelineModel | None:
-    """Fit ``label``, save the model and return the saved copy, so that scores can be reproduced from it.
-
-    ``penalty`` is weighed against the summed loss. Without training rows there is no model.
-    """
-    examples = training.count()
-    if examples == 0:
-        return None
-    regression.setParams(regParam=penalty / examples, standardization=False, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
-    hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=_HASHED_FEATURES)
-    Pipeline(stages=[hasher, regression]).fit(training).save(model_path)
-    return PipelineModel.load(model_path)
-
-
-def _with_probability(model: PipelineModel | None, rows: DataFrame, name: str) -> DataFrame:
-    if model is None:
-        return rows.withColumn(name, F.lit(0.5))
-    return model.transform(rows).withColumn(name, vector_to_array("probability")[1])
+# Facilities differ little and are shrunk hard. A single diagnosis can all but settle whether care is planned.
+READMISSION = Predictor(RISK_FACTORS, "facility_id", group_penalty=8.0)
+PLANNED = Predictor(("age", "stay_length"), "principal_dx", group_penalty=1.0)
+SNF_DAYS = Predictor(("age",), "facility_id", 8.0, LEAST_SQUARES, default_score=math.log(LONGEST_SNF_DAYS) / 2)
 
 
 def score_readmission_risk(examples: DataFrame, cutoff: date, model_path: str) -> DataFrame:
     """The ``risk`` of each case discharged from the cutoff on, by the model as it is saved at ``model_path``."""
-    examples = checkpoint(examples)
+    examples = materialize(examples)
     is_past = F.col("index_discharge_date") < cutoff
-    inputs = [*RISK_FACTORS, "dx_chapter", "facility_id"]
-    model = _learn(examples.where(is_past), inputs, LogisticRegression(family="binomial"), _RISK_PENALTY, model_path)
-    scored = _with_probability(model, examples.where(~is_past), "risk")
-    return scored.select("member_id", "case_id", NUMERATOR_FLAG, "risk")
+    READMISSION.learn(examples.where(is_past), model_path)
+    scored = READMISSION.score(examples.where(~is_past), model_path)
+    return scored.select("member_id", "case_id", NUMERATOR_FLAG, logistic(F.col("score")).alias("risk"))
 
 
 def estimate_planned(stays: DataFrame, cutoff: date, model_path: str) -> DataFrame:
@@ -79,13 +101,11 @@ def estimate_planned(stays: DataFrame, cutoff: date, model_path: str) -> DataFra
             "dx_chapter": dx_chapter("principal_dx"),
         }
     )
-    acute = checkpoint(acute)
+    acute = materialize(acute)
     is_training = F.isnotnull("known_planned_yn") & (F.col("discharge_date") < cutoff)
-    inputs = ["age", "stay_length", "dx_chapter", "principal_dx"]
-    regression = LogisticRegression(family="binomial")
-    model = _learn(acute.where(is_training), inputs, regression, _PLANNED_PENALTY, model_path)
-    scored = _with_probability(model, acute.where(~is_training), "planned_probability")
-    return scored.select("line_id", "known_planned_yn", "planned_probability")
+    PLANNED.learn(acute.where(is_training), model_path)
+    scored = PLANNED.score(acute.where(~is_training), model_path)
+    return scored.select("line_id", "known_planned_yn", logistic(F.col("score")).alias("planned_probability"))
 
 
 def predict_snf_days(stays: DataFrame, cutoff: date, model_path: str) -> DataFrame:
@@ -97,10 +117,8 @@ def predict_snf_days(stays: DataFrame, cutoff: date, model_path: str) -> DataFra
     completed = went_home.where(stay_days().between(1, LONGEST_SNF_DAYS)).withColumns(
         {"label": F.log(stay_days()), "age": age_factor("admit_date"), "dx_chapter": dx_chapter("principal_dx")}
     )
-    completed = checkpoint(completed)
-    past, new = completed.where(F.col("discharge_date") < cutoff), completed.where(F.col("admit_date") >= cutoff)
-    inputs = ["age", "dx_chapter", "facility_id"]
-    model = _learn(past, inputs, LinearRegression(solver="l-bfgs"), _LENGTH_PENALTY, model_path)
-    scored = model.transform(new) if model else new.withColumn("prediction", F.log(F.lit(LONGEST_SNF_DAYS)) / 2)
-    days = F.least(F.greatest(F.exp("prediction"), F.lit(1.0)), F.lit(float(LONGEST_SNF_DAYS)))
+    completed = materialize(completed)
+    SNF_DAYS.learn(completed.where(F.col("discharge_date") < cutoff), model_path)
+    scored = SNF_DAYS.score(completed.where(F.col("admit_date") >= cutoff), model_path)
+    days = F.least(F.greatest(F.exp("score"), F.lit(1.0)), F.lit(float(LONGEST_SNF_DAYS)))
     return scored.select("line_id", stay_days().alias("actual_days"), days.alias("predicted_days"))

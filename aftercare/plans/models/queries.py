@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from aftercare.plans.measure.run import Measure
 from aftercare.plans.measure.stays import build_stays
-from aftercare.plans.models.adjustment import calibration_bands, fit_risk_model, standardize_rates
+from aftercare.plans.models.adjustment import calibration_bands, fit_risk_model, standardize_rates, with_fitted_risk
+from aftercare.plans.models.alerts import quarterly_alerts
 from aftercare.plans.models.factors import facility_factors
 from aftercare.plans.models.features import risk_examples
 from aftercare.plans.models.predictions import estimate_planned, predict_snf_days, score_readmission_risk
@@ -37,6 +38,11 @@ def risk_standardized_rates(spark: SparkSession, data: str) -> DataFrame:
     return standardize_rates(risk_examples(Measure(TableFolder(spark, data))))
 
 
+def facility_rate_alerts(spark: SparkSession, data: str) -> DataFrame:
+    """The quarters in which a nursing facility's risk-adjusted readmissions have drifted upwards."""
+    return quarterly_alerts(with_fitted_risk(risk_examples(Measure(TableFolder(spark, data)))))
+
+
 def hospital_snf_factors(spark: SparkSession, data: str) -> DataFrame:
     """The factor by which each hospital and each nursing facility multiplies the rate of the patients it handles."""
     return facility_factors(facility_pairs(Measure(TableFolder(spark, data), carry=["facility_id"]).cases))

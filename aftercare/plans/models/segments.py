@@ -7,18 +7,20 @@ from pyspark.sql import functions as F
 
 from aftercare.functions.claims import OTHER_SERVICE, STAY_TYPES, service_group
 from aftercare.parallel import for_each
+from aftercare.plans.models.regression import NotSettled
 from aftercare.sources.workspace import checkpoint
 
 _LINE_COUNTS = {f"{name}_lines": group for name, group in (STAY_TYPES | {"other": OTHER_SERVICE}).items()}
-_MAX_ITERATIONS = 100
 _TOLERANCE = 5e-3
 
 
-def care_segments(claims: DataFrame, members: DataFrame, segments: int = 5, starts: int = 3) -> DataFrame:
+def care_segments(
+    claims: DataFrame, members: DataFrame, segments: int = 5, starts: int = 3, max_steps: int = 10_000
+) -> DataFrame:
     """Each known member's line counts by kind of care, and a k-means ``segment`` on their logarithms.
 
     Many members have the same counts, so the model is fitted to the distinct ones, weighted by
-    their frequency. The best of several starts is kept.
+    their frequency. The best of several starts is kept. One that reaches ``max_steps`` fails the job.
     """
     usage = checkpoint(
         claims.withColumn("service_group", service_group())
@@ -32,8 +34,11 @@ def care_segments(claims: DataFrame, members: DataFrame, segments: int = 5, star
         return usage.withColumn("segment", F.lit(0))
 
     def fit(seed: int):
-        clustering = KMeans(k=segments, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
-        return clustering.setWeightCol("count").setPredictionCol("segment").fit(points)
+        clustering = KMeans(k=segments, seed=seed, maxIter=max_steps, tol=_TOLERANCE)
+        model = clustering.setWeightCol("count").setPredictionCol("segment").fit(points)
+        if model.summary.numIter >= max_steps:
+            raise NotSettled(f"The segments did not settle in {max_steps} steps")
+        return model
 
     best = min(for_each(claims.sparkSession, fit, range(starts)).values(), key=lambda model: model.summary.trainingCost)
     return best.transform(usage.withColumn("features", features)).drop("features")

@@ -44,5 +44,8 @@ def fit_logistic(design: np.ndarray, outcomes: np.ndarray, penalties: list[float
     for _ in range(25):
         fitted = logistic(design @ coefficients)
         hessian = design.T @ (design * (fitted * (1 - fitted))[:, None]) + np.diag(penalties)
-        coefficients -= np.linalg.solve(hessian, design.T @ (fitted - outcomes) + penalties * coefficients)
+        step = np.linalg.solve(hessian, design.T @ (fitted - outcomes) + penalties * coefficients)
+        coefficients -= step
+        if np.abs(step).max() < 1e-11:
+            break
     return coefficients

@@ -4,14 +4,16 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from aftercare import Measure, TableFolder
 from aftercare.plans.models import queries
 from aftercare.plans.models.adjustment import calibration_bands, fit_risk_model, standardize_rates
 from aftercare.plans.models.features import RISK_FACTORS, risk_examples
-from aftercare.plans.models.logistic import GroupedLogisticModel
-from aftercare.plans.models.predictions import score_readmission_risk
+from aftercare.plans.models.predictions import READMISSION, score_readmission_risk
+from aftercare.plans.models.regression import GroupedRegression, NotSettled, Regression
+from aftercare.plans.models.segments import care_segments
 from aftercare.sources.workspace import checkpoint
 from tests.brute_force import fit_logistic, logistic
 from tests.builders import day
@@ -61,18 +63,18 @@ def test_risk_model_reaches_the_minimum(spark, data, stated_examples, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/coefficients").count() == terms.shape[1]
 
 
-def test_calibration_adds_up_the_fitted_risks_by_band(examples, stated_examples):
+def test_calibration_adds_up_the_fitted_risks_by_band(spark, data, stated_examples):
     terms, fitted = fit_shared_terms(stated_examples)
     cases = stated_examples.assign(risk=logistic(terms @ fitted))
     expected = [
         (band / 20, len(own), int(own.readmitted.sum()), own.risk.sum(), own.readmitted.sum() / own.risk.sum())
         for band, own in cases.groupby(np.floor(cases.risk * 20))
     ]
-    assert_rows(calibration_bands(examples), expected, tolerance=1e-8)
+    assert_rows(queries.risk_model_calibration(spark, data), expected, tolerance=1e-8)
 
 
 @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"], ids=["effects broadcast", "effects shuffled"])
-def test_standardized_rates_reach_the_minimum(examples, stated_examples, configure, broadcast_limit):
+def test_standardized_rates_reach_the_minimum(spark, data, stated_examples, configure, broadcast_limit):
     configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     cases = stated_examples.dropna(subset="facility_id")
     shared, facilities = shared_terms(cases).to_numpy(float), pd.get_dummies(cases.facility_id)
@@ -84,14 +86,56 @@ def test_standardized_rates_reach_the_minimum(examples, stated_examples, configu
         sums = with_effect[own].sum(), without_effect[own].sum()
         counts = int(own.sum()), int(outcomes[own].sum())
         expected.append((facility, *counts, *sums, sums[0] / sums[1] * outcomes.mean()))
-    assert_rows(standardize_rates(examples), expected, tolerance=1e-8)
+    assert_rows(queries.risk_standardized_rates(spark, data), expected, tolerance=1e-8)
+
+
+def test_alerts_follow_the_fitted_risks(spark, data, stated_examples):
+    terms, fitted = fit_shared_terms(stated_examples)
+    dates = pd.DataFrame(stated_rows(data, "snf_case_flags")).set_index(["member_id", "case_id"]).index_discharge_date
+    quarters = dates.map(lambda each: each.replace(month=(each.month - 1) // 3 * 3 + 1, day=1)).rename("quarter")
+    cases = stated_examples.assign(risk=logistic(terms @ fitted)).join(quarters, on=["member_id", "case_id"])
+    carried, expected = {}, []
+    for (facility, quarter), own in cases.groupby(["facility_id", "quarter"]):
+        evidence = max(1.0, carried.get(facility, 1) * 2.0 ** own.readmitted.sum() / (1 + own.risk).prod())
+        carried[facility] = 1 if evidence >= 20 else evidence
+        counts = len(own), int(own.readmitted.sum())
+        expected.append((facility, quarter, *counts, own.risk.sum(), evidence, bool(evidence >= 20)))
+    assert_rows(queries.facility_rate_alerts(spark, data), expected, tolerance=1e-7)
+
+
+def test_thousands_of_chapters_match_a_dense_solver(spark):
+    draw, size = np.random.default_rng(0), 4_200
+    chapters = [chr(0x4E00 + number % 2_100) for number in range(size)]
+    cases = pd.DataFrame({"age": draw.normal(size=size), "chapter": chapters, "facility": draw.integers(0, 20, size)})
+    cases["label"] = (draw.random(size) < logistic(cases.age + cases.facility / 20 - 1)).astype(float)
+    design = np.column_stack([np.ones(size), cases.age, pd.get_dummies(cases.chapter), pd.get_dummies(cases.facility)])
+    expected = fit_logistic(design, cases.label.to_numpy(), [0] + [1] * 2_101 + [8] * 20)
+    model = GroupedRegression(spark.createDataFrame(pa.table(cases)), ["age"], "chapter", "facility", 8.0).fit()
+    assert model.coefficients == pytest.approx(expected[:-20], abs=1e-7)
+    assert_rows(model.effects, enumerate(expected[-20:]), tolerance=1e-5)
+
+
+def test_a_fit_that_has_not_settled_is_an_error(spark, sample_data):
+    given = frame(spark, "age double, chapter string, label double", [(-1.0, "a", 0.0), (2.0, "a", 1.0)] * 20)
+    with pytest.raises(NotSettled):
+        Regression(given, ["age"], "chapter").fit(max_steps=2)
+    tables = TableFolder(spark, sample_data)
+    with pytest.raises(NotSettled):
+        care_segments(tables["claims"], tables["members"], starts=1, max_steps=1)
+
+
+def test_no_two_facilities_share_an_effect(spark, tmp_path):
+    factors = [f"0D AS {name}" for name in RISK_FACTORS]
+    cases = spark.range(70_000).selectExpr(*factors, "'J' AS dx_chapter", "id AS facility_id", "id % 2D AS label")
+    READMISSION.learn(cases, str(tmp_path))
+    assert READMISSION.score(cases, str(tmp_path)).where("score * (label - 0.5) > 0.01").count() == 70_000
 
 
 def test_a_step_that_overshoots_is_taken_back(spark):
     rows = [(0.0, "a", f"F{number % 3}", 0.0) for number in range(300)] + [(12.0, "a", "F0", 1.0)] * 3
     rows += [(12.0, "a", "F1", 0.0)]
     given = frame(spark, "age double, chapter string, facility string, label double", rows)
-    model = GroupedLogisticModel(given, ["age"], "chapter", "facility", 8.0).fit()
+    model = GroupedRegression(given, ["age"], "chapter", "facility", 8.0).fit()
     cases = model.scored().toPandas()
     residuals = logistic(cases.score + cases.effect) - cases.label
     by_facility = residuals.groupby(cases.facility).sum() + 8 * cases.groupby("facility").effect.first()
