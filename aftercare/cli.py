@@ -10,13 +10,13 @@ from aftercare.catalog import JOBS
 from aftercare.functions.rates import FLAG_PREFIX
 from aftercare.operators.reconcile import count_differences, list_differences
 from aftercare.plans.intake.loading import flag_csv_folder
-from aftercare.plans.measure.run import readmission_flags
-from aftercare.plans.upkeep.batches import BatchedRun
+from aftercare.plans.intake.warehouse import flag_warehouse
+from aftercare.plans.upkeep.golden import check_against_golden
 from aftercare.session import build_session
 from aftercare.settings import STANDARD, MeasureSettings
 from aftercare.sources import files
 from aftercare.sources.naming import OWN_NAMES, Naming
-from aftercare.sources.tables import TableFolder, write_table
+from aftercare.sources.tables import write_table
 
 _THRESHOLDS = {name: value for name, value in asdict(STANDARD).items() if type(value) is int}
 
@@ -25,6 +25,10 @@ def _settings(args: argparse.Namespace) -> MeasureSettings:
     return MeasureSettings(window_scoped=args.window_scoped, **{name: getattr(args, name) for name in _THRESHOLDS})
 
 
+def _naming(args: argparse.Namespace) -> Naming:
+    return Naming(**json.loads(files.read_text(build_session(), args.names))) if args.names else OWN_NAMES
+
+
 def _list(args: argparse.Namespace) -> int:
     """List the jobs that `run` knows."""
     for name, job in JOBS.items():
@@ -35,7 +39,6 @@ def _list(args: argparse.Namespace) -> int:
 def _run(args: argparse.Namespace) -> int:
     """Run a job over a folder of Parquet tables and write what it returns to OUTPUT/result."""
     spark, job = build_session(), JOBS[args.job]
-    TableFolder(spark, args.data).verify()
     options = {"output": args.output} if "output" in inspect.signature(job).parameters else {}
     write_table(job(spark, args.data, **options), f"{args.output}/result")
     return 0
@@ -43,25 +46,24 @@ def _run(args: argparse.Namespace) -> int:
 
 def _measure(args: argparse.Namespace) -> int:
     """Flag every claim line of a folder of Parquet tables and write OUTPUT/flags."""
-    tables = TableFolder(build_session(), args.data).verify()
-    if args.batches:
-        run = BatchedRun(tables, f"{args.output}/batches", args.batches, _settings(args))
-        run.run()
-        flags = run.result()
-    else:
-        flags = readmission_flags(tables, _settings(args))
-    write_table(flags, f"{args.output}/flags")
+    flag_warehouse(build_session(), args.data, args.output, _naming(args), _settings(args), args.batches)
     return 0
 
 
 def _measure_csv(args: argparse.Namespace) -> int:
     """Load a folder of CSV tables strictly, flag every claim line and write OUTPUT/flags."""
-    spark = build_session()
-    naming = Naming(**json.loads(files.read_text(spark, args.names))) if args.names else OWN_NAMES
-    flag_csv_folder(spark, args.data, args.schemas, args.output, _settings(args), naming, not args.single_line)
+    flag_csv_folder(build_session(), args.data, args.schemas, args.output, _settings(args), _naming(args))
     return 0
 
 
+def _accept(args: argparse.Namespace) -> int:
+    """Hold a Parquet result to a golden CSV file. Write OUTPUT/findings, and exit with 1 if there are any."""
+    result = build_session().read.parquet(args.actual)
+    verdict, _ = check_against_golden(result, args.golden, args.schema, args.key, args.prefix, args.output)
+    verdict.show()
+    return 0 if verdict.first().passed else 1
+
+
 def _reconcile(args: argparse.Namespace) -> int:
     """Compare two Parquet results. If they differ, write OUTPUT/differences and exit with 1."""
     spark = build_session()
@@ -94,16 +96,17 @@ def _parser() -> argparse.ArgumentParser:
     from_csv = command(
         "measure-csv", _measure_csv, data="folder of NAME.csv tables", schemas="folder of schema files", output=output
     )
-    from_csv.add_argument("--names", help='JSON file with your names for "tables" and "columns" that differ')
-    from_csv.add_argument("--single-line", action="store_true", help="no value holds a line break; splits large files")
     for measuring in (measure, from_csv):
+        measuring.add_argument("--names", help='JSON file with your "tables", "columns" or "table_columns"')
         measuring.add_argument("--window-scoped", action="store_true", help="count only care in the risk window")
         for name, default in _THRESHOLDS.items():
             measuring.add_argument(f"--{name.replace('_', '-')}", type=int, default=default, help=f"default {default}")
 
     reconcile = command("reconcile", _reconcile, expected="the stored result", actual="the new result", output=output)
-    reconcile.add_argument("--key", nargs="+", default=["line_id"], help="columns that pair the rows")
-    reconcile.add_argument("--prefix", default=FLAG_PREFIX, help="compare the columns that start with this")
+    accept = command("accept", _accept, actual="the result", golden="the CSV file", schema="its schema", output=output)
+    for comparing in (reconcile, accept):
+        comparing.add_argument("--key", nargs="+", default=["line_id"], help="columns that pair the rows")
+        comparing.add_argument("--prefix", default=FLAG_PREFIX, help="compare the columns that start with this")
     return parser
 
 

@@ -4,34 +4,53 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from aftercare.schemas import MEASURE_INPUTS
+from aftercare.schemas import MEASURED
 from aftercare.sources.tables import Tables
 
 
-def _rename(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
-    return rows.toDF(*[names.get(name, name) for name in rows.columns])
-
-
 @dataclass(frozen=True)
 class Naming:
-    """The warehouse's name for each table and column whose name differs from the library's."""
+    """A warehouse's names, by the library's.
+
+    Attributes:
+        tables: The tables whose names differ.
+        columns: The columns whose names differ, in whichever table they occur.
+        table_columns: All columns of a table, in place of ``columns``. Whatever is not listed is ignored.
+    """
 
     tables: Mapping[str, str] = field(default_factory=dict)
     columns: Mapping[str, str] = field(default_factory=dict)
+    table_columns: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
+
+    def table(self, name: str) -> str:
+        """The warehouse's name of a table."""
+        return self.tables.get(name, name)
+
+    def _columns_of(self, table: str) -> Mapping[str, str]:
+        return self.table_columns.get(table, {name: self.columns.get(name, name) for name in MEASURED[table]})
 
     def adopt(self, tables: Tables) -> dict[str, DataFrame]:
-        """The measure's four inputs under the library's names."""
-        sources = {name: self.tables.get(name, name) for name in MEASURE_INPUTS}
-        absent = [source for source in sources.values() if source not in tables]
+        """What the measure reads of its four inputs, under the library's names. Anything absent is an error."""
+        absent = [self.table(name) for name in MEASURED if self.table(name) not in tables]
         if absent:
             raise ValueError(f"The measure lacks the tables {', '.join(absent)}")
-        own_names = {theirs: ours for ours, theirs in self.columns.items()}
-        return {name: _rename(tables[source], own_names) for name, source in sources.items()}
+        return {name: self._adopt_table(name, tables[self.table(name)]) for name in MEASURED}
+
+    def _adopt_table(self, table: str, rows: DataFrame) -> DataFrame:
+        theirs, places = self._columns_of(table), {name.lower(): f"_{at}" for at, name in enumerate(rows.columns)}
+        found = {name: places.get(theirs.get(name, "").lower()) for name in MEASURED[table]}
+        absent = [theirs.get(name, name) for name, place in found.items() if place is None]
+        if absent:
+            raise ValueError(f"The table {self.table(table)} lacks the columns {', '.join(absent)}")
+        numbered = rows.toDF(*[f"_{at}" for at in range(len(rows.columns))])
+        return numbered.select(*[F.col(place).alias(name) for name, place in found.items()])
 
     def restore(self, result: DataFrame) -> DataFrame:
-        """A result under the warehouse's column names."""
-        return _rename(result, self.columns)
+        """A result under the warehouse's names for the columns of claims."""
+        theirs = {**self.columns, **self._columns_of("claims")}
+        return result.toDF(*[theirs.get(name, name) for name in result.columns])
 
 
 OWN_NAMES = Naming()

@@ -3,8 +3,10 @@
 import json
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from aftercare import TableFolder
+from aftercare.catalog import JOBS
 from aftercare.cli import main
 from aftercare.sources.csv_folder import export_csv_folder
 from tests.builders import CSV_FIELDS
@@ -22,10 +24,75 @@ def test_run_writes_the_result_beside_the_tables_of_the_job(spark, messy_data, t
     assert_rows(spark.read.parquet(f"{tmp_path}/result"), stated_rows(messy_data, "validate_claims"))
 
 
-def test_a_misnamed_column_stops_the_run(spark, tmp_path):
-    frame(spark, "member_id string, born date", []).write.parquet(f"{tmp_path}/members.parquet")
-    with pytest.raises(ValueError, match="dob"):
+def write_measured(spark, data, folder, without=""):
+    for name, fields in CSV_FIELDS.items():
+        TableFolder(spark, data)[name].select(fields).drop(without).write.parquet(f"{folder}/{name}.parquet")
+
+
+def test_the_measured_columns_are_enough(spark, messy_data, tmp_path):
+    write_measured(spark, messy_data, tmp_path)
+    assert_rows(JOBS["snf_readmission"](spark, str(tmp_path)), stated_rows(messy_data, "snf_readmission"))
+
+
+@pytest.mark.parametrize("column", ["dob", "readmit_yn"])
+def test_an_absent_column_stops_the_run(spark, messy_data, tmp_path, column):
+    write_measured(spark, messy_data, tmp_path, without=column)
+    with pytest.raises(ValueError, match=column):
         main(["measure", "--data", str(tmp_path), "--output", f"{tmp_path}/run"])
+    with pytest.raises(AnalysisException, match=column):
+        main(["run", "snf_readmission", "--data", str(tmp_path), "--output", f"{tmp_path}/run"])
+    assert not (tmp_path / "run").exists()
+
+
+def test_an_absent_table_stops_the_run(spark, tmp_path):
+    with pytest.raises(ValueError, match="claims, members"):
+        main(["measure", "--data", str(tmp_path), "--output", f"{tmp_path}/run"])
+
+
+def test_a_doubled_result_does_not_reconcile(spark, tmp_path):
+    for name, copies in {"once": 1, "twice": 2}.items():
+        frame(spark, "line_id long, snfrm_n int", [(1, 0), (2, 0), (3, 1)] * copies).write.parquet(f"{tmp_path}/{name}")
+    sides = ["--expected", f"{tmp_path}/once", "--actual", f"{tmp_path}/twice"]
+    assert main(["reconcile", *sides, "--output", str(tmp_path)]) == 1
+
+
+def test_a_renamed_warehouse_is_measured_and_held_to_a_golden_file(spark, messy_data, tmp_path):
+    columns = {name: {field: f"{name}.{field[::-1]}" for field in fields} for name, fields in CSV_FIELDS.items()}
+    columns["claims"]["line_id"] = "row_no"
+    for name, theirs in columns.items():
+        table = TableFolder(spark, messy_data)[name].select(*reversed(theirs)).toDF(*reversed(theirs.values()))
+        table.selectExpr("*", "'misleading' AS case_id").write.parquet(f"{tmp_path}/dw_{name}.parquet")
+    names = {"tables": {name: f"dw_{name}" for name in columns}, "table_columns": columns}
+    (tmp_path / "names.json").write_text(json.dumps(names))
+    folders = ["--data", str(tmp_path), "--output", str(tmp_path)]
+    assert main(["measure", *folders, "--names", f"{tmp_path}/names.json"]) == 0
+
+    fields = "row_no,long,true", "snfrm_numer_yn,string,true", "snfrm_denom_yn,string,true"
+    (tmp_path / "schema.csv").write_text("\n".join(["name,datatype,nullable", *fields]))
+
+    def accept(label, rows):
+        lines = [",".join(map(str, row)) for row in rows]
+        (tmp_path / f"{label}.csv").write_text("\n".join(["key,numer,denom", *lines]))
+        golden = ["--golden", f"{tmp_path}/{label}.csv", "--schema", f"{tmp_path}/schema.csv", "--key", "row_no"]
+        return main(["accept", "--actual", f"{tmp_path}/flags", *golden, "--output", f"{tmp_path}/{label}"])
+
+    extra, doubled, changed, *rest = flags = stated_rows(messy_data, "snf_readmission")
+    assert accept("sound", flags) == 0
+    assert accept("spoilt", [doubled, doubled, (*changed[:2], ""), (-(10**15), "N", "N"), ("", "", ""), *rest]) == 1
+    assert_rows(spark.read.parquet(f"{tmp_path}/spoilt/verdict"), [(len(flags) + 2, len(flags), 5, False)])
+    assert_rows(
+        spark.read.parquet(f"{tmp_path}/spoilt/findings"),
+        [
+            (extra.line_id, 0, 1, "extra", []),
+            (doubled.line_id, 2, 1, "repeated", []),
+            (changed.line_id, 1, 1, "changed", ["snfrm_denom_yn"]),
+            (-(10**15), 1, 0, "missing", []),
+            (None, 1, 0, "null_key", []),
+        ],
+    )
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        accept("malformed", [("1.5", "N", "N")])
+    assert not (tmp_path / "malformed").exists()
 
 
 def test_reconcile_tells_equal_runs_from_different_ones(spark, messy_data, tmp_path):
