@@ -8,6 +8,9 @@ INPATIENT_PREFIX = "I"
 REHAB_LINES = ("I11b", "I11c")
 SNF_LINE = "I31"
 
+# How the service lines of each kind of care begin.
+SERVICE_PREFIXES = {"inpatient": INPATIENT_PREFIX, "outpatient": "O", "doctor": "P", "pharmacy": "R"}
+
 # Stay types, and the short names that report columns use for them.
 ACUTE = "IP_Acute"
 SNF = "SNF"

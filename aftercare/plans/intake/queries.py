@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aftercare.plans.intake.deliveries import malformed_rows, typed_rows
+from aftercare.plans.intake.deliveries import malformed_rows, refused_ids, typed_rows
 from aftercare.plans.intake.loading import flag_csv_folder, flag_deliveries, load_deliveries
+from aftercare.plans.intake.repairs import write_repaired
 from aftercare.plans.intake.validation import split_claims
 from aftercare.schemas import MEASURE_INPUTS
 from aftercare.sources.csv_folder import export_csv_folder
@@ -16,7 +17,7 @@ def scan_csv_strict(spark: SparkSession, data: str, file_name: str = "claims.csv
     """The typed rows of all delivered claims files. One malformed row refuses its whole file."""
     tables = TableFolder(spark, data)
     lines, schema = tables["delivery_lines"], schemas_by_file(tables["schema_fields"])[file_name]
-    return typed_rows(lines, file_name, schema, refused=malformed_rows(lines, {file_name: schema}))
+    return typed_rows(lines, file_name, schema, refused_ids(malformed_rows(lines, {file_name: schema})))
 
 
 def quarantine_malformed_rows(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
@@ -56,3 +57,8 @@ def validate_claims(spark: SparkSession, data: str, output: str | None = None) -
     tables = TableFolder(spark, data)
     _, quarantine = split_claims(tables["claims"], tables["members"], output or new_folder(spark, "validated"))
     return quarantine.select("line_id", "reasons")
+
+
+def standardize_inputs(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+    """Write the measure's inputs with their ids, flags and codes in standard spelling, and list every repair."""
+    return write_repaired(TableFolder(spark, data), output or new_folder(spark, "standardized"))

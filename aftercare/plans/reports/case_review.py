@@ -13,16 +13,22 @@ from aftercare.settings import STANDARD, MeasureSettings
 from aftercare.sources.tables import Tables
 from aftercare.sources.workspace import checkpoint
 
+POINTER = ["member_id", "readmit_case_id"]
+
+
+def first_readmissions(stays: DataFrame, *details: str) -> DataFrame:
+    """Per pointer, the earliest unplanned stay that it names, as the struct ``target``."""
+    target = F.struct("line_id", "admit_date", *details).alias("target")
+    unplanned = stays.where(is_unplanned("planned_eligible_yn", "planned_yn"))
+    named = unplanned.select("member_id", F.col("case_id").alias("readmit_case_id"), target)
+    return first_per_group(named, POINTER, [F.asc_nulls_last("target.admit_date"), "target.line_id"])
+
 
 def readmitted_cases(tables: Tables, settings: MeasureSettings = STANDARD) -> DataFrame:
     """Each numerator case with its readmission: the earliest unplanned stay that its index stay points to."""
     measure = Measure(tables, settings, carry=["facility_id"])
-    pointer = ["member_id", "readmit_case_id"]
-    unplanned = measure.stays.where(is_unplanned("planned_eligible_yn", "planned_yn")).selectExpr(
-        "member_id", "case_id AS readmit_case_id", "struct(line_id, admit_date, principal_dx, facility_id) AS target"
-    )
-    earliest = first_per_group(unplanned, pointer, [F.asc_nulls_last("target.admit_date"), "target.line_id"])
-    flags = measure.index_flags.where(is_yes(NUMERATOR_FLAG)).join(earliest, pointer)
+    earliest = first_readmissions(measure.stays, "principal_dx", "facility_id")
+    flags = measure.index_flags.where(is_yes(NUMERATOR_FLAG)).join(earliest, POINTER)
     cases = attribute_cases(flags, tables["claims"], settings, carry=["facility_id", "target"])
     return cases.selectExpr(
         "member_id",

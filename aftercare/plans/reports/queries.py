@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from aftercare.plans.measure.run import Measure
 from aftercare.plans.reports.bootstrap import bootstrap_yearly_rates
 from aftercare.plans.reports.case_review import readmitted_cases, stratified_sample, top_diagnoses
+from aftercare.plans.reports.completion import case_lags, completed_counts
 from aftercare.plans.reports.facilities import facility_reliability, facility_scores, referral_flows
 from aftercare.plans.reports.members import SAMPLE_ONE_IN, member_years, write_member_sample
+from aftercare.plans.reports.panels import assign_members, panel_rates
 from aftercare.plans.reports.trends import monthly_rates, rate_cube, yearly_rates
-from aftercare.sources.tables import TableFolder
+from aftercare.plans.utilization.follow_up import last_receipt_date
+from aftercare.sources.tables import TableFolder, write_table
 from aftercare.sources.workspace import new_folder
 
 
@@ -68,3 +71,16 @@ def member_sample_rate(spark: SparkSession, data: str, output: str | None = None
     sample = write_member_sample(TableFolder(spark, data), output or new_folder(spark, "sample"))
     rates = yearly_rates(Measure(sample).denominator_cases)
     return rates.withColumn("estimated_cases", F.col("denominator") * SAMPLE_ONE_IN)
+
+
+def provider_panels(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+    """Assign members year by year to their main outpatient provider, and give each provider's rate."""
+    tables = TableFolder(spark, data)
+    assignments = write_table(assign_members(tables["claims"]), f"{output or new_folder(spark, 'panels')}/assignments")
+    return panel_rates(assignments, Measure(tables).denominator_cases)
+
+
+def case_completion_forecast(spark: SparkSession, data: str) -> DataFrame:
+    """Each month's denominator, numerator and rate as they are expected to end once all claims are in."""
+    tables = TableFolder(spark, data)
+    return completed_counts(case_lags(tables), last_receipt_date(tables["claims"]))

@@ -11,6 +11,7 @@ from aftercare.plans.utilization.follow_up import (
     lines_in_risk_windows,
     readmission_curve,
 )
+from aftercare.plans.utilization.history import look_back_histories
 from aftercare.plans.utilization.links import courses_of_care, pointer_chains
 from aftercare.plans.utilization.volumes import members_served, monthly_member_sketches, stay_length_quantiles
 from aftercare.sources.tables import TableFolder, write_table
@@ -88,3 +89,9 @@ def approx_members_served(spark: SparkSession, data: str, output: str | None = N
 def approx_stay_length_quantiles(spark: SparkSession, data: str) -> DataFrame:
     """Typical and long lengths of stay per facility and stay type."""
     return stay_length_quantiles(build_stays(TableFolder(spark, data), ["facility_id"]))
+
+
+def index_stay_history(spark: SparkSession, data: str) -> DataFrame:
+    """Each index stay's care and diagnoses in the year before it, as known at discharge, for risk adjustment."""
+    tables = TableFolder(spark, data)
+    return look_back_histories(build_stays(tables, ["transferred"]), tables["claims"])

@@ -32,7 +32,12 @@ JOBS_THAT_NOTICE_EMPTINESS = [
     "planned_flag_imputation",
     "snf_stay_length_model",
     "member_care_segments",
+    "facility_rate_alerts",
+    "case_completion_forecast",
+    "index_stay_history",
     "stream_inpatient_stays",
+    "stream_measure_flags",
+    "stream_snf_transfers",
 ]
 
 
