@@ -42,16 +42,23 @@ def without_broadcasts(configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
+def data_folder(name: str) -> str:
+    """One of the folders of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_data() -> str:
     """A thousand members with realistic histories."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data() -> str:
     """Ten thousand members: enough readmissions to score a prediction."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -6,9 +6,12 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from aftercare.plans.reports.queries import bootstrap_rate_interval
+from aftercare.plans.reports.queries import bootstrap_rate_interval, member_sample_rate
 from aftercare.plans.utilization import queries
+from aftercare.plans.utilization.volumes import members_served
+from aftercare.schemas import MEASURE_INPUTS
 from tests.brute_force import connected_sets
+from tests.builders import claim, write_tables
 from tests.compare import assert_rows, query, stated_rows
 
 
@@ -36,6 +39,22 @@ def test_member_estimates_are_close_for_months_and_years(spark, data):
         assert row.members_estimate == pytest.approx(len(set(members[row.service_group, row.period])), rel=0.03, abs=1)
 
 
+def test_stored_sketches_of_two_loads_combine_without_double_counting(spark, tmp_path):
+    for load, members in {"june": "ABB", "july": "BC"}.items():
+        lines = [claim(None, 0 if load == "june" else 30, 40, member_id=member) for member in members]
+        queries.approx_members_served(spark, write_tables(tmp_path / load, claims=lines), f"{tmp_path}/{load}")
+    sketches = spark.read.parquet(f"{tmp_path}/june/sketches", f"{tmp_path}/july/sketches")
+    expected = [("IP_Acute", "2023-06", 3, 2), ("IP_Acute", "2023-07", 2, 2), ("IP_Acute", "2023", 5, 3)]
+    assert_rows(members_served(sketches), expected)
+
+
+def test_the_written_sample_holds_the_whole_history_of_each_drawn_member(spark, sample_data, tmp_path):
+    member_sample_rate(spark, sample_data, str(tmp_path))
+    for name in MEASURE_INPUTS:
+        drawn = "" if name == "codes" else "WHERE sha256(member_id) < '2'"
+        assert_rows(spark.read.parquet(f"{tmp_path}/{name}.parquet"), query(sample_data, f"FROM {name} {drawn}"))
+
+
 def test_quantiles_are_lengths_that_occur_at_the_right_rank(spark, data):
     lengths = defaultdict(list)
     for stay in stated_rows(data, "inpatient_stays"):
