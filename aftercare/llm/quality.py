@@ -9,6 +9,7 @@ import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -167,7 +168,7 @@ def try_rules(
             began = time.thread_time()
             verdicts.append(rule.rejects(signals))
             seconds.append((time.thread_time() - began) / len(batch))
-        failed = [[rule.name for rule, fails in zip(rules, row, strict=True) if fails] for row in np.transpose(verdicts)]
+        failed = [[rule.name for rule in compress(rules, row)] for row in np.transpose(verdicts)]
         return {"failed": failed, "seconds": [seconds] * len(batch)}
 
     if not rules:

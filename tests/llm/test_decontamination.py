@@ -16,7 +16,8 @@ def shingles(text: str | None) -> set[tuple]:
 
 
 def matches(spark, rows, items, settings=ContainmentSettings()):
-    searched = find_benchmark_items(documents(spark, rows, "matches", "row", "found"), frame(spark, ITEMS, items), settings)
+    docs = documents(spark, rows, "matches", "row", "found")
+    searched = find_benchmark_items(docs, frame(spark, ITEMS, items), settings)
     assert searched.columns == ["doc_id", "text", "row", "found", "matches"]
     return searched.selectExpr("doc_id", "inline(matches)")
 

@@ -67,7 +67,8 @@ def test_held_out_documents_are_likelier_than_by_unigrams(spark, sample_data):
 
 
 def test_quality_verdicts_agree_with_the_labels(spark, sample_data):
-    labelled = queries.quality_verdicts(spark, sample_data).join(queries.read_table(spark, sample_data, "labels"), "doc_id")
+    labels = queries.read_table(spark, sample_data, "labels")
+    labelled = queries.quality_verdicts(spark, sample_data).join(labels, "doc_id")
     assert labelled.where("base_failed AND kept").isEmpty()
     assert np.mean([row.kept == row.quality for row in labelled.where("NOT base_failed").collect()]) > 0.99
 
@@ -78,7 +79,8 @@ def test_each_stage_takes_effect(spark, tmp_path, tokenizer_folder):
     # The password is made up.
     rows = [(1, clean), (1, clean), (2, f"{clean} more"), (3, None), (4, ""), (5, f"{prose(99, 2)} {item}")]
     rows += [(6, f"{prose(99, 3)} password: hunter2!"), (None, long)]
-    docs = documents(spark, rows, "row", "kept", "matches", "redacted").selectExpr("*", "bigint(length(text)) AS n_chars")
+    docs = documents(spark, rows, "row", "kept", "matches", "redacted")
+    docs = docs.selectExpr("*", "bigint(length(text)) AS n_chars")
 
     columns, kept = docs.dtypes, []
     for _, stage in corpus_pipeline.STAGES[:-1]:

@@ -24,9 +24,11 @@ def plain_probability(counts: Counter, gram: str, alphabet_size: int) -> float:
         return 1 / alphabet_size
     lower = plain_probability(Counter(each[1:] for each in counts), gram[1:], alphabet_size)
     followers = [count for each, count in counts.items() if each[:-1] == gram[:-1]]
+    if not followers:
+        return lower
     once, twice = (list(counts.values()).count(times) for times in (1, 2))
     discount = min(max(once / max(once + 2 * twice, 1), 0.1), 0.9)
-    return (max(counts[gram] - discount, 0) + discount * len(followers) * lower) / sum(followers) if followers else lower
+    return (max(counts[gram] - discount, 0) + discount * len(followers) * lower) / sum(followers)
 
 
 def test_probabilities_follow_the_definition_and_add_up_to_one():
@@ -42,7 +44,8 @@ def test_probabilities_follow_the_definition_and_add_up_to_one():
 
 @pytest.fixture(scope="module")
 def models(spark):
-    rows = [(lang, prose(5 + n % 200, n, own)) for lang, own in TONGUES.items() for n in range(900 if lang < "c" else 40)]
+    sizes = {"aa": 900, "bb": 900, "cc": 40}
+    rows = [(lang, prose(5 + n % 200, n, own)) for lang, own in TONGUES.items() for n in range(sizes[lang])]
     rows += [(None, "unlabelled text"), ("aa", None), ("dd", "1234"), rows[0]]
     return fit_languages(frame(spark, LABELLED, rows), LanguageSettings(sample_documents=2_400))
 
@@ -57,7 +60,8 @@ def test_held_out_texts_are_identified_and_seldom_rejected(spark, models):
 
 def test_an_unknown_language_is_rejected(spark, models):
     rows = [(n, prose(40, n, ["the", "ing", "and", "ro", "st"])) for n in range(30)]
-    assert all(row.rejected and row.lang_pred in TONGUES for row in identify_languages(documents(spark, rows), models).collect())
+    result = identify_languages(documents(spark, rows), models).collect()
+    assert all(row.rejected and row.lang_pred in TONGUES for row in result)
 
 
 def test_odd_rows(spark, models):

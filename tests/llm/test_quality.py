@@ -59,7 +59,8 @@ def test_a_rule_sees_only_what_the_earlier_ones_let_through():
         return signals.n_words > 2
 
     rules = [Rule("short", lambda signals: signals.n_words < 2), Rule("long", record)]
-    assert first_failures(Signals(pa.array(["a", "a b", "", "a b c"])), rules).to_pylist() == ["short", None, "short", "long"]
+    signals = Signals(pa.array(["a", "a b", "", "a b c"]))
+    assert first_failures(signals, rules).to_pylist() == ["short", None, "short", "long"]
     assert seen == ["a b", "a b c"]
 
 

@@ -92,18 +92,19 @@ def test_outcomes(spark):
         revisit("by_digest", 30, profile="http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
         (None,) * 9,
     ]
-    unresolved = [(name, "no_earlier_response", None, None, None) for name in ("early", "no_date", "no_url", "other_url")]
     expected = [
         ("same", "validated", "v1", 'Age: 9\r\nETag: "1"', 0),
         ("stale", "validator_mismatch", "v2", None, None),
         *[(None, "assumed", "v2", 'ETag: "2"', len(large))] * 2,
+        *[(name, "no_earlier_response", None, None, None) for name in ("early", "no_date", "no_url", "other_url")],
     ]
-    assert_rows(resolve(spark, records, "outcome", "response_id", "headers", F.length("payload")), expected + unresolved)
+    assert_rows(resolve(spark, records, "outcome", "response_id", "headers", F.length("payload")), expected)
 
 
 def test_a_dominant_url_is_resolved_across_ranges(spark, without_broadcasts):
     draw = random.Random(0)
-    captures = [(f"{n:04}", draw.randrange(500), f"{HOME}{draw.choice([7, 7, draw.randrange(30)])}") for n in range(2_000)]
+    urls = [f"{HOME}{draw.choice([7, 7, draw.randrange(30)])}" for _ in range(2_000)]
+    captures = [(f"{n:04}", draw.randrange(500), url) for n, url in enumerate(urls)]
     responses = [each for each in captures if draw.random() < (0.002 if each[2].endswith("/7") else 0.3)]
     expected = []
     for name, second, url in captures:

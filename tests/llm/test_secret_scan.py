@@ -28,7 +28,8 @@ def spans(docs, settings=ScanSettings()):
 
 def test_known_forms_equal_plain_regular_expressions(spark):
     draw = random.Random(1)
-    parts = ["token", "PassWd", "api_key", "toKen", "=", " = ", ":", '"', "AKIA", "A1B2C3D4", "0123456789ab", "😀", "\n"]
+    parts = ["token", "PassWd", "api_key", "toKen", "=", " = ", ":", '"']
+    parts += ["AKIA", "A1B2C3D4", "0123456789ab", "😀", "\n"]
     rows = odd_rows() + [(100 + n, "".join(draw.choices(parts, k=40))) for n in range(1_500)]
     rows += [(90, "token=token: abcdefg"), (91, "secret: 12345"), (92, "toKen=123456 ſecret=123456")]
     forms = [

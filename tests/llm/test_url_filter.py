@@ -1,7 +1,6 @@
 """The digest index against trying every rule on every URL."""
 
 import random
-import re
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +13,8 @@ RULES = "host string, path string, verdict string"
 
 
 def judged(spark, rules, urls, **options):
-    pages = frame(spark, "url string", [(url,) for url in urls]).selectExpr("*", "1 AS host", "2 AS rule", "3 AS verdict")
+    pages = frame(spark, "url string", [(url,) for url in urls])
+    pages = pages.selectExpr("*", "1 AS host", "2 AS rule", "3 AS verdict")
     index = build_rule_index(frame(spark, RULES, rules), **options)
     return judge_urls(pages, index, default="none").select("url", "host", "path", "rule", "verdict")
 
@@ -31,15 +31,17 @@ def test_verdicts_equal_those_of_trying_every_rule(spark):
     rules = [(host(), path(), draw.choice(["allow", "block"])) for _ in range(600)]
     expected = []
     for name, place in [(host(), path()) for _ in range(1_000)]:
-        fitting = [rule for rule in rules if re.search(rf"(^|\.){re.escape(rule[0])}$", name) and place.startswith(rule[1])]
+        fitting = [rule for rule in rules if f".{name}".endswith(f".{rule[0]}") and place.startswith(rule[1])]
         best = max(fitting, key=lambda rule: (len(rule[0] + rule[1]), len(rule[0]), rule[2]), default=None)
-        expected.append((f"http://{name}{place}?q=/", name, place, best and best[0] + best[1], best[2] if best else "none"))
+        decision = (best[0] + best[1], best[2]) if best else (None, "none")
+        expected.append((f"http://{name}{place}?q=/", name, place, *decision))
     assert {row[-1] for row in expected} == {"allow", "block", "none"}
     assert_rows(judged(spark, rules, [row[0] for row in expected], shard_bytes=2_000), expected)
 
 
 def test_odd_rules_and_urls(spark):
-    rules = [("ORG", "/", "allow"), ("bad.org", None, "block"), (None, "/", "block"), ("", "", "block"), ("net", "/", None)]
+    rules = [("ORG", "/", "allow"), ("bad.org", None, "block")]
+    rules += [(None, "/", "block"), ("", "", "block"), ("net", "/", None)]
     long_path = "/" + "p" * 200_000
     expected = [
         (None, "", "", None, "none"),
@@ -57,7 +59,8 @@ def test_odd_rules_and_urls(spark):
 
 def test_equal_digests_are_told_apart_by_the_stored_rule():
     shard = pa.record_batch({"digest": [1, 5, 5, 5, 9], "rule": ["a/", "b/", "c/", "d/", "e/"]})
-    assert probe(shard, pa.array(["d/", "x/", "b/", "e/", "z/"]), np.array([5, 5, 5, 9, 10])).tolist() == [3, -1, 1, 4, -1]
+    keys = pa.array(["d/", "x/", "b/", "e/", "z/"])
+    assert probe(shard, keys, np.array([5, 5, 5, 9, 10])).tolist() == [3, -1, 1, 4, -1]
 
 
 def test_empty_tables_and_oversized_lists(spark):
