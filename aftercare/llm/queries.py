@@ -12,13 +12,13 @@ from aftercare.llm.near_duplicates import near_copy_classes
 from aftercare.llm.pieces import encode_pieces
 from aftercare.llm.quality import judge_quality
 from aftercare.llm.secret_scan import KINDS, KNOWN_FORMS, find_secrets
-from aftercare.llm.token_files import encode_words, file_boundaries, read_token_files, write_token_files
+from aftercare.llm.token_files import TokenLayout, read_token_files, write_texts
 from aftercare.llm.url_filter import build_rule_index, judge_urls
 from aftercare.sources.workspace import new_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
-END_ID = 2
+TOKEN_LAYOUT = TokenLayout(id_bytes=2, end_id=2)
 
 # The host, path and verdict of each rule that pages are judged by.
 URL_RULES = """
@@ -128,11 +128,12 @@ def document_scores(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
-def stored_tokens(spark: SparkSession, data: str, output: str | None = None, tokenizers: str | None = None) -> DataFrame:
+def stored_tokens(
+    spark: SparkSession, data: str, output: str | None = None, tokenizers: str | None = None
+) -> DataFrame:
     """Write all documents as token files, and report the place, length and CRC of each as read back."""
     docs, folder = read_table(spark, data, "documents"), output or new_folder(spark, "tokens")
-    encoded = encode_words(docs, _tokenizer_file(tokenizers, WORD_TOKENIZER))
-    write_token_files(encoded, folder, file_boundaries(docs), id_bytes=2, end_id=END_ID)
+    write_texts(docs, _tokenizer_file(tokenizers, WORD_TOKENIZER), folder, TOKEN_LAYOUT)
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

@@ -4,7 +4,8 @@ A folder holds the files in ascending order of ``doc_id`` and, written last, a P
 ``manifest`` with a row per file. Tasks reach the folder through ``pyarrow.fs``.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import lru_cache
 from itertools import groupby
 from operator import itemgetter
@@ -32,7 +33,7 @@ _FILES = "name string, first_id long, last_id long, documents long, tokens long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 _SAMPLED_IDS_PER_FILE = 64
 _TOKENS_AT_ONCE = 1 << 20
-_SPACING_PROBE = " Two  words,\tor three\n\nlines: it's 12 34 "
+_PROBE = " Two  words,\tor three\n\nlines: it's 12 34, e.g. U.S.A.,said Dr. No... "
 
 
 @lru_cache(maxsize=2)
@@ -40,54 +41,100 @@ def _tokenizer(definition: str) -> Tokenizer:
     return Tokenizer.from_str(definition)
 
 
-def encode_words(docs: DataFrame, tokenizer_file: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """``doc_id`` and ``ids`` of each row, by a ``tokenizers`` file and without special tokens.
+def _split_bare_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Words, cut again before a comma or full stop that follows a-z. That leaves far fewer distinct ones."""
+    words, offsets = split_words(texts)
+    data, bounds = arrays.to_bytes(words)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = ((data[1:] == ord(",")) | (data[1:] == ord("."))) & (data[:-1] - ord("a") < 26)
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    return arrays.to_binary(data, cuts).view(pa.string()), np.searchsorted(cuts, bounds[offsets])
 
-    Each distinct word is encoded once, so a tokenizer that does not drop white space is refused.
-    A null or empty text has no ids. Null ids and repeated rows stay; other columns are ignored.
-    """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
-    def encode(words: list[str]) -> list[list[int]]:
-        encode_one = _tokenizer(definition.value).encode
-        return [encode_one(word, add_special_tokens=False).ids for word in words]
+@dataclass(frozen=True)
+class TokenLayout:
+    """How documents are written.
 
-    def finish(rows: pa.StructArray, ids: pa.ListArray) -> Columns:
-        return {"doc_id": rows.field("doc_id"), "ids": ids}
+    Attributes:
+        id_bytes: 2 or 4. A token id that is null or does not fit fails the job.
+        end_id: An id to append to each document.
+        file_count: Files of about equal numbers of documents; one per shuffle partition by default.
+    """
 
-    if sum(encode(_SPACING_PROBE.split()), []) != encode([_SPACING_PROBE])[0]:
-        raise ValueError("This tokenizer encodes white space, so its words cannot be encoded one by one")
-    blocks = WordBlocks.store(docs.select("doc_id", valid_text()), split_words, block_bytes)
-    size = _tokenizer(definition.value).get_vocab_size()
-    return encode_distinct_words(blocks, encode, size, finish, "doc_id long, ids array<int>")
+    id_bytes: int = 4
+    end_id: int | None = None
+    file_count: int | None = None
 
 
-def file_boundaries(docs: DataFrame, file_count: int | None = None) -> list[int]:
-    """The ids at which to begin new files for about equal numbers of documents; a file per shuffle partition by default."""
-    file_count = file_count or shuffle_partitions(docs)
+def _file_boundaries(docs: DataFrame, file_count: int) -> np.ndarray:
+    """The ids at which new files begin. They are fixed before any task runs, so a retry fills the same files."""
     ids = docs.select(F.col("doc_id").cast("long")).dropna()
     sample = np.sort(ids.orderBy(F.xxhash64("doc_id")).limit(_SAMPLED_IDS_PER_FILE * file_count).toArrow()["doc_id"])
-    return np.unique(sample[np.arange(1, file_count) * len(sample) // file_count]).tolist() if len(sample) else []
+    return np.unique(sample[np.arange(1, file_count) * len(sample) // file_count]) if len(sample) else sample
+
+
+def _frame_maker(docs: DataFrame, layout: TokenLayout) -> Callable[[pa.StructArray, pa.ListArray], Columns]:
+    """A function that compresses some of the documents, given their rows and their token ids."""
+    boundaries = _file_boundaries(docs, layout.file_count or shuffle_partitions(docs))
 
+    def make_frames(rows: pa.StructArray, lists: pa.ListArray) -> Columns:
+        doc_ids, (ids, offsets) = rows.field("doc_id"), arrays.from_lists(lists)
+        ids = ids.cast(pa.from_numpy_dtype(f"<u{layout.id_bytes}")).to_numpy()
+        if layout.end_id is not None:
+            ids, offsets = np.insert(ids, offsets[1:], layout.end_id), offsets + np.arange(len(offsets))
+        plain = arrays.to_binary(ids, offsets).to_pylist()
+        return {
+            "file": np.searchsorted(boundaries, doc_ids.fill_null(0), "right") * np.asarray(doc_ids.is_valid()),
+            "doc_id": doc_ids,
+            "data": list(map(zstandard.ZstdCompressor(write_checksum=True).compress, plain)),
+            "size": list(map(len, plain)),
+            "checksum": list(map(checksum, plain)),
+        }
 
-def _compress(encoded: DataFrame, boundaries: Sequence[int], id_bytes: int, end_id: int | None) -> DataFrame:
-    schema, id_type, boundaries = arrow_schema(_FRAMES), np.dtype(f"<u{id_bytes}"), np.array(boundaries, np.int64)
+    return make_frames
+
+
+def write_ids(encoded: DataFrame, folder: str, layout: TokenLayout = TokenLayout()) -> DataFrame:
+    """Write the ``ids`` of each ``doc_id`` to a folder that does not exist yet, and return its manifest.
+
+    Documents are compressed before they are shuffled into order. Null ``ids`` are an empty document.
+    Rows without a ``doc_id`` come first, and rows with the same one are all written, ordered by
+    their compressed bytes. Other columns are ignored, and an empty table gives an empty manifest.
+    """
+    make_frames, schema = _frame_maker(encoded, layout), arrow_schema(_FRAMES)
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compressor = zstandard.ZstdCompressor(write_checksum=True)
         for batch in batches:
             for first, end in arrays.portions(arrays.from_lists(batch["ids"])[1], _TOKENS_AT_ONCE):
-                doc_ids = batch["doc_id"][first:end]
-                ids, offsets = arrays.from_lists(batch["ids"][first:end])
-                ids = ids.cast(pa.from_numpy_dtype(id_type)).to_numpy()
-                if end_id is not None:
-                    ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
-                plain = arrays.to_binary(ids, offsets).to_pylist()
-                file = np.searchsorted(boundaries, doc_ids.fill_null(0), "right") * np.asarray(doc_ids.is_valid())
-                frames = [[compute(each) for each in plain] for compute in (compressor.compress, len, checksum)]
-                yield pa.record_batch([file, doc_ids, *frames], schema=schema)
+                yield pa.RecordBatch.from_pydict(make_frames(*batch[first:end].columns), schema)
+
+    return _write(encoded.select(F.struct("doc_id").alias("row"), "ids").mapInArrow(compress, _FRAMES), folder, layout)
 
-    return encoded.select(F.col("doc_id").cast("long"), "ids").mapInArrow(compress, _FRAMES)
+
+def write_texts(
+    docs: DataFrame,
+    tokenizer_file: str,
+    folder: str,
+    layout: TokenLayout = TokenLayout(),
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """Like :func:`write_ids`, for each ``text`` as a ``tokenizers`` file encodes it without special tokens.
+
+    Each distinct word is encoded once, so the tokenizer must drop white space and keep letters apart
+    from punctuation. One that fails a probe of that is refused. A null or empty text has no ids.
+    """
+    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+
+    def encode(words: list[str]) -> list[list[int]]:
+        encode_one = _tokenizer(definition.value).encode
+        return [encode_one(word, add_special_tokens=False).ids for word in words]
+
+    if sum(encode(_split_bare_words(pa.array([_PROBE]))[0].to_pylist()), []) != encode([_PROBE])[0]:
+        raise ValueError("This tokenizer gives other ids if words are encoded one by one")
+    blocks = WordBlocks.store(docs.select("doc_id", valid_text()), _split_bare_words, block_bytes)
+    size = _tokenizer(definition.value).get_vocab_size()
+    return _write(encode_distinct_words(blocks, encode, size, _frame_maker(docs, layout), _FRAMES), folder, layout)
 
 
 def _open(folder_uri: str, name: str) -> pa.NativeFile:
@@ -95,27 +142,8 @@ def _open(folder_uri: str, name: str) -> pa.NativeFile:
     return system.open_input_file(f"{folder}/{name}")
 
 
-def write_token_files(
-    encoded: DataFrame,
-    folder: str,
-    boundaries: Sequence[int] | None = None,
-    id_bytes: int = 4,
-    end_id: int | None = None,
-) -> DataFrame:
-    """Write the ``ids`` of each ``doc_id`` to a new folder, and return its manifest.
-
-    Documents are compressed before they are shuffled into order. Null ``ids`` are an empty document.
-    Rows without a ``doc_id`` come first, and rows with the same one are all written, ordered by
-    their compressed bytes. Other columns are ignored, and an empty table gives an empty manifest.
-
-    Args:
-        encoded: Rows with ``doc_id`` and ``ids``.
-        folder: Where to write. It must not exist yet.
-        boundaries: From :func:`file_boundaries`. Pass them if ``encoded`` is costly to compute twice.
-        id_bytes: 2 or 4. A token id that is null or does not fit fails the job.
-        end_id: An id to append to each document.
-    """
-    spark = encoded.sparkSession
+def _write(frames: DataFrame, folder: str, layout: TokenLayout) -> DataFrame:
+    spark = frames.sparkSession
     if files.exists(spark, folder):
         raise FileExistsError(folder)
     ship_package(spark)
@@ -126,13 +154,12 @@ def write_token_files(
         for number, own_rows in groupby(rows, itemgetter(0)):
             name = f"tokens-{number:08}.zst"
             with create_shared_file(uri, name) as stream:
-                write_frames(stream, (Frame(*row[1:]) for row in own_rows), id_bytes)
+                write_frames(stream, (Frame(*row[1:]) for row in own_rows), layout.id_bytes)
             with _open(uri, name) as stream:
                 written = TokenFile(stream)
             summary = name, *written.doc_ids[[0, -1]].tolist(), len(written.doc_ids), written.starts[-1]
             yield pa.record_batch([[value] for value in summary], schema=schema)
 
-    frames = _compress(encoded, file_boundaries(encoded) if boundaries is None else boundaries, id_bytes, end_id)
     ordered = frames.repartition("file").sortWithinPartitions("file", "doc_id", "data")
     manifest = ordered.mapInArrow(write, _FILES).toArrow().sort_by("name")
     manifest = manifest.append_column("start", pa.array(arrays.offsets_of(manifest["tokens"].to_numpy())[:-1]))
@@ -153,7 +180,8 @@ def read_token_files(spark: SparkSession, folder: str, doc_ids: Sequence[int] |
     def may_hold_wanted(first_id: int | None, last_id: int | None) -> bool:
         if wanted is None or last_id is None:
             return wanted is None
-        return np.searchsorted(wanted, last_id, "right") > (0 if first_id is None else np.searchsorted(wanted, first_id))
+        too_low = 0 if first_id is None else np.searchsorted(wanted, first_id)
+        return np.searchsorted(wanted, last_id, "right") > too_low
 
     def read_file(file: TokenFile, start: int) -> Iterator[pa.RecordBatch]:
         positions = np.arange(len(file.doc_ids))

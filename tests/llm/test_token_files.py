@@ -1,6 +1,8 @@
 """Seekable token files: round trips, random access and damage."""
 
 import io
+import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -8,8 +10,8 @@ import zstandard
 from tokenizers import Tokenizer
 
 from aftercare.llm.seekable import CorruptFile, Frame, TokenFile, checksum, write_frames
-from aftercare.llm.token_files import encode_words, file_boundaries, read_token_files, write_token_files
-from tests.compare import assert_rows, frame
+from aftercare.llm.token_files import TokenLayout, read_token_files, write_ids, write_texts
+from tests.compare import frame
 from tests.llm.corpus import documents, odd_rows
 
 ENCODED = "doc_id long, ids array<int>"
@@ -21,23 +23,26 @@ def read_back(spark, folder, doc_ids=None):
     return [(row.doc_id, row.start, np.frombuffer(row.ids, "<u4").tolist()) for row in rows]
 
 
-def test_words_are_encoded_as_whole_texts_are(spark, tokenizer_folder):
-    path = str(tokenizer_folder / "word_bpe_49k.json")
+def test_words_are_encoded_as_whole_texts_are(spark, tokenizer_folder, tmp_path):
+    draw, path = random.Random(0), str(tokenizer_folder / "word_bpe_49k.json")
+    parts = [" ", "\n", "\u00a0", ".", ",", "!", "'", "s", "The", "é", "\u0301", "Σ", "1", "<|endoftext|>"]
+    rows = odd_rows() + [(100 + n, "".join(draw.choices(parts, k=draw.randint(1, 25)))) for n in range(1_000)]
     library = Tokenizer.from_file(path)
-    expected = [(doc_id, library.encode(text or "", add_special_tokens=False).ids) for doc_id, text in odd_rows()]
-    assert_rows(encode_words(documents(spark, odd_rows(), "ids", "word"), path, block_bytes=5_000), expected)
+    expected = Counter((doc_id, *library.encode(text or "", add_special_tokens=False).ids) for doc_id, text in rows)
+    write_texts(documents(spark, rows, "ids", "word"), path, str(tmp_path / "t"), block_bytes=10_000)
+    assert Counter((doc_id, *ids) for doc_id, _, ids in read_back(spark, tmp_path / "t")) == expected
 
 
-def test_a_tokenizer_that_encodes_white_space_is_refused(spark, tokenizer_folder):
-    with pytest.raises(ValueError, match="white space"):
-        encode_words(documents(spark, []), str(tokenizer_folder / "byte_bpe_50k.json"))
+def test_a_tokenizer_that_encodes_white_space_is_refused(spark, tokenizer_folder, tmp_path):
+    with pytest.raises(ValueError, match="one by one"):
+        write_texts(documents(spark, []), str(tokenizer_folder / "byte_bpe_50k.json"), str(tmp_path / "t"))
 
 
 def test_files_hold_all_documents_in_order_for_any_decoder(spark, tmp_path):
     rows = [(7 * n % 101, list(range(n, 3 * n))) for n in range(101)] + [(500, [65_535, 0] * 600_000)]
     encoded = frame(spark, ENCODED, rows).repartition(4)
     folder = tmp_path / "token files"
-    manifest = write_token_files(encoded, str(folder), file_boundaries(encoded, 5), id_bytes=2, end_id=2)
+    manifest = write_ids(encoded, str(folder), TokenLayout(id_bytes=2, end_id=2, file_count=5))
 
     ordered = [(doc_id, [*ids, 2]) for doc_id, ids in sorted(rows)]
     starts = np.cumsum([0] + [len(ids) for _, ids in ordered])
@@ -51,29 +56,29 @@ def test_files_hold_all_documents_in_order_for_any_decoder(spark, tmp_path):
 def test_null_and_repeated_rows_are_all_written(spark, tmp_path):
     rows = [(5, [70_000]), (None, [1, 2]), (5, [70_000]), (0, None), (-3, [9]), (8, [])]
     encoded = frame(spark, ENCODED, rows).selectExpr("*", "'clash' AS file", "'clash' AS data")
-    write_token_files(encoded, str(tmp_path / "t"))
+    write_ids(encoded, str(tmp_path / "t"))
     everything = [(None, 0, [1, 2]), (-3, 2, [9]), (0, 3, []), (5, 3, [70_000]), (5, 4, [70_000]), (8, 5, [])]
     assert read_back(spark, tmp_path / "t") == everything
     assert read_back(spark, tmp_path / "t", [0, 5, 99]) == everything[2:5]
     with pytest.raises(FileExistsError):
-        write_token_files(encoded, str(tmp_path / "t"))
+        write_ids(encoded, str(tmp_path / "t"))
 
 
 def test_an_empty_table(spark, tmp_path):
-    assert write_token_files(frame(spark, ENCODED, []), str(tmp_path / "t")).count() == 0
+    assert write_ids(frame(spark, ENCODED, []), str(tmp_path / "t")).count() == 0
     assert read_back(spark, tmp_path / "t") == []
 
 
 @pytest.mark.parametrize("ids", [[65_536], [-1], [None]])
 def test_an_id_that_does_not_fit_fails_the_job(spark, tmp_path, ids):
     with pytest.raises(Exception, match="ArrowInvalid"):
-        write_token_files(frame(spark, ENCODED, [(1, ids)]), str(tmp_path / "t"), id_bytes=2)
+        write_ids(frame(spark, ENCODED, [(1, ids)]), str(tmp_path / "t"), TokenLayout(id_bytes=2))
     assert not (tmp_path / "t" / "manifest").exists()
 
 
 def test_only_requested_frames_are_read(spark, tmp_path):
     rows = [(n, [n] * 50) for n in range(10)]
-    write_token_files(frame(spark, ENCODED, rows), str(tmp_path / "t"), boundaries=[5])
+    write_ids(frame(spark, ENCODED, rows), str(tmp_path / "t"), TokenLayout(file_count=2))
     first, second = sorted((tmp_path / "t").glob("*.zst"))
     # Damage made for the test: the frame of document 0, and all of the second file.
     first.write_bytes(b"????" + first.read_bytes()[4:])
