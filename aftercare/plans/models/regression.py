@@ -94,14 +94,17 @@ def _conjugate_gradients(times: Callable[[np.ndarray], np.ndarray], near: _Curva
     """Solve ``times(x) = target``, given a matrix that is near the one which ``times`` applies."""
     solution, residual, direction = np.zeros_like(target), target, near.solve(target)
     size = first_size = residual @ direction
-    while size > _RESIDUAL_SHARE**2 * first_size:
+    # Without rounding, there would be at most one step per unknown.
+    for _ in range(10 * len(target)):
+        if size <= _RESIDUAL_SHARE**2 * first_size:
+            return solution
         image = times(direction)
         length = size / (direction @ image)
         solution, residual = solution + length * direction, residual - length * image
         guess = near.solve(residual)
         size, former_size = residual @ guess, size
         direction = guess + size / former_size * direction
-    return solution
+    raise NotSettled("A Newton step could not be solved for")
 
 
 class Regression:

@@ -172,7 +172,7 @@ def test_decorating_again_replaces_the_flags(tables):
     [
         (["line_id", "admits AS other_n"], "other_n"),
         (["admits AS snfrm_n"], "line_id"),
-        (["line_id div 2 AS line_id", "admits AS snfrm_n"], "repeats"),
+        (["line_id % 2 AS line_id", "admits AS snfrm_n"], "repeats"),
     ],
 )
 def test_a_foreign_keyless_or_repeating_result_is_refused(spark, messy_data, tmp_path, monkeypatch, columns, complaint):
