@@ -98,7 +98,7 @@ class LanguageModels:
 def _sample(labelled: DataFrame, size: int) -> DataFrame:
     """Distinct texts, drawn by their hash so that the sample depends on neither ids nor partitions."""
     labelled = labelled.where("lang IS NOT NULL").select(F.col("lang").cast("string"), valid_text())
-    counts = dict(labelled.groupBy("lang").count().collect())
+    counts = dict(labelled.groupBy("lang").agg(F.approx_count_distinct("text")).collect())
     lots = F.array(*[F.lit(_LOTS * size / len(counts) / count) for count in counts.values()]).cast("array<double>")
     winning = F.map_from_arrays(F.lit(list(counts)).cast("array<string>"), lots)[F.col("lang")]
     drawn = labelled.where(F.pmod(F.xxhash64("text"), F.lit(_LOTS)) < winning).distinct()

@@ -64,6 +64,11 @@ def test_an_unknown_language_is_rejected(spark, models):
     assert all(row.rejected and row.lang_pred in TONGUES for row in result)
 
 
+def test_a_language_of_nothing_but_copies_is_still_learned(spark):
+    rows = [("cc", prose(30, 0, TONGUES["cc"]))] * 5_000 + [("aa", prose(30, n)) for n in range(100)]
+    assert fit_languages(frame(spark, LABELLED, rows), LanguageSettings(sample_documents=20)).languages == ["aa", "cc"]
+
+
 def test_odd_rows(spark, models):
     rows = [*odd_rows(), (99, "12 + 34 ́")]
     result = identify_languages(documents(spark, rows, "score", "lang_pred"), models).collect()
