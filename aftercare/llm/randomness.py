@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from string import ascii_lowercase, ascii_uppercase, digits
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 
@@ -28,10 +28,16 @@ class Encoding:
         self.name = name
         self.alphabet = "".join(classes)
         self.characters = frozenset(self.alphabet)
+        lacking = {ord(letter): letter.swapcase() for letter in ascii_letters if letter not in self.characters}
+        self._respelling = {code: other if other in self.characters else None for code, other in lacking.items()}
         self._class_sizes = np.array([len(each) for each in classes])
         self._ranks = np.zeros(128, np.int64)
         self._ranks[list(self.alphabet.encode())] = np.arange(len(self.alphabet))
 
+    def spell(self, letters: str) -> str:
+        """Letters as far as this alphabet can write them, if need be in their other case."""
+        return letters.translate(self._respelling)
+
     def test(self, tokens: Sequence[str]) -> dict[str, np.ndarray]:
         """The p-value of each test for each token of two or more characters of this alphabet."""
         size = len(self.alphabet)

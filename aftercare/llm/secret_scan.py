@@ -96,10 +96,8 @@ def _decoys(texts: pa.Array, candidates: Sequence[_Token], settings: ScanSetting
     spelled, decoys = {}, []
     for token in candidates:
         if (token.doc, token.encoding) not in spelled:
-            allowed = ENCODINGS[token.encoding].characters
-            letters = "".join(word.title() for word in _WORD.findall(texts[token.doc].as_py()))
-            recased = (letter if letter in allowed else letter.swapcase() for letter in letters)
-            spelled[token.doc, token.encoding] = "".join(letter for letter in recased if letter in allowed)
+            letters = "".join(map(str.title, _WORD.findall(texts[token.doc].as_py())))
+            spelled[token.doc, token.encoding] = ENCODINGS[token.encoding].spell(letters)
         prose, length = spelled[token.doc, token.encoding], len(token.text)
         stretches = len(prose) // length
         starts = ((token.start + step) % stretches * length for step in range(min(settings.decoys, stretches)))
