@@ -3,9 +3,10 @@
 Spark sorts the rules by their 64-bit xxHash into files. Tasks map those files into memory, so the
 workers of a machine share one copy and touch only the pages that a search visits. A batch of URLs
 is probed by vectorised binary search, and a hit counts only if the stored rule equals the probe.
+
+If the files are too large to copy to every executor, the probes are shuffled to them instead.
 """
 
-import math
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -15,20 +16,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyarrow.fs import FileSystem
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aftercare.functions.ascii import ascii_lower
 from aftercare.llm import arrays
-from aftercare.llm.tasks import Columns, create_shared_file, ship_package, valid_text, with_text_columns
+from aftercare.llm.tasks import Columns, create_shared_file, map_portions, ship_package, valid_text, with_text_columns
+from aftercare.operators.skew import salted_join
 from aftercare.sources import files
 from aftercare.sources.workspace import materialize, new_folder
 
-MAX_INDEX_BYTES = 32 << 30
+COPIED_BYTES = 8 << 30
 SHARD_BYTES = 64 << 20
 # The seed of Spark's ``xxhash64``.
 _SEED = 42
+_DECISION = "rule string, verdict string"
 _AFTER_SCHEME = r"://([^/?#]*)([^?#]*)"
 
 
@@ -48,34 +52,45 @@ def probe(shard: pa.RecordBatch, keys: pa.Array, key_digests: np.ndarray) -> np.
     return rows
 
 
-@lru_cache(maxsize=2 * MAX_INDEX_BYTES // SHARD_BYTES)
+@lru_cache(maxsize=2 * COPIED_BYTES // SHARD_BYTES)
 def _mapped(name: str) -> pa.RecordBatch:
     return pa.ipc.open_file(pa.memory_map(SparkFiles.get(name))).get_batch(0)
 
 
+@lru_cache(maxsize=1)
+def _fetched(folder_uri: str, name: str) -> pa.RecordBatch:
+    system, folder = FileSystem.from_uri(folder_uri)
+    with system.open_input_file(f"{folder}/{name}") as stream:
+        return pa.ipc.open_file(stream).get_batch(0)
+
+
 @dataclass(frozen=True)
 class RuleIndex:
     """The files of a rule list, and the path lengths that occur with each number of host labels."""
 
+    folder_uri: str
+    is_copied: bool
     shard_count: int
     names: dict[int, str]
     path_lengths: dict[int, list[int]]
 
-    def _look_up(self, keys: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def look_up(self, keys: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Whether each key is a rule, and whether that rule blocks."""
         codes, keys = arrays.number_distinct(keys)
         key_digests = digests(keys)
         shard_numbers = key_digests % self.shard_count
         is_rule, blocks = np.zeros((2, len(keys)), bool)
-        for number in self.names.keys() & set(shard_numbers.tolist()):
-            shard, own = _mapped(self.names[number]), np.flatnonzero(shard_numbers == number)
+        for number in sorted(self.names.keys() & set(shard_numbers.tolist())):
+            shard = _mapped(self.names[number]) if self.is_copied else _fetched(self.folder_uri, self.names[number])
+            own = np.flatnonzero(shard_numbers == number)
             rows = probe(shard, keys.take(own), key_digests[own])
             is_rule[own] = rows >= 0
             blocks[own[rows >= 0]] = shard["blocks"].take(rows[rows >= 0])
         return is_rule[codes], blocks[codes]
 
-    def _probes(self, hosts: pa.Array, paths: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    def probes(self, locations: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array]]:
         """For each shape of rule, from few labels to many: the URLs it could fit, and the rule that would."""
+        hosts, paths = pc.extract_regex(locations, r"(?s)^(?P<host>[^/]*)(?P<path>.*)$").flatten()
         dots, lengths = pc.count_substring(hosts, ".").to_numpy(), pc.utf8_length(paths).to_numpy()
         for labels, path_lengths in sorted(self.path_lengths.items()):
             domains = pc.extract_regex(hosts, rf"(?:^|\.)(?P<domain>[^.]*(?:\.[^.]*){{{labels - 1}}})$").field(0)
@@ -86,11 +101,10 @@ class RuleIndex:
 
     def judge(self, locations: pa.Array) -> Columns:
         """The longest ``rule`` that fits each host with its path, and that rule's ``verdict``."""
-        parts = pc.extract_regex(locations, r"(?s)^(?P<host>[^/]*)(?P<path>.*)$")
         rules, verdicts = np.full((2, len(locations)), None, object)
         longest = np.zeros(len(locations), np.int64)
-        for urls, keys in self._probes(parts.field("host"), parts.field("path")):
-            is_rule, blocks = self._look_up(keys)
+        for urls, keys in self.probes(locations):
+            is_rule, blocks = self.look_up(keys)
             lengths = pc.utf8_length(keys).to_numpy()
             wins = is_rule & (lengths >= longest[urls])
             longest[urls[wins]] = lengths[wins]
@@ -99,27 +113,23 @@ class RuleIndex:
         return {"rule": rules, "verdict": verdicts}
 
 
-def build_rule_index(
-    rules: DataFrame, shard_bytes: int = SHARD_BYTES, max_index_bytes: int = MAX_INDEX_BYTES
-) -> RuleIndex:
+def build_rule_index(rules: DataFrame, shard_bytes: int = SHARD_BYTES, copied_bytes: int = COPIED_BYTES) -> RuleIndex:
     """Index rows of ``host``, ``path`` and ``verdict`` for this session.
 
     A null or empty path fits all paths. Rules without a host, with a slash in it, with a path that
     does not begin with one, or with a verdict other than ``allow`` and ``block`` fit nothing. If a
-    rule is listed with both verdicts, it blocks. Every executor keeps the index on its disk, so a
-    list of more than ``max_index_bytes`` is refused.
+    rule is listed with both verdicts, it blocks. An index of up to ``copied_bytes`` is copied to the
+    disk of every executor; a larger one stays in the shared folder.
     """
     spark = rules.sparkSession
     usable = rules.select(ascii_lower(valid_text("host")).alias("host"), valid_text("path"), "verdict").where(
         "verdict IN ('allow', 'block') AND host RLIKE '^[^/]+$' AND (path = '' OR startswith(path, '/'))"
     )
     table = materialize(usable.groupBy("host", "path").agg(F.expr("bool_or(verdict = 'block') AS blocks")))
-    size = table.selectExpr("sum(octet_length(host) + octet_length(path) + 12)").first()[0] or 1
-    if size > max_index_bytes:
-        raise ValueError(f"The rules take {size} bytes, but each executor may hold only {max_index_bytes}")
+    size = table.selectExpr("sum(octet_length(host) + octet_length(path) + 12)").first()[0] or 0
     ship_package(spark)
     uri, label = files.qualified(spark, new_folder(spark, "url-rules")), uuid.uuid4().hex
-    shard_count = math.ceil(size / shard_bytes)
+    shard_count = size // shard_bytes + 1
 
     def write_shard(rows: pa.Table) -> pa.Table:
         name = f"rules-{label}-{rows['shard'][0].as_py()}.arrow"
@@ -131,24 +141,48 @@ def build_rule_index(
     keyed = table.selectExpr("host || path AS rule", "xxhash64(host || path) AS digest", "blocks")
     sharded = keyed.withColumn("shard", F.pmod("digest", F.lit(shard_count))).groupBy("shard")
     names = dict(sharded.applyInArrow(write_shard, "shard long, name string").collect())
-    for name in names.values():
-        spark.sparkContext.addFile(f"{uri}/{name}")
+    if is_copied := size <= copied_bytes:
+        for name in names.values():
+            spark.sparkContext.addFile(f"{uri}/{name}")
     shapes = table.groupBy(F.size(F.split("host", r"\.")).alias("labels")).agg(F.collect_set(F.length("path")))
-    return RuleIndex(shard_count, names, dict(shapes.collect()))
+    return RuleIndex(uri, is_copied, shard_count, names, dict(shapes.collect()))
 
 
 def _url_part(group: int) -> Column:
     return F.regexp_extract(valid_text("url"), _AFTER_SCHEME, group)
 
 
+def _judge_at_the_shards(located: DataFrame, index: RuleIndex) -> DataFrame:
+    def list_probes(batch: pa.RecordBatch) -> Columns:
+        urls, keys = zip(*index.probes(batch["text"]), strict=True)
+        return {"location": batch["text"].take(np.concatenate(urls)), "text": pa.concat_arrays(keys)}
+
+    def keep_hits(batch: pa.RecordBatch) -> Columns:
+        is_rule, blocks = index.look_up(batch["text"])
+        hits, verdicts = batch.filter(is_rule), np.where(blocks[is_rule], "block", "allow")
+        return {"location": hits["location"], "rule": hits["text"], "verdict": verdicts}
+
+    rows = located.select(F.struct("*").alias("row"), F.concat("host", "path").alias("location"))
+    rows = materialize(rows.withColumn("row_no", F.monotonically_increasing_id()))
+    probes = map_portions(rows.selectExpr("location AS text").distinct(), list_probes, "location string, text string")
+    routed = probes.withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(index.shard_count))).hint("rebalance", "shard")
+    hits = map_portions(routed.sortWithinPartitions("shard"), keep_hits, f"location string, {_DECISION}")
+    longest = "max_by(struct(rule, verdict), struct(length(rule), length(substring_index(rule, '/', 1)))) AS best"
+    decided = salted_join(rows, hits.groupBy("location").agg(F.expr(longest)), ["location"], "left", ["row_no"])
+    return decided.select(F.col("row").dropFields("rule", "verdict").alias("row"), "best").select("row.*", "best.*")
+
+
 def judge_urls(pages: DataFrame, index: RuleIndex, default: str = "allow") -> DataFrame:
     """Add the ``host`` and ``path`` of each ``url``, the ``rule`` that decides it, and the ``verdict``.
 
     A rule fits its host and all subdomains if the path begins with the rule's. The longest rule
     wins, and of equally long ones that with the longer host. Without one, ``rule`` is null and the
     verdict is ``default``. A URL that is null or has no ``://`` has an empty host and path. Each row
-    is judged alone and without a shuffle. Columns with the added names are replaced.
+    is judged alone, and with a copied index nothing is shuffled. Columns with the added names are replaced.
     """
     located = pages.withColumns({"host": ascii_lower(_url_part(1)), "path": _url_part(2)})
-    judged = with_text_columns(located, index.judge, "rule string, verdict string", F.concat("host", "path"))
+    if index.is_copied:
+        judged = with_text_columns(located, index.judge, _DECISION, F.concat("host", "path"))
+    else:
+        judged = _judge_at_the_shards(located, index)
     return judged.withColumn("verdict", F.coalesce("verdict", F.lit(default)))

@@ -12,14 +12,19 @@ from tests.compare import assert_rows, frame
 RULES = "host string, path string, verdict string"
 
 
-def judged(spark, rules, urls, **options):
+@pytest.fixture(params=[1 << 30, 0], ids=["index copied", "probes shuffled"])
+def copied_bytes(request):
+    return request.param
+
+
+def judged(spark, copied_bytes, rules, urls):
     pages = frame(spark, "url string", [(url,) for url in urls])
     pages = pages.selectExpr("*", "1 AS host", "2 AS rule", "3 AS verdict")
-    index = build_rule_index(frame(spark, RULES, rules), **options)
+    index = build_rule_index(frame(spark, RULES, rules), shard_bytes=2_000, copied_bytes=copied_bytes)
     return judge_urls(pages, index, default="none").select("url", "host", "path", "rule", "verdict")
 
 
-def test_verdicts_equal_those_of_trying_every_rule(spark):
+def test_verdicts_equal_those_of_trying_every_rule(spark, copied_bytes):
     draw = random.Random(0)
 
     def host():
@@ -36,10 +41,10 @@ def test_verdicts_equal_those_of_trying_every_rule(spark):
         decision = (best[0] + best[1], best[2]) if best else (None, "none")
         expected.append((f"http://{name}{place}?q=/", name, place, *decision))
     assert {row[-1] for row in expected} == {"allow", "block", "none"}
-    assert_rows(judged(spark, rules, [row[0] for row in expected], shard_bytes=2_000), expected)
+    assert_rows(judged(spark, copied_bytes, rules, [row[0] for row in expected]), expected)
 
 
-def test_odd_rules_and_urls(spark):
+def test_odd_rules_and_urls(spark, copied_bytes):
     rules = [("ORG", "/", "allow"), ("bad.org", None, "block")]
     rules += [(None, "/", "block"), ("", "", "block"), ("net", "/", None)]
     long_path = "/" + "p" * 200_000
@@ -54,7 +59,7 @@ def test_odd_rules_and_urls(spark):
         ("file:///org/", "", "/org/", None, "none"),
         (f"://x.net{long_path}", "x.net", long_path, None, "none"),
     ]
-    assert_rows(judged(spark, rules, [row[0] for row in expected]), expected)
+    assert_rows(judged(spark, copied_bytes, rules, [row[0] for row in expected]), expected)
 
 
 def test_equal_digests_are_told_apart_by_the_stored_rule():
@@ -63,8 +68,6 @@ def test_equal_digests_are_told_apart_by_the_stored_rule():
     assert probe(shard, keys, np.array([5, 5, 5, 9, 10])).tolist() == [3, -1, 1, 4, -1]
 
 
-def test_empty_tables_and_oversized_lists(spark):
-    assert_rows(judged(spark, [], ["http://a/b"]), [("http://a/b", "a", "/b", None, "none")])
-    assert_rows(judged(spark, [("a", "/", "block")], []), [])
-    with pytest.raises(ValueError, match="each executor"):
-        judged(spark, [("a", "/", "block")], [], max_index_bytes=5)
+def test_empty_tables(spark, copied_bytes):
+    assert_rows(judged(spark, copied_bytes, [], ["http://a/b"]), [("http://a/b", "a", "/b", None, "none")])
+    assert_rows(judged(spark, copied_bytes, [("a", "/", "block")], []), [])
