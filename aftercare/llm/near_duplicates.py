@@ -7,8 +7,8 @@
 3. A text with too much weight in shingles of its own can resemble no other. The rest are sampled,
    and fall into one bucket per band of samples.
 4. Each text is compared with the most typical text of each of its buckets. That settles a large
-   group in linear time. Where a bucket still holds several classes, the pairs between them are
-   compared too, unless an exact bound rules them out.
+   group in linear time. A text that is unlike this pivot may still resemble others of the bucket.
+   Those pairs are narrowed by an exact prefix filter (Xiao et al., 2008), and compared too.
 
 The classes are therefore those that comparing all pairs of every bucket would give.
 """
@@ -37,6 +37,10 @@ from aftercare.sources.workspace import materialize
 BROADCAST_ROWS = 500_000
 _ROUNDING = 1e-6
 _PIECE_PAIRS = 200
+_SKETCHES = (
+    "node long, total double, shared double, buckets array<long>, "
+    "prefix array<struct<shingle: long, reach: double>>, shingles binary, weights binary"
+)
 # Each step ends in a stored table, so its shuffle files need not wait for a garbage collection.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -143,11 +147,26 @@ def _count_texts(shard: pa.RecordBatch) -> pa.Array:
     return pa.array(counts)
 
 
+def _prefix(shingles: np.ndarray, weights: np.ndarray, frequency: np.ndarray, threshold: float) -> list[tuple]:
+    """The shingles that can be the rarest which a text has in common with a near copy, each with its ``reach``.
+
+    The two then have at most the weight from that shingle on in common, which is enough only for a
+    copy whose total weight is within the reach.
+    """
+    order = np.argsort(frequency, kind="stable")
+    rest = np.cumsum(weights[order[::-1]], dtype=np.float64)[::-1]
+    is_possible = (rest >= threshold * rest[0]) & (frequency[order] > 1)
+    reach = rest[is_possible] * (1 + 1 / threshold) - rest[0]
+    return list(zip(shingles[order[is_possible]].view(np.int64).tolist(), reach.tolist(), strict=True))
+
+
 def _sketch(blocks: WordBlocks, text_count: int, settings: NearCopySettings) -> DataFrame:
     """The texts that may have a near copy, with their ``buckets`` and the shingles that they share with any text.
 
     ``total`` is the weight of all shingles of a text, and ``shared`` that of the listed ones.
+    ``prefix`` is the text's :func:`_prefix`.
     """
+    threshold, sample_count = settings.threshold - _ROUNDING, settings.bands * settings.band_samples
 
     def list_shingles(block: Block) -> Columns:
         sets = [shingles for _, shingles, _, _ in _shingle_sets(block, settings.shingle_words)]
@@ -162,25 +181,23 @@ def _sketch(blocks: WordBlocks, text_count: int, settings: NearCopySettings) ->
             weights = (counts * (2 - np.log(frequency) / math.log(max(text_count, 2)))).astype(np.float32)
             total = arrays.segment_sums(weights, offsets)
             shared = arrays.segment_sums(weights * (frequency > 1), offsets)
-            is_chosen = shared >= (settings.threshold - _ROUNDING) * total
+            is_chosen = shared >= threshold * total
             is_listed = (frequency > 1) & np.repeat(is_chosen, np.diff(offsets))
             cuts = arrays.offsets_of(arrays.segment_sums(is_listed, offsets)[is_chosen])
-            samples = [
-                weighted_samples(shingles[start:end], weights[start:end], settings.bands * settings.band_samples)
-                for start, end in zip(offsets[:-1][is_chosen], offsets[1:][is_chosen], strict=True)
-            ]
+            chosen = list(map(slice, offsets[:-1][is_chosen], offsets[1:][is_chosen]))
+            samples = [weighted_samples(shingles[own], weights[own], sample_count) for own in chosen]
             yield {
                 "node": part.rows.field("node").filter(is_chosen),
                 "total": total[is_chosen],
                 "shared": shared[is_chosen],
                 "buckets": [band_keys(each, settings.bands) for each in samples],
+                "prefix": [_prefix(shingles[own], weights[own], frequency[own], threshold) for own in chosen],
                 "shingles": arrays.to_binary(shingles[is_listed], cuts),
                 "weights": arrays.to_binary(weights[is_listed], cuts),
             }
 
-    ddl = "node long, total double, shared double, buckets array<long>, shingles binary, weights binary"
     keys = blocks.keys(list_shingles, pa.schema({"shingle": pa.uint64(), "texts": pa.uint32()}))
-    return keys.join_back(_count_texts, pa.float32(), sketch_block, ddl)
+    return keys.join_back(_count_texts, pa.float32(), sketch_block, _SKETCHES)
 
 
 def _similarities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,28 +233,43 @@ def _link(sketches: DataFrame, threshold: float) -> DataFrame:
     members = sketches.select("node", "total", "shared", F.explode("buckets").alias("bucket"))
     typical = F.expr("max_by(node, struct(shared / total, node)) AS other")
     pivots = members.groupBy("bucket").agg(typical, F.count("*").alias("size")).where("size > 1").drop("size")
-    members = materialize(salted_join(members, pivots, ["bucket"], "inner", ["node"]).where("node != other"))
+    members = salted_join(members, pivots, ["bucket"], "inner", ["node"]).where("node != other")
     compared = _compare(materialize(members.select("node", "other").distinct()), sketches)
     components = _components(compared, threshold)
 
-    placed = materialize(_with_component(members.join(compared, ["node", "other"]), components).drop("other"))
-    pairs = materialize(_open_pairs(placed, threshold))
+    nodes = compared.groupBy("node").agg((F.min("similarity") < threshold).alias("is_stray"))
+    pairs = materialize(_sharing_a_bucket(_open_pairs(_with_component(nodes, components), sketches), sketches))
     return components if pairs.isEmpty() else _components(compared.union(_compare(pairs, sketches)), threshold)
 
 
-def _open_pairs(members: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of a bucket that could still join two components.
+def _open_pairs(nodes: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs of a stray and a text of another component that have a prefix shingle and each other within reach."""
+    entries = materialize(nodes.join(sketches, "node").select(*nodes.columns, "total", F.inline("prefix")))
+    # Most entries of a large group fail even against the best that their shingle offers, and go before any pairing.
+    best = entries.groupBy("shingle").agg(
+        F.expr("struct(min(total) AS total, max(reach) AS reach) AS any_text"),
+        F.expr("struct(min(IF(is_stray, total, NULL)) AS total, max(IF(is_stray, reach, NULL)) AS reach) AS any_stray"),
+        F.expr("bool_or(is_stray) AND min(component) < max(component) AS is_open"),
+    )
+
+    def could_match(partner: str) -> Column:
+        return F.expr(f"total <= {partner}.reach AND {partner}.total <= reach")
 
-    At least one of the two is unlike the bucket's pivot. They cannot have more in common than either
-    shares with any text, and by the triangle inequality they must be about equally far from the pivot.
-    """
-    strays = members.where(F.col("similarity") < threshold).selectExpr("bucket", "struct(*) AS stray")
-    most_common = F.least("shared", "stray.shared")
+    hopeful = materialize(
+        salted_join(entries, best.where("is_open"), ["shingle"], "inner", ["node"])
+        .where(could_match("any_stray") | (F.col("is_stray") & could_match("any_text")))
+        .select(*entries.columns)
+    )
+    strays = hopeful.where("is_stray").selectExpr("shingle", "struct(*) AS stray")
     return (
-        salted_join(members, strays, ["bucket"], "inner", ["node"], _PIECE_PAIRS)
-        .where("component != stray.component")
-        .where(most_common >= threshold * (F.expr("total + stray.total") - most_common))
-        .where(F.expr("abs(similarity - stray.similarity)") <= 1 - threshold)
-        .selectExpr("least(node, stray.node) AS node", "greatest(node, stray.node) AS other")
+        salted_join(hopeful, strays, ["shingle"], "inner", ["node"], _PIECE_PAIRS)
+        .where(could_match("stray") & F.expr("component != stray.component AND (NOT is_stray OR node < stray.node)"))
+        .selectExpr("node", "stray.node AS other")
         .distinct()
     )
+
+
+def _sharing_a_bucket(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    for end in ("node", "other"):
+        pairs = pairs.join(sketches.selectExpr(f"node AS {end}", f"buckets AS {end}_buckets"), end)
+    return pairs.where("arrays_overlap(node_buckets, other_buckets)").select("node", "other")
