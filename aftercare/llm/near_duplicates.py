@@ -1,9 +1,10 @@
 """Classes of near copies, by weighted MinHash over TF-IDF shingles.
 
 1. Equal texts are reduced to one, so that repeating a document changes no weight and no work.
-2. Every shingle is counted over all distinct texts. Its weight in a text is its count there times
-   ``1 + log(N / df) / log(N)``, for ``df`` of ``N`` texts. This IDF lies between 1 and 2 at any
-   size of corpus, so the text that thousands of near copies share still outweighs their edits.
+2. Every shingle is counted over all distinct texts. If ``df`` of ``N`` texts have it, its weight in
+   a text that has it ``tf`` times is ``(1 + log(tf)) * (1 + log(N / df) / log(N))``. The first factor
+   keeps one endlessly repeated phrase from making unrelated texts alike. The second lies between 1 and
+   2 at any size of corpus, so the text that thousands of near copies share still outweighs their edits.
 3. A text with too much weight in shingles of its own can resemble no other. The rest are sampled,
    and fall into one bucket per band of samples.
 4. Each text is compared with the most typical text of each of its buckets. That settles a large
@@ -178,7 +179,8 @@ def _sketch(blocks: WordBlocks, text_count: int, settings: NearCopySettings) ->
         recurring = keys.to_numpy()[recurs], answers.to_numpy()[recurs]
         for part, shingles, counts, offsets in _shingle_sets(block, settings.shingle_words):
             frequency = arrays.look_up(*recurring, shingles, 1)
-            weights = (counts * (2 - np.log(frequency) / math.log(max(text_count, 2)))).astype(np.float32)
+            rarity = 2 - np.log(frequency) / math.log(max(text_count, 2))
+            weights = (1 + np.log(counts, dtype=np.float32)) * rarity
             total = arrays.segment_sums(weights, offsets)
             shared = arrays.segment_sums(weights * (frequency > 1), offsets)
             is_chosen = shared >= threshold * total

@@ -28,7 +28,8 @@ def all_pairs_classes(rows: list[tuple]) -> list[tuple]:
     shingles = {}
     for _, text in docs:
         words = re.findall(r"[^ \t-\r]+", text.lower())
-        shingles[text] = Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1)))
+        counts = Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1)))
+        shingles[text] = {shingle: 1 + math.log(count) for shingle, count in counts.items()}
     frequency = Counter(shingle for own in shingles.values() for shingle in own)
     idf = {shingle: 1 + math.log(len(shingles) / df, len(shingles)) for shingle, df in frequency.items()}
     total = {text: sum(count * idf[shingle] for shingle, count in own.items()) for text, own in shingles.items()}
@@ -78,6 +79,22 @@ def test_a_large_group_is_one_class_but_a_shared_passage_makes_none(spark):
     assert_rows(classes, [(n, 0, 2_000, n == 0) for n in range(2_000)] + [(n, n, 1, True) for n in range(2_000, 2_300)])
 
 
+def test_texts_unlike_the_pivot_still_find_each_other(spark):
+    original = prose(200, 1)
+    cousins = [edited(original, 6, seed) for seed in range(40)]
+    rows = list(enumerate([original, *(edited(text, 1, 100 + n) for n, text in enumerate(cousins * 2))]))
+    expected = all_pairs_classes(rows)
+    assert sum(size == 2 for _, _, size, _ in expected) > 60
+    # With few and short bands, most pairs meet only in buckets whose pivot is the original.
+    settings = NearCopySettings(bands=5, band_samples=1)
+    assert_rows(near_copy_classes(documents(spark, rows), settings), expected)
+
+
+def test_a_repeated_phrase_does_not_make_texts_alike(spark):
+    rows = [(n, prose(50, n) + " buy now" * 1_000) for n in range(2)]
+    assert_rows(near_copy_classes(documents(spark, rows)), [(0, 0, 1, True), (1, 1, 1, True)])
+
+
 @pytest.mark.parametrize("broadcast_rows", [0, 100])
 def test_one_row_of_each_class_stays(spark, without_broadcasts, broadcast_rows):
     a, b, c = (prose(200, seed) for seed in range(3))
