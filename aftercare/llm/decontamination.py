@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftercare.llm import arrays
-from aftercare.llm.tasks import Columns, text_portions, valid_text, with_text_columns
+from aftercare.llm.tasks import text_portions, valid_text, with_text_columns
 from aftercare.llm.text import SPACE, fold, hash_shingles
 from aftercare.sources.workspace import materialize
 
