@@ -39,12 +39,10 @@ class StreamJob(ABC):
 class AggregatingJob(StreamJob):
     """A job whose running aggregates are Spark's streaming state. Each batch upserts those that it changed.
 
-    ``state_partitions`` defaults to the session's shuffle partitions, and is fixed by the first start.
+    It suits aggregates that the calendar bounds. ``state_partitions`` is fixed by the first start.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, table_name: str, key: Sequence[str], state_partitions: int | None
-    ):
+    def __init__(self, spark: SparkSession, folder: str, table_name: str, key: Sequence[str], state_partitions: int):
         super().__init__(spark, folder)
         self.state_partitions = state_partitions
         self.table = KeyedTable(spark, f"{folder}/{table_name}", key)
@@ -53,15 +51,12 @@ class AggregatingJob(StreamJob):
     def aggregate(self, stream: DataFrame) -> DataFrame:
         """The streaming aggregation, grouped by the table's key."""
 
-    def finish(self, aggregates: DataFrame) -> DataFrame:
-        """The table rows for some aggregates."""
-        return aggregates
-
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         # State is kept for good, so it goes to RocksDB and not the executors' heap, unless the session has chosen.
-        settings = {_STATE_STORE: stream.sparkSession.conf.get(_STATE_STORE, _ROCKSDB)}
-        if self.state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        settings = {
+            _STATE_STORE: stream.sparkSession.conf.get(_STATE_STORE, _ROCKSDB),
+            "spark.sql.shuffle.partitions": str(self.state_partitions),
+        }
         # A query copies the session's settings when it starts.
         with temporary_settings(stream.sparkSession, settings):
             return super().start(self.aggregate(stream), every)
@@ -71,7 +66,7 @@ class AggregatingJob(StreamJob):
             # The table needs nothing from a repeated batch, but Spark saves its state only if the batch is read.
             rows.write.format("noop").mode("append").save()
         else:
-            self.table.merge(self.finish(rows), batch)
+            self.table.merge(rows, batch)
 
     def result(self) -> DataFrame:
         return self.table.read()

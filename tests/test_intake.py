@@ -107,7 +107,8 @@ def test_a_field_that_is_not_nullable_needs_a_value(spark, tmp_path):
         load_csv_folder(spark, *folders)
     fields = [field | {"nullable": "false"} if field["field_name"] == "id" else field for field in FIELDS]
     data = write_tables(tmp_path, delivery_lines=delivered_file(1, "notes.csv", "header", ",a,"), schema_fields=fields)
-    assert_rows(queries.quarantine_malformed_rows(spark, data).select("reason", "field_name"), [("missing_value", "id")])
+    faults = queries.quarantine_malformed_rows(spark, data)
+    assert_rows(faults.select("reason", "field_name"), [("missing_value", "id")])
 
 
 @pytest.mark.parametrize(
