@@ -14,20 +14,23 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from aftercare.llm import arrays
 from aftercare.llm.tasks import ROW_BYTES, Columns, arrow_schema, ship_package, text_portions
 from aftercare.operators.skew import shuffle_partitions
+from aftercare.session import temporary_settings
 from aftercare.sources.workspace import materialize_bucketed
 
 BLOCK_BYTES = 16 << 20
 SHARD_BYTES = 16 << 20
-_SHARDS_PER_PARTITION = 4
 _PORTION_WORDS = 1 << 17
+# By default, one batch on its way to Python can hold several blocks of text, in three copies outside the heap.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 
 Splitter = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
 
@@ -100,33 +103,58 @@ def _gather(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[lis
         yield gathered
 
 
-def _encode(number: int, parts: list[pa.RecordBatch], split: Splitter) -> Columns:
+def _deflate_codes(codes: np.ndarray) -> bytes:
+    """Compress codes that number the words in order of first occurrence."""
+    # The code of a first occurrence follows from the earlier ones, so 0 can stand for it.
+    marked = np.where(arrays.changes(np.maximum.accumulate(codes)), 0, codes + 1)
+    # Bytes of the same significance are alike, and compress far better side by side.
+    return zstandard.compress(np.concatenate([(marked >> shift).astype(np.uint8) for shift in (24, 16, 8, 0)]), 1)
+
+
+def _inflate_codes(deflated: pa.Buffer) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(deflated), np.uint8).reshape(4, -1)
+    codes = np.zeros(planes.shape[1], np.int32)
+    for plane in planes:
+        codes <<= 8
+        codes |= plane
+    firsts = np.flatnonzero(codes == 0)
+    codes -= 1
+    codes[firsts] = np.arange(len(firsts))
+    return codes
+
+
+def _number_words(parts: list[pa.RecordBatch], split: Splitter) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """The code of each word, the distinct words, and the number of words in each text."""
     words, offsets = zip(*(split(part["text"]) for part in parts), strict=True)
-    codes, vocabulary = arrays.number_distinct(pa.concat_arrays(words))
+    encoded = pc.dictionary_encode(pa.chunked_array(words)).combine_chunks()
+    return encoded.indices.to_numpy(), encoded.dictionary, np.concatenate([np.diff(each) for each in offsets])
+
+
+def _encode(number: int, parts: list[pa.RecordBatch], split: Splitter) -> Columns:
+    codes, vocabulary, lengths = _number_words(parts, split)
     spelled = _pack(vocabulary, np.array([0, len(vocabulary)]))[0].as_py()
     rows = pa.concat_arrays([part.drop_columns("text").to_struct_array() for part in parts])
     whole = np.array([0, len(rows)])
     return {
         "block": [number],
         "rows": arrays.to_lists(rows, whole),
-        "lengths": arrays.to_binary(np.concatenate([np.diff(each) for each in offsets]), whole),
+        "lengths": arrays.to_binary(lengths, whole),
         "vocabulary": [zstandard.compress(spelled, 1)],
-        # Bytes of the same significance are alike, and compress far better side by side.
-        "codes": [zstandard.compress(codes.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)],
+        "codes": [_deflate_codes(codes)],
         "words": [len(codes)],
         "vocabulary_bytes": [len(spelled)],
     }
 
 
 def _decode(stored: pa.RecordBatch | pa.Table, row: int) -> Block:
-    def inflate(name: str) -> np.ndarray:
-        return np.frombuffer(zstandard.decompress(stored[name][row].as_buffer()), np.uint8)
-
+    # Arrow would keep what the last block freed, where numpy cannot reuse it.
+    pa.default_memory_pool().release_unused()
+    spelled = np.frombuffer(zstandard.decompress(stored["vocabulary"][row].as_buffer()), np.uint8)
     block = Block(
         stored["block"][row].as_py(),
         stored["rows"][row].values,
-        _unpack(inflate("vocabulary"), pa.string()),
-        np.stack(inflate("codes").reshape(4, -1), axis=1).ravel().view(np.int32),
+        _unpack(spelled, pa.string()),
+        _inflate_codes(stored["codes"][row].as_buffer()),
         arrays.offsets_of(np.frombuffer(stored["lengths"][row].as_py(), np.int64)),
     )
     return block.select(stored["positions"][row].values.to_numpy()) if "positions" in stored.schema.names else block
@@ -152,7 +180,8 @@ class WordBlocks:
             for number, parts in enumerate(_gather(batches, block_bytes), TaskContext.get().partitionId() << 32):
                 yield pa.RecordBatch.from_pydict(_encode(number, parts, split), schema)
 
-        return cls(materialize_bucketed(docs.mapInArrow(encode_blocks, ddl), "block"))
+        with temporary_settings(docs.sparkSession, _SMALL_BATCHES):
+            return cls(materialize_bucketed(docs.mapInArrow(encode_blocks, ddl), "block"))
 
     def rows(self) -> DataFrame:
         """The carried columns of each document, with its ``block`` and its ``position`` there."""
@@ -182,7 +211,7 @@ class WordBlocks:
         """
         size = "vocabulary_bytes" if pa.types.is_string(schema.types[0]) else "8 * (words + length(lengths) / 8)"
         needed = self.table.selectExpr(f"ceil(sum({size}) / {SHARD_BYTES})").first()[0] or 0
-        return BlockKeys(self, list_keys, schema, max(needed, _SHARDS_PER_PARTITION * shuffle_partitions(self.table)))
+        return BlockKeys(self, list_keys, schema, max(needed, shuffle_partitions(self.table)))
 
 
 def _route(keys: pa.Array, shards: int) -> tuple[np.ndarray, np.ndarray]:
@@ -213,7 +242,7 @@ class BlockKeys:
         def reduce_shard(packs: pa.Table) -> pa.Table:
             return pa.Table.from_pydict(compute(_received(packs, schema)), result)
 
-        return self._packs().groupBy("shard").applyInArrow(reduce_shard, ddl)
+        return self._by_shard().applyInArrow(reduce_shard, ddl)
 
     def join_back(
         self,
@@ -227,7 +256,7 @@ class BlockKeys:
         ``answer`` gets a shard, and returns a number or a list of unsigned numbers for each of its rows.
         """
         list_keys, schema, shards, result = self.list_keys, self.schema, self.shards, arrow_schema(ddl)
-        reply_ddl = "block long, shard long, answers binary"
+        reply_ddl = "block long, shard int, answers binary"
         reply = arrow_schema(reply_ddl)
 
         def answer_shard(packs: pa.Table) -> pa.Table:
@@ -244,10 +273,10 @@ class BlockKeys:
             parts = [pa.RecordBatch.from_pydict(columns, result) for columns in finish(block, keys, answers)]
             return pa.Table.from_batches(parts, result)
 
-        replies = self._packs().groupBy("shard").applyInArrow(answer_shard, reply_ddl)
+        replies = self._by_shard().applyInArrow(answer_shard, reply_ddl)
         return self.blocks.table.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(finish_block, ddl)
 
-    def _packs(self) -> DataFrame:
+    def _by_shard(self) -> GroupedData:
         list_keys, schema, shards = self.list_keys, self.schema, self.shards
 
         def pack_keys(blocks: Iterator[Block]) -> Iterator[Columns]:
@@ -260,7 +289,8 @@ class BlockKeys:
                 yield {"block": np.full(len(sizes), block.number), "shard": shard[cuts[:-1]], "size": sizes, **packs}
 
         packed = ", ".join(f"{name} binary" for name in schema.names)
-        return self.blocks.map(pack_keys, f"block long, shard long, size long, {packed}")
+        packs = self.blocks.map(pack_keys, f"block long, shard int, size long, {packed}")
+        return packs.repartitionById(shards, "shard").groupBy("shard")
 
 
 def encode_distinct_words(

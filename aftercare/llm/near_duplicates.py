@@ -170,9 +170,10 @@ def _sketch(blocks: WordBlocks, text_count: int, settings: NearCopySettings) ->
     threshold, sample_count = settings.threshold - _ROUNDING, settings.bands * settings.band_samples
 
     def list_shingles(block: Block) -> Columns:
-        sets = [shingles for _, shingles, _, _ in _shingle_sets(block, settings.shingle_words)]
-        shingles, texts = np.unique(np.concatenate(sets), return_counts=True)
-        return {"shingle": shingles, "texts": texts}
+        shingles = np.concatenate([each for _, each, _, _ in _shingle_sets(block, settings.shingle_words)])
+        shingles.sort()
+        runs = pc.run_end_encode(shingles)
+        return {"shingle": runs.values, "texts": np.diff(runs.run_ends, prepend=np.int32(0)).view(np.uint32)}
 
     def sketch_block(block: Block, keys: pa.Array, answers: pa.Array) -> Iterator[Columns]:
         recurs = answers.to_numpy() > 1

@@ -28,7 +28,7 @@ from aftercare.operators.skew import shuffle_partitions
 from aftercare.sources import files
 from aftercare.sources.tables import write_table
 
-_FRAMES = "file long, doc_id long, data binary, size long, checksum long"
+_FRAMES = "file int, doc_id long, data binary, size long, checksum long"
 _FILES = "name string, first_id long, last_id long, documents long, tokens long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 _SAMPLED_IDS_PER_FILE = 64
@@ -66,6 +66,9 @@ class TokenLayout:
     end_id: int | None = None
     file_count: int | None = None
 
+    def files_for(self, docs: DataFrame) -> int:
+        return self.file_count or shuffle_partitions(docs)
+
 
 def _file_boundaries(docs: DataFrame, file_count: int) -> np.ndarray:
     """The ids at which new files begin. They are fixed before any task runs, so a retry fills the same files."""
@@ -76,7 +79,7 @@ def _file_boundaries(docs: DataFrame, file_count: int) -> np.ndarray:
 
 def _frame_maker(docs: DataFrame, layout: TokenLayout) -> Callable[[pa.StructArray, pa.ListArray], Columns]:
     """A function that compresses some of the documents, given their rows and their token ids."""
-    boundaries = _file_boundaries(docs, layout.file_count or shuffle_partitions(docs))
+    boundaries = _file_boundaries(docs, layout.files_for(docs))
 
     def make_frames(rows: pa.StructArray, lists: pa.ListArray) -> Columns:
         doc_ids, (ids, offsets) = rows.field("doc_id"), arrays.from_lists(lists)
@@ -160,7 +163,7 @@ def _write(frames: DataFrame, folder: str, layout: TokenLayout) -> DataFrame:
             summary = name, *written.doc_ids[[0, -1]].tolist(), len(written.doc_ids), written.starts[-1]
             yield pa.record_batch([[value] for value in summary], schema=schema)
 
-    ordered = frames.repartition("file").sortWithinPartitions("file", "doc_id", "data")
+    ordered = frames.repartitionById(layout.files_for(frames), "file").sortWithinPartitions("file", "doc_id", "data")
     manifest = ordered.mapInArrow(write, _FILES).toArrow().sort_by("name")
     manifest = manifest.append_column("start", pa.array(arrays.offsets_of(manifest["tokens"].to_numpy())[:-1]))
     return write_table(spark.createDataFrame(manifest), f"{folder}/manifest")
@@ -200,4 +203,5 @@ def read_token_files(spark: SparkSession, folder: str, doc_ids: Sequence[int] |
                     yield from read_file(TokenFile(stream), listed["start"])
 
     manifest = spark.read.schema(f"{_FILES}, start long").parquet(f"{folder}/manifest")
-    return manifest.repartition(shuffle_partitions(manifest), "name").mapInArrow(read, _DOCUMENTS)
+    number = F.regexp_extract("name", "[0-9]+", 0).cast("int")
+    return manifest.repartitionById(max(manifest.count(), 1), number).mapInArrow(read, _DOCUMENTS)
