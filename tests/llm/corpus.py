@@ -1,6 +1,7 @@
 """Small corpora for the tests. All their text is made up."""
 
 import random
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,12 @@ def prose(words: int, seed: int, syllables: list[str] = SYLLABLES) -> str:
     return " ".join("".join(draw.choices(syllables, k=draw.randint(1, 3))) for _ in range(words))
 
 
+def shingles(text: str | None) -> set[tuple]:
+    """The runs of five words, without case and punctuation."""
+    words = re.findall(r"[^\W_]+", (text or "").lower())
+    return {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
+
+
 ODD_TEXTS = [
     None,
     "",

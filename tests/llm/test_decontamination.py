@@ -1,20 +1,14 @@
 """The containment search against trying every item on every document."""
 
 import random
-import re
 
 from aftercare.llm.decontamination import ContainmentSettings, find_benchmark_items
 from tests.compare import assert_rows, frame
-from tests.llm.corpus import documents, odd_rows, prose
+from tests.llm.corpus import documents, odd_rows, prose, shingles
 
 ITEMS = "item_id long, text string"
 
 
-def shingles(text: str | None) -> set[tuple]:
-    words = re.findall(r"[^\W_]+", (text or "").lower())
-    return {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
-
-
 def matches(spark, rows, items, settings=ContainmentSettings()):
     docs = documents(spark, rows, "matches", "row", "found")
     searched = find_benchmark_items(docs, frame(spark, ITEMS, items), settings)

@@ -1,6 +1,8 @@
 """The jobs and the pipeline over the sample tables."""
 
 import zlib
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from hashlib import sha256
 
 import numpy as np
@@ -12,7 +14,7 @@ import corpus_pipeline
 from aftercare.llm import queries
 from aftercare.sources.workspace import materialize
 from tests.compare import assert_rows, frame, query
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents, prose, shingles
 
 
 @pytest.fixture(scope="module")
@@ -24,6 +26,47 @@ def digest(text: str) -> str:
     return sha256(text.encode()).hexdigest()
 
 
+def overlaps(sets: dict[int, set], others: dict[int, set]) -> Iterator[tuple[int, int, int]]:
+    """Every two sets, one of each side, that have members in common, and how many."""
+    owners = defaultdict(list)
+    for other, members in others.items():
+        for member in members:
+            owners[member].append(other)
+    for one, members in sets.items():
+        common = Counter(other for member in members for other in owners.get(member, ()))
+        yield from ((one, other, count) for other, count in common.items())
+
+
+def test_near_copies_share_a_class_and_unlike_documents_stay_alone(spark, sample_data, sample_docs):
+    held = {doc.doc_id: shingles(doc.text) for doc in sample_docs}
+    pairs = [(a, b, common / (len(held[a]) + len(held[b]) - common)) for a, b, common in overlaps(held, held) if a != b]
+    copies = [(a, b) for a, b, similarity in pairs if similarity >= 0.85]
+    unlike = {doc_id for doc_id, own in held.items() if own} - {a for a, _, similarity in pairs if similarity >= 0.7}
+    assert copies and unlike
+
+    rows = {row.doc_id: row for row in queries.near_copies(spark, sample_data).collect()}
+    assert rows.keys() == held.keys()
+    assert [(a, b) for a, b in copies if rows[a].class_id != rows[b].class_id] == []
+    assert [doc_id for doc_id in unlike if rows[doc_id].class_size > 1] == []
+    assert {doc_id for doc_id, row in rows.items() if row.kept} == {row.class_id for row in rows.values()}
+
+
+def test_benchmark_contamination_equals_a_full_search(spark, sample_data, sample_docs):
+    items = query(sample_data, f"FROM '{sample_data}/benchmark.parquet'")
+    wanted = {item.item_id: shingles(item.text) for item in items}
+    found = {doc.doc_id: {} for doc in sample_docs}
+    for doc_id, item_id, common in overlaps({doc.doc_id: shingles(doc.text) for doc in sample_docs}, wanted):
+        if (share := common / len(wanted[item_id])) >= 0.8:
+            found[doc_id][item_id] = share
+    assert any(found.values())
+
+    expected = [
+        (doc_id, bool(shares), len(shares), max(shares.values(), default=0.0), ",".join(map(str, sorted(shares))))
+        for doc_id, shares in found.items()
+    ]
+    assert_rows(queries.benchmark_contamination(spark, sample_data), expected)
+
+
 def test_url_verdicts(spark, sample_data):
     view = f"CREATE VIEW pages AS FROM '{sample_data}/pages.parquet';"
     assert_rows(queries.url_verdicts(spark, sample_data), query(sample_data, view + queries.URL_VERDICTS_SQL))
