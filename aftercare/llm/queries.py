@@ -70,7 +70,7 @@ def secret_spans(spark: SparkSession, data: str) -> DataFrame:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
 
     counts = {kind: F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS}
-    return find_secrets(read_table(spark, data, "documents")).select(
+    return find_secrets(read_table(spark, data, "documents"), whole_matches=True).select(
         "doc_id",
         *[counts[kind] for kind in KNOWN_FORMS],
         F.sha2(_listed(of_kinds(*KNOWN_FORMS)), 256).alias("base_sha256"),

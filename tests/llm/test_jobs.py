@@ -91,11 +91,19 @@ def test_stored_tokens(spark, sample_data, sample_docs, tokenizer_folder):
 def test_secret_spans(spark, tmp_path):
     # A made-up credential.
     documents(spark, [(1, f"😀 token={'ab' * 12}"), (2, None)]).write.parquet(str(tmp_path / "documents.parquet"))
-    listed = "assign:8:32,hex:8:32"
+    listed = "assign:2:32,hex:8:32"
     expected = [(1, 1, 0, 1, digest(listed), listed, 0), (2, 0, 0, 0, digest(""), "", 0)]
     assert_rows(queries.secret_spans(spark, str(tmp_path)), expected)
 
 
+def test_an_assignment_is_listed_from_its_name_but_judged_by_its_value(spark, tmp_path):
+    # Made-up credentials.
+    text = f"password=12345 'API_Key' : 'AKIA{'Q' * 16}' é secret=123456"
+    documents(spark, [(1, text)]).write.parquet(str(tmp_path / "documents.parquet"))
+    listed = "assign:16:48,access:28:48,assign:52:65"
+    assert_rows(queries.secret_spans(spark, str(tmp_path)), [(1, 2, 1, 0, digest(listed), listed, 0)])
+
+
 def test_held_out_languages(spark, sample_data, sample_docs):
     held_out = {doc.doc_id: doc.lang for doc in sample_docs if zlib.crc32(str(doc.doc_id).encode()) % 4 == 2}
     rows = queries.document_languages(spark, sample_data).where("held_out").collect()
