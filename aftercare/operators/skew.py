@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MIN_PIECE_ROWS = 10_000
+TASK_ROWS = 500_000
 _PIECES_PER_PARTITION = 4
 _BUCKETS_PER_PARTITION = 32
 
@@ -20,6 +21,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(rows: DataFrame, row_count: int) -> int:
+    """The session's shuffle partitions, or as many more as leave each about :data:`TASK_ROWS` rows."""
+    return max(shuffle_partitions(rows), -(-row_count // TASK_ROWS))
+
+
 def key_bucket(rows: DataFrame, keys: Sequence[str]) -> Column:
     """The bucket that a row's key falls into."""
     return F.pmod(F.xxhash64(*keys), F.lit(shuffle_partitions(rows) * _BUCKETS_PER_PARTITION))

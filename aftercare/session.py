@@ -25,6 +25,14 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.getActiveSession() or SparkSession.builder.config(map=settings).getOrCreate()
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like the given one but for some settings, which jobs in other threads then don't see."""
+    session = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings of the session inside a ``with`` block, and put them back afterwards."""

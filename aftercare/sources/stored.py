@@ -12,19 +12,24 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aftercare.operators.changes import DELETED, SEQUENCE
 from aftercare.operators.ranking import first_per_group
-from aftercare.operators.skew import overloaded_buckets, piece_count, shuffle_partitions
+from aftercare.operators.sieve import Sieve
+from aftercare.operators.skew import TASK_ROWS, overloaded_buckets, piece_count, shuffle_partitions, task_count
+from aftercare.session import side_session
 from aftercare.sources import files
-from aftercare.sources.workspace import materialize
+from aftercare.sources.tables import write_table
+from aftercare.sources.workspace import new_folder
 
 _PART = "part_no"
 _PIECE = "_piece"
 _IS_NEW = "_is_new"
+_MAX_FILES_PER_TASK = 16
+_OPEN_FILES = 32
 
 # Reduces rows to one per value of the given columns, and keeps all their columns.
 Reducer = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -158,8 +163,9 @@ def by_month(day: str) -> str:
 class KeyedTable(StoredTable):
     """A table with one row per key that takes inserts, replacements and deletions.
 
-    The rows lie in parts. A change rewrites the parts that it touches, with one shuffle, and opens
-    no others. Reading is a plain scan.
+    The rows lie in parts. A change rewrites the parts that it touches, and opens no others. Of
+    large parts it shuffles only the rows that it may concern, and copies the rest from file to
+    file. Reading is a plain scan.
 
     Args:
         key: The columns that identify a row. Nulls are equal here.
@@ -220,17 +226,47 @@ class KeyedTable(StoredTable):
         if base.number == 0:
             self._create(rows, batch)
             return
-        rows = materialize(rows)
+        folder = new_folder(self.spark, "work")
+        rows = write_table(rows, folder)
         touched, rewritten = self._parts_of(rows, base), {}
         if touched:
-            both = self._stored_rows(base, touched).unionByName(rows, allowMissingColumns=True)
-            part = F.expr(base.part_by)
-            # A large part is cut into pieces, so that no task has to write all of it.
-            piece = F.pmod(F.hash(*self.key), piece_count(overloaded_buckets(both, part), part))
-            placed = both.withColumns({_PART: part, _PIECE: piece}).repartition(_PART, _PIECE)
-            rewritten = self._write_parts(reduce(placed, [*self.key, _PART, _PIECE]), _PART, touched)
+            rewritten = self._write_parts(self._rewrite(base, touched, rows, folder, reduce), _PART, touched)
         self._commit(base, self._schema(base), base.folders | rewritten, batch)
 
+    def _rewrite(self, base: Commit, parts: Sequence[str], new: DataFrame, folder: str, reduce: Reducer) -> DataFrame:
+        """All rows of some parts after a change, whose ``new`` rows lie in ``folder``."""
+        stored, part = self._stored_rows(base, parts), F.expr(base.part_by)
+        stored_count = stored.count()
+        if stored_count <= TASK_ROWS:
+            return self._reduce_together(stored, new, part, reduce)
+
+        # Copying adds files with every change. Once they pile up, a shuffle of all rows packs them.
+        packs = len(stored.inputFiles()) > _MAX_FILES_PER_TASK * (len(parts) + stored_count // TASK_ROWS)
+        new_count = new.count()
+        settings = {
+            "spark.sql.shuffle.partitions": str(task_count(stored, new_count + (stored_count if packs else new_count))),
+            # With a file open for each of its parts, a task need not sort the rows that it copies.
+            "spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES),
+        }
+        session = side_session(self.spark, settings)
+        stored = KeyedTable(session, self.path, self.key)._stored_rows(base, parts)
+        new = session.read.schema(new.schema).parquet(folder)
+        if packs:
+            return self._reduce_together(stored, new, part, reduce)
+        sieve = Sieve(new.select(*[F.col(name).cast(stored.schema[name].dataType) for name in self.key]))
+        changed = self._reduce_together(sieve.candidates(stored), new, part, reduce, sized_by=new)
+        return changed.unionByName(sieve.others(stored).withColumn(_PART, part), allowMissingColumns=True)
+
+    def _reduce_together(
+        self, stored: DataFrame, new: DataFrame, part: Column, reduce: Reducer, sized_by: DataFrame | None = None
+    ) -> DataFrame:
+        both = stored.unionByName(new, allowMissingColumns=True)
+        # A large part is cut into pieces, so that no task has to write all of it.
+        overloaded = overloaded_buckets(both if sized_by is None else sized_by, part)
+        piece = F.pmod(F.hash(*self.key), piece_count(overloaded, part))
+        placed = both.withColumns({_PART: part, _PIECE: piece}).repartition(_PART, _PIECE)
+        return reduce(placed, [*self.key, _PART, _PIECE]).drop(_PIECE)
+
     def _parts_of(self, rows: DataFrame, commit: Commit) -> list[str]:
         return [str(part) for (part,) in rows.selectExpr(commit.part_by).distinct().collect()]
 
