@@ -22,11 +22,12 @@ def care_segments(
     Many members have the same counts, so the model is fitted to the distinct ones, weighted by
     their frequency. The best of several starts is kept. One that reaches ``max_steps`` fails the job.
     """
+    # Spark would move a semi join below the grouping, and send all lines of a catch-all member to one task.
     usage = checkpoint(
         claims.withColumn("service_group", service_group())
         .groupBy("member_id")
         .agg(*[F.count_if(F.col("service_group") == group).alias(name) for name, group in _LINE_COUNTS.items()])
-        .join(members.select("member_id").distinct(), "member_id", "left_semi")
+        .join(members.select("member_id").distinct(), "member_id")
     )
     features = array_to_vector(F.array(*map(F.log1p, _LINE_COUNTS)))
     points = checkpoint(usage.groupBy(*_LINE_COUNTS).count().withColumn("features", features))
