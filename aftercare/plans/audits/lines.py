@@ -12,6 +12,7 @@ from aftercare.functions.flags import first_label, is_yes, labels_where
 from aftercare.functions.rates import rate
 from aftercare.operators.bitmaps import build_bitmaps, count_between
 from aftercare.operators.sequence import number_rows
+from aftercare.operators.sieve import Sieve
 from aftercare.operators.skew import salted_join
 from aftercare.schemas import CLAIM_CONTENT
 from aftercare.sources.workspace import materialize
@@ -20,15 +21,15 @@ from aftercare.sources.workspace import materialize
 def repeated_lines(claims: DataFrame) -> DataFrame:
     """Each line that says the same as one received before it, with that original and its place among the copies.
 
-    Only the lines whose hash repeats are sorted by what they say.
+    Of most lines only a hash is shuffled. Those whose hash repeats are sorted by what they say.
     """
     lines = claims.where("member_id IS NOT NULL")
     # The hash skips nulls, so it is also told where they are.
     content = F.xxhash64(*CLAIM_CONTENT, *map(F.isnull, CLAIM_CONTENT))
-    hashes = materialize(lines.select("line_id", content.alias("content")))
-    recurring = hashes.groupBy("content").count().where("count > 1")
-    suspects = materialize(salted_join(hashes, recurring, ["content"], "left_semi", ["line_id"]).select("line_id"))
-    alike = materialize(lines.join(suspects, "line_id", "left_semi"))
+    hashed = lines.withColumn("content", content)
+    recurring = materialize(hashed.groupBy("content").count().where("count > 1").select("content"))
+    suspects = materialize(Sieve(recurring).candidates(hashed))
+    alike = materialize(salted_join(suspects, recurring, ["content"], "left_semi", ["line_id"]).drop("content"))
     numbered = number_rows(alike, CLAIM_CONTENT, ["received_at", "line_id"])
     return numbered.where("position > 1").select(
         "line_id",
