@@ -42,9 +42,14 @@ class CurrentCaseFlags(StreamJob):
         self.cases = KeyedTable(spark, f"{folder}/cases", ["member_id", "case_id"])
 
     def absorb(self, rows: DataFrame, batch: Batch) -> None:
-        touched = materialize(rows.where(is_inpatient()).select("member_id").dropna().distinct())
-        members = self.members.matching(touched)
-        self._remember(rows, members, batch)
+        # A micro-batch is decoded whole for every reader, whatever their filters, so they share one pass.
+        lines = rows.where(is_inpatient()).where("member_id IS NOT NULL").persist()
+        try:
+            touched = materialize(lines.select("member_id").distinct())
+            members = self.members.matching(touched)
+            self._remember(lines, members, batch)
+        finally:
+            lines.unpersist()
 
         stays, calendars = self.stays.matching(touched), members.drop("dob")
         facts = index_facts(select_index_stays(stays, self.settings), stays, calendars, self.codes, self.settings)
