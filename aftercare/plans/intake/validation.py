@@ -30,8 +30,9 @@ def split_claims(claims: DataFrame, members: DataFrame, output: str) -> tuple[Da
     Lines are joined to the ids that are missing from ``members``, not to the members. Those are
     usually few, and then the wide claims need no shuffle at all.
     """
-    claimed, listed = (table.select("member_id").distinct() for table in (claims, members))
-    unlisted = materialize(claimed.join(listed, "member_id", "left_anti").withColumn("unlisted", F.lit(True)))
+    # Spark would move an anti join below the grouping, and send all lines of a catch-all member to one task.
+    mentions = claims.selectExpr("member_id", "true AS unlisted").union(members.selectExpr("member_id", "false"))
+    unlisted = materialize(mentions.groupBy("member_id").agg(F.every("unlisted").alias("unlisted")).where("unlisted"))
     checked = salted_join(claims, unlisted, ["member_id"], "left", ["line_id"])
     rules = _broken_rules()
     is_faulty = F.coalesce(any_of(rules.values()), F.lit(False))
