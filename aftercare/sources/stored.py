@@ -188,10 +188,14 @@ class KeyedTable(StoredTable):
         commit = self.latest()
         return self._live_rows(commit, commit.folders)
 
-    def matching(self, wanted: DataFrame) -> DataFrame:
-        """The rows that agree with one of some stored, distinct rows, whose columns must determine the part."""
+    def matching(self, wanted: DataFrame, sift: bool = False) -> DataFrame:
+        """The rows that agree with one of some stored, distinct rows, whose columns must determine the part.
+
+        With ``sift``, most other rows are dropped before the join, which pays if they are the majority.
+        """
         commit = self.latest()
-        return self._live_rows(commit, self._parts_of(wanted, commit)).join(wanted, wanted.columns, "left_semi")
+        rows = self._live_rows(commit, self._parts_of(wanted, commit))
+        return (Sieve(wanted).candidates(rows) if sift else rows).join(wanted, wanted.columns, "left_semi")
 
     def merge(self, changes: DataFrame, batch: Batch | None = None) -> None:
         """Apply a change set (see :mod:`aftercare.operators.changes`), creating the table if need be.

@@ -37,7 +37,7 @@ class CurrentSpans(StreamJob):
         changes = COVERAGE_FEED.change_set(rows)
         self.coverage.merge(changes, batch)
         touched = materialize(changes.select("member_id").distinct())
-        before, after = self.spans.matching(touched), coverage_spans(self.coverage.matching(touched))
+        before, after = self.spans.matching(touched), coverage_spans(self.coverage.matching(touched, sift=True))
         self.spans.merge(changes_between(before, after, self.spans.key), batch)
 
     def result(self) -> DataFrame:
