@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aftercare.functions.flags import any_of, is_yes, yes_no
 from aftercare.operators.changes import DELETED, SEQUENCE, apply_changes
+from aftercare.operators.skew import task_count
 from aftercare.parallel import for_each
 from aftercare.plans.measure.stays import measured_lines
 from aftercare.schemas import CLAIMS, COVERAGE, MEASURED
@@ -47,10 +48,15 @@ class Feed:
         """The rows after the changes, without storing anything."""
         return apply_changes(rows, self.change_set(changes), self.key)
 
-    def open_table(self, spark: SparkSession, path: str, first_rows: DataFrame) -> KeyedTable:
-        """The stored table that this feed changes. It starts from ``first_rows`` unless it exists."""
+    def open_table(
+        self, spark: SparkSession, path: str, first_rows: DataFrame, source: DataFrame | None = None
+    ) -> KeyedTable:
+        """The stored table that this feed changes. It starts from ``first_rows`` unless it exists.
+
+        If those are computed, the table they come from is counted in their place as ``source``.
+        """
         table = KeyedTable(spark, path, self.key)
-        table.create(first_rows)
+        table.create(first_rows, sized_by=first_rows if source is None else source)
         return table
 
     def merge(self, table: KeyedTable, changes: DataFrame, quarantine_path: str) -> None:
@@ -68,7 +74,9 @@ def consolidate_coverage(coverage: DataFrame) -> DataFrame:
     """One row per member and date, which is covered if any of its rows is."""
     key = list(COVERAGE_FEED.key)
     covered = yes_no(F.bool_or(is_yes("cover_medical")))
-    return coverage.dropna(subset=key).groupBy(key).agg(covered.alias("cover_medical"))
+    # Keys seldom repeat, so grouping before the shuffle would only hold a whole input split in memory.
+    dealt = coverage.dropna(subset=key).repartition(task_count(coverage, coverage.count()), *key)
+    return dealt.groupBy(key).agg(covered.alias("cover_medical"))
 
 
 def with_corrected_claims(tables: Tables, *further_columns: str) -> Tables:

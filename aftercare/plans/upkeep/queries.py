@@ -30,7 +30,8 @@ def merge_coverage_changes(spark: SparkSession, data: str, output: str | None =
     """Store coverage with one row per member and date, and merge retroactive enrollment changes into it."""
     tables = TableFolder(spark, data)
     output = output or new_folder(spark, "coverage")
-    coverage = COVERAGE_FEED.open_table(spark, f"{output}/coverage", consolidate_coverage(tables["coverage"]))
+    source = tables["coverage"]
+    coverage = COVERAGE_FEED.open_table(spark, f"{output}/coverage", consolidate_coverage(source), source)
     COVERAGE_FEED.merge(coverage, tables["coverage_changes"], f"{output}/invalid_coverage_changes")
     return coverage.read()
 

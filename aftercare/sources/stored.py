@@ -178,10 +178,14 @@ class KeyedTable(StoredTable):
         self.key = list(key)
         self._part_by = part_by
 
-    def create(self, rows: DataFrame) -> None:
-        """Store the first rows. A table that exists is left as it is, so that a job can run again."""
+    def create(self, rows: DataFrame, sized_by: DataFrame | None = None) -> None:
+        """Store the first rows. A table that exists is left as it is, so that a job can run again.
+
+        ``sized_by`` is a table that is cheap to count and has about as many rows. Tasks are then
+        sized by rows, and not by compressed bytes, which say little about the memory they need.
+        """
         if not self.exists():
-            self._create(rows)
+            self._create(rows, row_count=0 if sized_by is None else sized_by.count())
 
     def read(self) -> DataFrame:
         """The rows as of now. Later commits don't affect the returned DataFrame."""
@@ -218,9 +222,16 @@ class KeyedTable(StoredTable):
         """Reduce new rows and the stored ones together to one per key, creating the table if need be."""
         self._change(reduce(rows, self.key), reduce, batch)
 
-    def _create(self, rows: DataFrame, batch: Batch | None = None) -> None:
+    def _create(self, rows: DataFrame, batch: Batch | None = None, row_count: int = 0) -> None:
         base = Commit(part_by=self._part_by or f"pmod(xxhash64({self.key[0]}), {shuffle_partitions(rows)})")
-        placed = rows.drop(_IS_NEW).withColumn(_PART, F.expr(base.part_by)).hint("rebalance", _PART)
+        placed = rows.drop(_IS_NEW).withColumn(_PART, F.expr(base.part_by))
+        if row_count <= TASK_ROWS or self._part_by:
+            placed = placed.hint("rebalance", _PART)
+        else:
+            parts = shuffle_partitions(rows)
+            pieces = -(-task_count(rows, row_count) // parts)
+            task = F.col(_PART) * pieces + F.pmod(F.hash(self.key[0]), F.lit(pieces))
+            placed = placed.repartitionById(parts * pieces, task.cast("int"))
         self._commit(base, rows.drop(SEQUENCE, DELETED, _IS_NEW).schema, self._write_parts(placed, _PART), batch)
 
     def _change(self, rows: DataFrame, reduce: Reducer, batch: Batch | None) -> None:

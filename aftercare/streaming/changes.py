@@ -29,7 +29,7 @@ class CurrentSpans(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, coverage: DataFrame):
         super().__init__(spark, folder)
-        self.coverage = COVERAGE_FEED.open_table(spark, f"{folder}/coverage", consolidate_coverage(coverage))
+        self.coverage = COVERAGE_FEED.open_table(spark, f"{folder}/coverage", consolidate_coverage(coverage), coverage)
         self.spans = KeyedTable(spark, f"{folder}/spans", ["member_id", "span_start"])
         self.spans.create(coverage_spans(self.coverage.read()))
 
