@@ -7,7 +7,10 @@ flags, however old, but no flag of anyone else.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aftercare.operators.changes import DELETED, deciding_changes
+from aftercare.functions.flags import any_of, is_yes
+from aftercare.functions.rates import FLAGS
+from aftercare.operators.changes import DELETED, SEQUENCE, deciding_changes
+from aftercare.operators.sieve import Sieve
 from aftercare.operators.skew import salted_join
 from aftercare.plans.measure.run import readmission_flags
 from aftercare.plans.measure.stays import birth_dates, measured_lines
@@ -39,14 +42,20 @@ def of_members(tables: Tables, member_ids: DataFrame) -> Tables:
 def refresh_result(result: KeyedTable, tables: Tables, settings: MeasureSettings = STANDARD) -> None:
     """Merge the effects of ``claim_changes`` and ``coverage_changes`` into the stored line flags.
 
-    ``claims`` and ``coverage`` are the tables from before the changes. Only new, changed and
-    removed lines are written, so a second refresh with the same changes writes no rows.
+    ``claims`` and ``coverage`` are the tables from before the changes, of which ``result`` was made.
+    Only new, changed and removed lines are written, so a second refresh with the same changes writes no rows.
     """
     touched = of_members(tables, materialize(touched_members(tables)))
     coverage = COVERAGE_FEED.apply(touched["coverage"], tables["coverage_changes"])
     current = with_tables(with_corrected_claims(touched), coverage=coverage)
-    stored = result.read()
-    upserts = readmission_flags(current, settings).join(stored, stored.columns, "left_anti")
-    voids = deciding_changes(CLAIM_FEED.change_set(tables["claim_changes"]), CLAIM_FEED.key).where(F.col(DELETED))
-    removals = voids.select("line_id", DELETED).join(stored, "line_id", "left_semi")
+    stored, is_flagged = result.read(), any_of(map(is_yes, FLAGS))
+    changes = CLAIM_FEED.change_set(tables["claim_changes"]).select("line_id", SEQUENCE, DELETED)
+
+    # Most lines have no change, and no flag before or after. They are as stored, and need no comparison.
+    in_doubt = Sieve(changes.select("line_id").union(stored.where(is_flagged).select("line_id")))
+    after = in_doubt.candidates(readmission_flags(current, settings), also=is_flagged)
+    before = in_doubt.candidates(stored)
+    upserts = after.join(before, stored.columns, "left_anti")
+    voids = deciding_changes(changes, CLAIM_FEED.key).where(F.col(DELETED))
+    removals = voids.select("line_id", DELETED).join(before, "line_id", "left_semi")
     result.merge(upserts.unionByName(removals, allowMissingColumns=True))
