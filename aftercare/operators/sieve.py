@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_WORDS = 1 << 21
+_MIN_WORDS = 1 << 10
 _KEYS_PER_WORD = 8
 _MASK = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(_hash, {shift}) & 63))" for shift in (40, 46, 52, 58))
 
@@ -11,7 +12,7 @@ _MASK = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(_hash, {shift}) & 63))
 class Sieve:
     """A Bloom filter, kept as a table of 64-bit words that is small enough to send to every task.
 
-    Every row with a wanted key is a candidate, and so are about 3 in 100 others, which an exact
+    Every row with a wanted key is a candidate, and so are up to about 3 in 100 others, which an exact
     step must then sort out. Beyond eight keys for each of ``max_words``, that share grows instead
     of the filter. Nulls are equal here.
 
@@ -23,7 +24,7 @@ class Sieve:
     def __init__(self, wanted: DataFrame, max_words: int = MAX_WORDS):
         # Hashes depend on the type, so the keys of other tables are read as those of this one.
         self._hash = F.xxhash64(*[F.col(key.name).try_cast(key.dataType) for key in wanted.schema])
-        self._size = min(wanted.count() // _KEYS_PER_WORD + 1, max_words)
+        self._size = min(max(wanted.count() // _KEYS_PER_WORD, _MIN_WORDS), max_words)
         self._words = self._placed(wanted).groupBy("_word").agg(F.expr(f"bit_or({_MASK}) AS _bits"))
 
     def candidates(self, rows: DataFrame, also: Column | None = None) -> DataFrame:
